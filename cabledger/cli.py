@@ -1,0 +1,281 @@
+"""The command line: ``python -m cabledger <command> --warehouse <folder> ...``."""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import fields
+from functools import partial
+
+from cabledger.operators.cleaning import clean
+from cabledger.operators.rules import Limits, Rule
+from cabledger.plans import analyses, corrections, export, ingest, transform
+from cabledger.plans.daily import STAGES, Settings, run_stages
+from cabledger.plans.runs import recorded_run
+from cabledger.reports.standard import TOP_LOCATIONS
+from cabledger.session import build_session
+from cabledger.sources.csv_files import write_csv_folder
+from cabledger.sources.monthly import MonthlyFile, files_for_months
+from cabledger.sources.warehouse import TableNames, Warehouse
+from cabledger.streaming import summaries, trips
+from cabledger.streaming.closed_hours import ClosedHours
+from cabledger.streaming.runner import arriving_files
+
+log = logging.getLogger("cabledger")
+
+Arguments = argparse.Namespace
+
+STREAMS = (
+    "clean-trips",
+    "first-seen-trips",
+    "reversal-alerts",
+    "quality-counts",
+    "daily-summary",
+    "pickup-ranking",
+    "borough-demand",
+    "pickup-spells",
+    "closed-hours",
+)
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command. The exit status is 0 if it succeeded and 1 if it failed."""
+    args = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    try:
+        names = TableNames(args.raw_table, args.clean_table)
+        args.action(Warehouse(build_session(), args.warehouse, names, args.catalog), args)
+    except Exception as error:
+        log.error("%s", error, exc_info=args.traceback)
+        return 1
+    return 0
+
+
+def _run(warehouse: Warehouse, args: Arguments, stages: Sequence[str] = STAGES) -> None:
+    run_stages(warehouse, _settings(args), stages)
+
+
+def _refresh(warehouse: Warehouse, args: Arguments) -> None:
+    with recorded_run(warehouse, transform.REFRESH_STAGE) as run:
+        transform.refresh_clean_table(run, _settings(args).rules)
+
+
+def _reissue(warehouse: Warehouse, args: Arguments) -> None:
+    if args.mode == "diff":
+        differences = corrections.preview_reissue(warehouse, args.reissued)
+        name = f"reissue_diff_{args.reissued.month}"
+        log.info("wrote %s", write_csv_folder(differences, _output(warehouse, args), name).path)
+        return
+    apply = corrections.replace_month if args.mode == "replace" else corrections.merge_month
+    with recorded_run(warehouse, args.mode) as run:
+        apply(run, args.reissued, _settings(args).rules)
+
+
+def _derive(warehouse: Warehouse, args: Arguments) -> None:
+    with recorded_run(warehouse, args.table):
+        if args.table == "rejected-trips":
+            rules = _settings(args).rules
+            table = transform.store_rejected_trips(warehouse, warehouse.raw.read(), rules)
+        elif args.table == "distinct-trips":
+            table = transform.store_distinct_trips(warehouse, warehouse.raw.read())
+        else:
+            table = transform.store_by_pickup_month(warehouse, warehouse.clean.read())
+    log.info("wrote %s", table.path)
+
+
+def _sql(warehouse: Warehouse, args: Arguments) -> None:
+    for path in args.sql_files:
+        written = export.export_sql_report(warehouse, path, args.output, args.single_file)
+        log.info("wrote %s", written.path)
+
+
+def _analyze(warehouse: Warehouse, args: Arguments) -> None:
+    zones = warehouse.spark.read.parquet(args.zones) if args.zones else None
+    for name in args.names:
+        rows = analyses.analyze(warehouse, name, zones, _settings(args).rules)
+        log.info("wrote %s", write_csv_folder(rows, _output(warehouse, args), name).path)
+
+
+def _status(warehouse: Warehouse, args: Arguments) -> None:
+    expected = [file.month for file in _settings(args).files]
+    months = ingest.load_status(ingest.rows_by_month(warehouse.raw), expected)
+    months.orderBy("level", "source_month").show(len(warehouse.raw.partitions()) + len(expected) + 1)
+    if warehouse.run_history.exists():
+        warehouse.run_history.read().orderBy("run_no", ascending=False).show(10, truncate=60)
+
+
+def _stream(warehouse: Warehouse, args: Arguments) -> None:
+    spark, rules = warehouse.spark, _settings(args).rules
+    if args.stream == "borough-demand" and not args.zones:
+        raise ValueError("borough-demand needs --zones")
+    zones = spark.read.parquet(args.zones) if args.zones else None
+    raw = arriving_files(spark, args.source, files_per_batch=args.files_per_batch)
+    kept = clean(raw, rules)
+    starters = {
+        "clean-trips": partial(trips.clean_arriving_trips, raw, warehouse, rules),
+        "first-seen-trips": partial(trips.pass_on_new_trips, raw, warehouse),
+        "reversal-alerts": partial(trips.alert_on_reversals, raw, warehouse),
+        "quality-counts": partial(summaries.track_quality_counts, raw, warehouse, rules),
+        "daily-summary": partial(summaries.track_daily_summary, kept, warehouse),
+        "pickup-ranking": partial(summaries.track_pickup_ranking, kept, warehouse),
+        "borough-demand": partial(summaries.track_borough_demand, kept, zones, warehouse),
+        "pickup-spells": partial(summaries.track_pickup_spells, kept, warehouse),
+        "closed-hours": partial(ClosedHours(warehouse).start, kept),
+    }
+    starters[args.stream](every=args.every).awaitTermination()
+
+
+def _stream_month(warehouse: Warehouse, args: Arguments) -> None:
+    query = trips.load_arriving_month(warehouse, args.source, args.every, args.files_per_batch)
+    query.awaitTermination()
+
+
+def _output(warehouse: Warehouse, args: Arguments) -> str:
+    return args.output or warehouse.report_folder
+
+
+def _settings(args: Arguments) -> Settings:
+    """The settings that a command's options give; what it has no option for keeps its default."""
+    given = vars(args)
+    files = list(given.get("files", []))
+    if given.get("months"):
+        first, last, pattern = args.months
+        files = files_for_months(pattern, first, last) + files
+    limits = {limit.name: given[limit.name] for limit in fields(Limits) if limit.name in given}
+    return Settings(
+        files=files,
+        quarantine_unreadable=given.get("quarantine_unreadable", False),
+        limits=Limits(**limits),
+        extra_rules=[Rule(*rule) for rule in given.get("rules", [])],
+        top_locations=given.get("top_locations", TOP_LOCATIONS),
+        report_folder=given.get("output"),
+    )
+
+
+def _monthly_file(text: str) -> MonthlyFile:
+    month, separator, path = text.partition("=")
+    try:
+        if not separator:
+            raise ValueError(f"expected MONTH=PATH, not {text!r}")
+        return MonthlyFile(month, path)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
+def _warehouse_options(parser: argparse.ArgumentParser) -> None:
+    add = parser.add_argument
+    add("--warehouse", required=True, help="root folder or URI of all tables")
+    add("--raw-table", default=TableNames.raw, metavar="NAMESPACE.TABLE")
+    add("--clean-table", default=TableNames.clean, metavar="NAMESPACE.TABLE")
+    add("--no-catalog", dest="catalog", action="store_false", help="leave Spark's catalog alone")
+    add("--traceback", action="store_true", help="show where an error came from")
+
+
+def _file_options(parser: argparse.ArgumentParser) -> None:
+    add = parser.add_argument
+    add(
+        "--file",
+        dest="files",
+        action="append",
+        default=[],
+        type=_monthly_file,
+        metavar="MONTH=PATH",
+        help="a month (yyyy-MM) and its Parquet file or folder; may be repeated",
+    )
+    add(
+        "--months",
+        nargs=3,
+        metavar=("FIRST", "LAST", "PATTERN"),
+        help="a range of months, and their path with {month} in it",
+    )
+    add(
+        "--quarantine-unreadable",
+        action="store_true",
+        help="set unreadable rows aside instead of refusing their month",
+    )
+
+
+def _rule_options(parser: argparse.ArgumentParser) -> None:
+    for limit in fields(Limits):
+        option = "--" + limit.name.replace("_", "-")
+        parser.add_argument(option, type=limit.type, default=limit.default, help="default %(default)s")
+    parser.add_argument(
+        "--rule",
+        dest="rules",
+        action="append",
+        default=[],
+        nargs=3,
+        metavar=("NAME", "CONDITION", "REASON"),
+        help="a further rule, with the SQL condition that good rows meet; may be repeated",
+    )
+
+
+def _output_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", help="folder for CSV files; default <warehouse>/reports")
+
+
+def _report_options(parser: argparse.ArgumentParser) -> None:
+    _output_options(parser)
+    parser.add_argument("--top-locations", type=int, default=TOP_LOCATIONS, help="default %(default)s")
+
+
+def _zone_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--zones", help="Parquet lookup table of the locations")
+
+
+def _stream_options(parser: argparse.ArgumentParser) -> None:
+    add = parser.add_argument
+    add("--every", metavar="INTERVAL", help="keep running, as in '1 minute'; else stop when done")
+    add("--files-per-batch", type=int)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(
+        prog="cabledger",
+        description="Load, clean and analyze cab trips. @FILE reads arguments, one per line.",
+        fromfile_prefix_chars="@",
+    )
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, purpose: str, action: Callable, *options: Callable) -> Callable:
+        subparser = commands.add_parser(name, help=purpose, description=purpose)
+        subparser.set_defaults(action=action)
+        for add_options in (_warehouse_options, *options):
+            add_options(subparser)
+        return subparser.add_argument
+
+    command("run", "load, clean and export", _run, _file_options, _rule_options, _report_options)
+    for stage, purpose, options in (
+        (ingest.STAGE, "load the months that are not loaded yet", _file_options),
+        (transform.STAGE, "rebuild the clean table", _rule_options),
+        (export.STAGE, "write the four standard reports", _report_options),
+    ):
+        command(stage, purpose, partial(_run, stages=[stage]), options)
+    command("refresh", "clean only the newly loaded months", _refresh, _rule_options)
+    command("status", "show the loaded months and the latest runs", _status, _file_options)
+
+    add = command("reissue", "apply a corrected month", _reissue, _rule_options, _output_options)
+    add("mode", choices=("diff", "replace", "merge"))
+    add("reissued", type=_monthly_file, metavar="MONTH=PATH")
+
+    add = command("derive", "rebuild a further table", _derive, _rule_options)
+    add("table", choices=("rejected-trips", "distinct-trips", "trips-by-pickup-month"))
+
+    add = command("sql", "export your own SQL reports", _sql, _output_options)
+    add("sql_files", nargs="+", metavar="SQL_FILE")
+    add("--single-file", action="store_true", help="write one file; for small results only")
+
+    add = command(
+        "analyze", "export analyses as CSV", _analyze, _rule_options, _zone_options, _output_options
+    )
+    add("names", nargs="+", choices=analyses.NAMES, metavar="NAME", help="one of %(choices)s")
+
+    add = command(
+        "stream", "follow a folder of raw rows", _stream, _rule_options, _zone_options, _stream_options
+    )
+    add("stream", choices=STREAMS)
+    add("source", help="folder in which Parquet files with the raw table's columns arrive")
+
+    add = command("stream-month", "load a month's files as they come", _stream_month, _stream_options)
+    add("source", type=_monthly_file, metavar="MONTH=FOLDER")
+    return parser

@@ -37,9 +37,9 @@ def audit_sample(
     def draws(rows_before: Column, count: Column) -> Column:
         """How many of the drawn places fall on the ``count`` rows after ``rows_before``."""
         total = F.col("stratum_rows")
-        start = F.pmod(fingerprint(_STRATUM, seed), total)
-        through = whole_quotient((rows_before + count) * size + start, total)
-        return through - whole_quotient(rows_before * size + start, total)
+        wanted, start = F.least(total, F.lit(size)), F.pmod(fingerprint(_STRATUM, seed), total)
+        through = whole_quotient((rows_before + count) * wanted + start, total)
+        return through - whole_quotient(rows_before * wanted + start, total)
 
     drawn_buckets = materialize(
         rows.groupBy(*place)

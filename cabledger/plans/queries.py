@@ -119,8 +119,11 @@ def quality_audit_trail(spark: SparkSession, folder: str) -> DataFrame:
     """The audit trail after one run that gets January and another that also gets February."""
     data = Dataset(spark, folder)
     warehouse = Warehouse.scratch(spark)
-    for files in ([data.january], data.new_months):
-        run_stages(warehouse, Settings(files), [ingest.STAGE, transform.STAGE])
+    stages = [ingest.STAGE, transform.STAGE]
+    (january,) = run_stages(warehouse, Settings([data.january]), stages).loads
+    # An empty file never counts as loaded, and would enter the trail each time it is offered.
+    offered = data.new_months if january.month_rows else [data.february]
+    run_stages(warehouse, Settings(offered), stages)
     return warehouse.audit_trail.read().select("run_no", "stage", "step", "row_count")
 
 

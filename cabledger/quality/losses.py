@@ -17,7 +17,7 @@ from cabledger.operators.rules import (
     passes_all,
     validity_rules,
 )
-from cabledger.schema import DURATION
+from cabledger.schema import DURATION, MONTH
 
 MINUTE_LIMITS = (60, 120, 180, 240, 360)
 COST_LIMITS = (25, 50, 100, 200)
@@ -103,6 +103,12 @@ def with_outcome_shares(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.withColumn("pct", percent("row_count", group_rows))
 
 
+def vendor_quality(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Each vendor's rows per month and outcome, which shows who delivers the bad records."""
+    keys = [MONTH, "vendorid"]
+    return with_outcome_shares(outcome_counts(raw, keys, rules), keys)
+
+
 def threshold_sensitivity(
     raw: DataFrame,
     minute_limits: Sequence[int] = MINUTE_LIMITS,

@@ -72,9 +72,7 @@ def rule_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def vendor_quality_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Which vendor's records are lost to which rule, month by month."""
-    keys = [MONTH, "vendorid"]
-    counts = losses.outcome_counts(Dataset(spark, folder).raw(), keys)
-    return losses.with_outcome_shares(counts, keys)
+    return losses.vendor_quality(Dataset(spark, folder).raw())
 
 
 def threshold_sensitivity(spark: SparkSession, folder: str) -> DataFrame:

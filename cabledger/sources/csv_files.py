@@ -16,6 +16,8 @@ _DIALECT = {
     "encoding": "UTF-8",
     "lineSep": "\n",
     "escape": '"',
+    # Left unset, the parser takes NUL for this character and drops it from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "nullValue": "",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from cabledger.sources.filesystem import Files
 
+# Spark files an empty partition value under this name, and would read it back as null.
+_EMPTY_TEXT = "__HIVE_DEFAULT_PARTITION__"
+
 
 class MissingTableError(LookupError):
     """A job needs a table that no earlier job has created."""
@@ -54,16 +57,16 @@ class Table:
     def read(self) -> DataFrame:
         """The rows stored right now."""
         schema = self.schema()
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+        rows = self.spark.read.schema(schema).parquet(self.path)
+        if self.partition_by and self.files.exists(self._partition_folder(_EMPTY_TEXT)):
+            rows = rows.fillna("", [self.partition_by])
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
 
     def partitions(self) -> list[str]:
         """The partition values that have files, found without reading any."""
-        prefix = f"{self.partition_by}="
-        return [
-            unquote(name.removeprefix(prefix))
-            for name in self.files.names(self.path)
-            if name.startswith(prefix) and self.files.names(f"{self.path}/{name}")
-        ]
+        prefix = self._partition_folder("")
+        names = (folder.removeprefix(prefix) for folder in self._files_by_partition())
+        return ["" if name == _EMPTY_TEXT else unquote(name) for name in names]
 
     def read_partitions(self, *values: str) -> DataFrame:
         """The rows of some partitions; the files of the others are not opened."""
@@ -104,7 +107,7 @@ class Table:
 
     def replace_partition(self, value: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of one partition, even if there are none."""
-        folder = f"{self.path}/{self.partition_by}={value}"
+        folder = self._partition_folder(value)
         earlier = self.files.names(folder)
         self.replace_partitions(rows.withColumn(self.partition_by, F.lit(value)))
         if earlier and self.files.names(folder) == earlier:
@@ -114,6 +117,9 @@ class Table:
         self.create_if_absent(rows.schema)
         return rows.write.partitionBy(self.partition_by) if self.partition_by else rows.write
 
+    def _partition_folder(self, value: str) -> str:
+        return f"{self.path}/{self.partition_by}={value}"
+
     def _files_by_partition(self) -> dict[str, list[str]]:
         prefix = f"{self.partition_by}="
         names = (name for name in self.files.names(self.path) if name.startswith(prefix))
