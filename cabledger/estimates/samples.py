@@ -6,16 +6,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.functions.hashing import fingerprint
-from cabledger.functions.numbers import whole_quotient
-from cabledger.operators.cleaning import with_outcome
-from cabledger.operators.rules import STANDARD_RULES, Rules
-from cabledger.schema import MONTH, RAW_COLUMNS, TRIP_COLUMNS
+from cabledger.operators.cleaning import with_derived_columns
+from cabledger.operators.rules import STANDARD_RULES, Rules, leading_passes, outcome_name
+from cabledger.schema import DROPOFF, MONTH, PICKUP, RAW_COLUMNS, TRIP_COLUMNS
 from cabledger.sources.scratch import materialize
 
-_STRATUM = (MONTH, "outcome")
+_STRATUM = (MONTH, "passes")
 
-# With this many buckets per drawn row, the second scan shuffles one distinct row in so many.
-_BUCKETS_PER_DRAW = 128
+# The rules read these columns anyway, and they tell nearly all distinct rows apart.
+_BUCKET_COLUMNS = (PICKUP, DROPOFF, "trip_distance", "fare_amount", "total_amount")
+
+# The second scan shuffles at most one distinct row in this many.
+_BUCKETS_PER_DRAW = 64
 
 
 def audit_sample(
@@ -30,36 +32,41 @@ def audit_sample(
     The line is never sorted. One scan counts the rows per hash bucket, which shows the few
     buckets that hold a drawn place. A second scan fetches only those.
     """
-    bucket = F.pmod(fingerprint(TRIP_COLUMNS, seed), F.lit(size * _BUCKETS_PER_DRAW))
-    rows = with_outcome(raw, rules).withColumn("bucket", bucket)
+    bucket_bits = (size * _BUCKETS_PER_DRAW).bit_length()
+    bucket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *_BUCKET_COLUMNS), 64 - bucket_bits)
+    rows = with_derived_columns(raw).select(
+        *RAW_COLUMNS, leading_passes(rules).alias("passes"), bucket.alias("bucket")
+    )
     place = [*_STRATUM, "bucket"]
-
-    def draws(rows_before: Column, count: Column) -> Column:
-        """How many of the drawn places fall on the ``count`` rows after ``rows_before``."""
-        total = F.col("stratum_rows")
-        wanted, start = F.least(total, F.lit(size)), F.pmod(fingerprint(_STRATUM, seed), total)
-        through = whole_quotient((rows_before + count) * wanted + start, total)
-        return through - whole_quotient(rows_before * wanted + start, total)
-
     drawn_buckets = materialize(
         rows.groupBy(*place)
         .agg(F.count("*").alias("bucket_rows"))
-        .withColumn("stratum_rows", F.sum("bucket_rows").over(Window.partitionBy(*_STRATUM)))
         .withColumn("before_bucket", _sum_before("bucket_rows", _STRATUM, ["bucket"]))
-        .where(draws(F.col("before_bucket"), F.col("bucket_rows")) > 0)
+        .withColumn("stratum_rows", F.sum("bucket_rows").over(Window.partitionBy(*_STRATUM)))
+        .withColumn("start", F.pmod(fingerprint(_STRATUM, seed), "stratum_rows"))
+        .where(_draws("before_bucket", "bucket_rows", size) > 0)
     )
     in_line = [fingerprint(TRIP_COLUMNS, seed), *TRIP_COLUMNS]
     return (
         rows.join(drawn_buckets, place)
-        .groupBy(*TRIP_COLUMNS, *place, "stratum_rows", "before_bucket")
+        .groupBy(*TRIP_COLUMNS, *drawn_buckets.columns)
         .agg(F.count("*").alias("copies"))
-        .withColumn("before", F.col("before_bucket") + _sum_before("copies", place, in_line))
-        .withColumn("times", draws(F.col("before"), F.col("copies")).cast("int"))
-        .withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("times"))))
-        .select(*RAW_COLUMNS, "outcome", "stratum_rows")
+        .withColumn("before_row", F.col("before_bucket") + _sum_before("copies", place, in_line))
+        .withColumn("times", _draws("before_row", "copies", size))
+        .withColumn("copy", F.expr("explode(array_repeat(0, times))"))
+        .select(*RAW_COLUMNS, outcome_name(F.col("passes"), rules).alias("outcome"), "stratum_rows")
     )
 
 
+def _draws(rows_before: str, rows: str, size: int) -> Column:
+    """How many of a stratum's drawn places fall on the ``rows`` that follow ``rows_before``."""
+
+    def places_within(count: str) -> str:
+        return f"(({count}) * least(stratum_rows, {size}) + start) DIV stratum_rows"
+
+    return F.expr(f"INT({places_within(f'{rows_before} + {rows}')} - {places_within(rows_before)})")
+
+
 def _sum_before(amount: str, keys: Sequence[str], order: Sequence[Column | str]) -> Column:
     earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return F.zeroifnull(F.sum(amount).over(earlier))

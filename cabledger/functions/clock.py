@@ -24,6 +24,10 @@ def _slot_sql(time: str, seconds: int) -> str:
     return f"floor(IF({clock} >= {_EPOCH}, unix_timestamp({clock}), {earlier}) / {seconds})"
 
 
+def _seconds_sql(span: str) -> str:
+    return f"(({span}) DIV INTERVAL '0.000001' SECOND) / 1e6"
+
+
 def slot(time: str, seconds: int) -> Column:
     """Number of the slot of ``seconds`` that holds the time; slot 0 starts 1970-01-01."""
     return F.expr(_slot_sql(time, seconds))
@@ -41,12 +45,12 @@ def minutes_between(start: str, end: str) -> Column:
 
 def seconds_between(start: str, end: str) -> Column:
     """Signed elapsed seconds, with their fraction."""
-    return F.expr(f"DOUBLE(CAST(`{end}` - `{start}` AS DECIMAL(18, 6)))")
+    return F.expr(_seconds_sql(f"`{end}` - `{start}`"))
 
 
 def epoch_seconds(time: str) -> Column:
     """Seconds since 1970-01-01 00:00:00 on the same clock, with their fraction."""
-    return F.expr(f"DOUBLE(CAST(`{time}` - {_EPOCH} AS DECIMAL(18, 6)))")
+    return F.expr(_seconds_sql(f"`{time}` - {_EPOCH}"))
 
 
 def interval(seconds: int) -> Column:

@@ -45,33 +45,33 @@ def always_converts(source: DataType, target: DataType) -> bool:
     )
 
 
-def is_present(value: Column, source: DataType) -> Column:
+def is_present(name: str, source: DataType) -> Column:
     """Whether a delivered field holds anything: blank text is as missing as null."""
     if isinstance(source, StringType):
-        return value.isNotNull() & (F.trim(value) != "")
-    return value.isNotNull()
+        return F.expr(f"(trim(`{name}`) != '') IS TRUE")
+    return F.expr(f"`{name}` IS NOT NULL")
 
 
-def convert(value: Column, source: DataType, target: DataType) -> Column:
-    """The value in the target type, or null if it is missing or cannot be converted.
+def convert(name: str, source: DataType, target: DataType) -> Column:
+    """A column in the target type, null where its value is missing or cannot be converted.
 
     Fractions bound for an integer column round half to even. Unrelated types, such as a
     time in a number's place, never convert: they point to shifted columns.
     """
+    return F.expr(f"try_cast({_castable(f'`{name}`', source, target)} AS {target.simpleString()})")
+
+
+def _castable(value: str, source: DataType, target: DataType) -> str:
+    """SQL for what a plain cast may be given, since the cast itself is too forgiving."""
     if always_converts(source, target):
-        return value if source == target else value.cast(target)
+        return value
     if isinstance(source, StringType):
-        return _parse(F.trim(value), target)
+        for types, pattern in _TEXT_PATTERNS:
+            if isinstance(target, types):
+                return rf"IF({value} RLIKE r'\A *{pattern} *\z', {value}, NULL)"
+        return value
     if isinstance(source, FractionalType) and isinstance(target, IntegralType):
-        whole = F.bround(value) if isinstance(source, DecimalType) else F.rint(value)
-        return whole.try_cast(target)
+        return f"bround({value})" if isinstance(source, DecimalType) else f"rint({value})"
     if isinstance(source, NumericType) and isinstance(target, NumericType):
-        return value.try_cast(target)
-    return F.lit(None).cast(target)
-
-
-def _parse(text: Column, target: DataType) -> Column:
-    for types, pattern in _TEXT_PATTERNS:
-        if isinstance(target, types):
-            return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(target))
-    return text.try_cast(target)
+        return value
+    return "NULL"

@@ -4,50 +4,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.network.graph import route_counts, route_ends
-from cabledger.sources.scratch import materialize
+from cabledger.sources.scratch import materialize, materialize_measured
 
 
 def catchments(trips: DataFrame) -> DataFrame:
-    """Each location's main destination, and the smallest id and size of its catchment.
-
-    Following main destinations leads all of a catchment into one loop or dead end, whose
-    smallest id thus identifies it. The walk doubles its stride with every pass (pointer
-    jumping), so even a chain of a million locations takes twenty.
-    """
-    busiest = F.struct(-F.col("trips"), "neighbor")
+    """Each location's main destination, and the smallest id and size of its catchment."""
+    busiest = "min(struct(-trips, neighbor)) FILTER (WHERE is_departure)"
     links = materialize(
         route_ends(route_counts(trips, within_location=False))
         .groupBy("location_id")
-        .agg(F.min(F.when(F.col("is_departure"), busiest)).neighbor.alias("main_destination"))
+        .agg(F.expr(busiest).neighbor.alias("main_destination"))
     )
-    members = _with_loop(links)
-    totals = members.groupBy("loop").agg(
+    members = _with_label(links)
+    totals = members.groupBy("label").agg(
         F.min("location_id").alias("catchment_id"), F.count("*").alias("catchment_size")
     )
-    return members.join(totals, "loop").drop("loop")
+    return members.join(totals, "label").drop("label")
+
 
+def _with_label(links: DataFrame) -> DataFrame:
+    """Add a ``label`` that is shared by exactly the locations of one catchment.
 
-def _with_loop(links: DataFrame) -> DataFrame:
-    """Add ``loop``, the smallest id on the loop or dead end that a location leads to."""
-    walks = links.withColumns(
-        {"reached": F.coalesce("main_destination", "location_id"), "lowest": F.col("location_id")}
+    Following main destinations leads all of a catchment into one loop or dead end, so the
+    lowest id on the far half of a long enough walk is such a label. Walks double in length
+    with every pass (pointer jumping), and even a chain of a million locations takes about
+    twenty. They are long enough once each location has the label of its main destination.
+    """
+    first_step = "coalesce(main_destination, location_id)"
+    # The columns called "next" describe the same walk, begun one step later.
+    walks = links.selectExpr(
+        "*", f"{first_step} AS reached", "location_id AS lowest", f"{first_step} AS next_lowest"
     )
-    locations, stride = links.count(), 1
     while True:
-        onward = walks.select(
-            F.col("location_id").alias("reached"),
-            F.col("reached").alias("reached_next"),
-            F.col("lowest").alias("loop"),
-        )
-        joined = walks.join(onward, "reached")
-        # A stride this long ends on the loop, and a second one goes all the way around it.
-        if stride >= locations:
-            return joined.select(*links.columns, "loop")
-        walks = materialize(
-            joined.select(
-                *links.columns,
-                F.col("reached_next").alias("reached"),
-                F.least("lowest", "loop").alias("lowest"),
-            )
+        walks, progress = materialize_measured(
+            walks.alias("near")
+            .join(walks.alias("far"), F.expr("near.reached = far.location_id"))
+            .selectExpr(
+                "near.location_id",
+                "near.main_destination",
+                "far.reached",
+                "least(near.lowest, far.lowest) AS lowest",
+                "least(near.next_lowest, far.next_lowest) AS next_lowest",
+                "far.lowest AS label",
+                "far.next_lowest AS next_label",
+            ),
+            disagreements=F.expr("count_if(label != next_label)"),
         )
-        stride *= 2
+        if not progress["disagreements"]:
+            return walks.select(*links.columns, "label")

@@ -33,21 +33,18 @@ def needs_checking(rows: DataFrame, schema: StructType) -> bool:
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The rows in the schema's names and types. An unreadable value fails the job."""
     named = by_position(rows, schema)
-    converted = {}
-    for source, target in _retyped(named, schema):
-        value = _value(source, target)
-        if not always_converts(source.dataType, target.dataType):
-            problem = f"{target.name} holds a value that is no {target.dataType.simpleString()}"
-            value = F.coalesce(value, F.when(_present(source), F.raise_error(problem)))
-        converted[target.name] = value
-    return named.withColumns(converted) if converted else named
+    values = _converted(named, schema)
+    for source in _fallible(named, schema):
+        wanted = schema[source.name].dataType.simpleString()
+        error = F.raise_error(f"{source.name} holds a value that is no {wanted}")
+        values[source.name] = F.coalesce(values[source.name], F.when(_present(source), error))
+    return named.select(*(value.alias(name) for name, value in values.items()))
 
 
 def conform_leniently(rows: DataFrame, schema: StructType) -> DataFrame:
     """Like :func:`conform`, but unreadable values become null and fill ``bad_columns``."""
-    named = by_position(rows, schema)
-    converted = {target.name: _value(source, target) for source, target in _retyped(named, schema)}
-    return named.withColumns({**converted, BAD_COLUMNS: _bad_columns(named, schema)})
+    values = (f"`{_twin(name)}` AS `{name}`" for name in schema.names)
+    return _side_by_side(rows, schema).selectExpr(*values, BAD_COLUMNS)
 
 
 def mark_unreadable(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -55,30 +52,39 @@ def mark_unreadable(rows: DataFrame, schema: StructType) -> DataFrame:
 
     The names are joined by commas in column order; null means that the row is readable.
     """
-    named = by_position(rows, schema)
-    return named.withColumn(BAD_COLUMNS, _bad_columns(named, schema))
-
-
-def _retyped(named: DataFrame, schema: StructType) -> list[tuple[StructField, StructField]]:
-    return [(old, new) for old, new in zip(named.schema, schema) if old.dataType != new.dataType]
-
+    return _side_by_side(rows, schema).drop(*map(_twin, schema.names))
 
-def _fallible(named: DataFrame, schema: StructType) -> list[tuple[StructField, StructField]]:
-    pairs = _retyped(named, schema)
-    return [(old, new) for old, new in pairs if not always_converts(old.dataType, new.dataType)]
 
-
-def _value(source: StructField, target: StructField) -> Column:
-    return convert(F.col(source.name), source.dataType, target.dataType)
+def _side_by_side(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Each delivered column, its converted twin, and ``bad_columns``."""
+    named = by_position(rows, schema)
+    twins = {_twin(name): value for name, value in _converted(named, schema).items()}
+    unreadable = (
+        F.when(F.isnull(f"`{_twin(source.name)}`") & _present(source), source.name)
+        for source in _fallible(named, schema)
+    )
+    bad_columns = F.nullif(F.concat_ws(",", *unreadable), F.lit(""))
+    return named.withColumns(twins).withColumn(BAD_COLUMNS, bad_columns)
+
+
+def _converted(named: DataFrame, schema: StructType) -> dict[str, Column]:
+    return {
+        target.name: convert(source.name, source.dataType, target.dataType)
+        for source, target in zip(named.schema, schema, strict=True)
+    }
+
+
+def _fallible(named: DataFrame, schema: StructType) -> list[StructField]:
+    return [
+        source
+        for source, target in zip(named.schema, schema, strict=True)
+        if not always_converts(source.dataType, target.dataType)
+    ]
 
 
 def _present(source: StructField) -> Column:
-    return is_present(F.col(source.name), source.dataType)
+    return is_present(source.name, source.dataType)
 
 
-def _bad_columns(named: DataFrame, schema: StructType) -> Column:
-    names = [
-        F.when(_value(source, target).isNull() & _present(source), target.name)
-        for source, target in _fallible(named, schema)
-    ]
-    return F.nullif(F.concat_ws(",", *names), F.lit(""))
+def _twin(name: str) -> str:
+    return f"{name} converted"

@@ -7,40 +7,35 @@ per block and group has to be carried from block to block.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.sources.scratch import materialize
 
-BLOCK = "block"
-
 
 def in_sorted_blocks(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Number the rows' ``block`` so that it rises with ``order`` within each group.
 
-    Rows that tie share a block, so count equal values first. The result is stored, because
-    the block boundaries come from a sample and all its readers must see the same ones.
+    The result is stored, because the block boundaries come from a sample and all its readers
+    must see the same ones.
     """
     cut = rows.repartitionByRange(*keys, order)
-    return materialize(cut.withColumn(BLOCK, F.spark_partition_id()))
+    return materialize(cut.withColumn("block", F.spark_partition_id()))
 
 
 def with_running_totals(
-    blocks: DataFrame, keys: Sequence[str], order: str, amounts: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: str, amounts: Sequence[str]
 ) -> DataFrame:
-    """Add three sums per amount to the result of :func:`in_sorted_blocks`.
+    """Add two sums per amount: ``running_<amount>`` and the whole group's ``all_<amount>``.
 
-    ``preceding_<amount>`` covers the group's rows that are lower in ``order``,
-    ``running_<amount>`` also this row and its ties, and ``all_<amount>`` the whole group.
+    The running sum covers the group's rows up to this one in ``order``, ties included. Rows
+    that tie go to one task, so count equal values first.
     """
-    place = [BLOCK, *keys]
+    blocks, place = in_sorted_blocks(rows, keys, order), [*keys, "block"]
     group = Window.partitionBy(*keys)
-    earlier_blocks = group.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = group.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     block_so_far = Window.partitionBy(*place).orderBy(order)
-    ties = block_so_far.rangeBetween(Window.currentRow, Window.currentRow)
 
     # The windows over whole groups see one row per block, however large a group is.
     carried = (
@@ -52,18 +47,15 @@ def with_running_totals(
             *(F.sum(name).over(group).alias(f"all_{name}") for name in amounts),
         )
     )
-    local = blocks.select(
-        "*",
-        *(F.sum(name).over(block_so_far).alias(f"local_{name}") for name in amounts),
-        *(F.sum(name).over(ties).alias(f"tied_{name}") for name in amounts),
+    return (
+        blocks.withColumns({f"local_{name}": F.sum(name).over(block_so_far) for name in amounts})
+        .join(carried, F.expr(" AND ".join(f"`{name}` <=> `at_{name}`" for name in place)))
+        .selectExpr(
+            *rows.columns,
+            *(f"local_{name} + zeroifnull(carried_{name}) AS running_{name}" for name in amounts),
+            *(f"all_{name}" for name in amounts),
+        )
     )
-    sums = []
-    for name in amounts:
-        running = F.col(f"local_{name}") + F.zeroifnull(f"carried_{name}")
-        preceding = running - F.col(f"tied_{name}")
-        sums += [preceding.alias(f"preceding_{name}"), running.alias(f"running_{name}"), f"all_{name}"]
-    same_place = reduce(and_, (F.col(name).eqNullSafe(F.col(f"at_{name}")) for name in place))
-    return local.join(carried, same_place).select(*blocks.drop(BLOCK).columns, *sums)
 
 
 def quantile_of_counts(value: str, percent: int) -> Column:
@@ -71,7 +63,7 @@ def quantile_of_counts(value: str, percent: int) -> Column:
 
     Expects one row per value, with its ``running_trips`` and the group's ``all_trips``.
     """
-    return F.min(F.when(F.col("running_trips") * 100 >= F.col("all_trips") * percent, F.col(value)))
+    return F.expr(f"min(`{value}`) FILTER (WHERE running_trips * 100 >= all_trips * {percent})")
 
 
 def exact_quantiles(
@@ -81,8 +73,9 @@ def exact_quantiles(
     counts = (
         trips.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("trips"))
     )
-    running = with_running_totals(in_sorted_blocks(counts, keys, value), keys, value, ["trips"])
-    return running.groupBy(*keys).agg(
-        F.sum("trips").alias("total_trips"),
-        *(quantile_of_counts(value, percent).alias(name) for name, percent in percents.items()),
+    quantiles = (quantile_of_counts(value, share).alias(name) for name, share in percents.items())
+    return (
+        with_running_totals(counts, keys, value, ["trips"])
+        .groupBy(*keys)
+        .agg(F.sum("trips").alias("total_trips"), *quantiles)
     )

@@ -1,9 +1,9 @@
-"""Overlap peaks, next events and chains of events along a time axis.
+"""Overlap peaks, next events, bursts and silences along a time axis.
 
-None of these pairs trips with each other, and none sorts all trips of a location or a day in
-one task. Trips are first counted per instant or per slot, where they are read. Windows then
-run over the instants of one minute, or over one summary row per slot, so their size is set by
-the clock and not by the traffic.
+None of these pairs trips with each other, and none sorts all trips of a location, a vendor or
+a day in one task. The axis is cut into slots, and rows are counted per instant or per slot
+where they are read. Windows then run over the instants of one slot, or over one summary row
+per slot, so their size is set by the clock and not by the traffic.
 """
 
 from collections.abc import Sequence
@@ -12,131 +12,213 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.functions import clock
+from cabledger.operators.cumulative import with_running_totals
 from cabledger.sources.scratch import materialize
 
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+
+# Bursts are first looked for in slots this many gaps long, so few events lie near an edge.
+_GAPS_PER_SLOT = 120
+
 
 def daily_peaks(
-    spans: DataFrame, keys: Sequence[str], start: str, end: str, only_at_starts: bool = False
+    spans: DataFrame,
+    keys: Sequence[str],
+    start: str,
+    end: str,
+    slots_per_day: int,
+    only_at_starts: bool = False,
 ) -> DataFrame:
-    """The greatest number of spans open at once, per group and date.
+    """The greatest number of spans open at once, per date and group of non-null ``keys``.
 
     A span is open from ``start``, included, to the later ``end``, excluded. Returns the keys,
     ``date``, ``starts`` (spans that began that day), ``peak`` and its earliest instant
     ``peak_at``. With ``only_at_starts``, spans that run over midnight cannot set a peak alone.
+
+    One scan counts what opens and closes in each slot, which rules out most slots of a day. A
+    second scan puts in order only the instants of the slots that may hold the peak. Any
+    ``slots_per_day`` that divides a day into whole seconds gives the same result; slots
+    several times shorter than a typical span rule out the most.
     """
-    day = [*keys, "date"]
-    in_minute = Window.partitionBy(*day, "minute").orderBy("instant")
-    earlier_minutes = (
-        Window.partitionBy(*day).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    eligible = F.col("starts") > 0 if only_at_starts else F.lit(True)
-
-    # Levels are negated, so that the least struct is the highest level at its earliest instant.
-    minutes = (
-        _level_changes(spans, keys, start, end)
-        .withColumn("minute", clock.slot("instant", clock.MINUTE))
-        .withColumn("depth", -F.sum("change").over(in_minute))
-        .groupBy(*day, "minute")
-        .agg(
-            F.sum("change").alias("change"),
-            F.sum("starts").alias("starts"),
-            F.min(F.when(eligible, F.struct("depth", "instant"))).alias("best"),
-        )
+    if clock.DAY % slots_per_day:
+        raise ValueError(f"a day cannot be cut into {slots_per_day} slots of whole seconds")
+    changes = _level_changes(spans, keys, start, end).withColumns(
+        {
+            "slot": clock.slot("instant", clock.DAY // slots_per_day),
+            "can_peak": F.expr("is_start" if only_at_starts else "change > 0"),
+        }
     )
-    opening_level = F.zeroifnull(F.sum("change").over(earlier_minutes))
+    contenders = materialize(_contending_slots(changes, keys, slots_per_day))
+    slot_so_far = Window.partitionBy("slot", *keys).orderBy("instant").rowsBetween(*_SO_FAR)
     return (
-        minutes.withColumn("depth", F.col("best.depth") - opening_level)
-        .where(F.col("depth") < 0)
-        .groupBy(*day)
-        .agg(F.sum("starts").alias("starts"), F.min(F.struct("depth", "best.instant")).alias("best"))
-        .select(
-            *day,
-            "starts",
-            (-F.col("best.depth")).alias("peak"),
-            F.col("best.instant").alias("peak_at"),
-        )
+        changes.join(contenders, ["slot", *keys])
+        .groupBy(*contenders.columns, "instant")
+        .agg(F.sum("change").alias("change"), F.max("can_peak").alias("can_peak"))
+        .withColumn("level", F.col("opening_level") + F.sum("change").over(slot_so_far))
+        .where("can_peak AND level > 0")
+        .groupBy(clock.date_of("instant").alias("date"), *keys, "starts")
+        .agg(F.expr("min(struct(-level AS depth, instant)) AS best"))
+        .selectExpr(*keys, "date", "starts", "-best.depth AS peak", "best.instant AS peak_at")
     )
 
 
 def _level_changes(spans: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
-    """Net change in open spans per instant. A span opens anew at each midnight it crosses."""
-    on_first_day = F.col("day") == F.col("first_day")
-    opens = F.struct(
-        F.when(on_first_day, F.col(start))
+    """A row for each opening and closing. A span opens anew at every midnight that it crosses."""
+    is_start, is_end = F.expr("day = first_day"), F.expr("day > last_day")
+    instant = (
+        F.when(is_start, F.col(start))
+        .when(is_end, F.col(end))
         .otherwise(clock.slot_start("day", clock.DAY))
-        .alias("instant"),
-        F.lit(1).alias("change"),
-        on_first_day.cast("int").alias("starts"),
-    )
-    closes = F.struct(
-        F.when(F.col("day") == F.col("last_day"), F.col(end)).alias("instant"),
-        F.lit(-1).alias("change"),
-        F.lit(0).alias("starts"),
     )
     return (
         spans.withColumns(
             {"first_day": clock.slot(start, clock.DAY), "last_day": clock.slot(end, clock.DAY)}
         )
-        .withColumn("day", F.explode(F.sequence("first_day", "last_day")))
-        .select(*keys, F.inline(F.array(opens, closes)))
-        .where(F.col("instant").isNotNull())
-        .groupBy(*keys, "instant")
-        .agg(F.sum("change").alias("change"), F.sum("starts").alias("starts"))
-        .withColumn("date", clock.date_of("instant"))
+        .withColumn("day", F.expr("explode(sequence(first_day, last_day + 1))"))
+        .select(
+            *keys,
+            instant.alias("instant"),
+            F.when(is_end, -1).otherwise(1).alias("change"),
+            is_start.alias("is_start"),
+        )
     )
 
 
-def with_next_event(instants: DataFrame, key: str, time: str, is_event: str) -> DataFrame:
-    """Add ``next_event``: the key's earliest strictly later time at which ``is_event`` holds.
+def _contending_slots(changes: DataFrame, keys: Sequence[str], slots_per_day: int) -> DataFrame:
+    """The slots that, if nothing in them closed, would reach a level known for their day."""
+    day = Window.partitionBy("day", *keys)
+    return (
+        changes.groupBy("slot", *keys)
+        .agg(
+            F.sum("change").alias("net_change"),
+            F.expr("count_if(change > 0) AS opened"),
+            F.count_if("is_start").alias("starts"),
+            F.max("can_peak").alias("can_peak"),
+        )
+        .withColumn("day", F.expr(f"floor(slot / {slots_per_day})"))
+        .withColumn("closing_level", F.sum("net_change").over(day.orderBy("slot")))
+        .where("can_peak")
+        .withColumns(
+            {
+                "opening_level": F.expr("closing_level - net_change"),
+                "known_level": F.max("closing_level").over(day),
+                "starts": F.sum("starts").over(day),
+            }
+        )
+        .where("opening_level + opened >= known_level")
+        .select("slot", *keys, "opening_level", "starts")
+    )
+
+
+def waits_for_next_event(
+    rows: DataFrame, key: str, time: str, is_event: str, max_wait_seconds: int
+) -> DataFrame:
+    """How long the rows that are no events wait for the next event of their non-null key.
 
-    This is a forward as-of join. ``instants`` has one row per non-null key and time. The
-    answer lies in the same minute, or else it is the first event of a later minute.
+    This is a forward as-of join. Returns one row per key and time at which any row waits, with
+    the number ``waiting`` and their ``wait_seconds`` until the earliest strictly later event,
+    null if none comes within ``max_wait_seconds``. Slots are as long as that limit, so each
+    needs to know only the first event of the slot after it.
     """
-    instants = materialize(instants).withColumn("minute", clock.slot(time, clock.MINUTE))
-    event_time = F.when(F.col(is_event), F.col(time))
-
-    # Sorting backward keeps the frames growing, which Spark evaluates in linear time.
-    ahead = (Window.unboundedPreceding, -1)
-    later_in_minute = Window.partitionBy(key, "minute").orderBy(F.desc(time)).rowsBetween(*ahead)
-    later_minutes = Window.partitionBy(key).orderBy(F.desc("minute")).rowsBetween(*ahead)
-
-    beyond = (
-        instants.groupBy(key, "minute")
-        .agg(F.min(event_time).alias("first_event"))
-        .select(key, "minute", F.min("first_event").over(later_minutes).alias("beyond_minute"))
+    instants = rows.groupBy(key, time, is_event).agg(F.count("*").alias("waiting"))
+    slot = clock.slot(time, max_wait_seconds)
+    from_next_slot = (
+        rows.where(is_event)
+        .groupBy(key, is_event, (slot - 1).alias("slot"))
+        .agg(F.min(time).alias(time))
     )
+    # Sorting backward makes the frames grow, which Spark evaluates in linear time. At equal
+    # times the event sorts last, out of sight of the rows that wait.
+    later = Window.partitionBy("slot", key).orderBy(F.desc(time), is_event).rowsBetween(*_SO_FAR)
     return (
-        instants.withColumn("within_minute", F.min(event_time).over(later_in_minute))
-        .join(beyond, [key, "minute"])
-        .withColumn("next_event", F.coalesce("within_minute", "beyond_minute"))
-        .drop("minute", "within_minute", "beyond_minute")
+        instants.withColumn("slot", slot)
+        .unionByName(from_next_slot, allowMissingColumns=True)
+        .withColumn("next_event", F.min(F.when(F.col(is_event), F.col(time))).over(later))
+        .where(~F.col(is_event))
+        .withColumn("wait", clock.seconds_between(time, "next_event"))
+        .withColumn("wait_seconds", F.expr(f"IF(wait <= {max_wait_seconds}, wait, NULL)"))
+        .select(key, time, "waiting", "wait_seconds")
     )
 
 
-def chains(events: DataFrame, keys: Sequence[str], time: str, max_gap_seconds: int) -> DataFrame:
-    """Runs of a group's events in which each follows the last within ``max_gap_seconds``.
+def bursts(events: DataFrame, keys: Sequence[str], time: str, max_gap_seconds: int) -> DataFrame:
+    """Runs of a group's events at several times, each within ``max_gap_seconds`` of the last.
 
-    Returns the keys, ``first_time``, ``last_time`` and ``events``. Events in one slot as long
-    as the gap always belong together, so only the slots have to be put in order.
+    Returns the keys, ``first_time``, ``last_time`` and ``events``. Session windows find the
+    runs within each slot. Lone events in the middle of a slot, which are nearly all, end
+    there; the rest is joined across the edges.
     """
-    in_order = Window.partitionBy(*keys).orderBy("slot")
-    linked = F.col("first_time") - F.lag("last_time").over(in_order) <= clock.interval(
-        max_gap_seconds
-    )
-    return (
-        events.groupBy(*keys, clock.slot(time, max_gap_seconds).alias("slot"))
+    slot_seconds, gap = max_gap_seconds * _GAPS_PER_SLOT, clock.interval(max_gap_seconds)
+    first, last = F.col("first_time"), F.col("last_time")
+    slot_start = clock.slot_start("slot", slot_seconds)
+    near_edge = (first - gap < slot_start) | (last + gap >= slot_start + gap * _GAPS_PER_SLOT)
+    pieces = (
+        events.select(*keys, time)
+        .groupBy(
+            # Spark sorts fastest when the first key alone tells most rows apart.
+            F.xxhash64(*keys).alias("sort_key"),
+            *keys,
+            clock.slot(time, slot_seconds).alias("slot"),
+            F.session_window(time, f"{max_gap_seconds} seconds"),
+        )
         .agg(
             F.min(time).alias("first_time"),
             F.max(time).alias("last_time"),
             F.count("*").alias("events"),
         )
-        .withColumn("opens_chain", F.when(linked, 0).otherwise(1))
-        .withColumn("chain", F.sum("opens_chain").over(in_order))
-        .groupBy(*keys, "chain")
+        .where((first < last) | near_edge)
+    )
+    in_order = Window.partitionBy(*keys).orderBy("first_time")
+    continues = first - gap <= F.lag("last_time").over(in_order)
+    return (
+        pieces.withColumn("opens_run", F.when(continues, 0).otherwise(1))
+        .withColumn("run", F.sum("opens_run").over(in_order))
+        .groupBy(*keys, "run")
         .agg(
-            F.min("first_time").alias("first_time"),
-            F.max("last_time").alias("last_time"),
+            F.min(first).alias("first_time"),
+            F.max(last).alias("last_time"),
             F.sum("events").alias("events"),
         )
-        .drop("chain")
+        .where(first < last)
+        .drop("run")
+    )
+
+
+def silences(events: DataFrame, key: str, time: str, min_seconds: int) -> DataFrame:
+    """Stretches of more than ``min_seconds`` between consecutive events of one non-null key.
+
+    Returns the key, ``start``, ``end``, ``seconds`` and ``events_between``, the number of events
+    of other keys strictly inside. A silence cannot fit into a slot of its minimum length, so one
+    summary per slot reveals all of them. The events between are a difference of running counts,
+    for which only the slots in which a silence starts or ends are read again.
+    """
+    slotted = events.withColumn("slot", clock.slot(time, min_seconds))
+    slots = materialize(
+        slotted.groupBy(key, "slot").agg(
+            F.min(time).alias("first_time"),
+            F.max(time).alias("last_time"),
+            F.count("*").alias("events"),
+        )
+    )
+    start = F.lag("last_time").over(Window.partitionBy(key).orderBy("slot"))
+    edges = materialize(
+        slots.select(key, start.alias("start"), F.col("first_time").alias("end"))
+        .withColumn("seconds", clock.seconds_between("start", "end"))
+        .where(F.col("seconds") > min_seconds)
+        .withColumn(time, F.explode(F.array("start", "end")))
+    )
+    edge_slots = edges.select(clock.slot(time, min_seconds).alias("slot"))
+    instant_by_instant = slotted.join(edge_slots, "slot", "left_semi").select(time, F.lit(1))
+    counts = (
+        slots.join(edge_slots, "slot", "left_anti")
+        .select(F.col("first_time").alias(time), "events")
+        .union(instant_by_instant)
+        .groupBy(time)
+        .agg(F.sum("events").alias("events"))
+    )
+    between = f"sum(IF(`{time}` = end, running_events - events, -running_events))"
+    return (
+        edges.join(with_running_totals(counts, [], time, ["events"]), time)
+        .groupBy(key, "start", "end", "seconds")
+        .agg(F.expr(between).alias("events_between"))
     )

@@ -14,18 +14,30 @@ from cabledger.schema import MONTH, PICKUP, RIDE_COLUMNS, TRIP_COLUMNS
 
 MERGE_KEY = (*RIDE_COLUMNS, "fare_amount")
 
+_MASK_BITS = 64
+
 
 def distinct_trips(raw: DataFrame) -> DataFrame:
-    """One row per distinct trip, with its first label and its number of copies and labels."""
-    labels = F.collect_set(MONTH)
+    """One row per distinct trip, with its first label and its number of copies and labels.
+
+    The labels, one per monthly file, are numbered first. A trip's set of them then fits into
+    bit masks, which Spark combines in a hash table; sets of text would make it sort all rows.
+    """
+    labels = sorted(label for (label,) in raw.select(MONTH).distinct().collect())
+    listed = F.lit(labels).cast("array<string>")
+    bit = f"shiftleft(1L, number % {_MASK_BITS})"
+    masks = (
+        f"bit_count(bit_or(IF(number DIV {_MASK_BITS} = {mask}, {bit}, 0L)))"
+        for mask in range(len(labels) // _MASK_BITS + 1)
+    )
     return (
-        raw.groupBy(*_pickup_first(TRIP_COLUMNS))
+        raw.withColumn("number", (F.array_position(listed, F.col(MONTH)) - 1).cast("int"))
+        .groupBy(*TRIP_COLUMNS)
         .agg(
-            F.array_min(labels).alias(MONTH),
+            listed[F.min("number")].alias(MONTH),
             F.count("*").alias("copies"),
-            F.size(labels).cast("bigint").alias("months"),
+            F.expr(f"BIGINT({' + '.join(masks)}) AS months"),
         )
-        .select(*TRIP_COLUMNS, MONTH, "copies", "months")
     )
 
 

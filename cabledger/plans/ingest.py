@@ -18,6 +18,7 @@ from cabledger.operators.conform import (
     ColumnCountError,
     by_position,
     conform,
+    conform_leniently,
     mark_unreadable,
     needs_checking,
 )
@@ -109,11 +110,16 @@ def checked_rows(rows: DataFrame, schema: StructType, month: str) -> DataFrame:
     return conform(rows, schema)
 
 
-def store_month(table: Table, month: str, rows: DataFrame) -> int:
-    """Make ``rows`` the month's content and return their number, counted during the write."""
-    written = Observation()
-    table.replace_partition(month, rows.observe(written, F.count("*").alias("rows")))
-    return written.get["rows"]
+def store_month(table: Table, month: str, rows: DataFrame, condition: str = "TRUE") -> int:
+    """Make the rows that meet ``condition`` the month's content, and return their number.
+
+    They are counted during the write. Counting ahead of the filter also keeps Spark from
+    computing a costly condition twice, once in the filter and once for the rows.
+    """
+    counted = Observation()
+    chosen = rows.observe(counted, F.expr(f"count_if({condition}) AS rows")).where(condition)
+    table.replace_partition(month, chosen)
+    return counted.get["rows"]
 
 
 def rows_by_month(table: Table) -> DataFrame:
@@ -150,28 +156,29 @@ def load_status(counts: DataFrame, expected_months: Sequence[str]) -> DataFrame:
 
 
 def _load(run: Run, file: MonthlyFile, quarantine: bool) -> int:
-    warehouse = run.warehouse
+    warehouse, month = run.warehouse, file.month
     delivered = file.read(warehouse.spark)
     create_raw_table(warehouse, delivered.schema)
     schema = stored_file_schema(warehouse.raw)
-    entries = []
     if quarantine:
-        marked = mark_unreadable(_positioned(delivered, schema, file.month), schema)
-        is_readable = F.col(BAD_COLUMNS).isNull()
-        as_text = [F.col(name).cast("string") for name in marked.columns]
         # The raw table is written last, since its rows are what marks the month as done.
-        set_aside = store_month(
-            warehouse.unreadable_rows, file.month, marked.where(~is_readable).select(*as_text)
-        )
-        entries.append(AuditEntry(f"{file.month} unreadable", set_aside))
-        rows = conform(marked.where(is_readable).drop(BAD_COLUMNS), schema)
+        set_aside = _set_aside(warehouse, month, _positioned(delivered, schema, month), schema)
+        converted = conform_leniently(delivered, schema)
+        added = store_month(warehouse.raw, month, converted, f"{BAD_COLUMNS} IS NULL")
+        run.audit(STAGE, [AuditEntry(month, added), AuditEntry(f"{month} unreadable", set_aside)])
     else:
-        rows = checked_rows(delivered, schema, file.month)
-    added = store_month(warehouse.raw, file.month, rows)
-    run.audit(STAGE, [AuditEntry(file.month, added), *entries])
+        added = store_month(warehouse.raw, month, checked_rows(delivered, schema, month))
+        run.audit(STAGE, [AuditEntry(month, added)])
     return added
 
 
+def _set_aside(warehouse: Warehouse, month: str, delivered: DataFrame, schema: StructType) -> int:
+    """Quarantine a file's unreadable rows as text, which holds whatever types it came in."""
+    marked = mark_unreadable(delivered, schema)
+    as_text = marked.selectExpr(*(f"STRING(`{name}`) AS `{name}`" for name in marked.columns))
+    return store_month(warehouse.unreadable_rows, month, as_text, f"{BAD_COLUMNS} IS NOT NULL")
+
+
 def _positioned(rows: DataFrame, schema: StructType, month: str) -> DataFrame:
     try:
         return by_position(rows, schema)

@@ -1,61 +1,75 @@
 """Checks on each monthly file as a whole: its columns, its dates, its sums and its drift."""
 
+from collections import defaultdict
 from functools import reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, IntegralType, StructField, TimestampNTZType
+from pyspark.sql.types import DataType, NumericType, TimestampNTZType, TimestampType
 
 from cabledger.functions import clock
 from cabledger.functions.numbers import cents
 from cabledger.operators.cleaning import with_derived_columns
-from cabledger.operators.cumulative import in_sorted_blocks, with_running_totals
+from cabledger.operators.cumulative import with_running_totals
 from cabledger.operators.periods import month_sequence
 from cabledger.operators.rules import STANDARD_RULES, Rules, passes_all
 from cabledger.schema import CHARGE_COLUMNS, DURATION, MONTH
 from cabledger.sources.scratch import materialize
 
 # The measures whose distribution is followed from month to month, and their columns.
-DRIFT_MEASURES = {"fare_amount": "fare_amount", "trip_distance": "trip_distance", "duration": DURATION}
-
-# A profiled value is kept in the one of these columns that holds it without loss.
-_VALUE_SLOTS = {"whole": "bigint", "number": "double", "time": "timestamp_ntz", "text": "string"}
+DRIFT_MEASURES = {
+    "fare_amount": "fare_amount",
+    "trip_distance": "trip_distance",
+    "duration": DURATION,
+}
 
 
 def column_profile(raw: DataFrame) -> DataFrame:
     """Nulls, exact distinct values and range of every column in every month.
 
-    Ranges are doubles, with times as seconds since 1970; text has none. One scan counts each
-    value of each column, spread over the cluster by value, and the profile sums those counts.
+    Ranges are doubles, with times as seconds since 1970; text has none. Columns of one type
+    share a scan, so each is read once. Their values are counted, spread over the cluster by
+    value, and the profile sums those counts.
     """
-    fields = [field for field in raw.schema if field.name != MONTH]
-    cells = [cell for index, field in enumerate(fields) for cell in (F.lit(index), *_slots(field))]
-    is_null = F.expr(" AND ".join(f"`{slot}` IS NULL" for slot in _VALUE_SLOTS))
-    magnitude = F.coalesce(F.col("whole").cast("double"), "number", clock.epoch_seconds("time"))
-    names = F.lit([field.name for field in fields])
+    names_by_type = defaultdict(list)
+    for field in raw.drop(MONTH).schema:
+        names_by_type[field.dataType].append(field.name)
+    profiles = (_profile(raw, names, data_type) for data_type, names in names_by_type.items())
+    return reduce(DataFrame.union, profiles)
+
+
+def _profile(raw: DataFrame, names: list[str], data_type: DataType) -> DataFrame:
     return (
-        raw.select(MONTH, F.stack(F.lit(len(fields)), *cells).alias("index", *_VALUE_SLOTS))
-        .groupBy(MONTH, "index", *_VALUE_SLOTS)
-        .agg(F.count("*").alias("rows"))
-        .groupBy(MONTH, names[F.col("index")].alias("column_name"))
+        _value_counts(raw, [f"`{name}`" for name in names])
+        .groupBy(MONTH, "index")
         .agg(
             F.sum("rows").alias("row_count"),
-            F.sum(F.when(is_null, F.col("rows")).otherwise(0)).alias("null_count"),
-            F.count_if(~is_null).alias("distinct_count"),
-            F.min(magnitude).alias("min_value"),
-            F.max(magnitude).alias("max_value"),
+            F.expr("sum(IF(value IS NULL, rows, 0)) AS null_count"),
+            F.count("value").alias("distinct_count"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
         )
+        .withColumns({end: _as_double(end, data_type) for end in ("min_value", "max_value")})
+        .withColumn("index", F.lit(names)[F.col("index")])
+        .withColumnRenamed("index", "column_name")
     )
 
 
-def _slots(field: StructField) -> list[Column]:
-    kinds = {"whole": IntegralType, "number": FractionalType, "time": TimestampNTZType}
-    own = next((slot for slot, kind in kinds.items() if isinstance(field.dataType, kind)), "text")
-    return [
-        F.expr(f"CAST({f'`{field.name}`' if slot == own else 'NULL'} AS {sql_type})")
-        for slot, sql_type in _VALUE_SLOTS.items()
-    ]
+def _value_counts(rows: DataFrame, expressions: list[str]) -> DataFrame:
+    """``rows`` per month, ``index`` of a SQL expression and ``value`` that it takes."""
+    cells = ", ".join(f"{index}, {expression}" for index, expression in enumerate(expressions))
+    return (
+        rows.selectExpr(MONTH, f"stack({len(expressions)}, {cells}) AS (index, value)")
+        .groupBy(MONTH, "index", "value")
+        .agg(F.count("*").alias("rows"))
+    )
+
+
+def _as_double(name: str, data_type: DataType) -> Column:
+    if isinstance(data_type, (TimestampNTZType, TimestampType)):
+        return clock.epoch_seconds(name)
+    return (F.col(name) if isinstance(data_type, NumericType) else F.lit(None)).cast("double")
 
 
 def late_and_stray_trips(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -99,42 +113,32 @@ def month_drift(trips: DataFrame) -> DataFrame:
     ``max_share_gap`` is the exact two-sample Kolmogorov-Smirnov distance, taken from the
     counts of distinct values.
     """
-    measures = [F.col(column).cast("double").alias(name) for name, column in DRIFT_MEASURES.items()]
-    counts = materialize(
-        trips.unpivot(MONTH, measures, "measure", "value")
-        .groupBy(F.col(MONTH).alias("counted_month"), "measure", "value")
-        .agg(F.count("*").alias("trips"))
-    )
+    measures = [f"DOUBLE({column})" for column in DRIFT_MEASURES.values()]
+    counts = materialize(_value_counts(trips, measures))
     # Each month takes part in two comparisons: its own and that of the month after it.
     comparisons = (
-        month_sequence(counts.select(F.col("counted_month").alias(MONTH)))
-        .where(F.col("previous_month").isNotNull())
+        month_sequence(counts)
+        .where("previous_month IS NOT NULL")
         .withColumn("counted_month", F.explode(F.array(MONTH, "previous_month")))
     )
     keys = [MONTH, "measure", "previous_month"]
-    is_current = F.col("counted_month") == F.col(MONTH)
     side_by_side = (
-        counts.join(comparisons, "counted_month")
+        counts.withColumnRenamed(MONTH, "counted_month")
+        .withColumn("measure", F.lit(list(DRIFT_MEASURES))[F.col("index")])
+        .join(comparisons, "counted_month")
         .groupBy(*keys, "value")
         .agg(
-            F.sum(F.when(is_current, F.col("trips")).otherwise(0)).alias("now"),
-            F.sum(F.when(~is_current, F.col("trips")).otherwise(0)).alias("earlier"),
+            F.expr(f"sum(IF(counted_month = {MONTH}, rows, 0)) AS now"),
+            F.expr("sum(IF(counted_month = previous_month, rows, 0)) AS earlier"),
         )
     )
-
-    def mean(side: str) -> Column:
-        return F.sum(F.when(F.col(side) > 0, F.col("value") * F.col(side))) / F.sum(side)
-
-    def share(side: str) -> Column:
-        return F.col(f"running_{side}") / F.col(f"all_{side}")
-
-    blocks = in_sorted_blocks(side_by_side, keys, "value")
+    share_gap = F.expr("abs(running_now / all_now - running_earlier / all_earlier)")
     return (
-        with_running_totals(blocks, keys, "value", ["now", "earlier"])
+        with_running_totals(side_by_side, keys, "value", ["now", "earlier"])
         .groupBy(*keys)
         .agg(
-            mean("now").alias("mean_value"),
-            mean("earlier").alias("previous_mean"),
-            F.max(F.abs(share("now") - share("earlier"))).alias("max_share_gap"),
+            F.expr("sum(value * nullif(now, 0)) / sum(now) AS mean_value"),
+            F.expr("sum(value * nullif(earlier, 0)) / sum(earlier) AS previous_mean"),
+            F.max(share_gap).alias("max_share_gap"),
         )
     )

@@ -1,11 +1,11 @@
 """Faults that no single row shows: reversals, near copies, silences and unusual fares."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.functions import clock
-from cabledger.operators.cumulative import exact_quantiles, in_sorted_blocks, with_running_totals
-from cabledger.operators.timeline import chains
+from cabledger.operators.cumulative import exact_quantiles
+from cabledger.operators.timeline import bursts, silences
 from cabledger.schema import PICKUP, RIDE_COLUMNS, ROUTE
 from cabledger.sources.scratch import materialize
 
@@ -46,52 +46,19 @@ def reversal_matching(raw: DataFrame) -> DataFrame:
 
 def near_duplicate_trips(trips: DataFrame, max_gap_seconds: int = 60) -> DataFrame:
     """Groups of records that look like one trip recorded again with a slightly different time."""
-    return (
-        chains(trips, NEAR_DUPLICATE_KEY, PICKUP, max_gap_seconds)
-        .where(F.col("first_time") < F.col("last_time"))
-        .select(
-            *NEAR_DUPLICATE_KEY,
-            F.col("first_time").alias("first_pickup"),
-            F.col("last_time").alias("last_pickup"),
-            F.col("events").alias("records"),
-        )
+    return bursts(trips, NEAR_DUPLICATE_KEY, PICKUP, max_gap_seconds).withColumnsRenamed(
+        {"first_time": "first_pickup", "last_time": "last_pickup", "events": "records"}
     )
 
 
 def vendor_reporting_gaps(raw: DataFrame, min_gap_seconds: int = clock.HOUR) -> DataFrame:
     """Silences of a vendor longer than ``min_gap_seconds``, and the trips others reported then.
 
-    A running count over all pickups answers the second part by subtraction. A silence cannot
-    fit inside a slot of its minimum length, so each vendor's history is ordered by slot only.
+    A silence during which the others were busy points to an outage, not to a quiet night.
     """
-    counts = (
-        raw.dropna(subset=["vendorid", PICKUP])
-        .groupBy("vendorid", PICKUP)
-        .agg(F.count("*").alias("trips"))
-    )
-    instants = with_running_totals(in_sorted_blocks(counts, [], PICKUP), [], PICKUP, ["trips"])
-    slots = instants.groupBy("vendorid", clock.slot(PICKUP, min_gap_seconds).alias("slot")).agg(
-        F.min(PICKUP).alias("first_pickup"),
-        F.max(PICKUP).alias("last_pickup"),
-        F.min("preceding_trips").alias("trips_before"),
-        F.max("running_trips").alias("trips_through"),
-    )
-    history = Window.partitionBy("vendorid").orderBy("slot")
-    return (
-        slots.select(
-            "vendorid",
-            F.lag("last_pickup").over(history).alias("gap_start"),
-            F.col("first_pickup").alias("gap_end"),
-            (F.col("trips_before") - F.lag("trips_through").over(history)).alias("between"),
-        )
-        .select(
-            "vendorid",
-            "gap_start",
-            "gap_end",
-            clock.seconds_between("gap_start", "gap_end").alias("gap_seconds"),
-            F.col("between").alias("other_vendor_trips"),
-        )
-        .where(F.col("gap_seconds") > min_gap_seconds)
+    reported = raw.dropna(subset=["vendorid", PICKUP])
+    return silences(reported, "vendorid", PICKUP, min_gap_seconds).toDF(
+        "vendorid", "gap_start", "gap_end", "gap_seconds", "other_vendor_trips"
     )
 
 

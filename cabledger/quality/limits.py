@@ -1,77 +1,90 @@
 """Let the data suggest a limit on cost per mile."""
 
+import math
+from collections.abc import Mapping
+from itertools import chain
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.operators.rules import EXACT_COST_PER_MILE
 from cabledger.schema import MONTH
-from cabledger.sources.scratch import materialize, materialize_measured
+from cabledger.sources.inline import inline_table
+from cabledger.sources.scratch import materialize
+
+
+class _Range(NamedTuple):
+    """The costs that a month still keeps, and a typical cost to measure the others from."""
+
+    low: float
+    high: float
+    typical: float
 
 
 def cost_limit_clipping(trips: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Per month, drop costs more than ``deviations`` from the mean until none is (sigma clipping).
 
     The trips are read once, into counts of distinct costs. What remains of a month is always
-    a range of costs, so each pass needs only two bounds per month, and skips settled months.
+    a range of costs, so a pass over the counts hands back one row per month and needs only the
+    two ends of the range in return.
     """
-    costs = materialize(
-        trips.groupBy(MONTH, F.expr(EXACT_COST_PER_MILE).alias("cost")).agg(
-            F.count("*").alias("trips")
-        )
-    )
-    months = materialize(
-        costs.groupBy(MONTH).agg(
-            F.sum("trips").alias("total_trips"),
-            F.lit(None).cast("bigint").alias("kept_trips"),
-            F.lit(0).alias("rounds"),
-            (F.sum(F.col("cost") * F.col("trips")) / F.sum("trips")).alias("mean_cost"),
-            F.lit(None).cast("double").alias("upper_limit"),
-            F.min("cost").alias("low"),
-            F.max("cost").alias("high"),
-            F.lit(False).alias("settled"),
-        )
+    if deviations <= 1:
+        raise ValueError("deviations must exceed 1, or a month could lose all its costs")
+    cost = F.expr(EXACT_COST_PER_MILE).alias("cost")
+    costs = materialize(trips.groupBy(MONTH, cost).agg(F.count("*").alias("trips")))
+    median = F.percentile_approx("cost", 0.5, accuracy=100)
+    months = costs.groupBy(MONTH).agg(F.sum("trips"), median).collect()
+    total_trips = {month: total for month, total, _ in months}
+    unsettled = {month: _Range(-math.inf, math.inf, typical) for month, _, typical in months}
+
+    settled, trims = [], 0
+    while unsettled:
+        for month, kept, mean, spread, least, greatest in _describe(costs, unsettled).collect():
+            low, high = mean - deviations * spread, mean + deviations * spread
+            typical = unsettled.pop(month).typical
+            if least < low or greatest > high:
+                unsettled[month] = _Range(max(least, low), min(greatest, high), typical)
+            else:
+                settled.append((month, total_trips[month], kept, trims, mean, high))
+        trims += 1
+    return inline_table(
+        trips.sparkSession,
+        settled,
+        source_month="string",
+        total_trips="bigint",
+        kept_trips="bigint",
+        rounds="int",
+        mean_cost="double",
+        upper_limit="double",
     )
-    while True:
-        months, progress = materialize_measured(
-            months.where("settled").unionByName(_trim(costs, months, deviations)),
-            unsettled=F.count_if(~F.col("settled")),
-        )
-        if not progress["unsettled"]:
-            return months.drop("low", "high", "settled")
 
 
-def _trim(costs: DataFrame, months: DataFrame, deviations: float) -> DataFrame:
-    """Measure what lies within each unsettled month's bounds, and tighten the bounds."""
-    # Offsets from the last mean keep the variance exact where a sum of squares would cancel.
-    offset, trips = F.col("cost") - F.col("mean_cost"), F.col("trips")
-    kept, all_equal = F.col("kept"), F.col("least") == F.col("greatest")
-    mean = F.when(all_equal, F.col("least")).otherwise(F.col("mean_cost") + F.col("shift"))
-    variance = F.when(all_equal, 0.0).otherwise(F.col("square") - F.col("shift") ** 2)
-    reach = F.sqrt(F.greatest(variance, F.lit(0.0))) * deviations
-    removed = kept < F.coalesce("kept_trips", "total_trips")
+def _describe(costs: DataFrame, ranges: Mapping[str, _Range]) -> DataFrame:
+    """Trips, mean, deviation, least and greatest of the costs within each month's range.
+
+    Offsets from a typical cost keep the variance exact where a sum of squares would cancel.
+    """
+    entries = ((F.lit(month), F.lit(list(ends))) for month, ends in ranges.items())
     return (
-        costs.join(months.where("NOT settled"), MONTH)
-        .where(F.col("cost").between(F.col("low"), F.col("high")))
-        .groupBy(*months.columns)
+        costs.withColumn("ends", F.create_map(*chain.from_iterable(entries))[F.col(MONTH)])
+        .where("cost BETWEEN ends[0] AND ends[1]")
+        .selectExpr("*", "ends[2] AS typical", "cost - ends[2] AS offset")
+        .groupBy(MONTH)
         .agg(
-            F.sum(trips).alias("kept"),
-            (F.sum(offset * trips) / F.sum(trips)).alias("shift"),
-            (F.sum(offset * offset * trips) / F.sum(trips)).alias("square"),
+            F.sum("trips").alias("kept"),
+            F.min("typical").alias("typical"),
+            F.expr("sum(offset * trips) / sum(trips) AS shift"),
+            F.expr("sum(offset * offset * trips) / sum(trips) AS square"),
             F.min("cost").alias("least"),
             F.max("cost").alias("greatest"),
         )
-        .select(
+        .selectExpr(
             MONTH,
-            "total_trips",
-            kept.alias("kept_trips"),
-            (F.col("rounds") + removed.cast("int")).alias("rounds"),
-            mean.alias("mean_cost"),
-            (mean + reach).alias("upper_limit"),
-            F.greatest("least", F.nanvl(mean - reach, "least")).alias("low"),
-            F.least("greatest", mean + reach).alias("high"),
-            F.col("least").alias("least"),
-            F.col("greatest").alias("greatest"),
+            "kept",
+            "IF(least = greatest, least, typical + shift)",
+            "IF(least = greatest, 0, sqrt(greatest(square - shift * shift, 0)))",
+            "least",
+            "greatest",
         )
-        .withColumn("settled", (F.col("low") == F.col("least")) & (F.col("high") == F.col("greatest")))
-        .drop("least", "greatest")
     )

@@ -1,16 +1,16 @@
-"""What the trips say about the cabs: how many are needed, where they end up, how long they wait."""
+"""What trips say about the cabs: how many are needed, where they end up, how long they wait."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.functions import clock
-from cabledger.operators.timeline import daily_peaks, with_next_event
+from cabledger.operators.timeline import daily_peaks, waits_for_next_event
 from cabledger.schema import DESTINATION, DROPOFF, ORIGIN, PICKUP
 
 
 def trips_in_progress(trips: DataFrame) -> DataFrame:
     """Each date's peak number of trips under way at once, and when it was first reached."""
-    peaks = daily_peaks(trips, [], PICKUP, DROPOFF)
+    peaks = daily_peaks(trips, [], PICKUP, DROPOFF, slots_per_day=720)
     return peaks.select("date", F.col("peak").alias("peak_trips"), "peak_at")
 
 
@@ -24,7 +24,9 @@ def zone_peak_demand(trips: DataFrame, window_seconds: int = clock.HOUR) -> Data
         PICKUP,
         (F.col(PICKUP) + clock.interval(window_seconds)).alias("expiry"),
     )
-    peaks = daily_peaks(pickups, ["pickup_location_id"], PICKUP, "expiry", only_at_starts=True)
+    peaks = daily_peaks(
+        pickups, ["pickup_location_id"], PICKUP, "expiry", slots_per_day=144, only_at_starts=True
+    )
     return peaks.withColumnsRenamed(
         {"starts": "total_trips", "peak": "peak_trips", "peak_at": "peak_end"}
     )
@@ -32,7 +34,7 @@ def zone_peak_demand(trips: DataFrame, window_seconds: int = clock.HOUR) -> Data
 
 def zone_net_flow(trips: DataFrame) -> DataFrame:
     """Dropoffs minus pickups per location and clock hour, and their balance since midnight."""
-    day_so_far = Window.partitionBy("location_id", clock.date_of("hour_start")).orderBy("hour_start")
+    day = Window.partitionBy("location_id", clock.date_of("hour_start"))
     return (
         _trip_ends(trips)
         .groupBy("location_id", clock.slot("time", clock.HOUR).alias("hour"))
@@ -47,7 +49,7 @@ def zone_net_flow(trips: DataFrame) -> DataFrame:
             "dropoffs",
             (F.col("dropoffs") - F.col("pickups")).alias("net_inflow"),
         )
-        .withColumn("day_balance", F.sum("net_inflow").over(day_so_far))
+        .withColumn("day_balance", F.sum("net_inflow").over(day.orderBy("hour_start")))
     )
 
 
@@ -56,24 +58,15 @@ def next_pickup_wait(trips: DataFrame, max_wait_seconds: int = clock.HOUR) -> Da
 
     A dropoff is ``matched`` if that takes at most ``max_wait_seconds``.
     """
-    instants = (
-        _trip_ends(trips)
-        .groupBy("location_id", "time")
-        .agg(
-            F.max("is_pickup").alias("has_pickup"),
-            F.count_if(~F.col("is_pickup")).alias("dropoffs"),
-        )
-    )
-    matched = F.when(F.col("wait") <= max_wait_seconds, F.col("dropoffs"))
+    ends = _trip_ends(trips)
+    matched = F.expr("sum(waiting) FILTER (WHERE wait_seconds IS NOT NULL)")
     return (
-        with_next_event(instants, "location_id", "time", "has_pickup")
-        .where(F.col("dropoffs") > 0)
-        .withColumn("wait", clock.seconds_between("time", "next_event"))
+        waits_for_next_event(ends, "location_id", "time", "is_pickup", max_wait_seconds)
         .groupBy("location_id", clock.hour_of("time").alias("hour_of_day"))
         .agg(
-            F.sum("dropoffs").alias("dropoffs"),
-            F.zeroifnull(F.sum(matched)).alias("matched"),
-            (F.sum(matched * F.col("wait")) / F.sum(matched)).alias("avg_wait_seconds"),
+            F.sum("waiting").alias("dropoffs"),
+            F.zeroifnull(matched).alias("matched"),
+            (F.expr("sum(waiting * wait_seconds)") / matched).alias("avg_wait_seconds"),
         )
     )
 

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.functions import clock
 from cabledger.functions.numbers import cents, percent, whole_quotient
-from cabledger.operators.cumulative import in_sorted_blocks, with_running_totals
+from cabledger.operators.cumulative import with_running_totals
 from cabledger.operators.rules import EXACT_COST_PER_MILE
 from cabledger.schema import CARD, DROPOFF, MONTH, PAYMENT_LABELS, PICKUP
 
@@ -65,15 +65,14 @@ def tip_distribution(trips: DataFrame, band_width: int = 5, top_band: int = 50)
     """
     tip, fare = F.col("tip"), F.col("fare")
     band = F.least(whole_quotient(tip * 100, fare * band_width) * band_width, F.lit(top_band))
+    month_trips = F.sum("total_trips").over(Window.partitionBy(MONTH))
     return (
         trips.where(F.col("payment_type") == CARD)
         .select(MONTH, cents("tip_amount").alias("tip"), cents("fare_amount").alias("fare"))
         .where((tip >= 0) & (fare >= 1))
         .groupBy(MONTH, band.cast("int").alias("tip_band"))
         .agg(F.count("*").alias("total_trips"), F.count_if(tip == 0).alias("zero_tip_trips"))
-        .withColumn(
-            "share_pct", percent("total_trips", F.sum("total_trips").over(Window.partitionBy(MONTH)))
-        )
+        .withColumn("share_pct", percent("total_trips", month_trips))
     )
 
 
@@ -96,29 +95,27 @@ def revenue_deciles(trips: DataFrame) -> DataFrame:
     Only the distinct amounts are put in order. Each covers a run of positions, which is shared
     out among the deciles that it reaches into.
     """
-    amount = "total_amount"
-    amounts = in_sorted_blocks(trips.groupBy(amount).agg(F.count("*").alias("trips")), [], amount)
-    all_revenue = amounts.agg(F.sum(F.col(amount) * F.col("trips"))).scalar()
-    all_trips, decile = F.col("all_trips"), F.col("decile")
-    last, before = F.col("running_trips"), F.col("running_trips") - F.col("trips")
-
-    def decile_at(position: Column) -> Column:
-        return (whole_quotient(position * DECILES - 1, all_trips) + 1).cast("int")
-
-    def end_of(number: Column) -> Column:
-        return whole_quotient(number * all_trips, F.lit(DECILES))
-
+    amounts = trips.groupBy("total_amount").agg(
+        F.count("*").alias("trips"), F.expr("total_amount * count(*) AS revenue")
+    )
+    first_decile = f"((running_trips - trips + 1) * {DECILES} - 1) DIV all_trips + 1"
+    last_decile = f"(running_trips * {DECILES} - 1) DIV all_trips + 1"
+    share = (
+        f"least(running_trips, decile * all_trips DIV {DECILES})"
+        f" - greatest(running_trips - trips, (decile - 1) * all_trips DIV {DECILES})"
+    )
     return (
-        with_running_totals(amounts, [], amount, ["trips"])
-        .withColumn("decile", F.explode(F.sequence(decile_at(before + 1), decile_at(last))))
-        .withColumn("share", F.least(last, end_of(decile)) - F.greatest(before, end_of(decile - 1)))
-        .where(F.col("share") > 0)
-        .groupBy("decile")
+        with_running_totals(amounts, [], "total_amount", ["trips", "revenue"])
+        .withColumn("decile", F.expr(f"explode(sequence(INT({first_decile}), INT({last_decile})))"))
+        .withColumn("share", F.expr(share))
+        .where("share > 0")
+        .groupBy("decile", "all_revenue")
         .agg(
             F.sum("share").alias("total_trips"),
-            F.min(amount).alias("min_total"),
-            F.max(amount).alias("max_total"),
-            F.sum(F.col(amount) * F.col("share")).alias("revenue"),
+            F.min("total_amount").alias("min_total"),
+            F.max("total_amount").alias("max_total"),
+            F.expr("sum(total_amount * share) AS revenue"),
         )
-        .withColumn("revenue_pct", percent("revenue", all_revenue))
+        .withColumn("revenue_pct", percent("revenue", "all_revenue"))
+        .drop("all_revenue")
     )

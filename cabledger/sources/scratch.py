@@ -5,11 +5,15 @@ import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cabledger.sources.filesystem import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Up to this many rows, starting a shuffle costs more than all the work that it would spread.
+SMALL_TABLE_ROWS = 100_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -33,22 +37,24 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, as a Parquet table in the shared folder, and read that instead.
 
-    Several consumers then share one scan of the trips, loops keep a short lineage that
-    survives lost executors, and Spark knows the true size, by which it decides whether a
-    join may broadcast the table or has to shuffle it.
+    Several consumers then share one scan of the trips, and loops keep a short lineage that
+    survives lost executors. The plans that follow also get to know the true size: a table that
+    has proved small is broadcast in joins and grouped without a shuffle, any other is spread
+    over the cluster.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored, _ = materialize_measured(rows)
+    return stored
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """:func:`materialize`, also returning aggregates that were taken during the write."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    stored = materialize(rows.observe(observation, *named))
-    return stored, observation.get
+    """:func:`materialize`, also returning aggregates taken during the write, and ``rows``."""
+    spark, observation = rows.sparkSession, Observation()
+    path = scratch_path(spark, "rows")
+    named = (measure.alias(name) for name, measure in measures.items())
+    rows.observe(observation, F.expr("count(*) AS rows"), *named).write.parquet(path)
+    measured = observation.get
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return (stored.coalesce(1) if measured["rows"] <= SMALL_TABLE_ROWS else stored), measured
 
 
 @functools.cache

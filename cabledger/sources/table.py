@@ -106,10 +106,15 @@ class Table:
         writer.mode("overwrite").parquet(self.path)
 
     def replace_partition(self, value: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of one partition, even if there are none."""
+        """Make ``rows`` the whole content of one partition, even if there are none.
+
+        Columns that the table does not have are left out.
+        """
         folder = self._partition_folder(value)
         earlier = self.files.names(folder)
-        self.replace_partitions(rows.withColumn(self.partition_by, F.lit(value)))
+        tagged = rows.withColumn(self.partition_by, F.lit(value))
+        self.create_if_absent(tagged.schema)
+        self.replace_partitions(tagged.to(self.schema()))
         if earlier and self.files.names(folder) == earlier:
             self._empty_partition(folder)
 

@@ -89,7 +89,7 @@ def test_cents_agree_with_exact_arithmetic(spark, amounts):
 
 def converted(spark, given_values, target):
     source = spark.createDataFrame(pa.table({"x": given_values})).schema["x"].dataType
-    return evaluate(spark, convert(F.col("x"), source, target), x=given_values)
+    return evaluate(spark, convert("x", source, target), x=given_values)
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
