@@ -20,7 +20,6 @@ from cabledger.schema import (
     PICKUP,
 )
 from cabledger.sources.inline import inline_table
-from cabledger.sources.table import Table
 
 MEASURES = ("distance", "duration", "fare", "total")
 ANOMALY_SCORE = 6.0
@@ -42,20 +41,21 @@ _NOISE_VARIANCE = 0.05**2
 _PAIRS = tuple(combinations_with_replacement(range(len(MEASURES)), 2))
 
 
-def fit_normal_trips(trips: DataFrame, model: Table) -> None:
-    """Learn each tariff's pattern and store it in ``model``.
+def fit_normal_trips(trips: DataFrame, path: str) -> None:
+    """Learn each tariff's pattern, and store the model at a new ``path``.
 
     The training trips hold anomalies too, which would widen the pattern. So it is fitted a
     second time, without the trips that the first fit flags.
     """
     measured = _with_measures(trips).where(F.array_max(F.transform("logs", F.abs)) < float("inf"))
     rough = _fit(measured)
-    model.replace(_fit(_score(measured, rough).where(F.col("anomaly_score") <= ANOMALY_SCORE)))
+    normal = _score(measured, rough).where(F.col("anomaly_score") <= ANOMALY_SCORE)
+    _fit(normal).write.parquet(path)
 
 
-def with_anomaly_scores(trips: DataFrame, model: Table, limit: float = ANOMALY_SCORE) -> DataFrame:
+def with_anomaly_scores(trips: DataFrame, path: str, limit: float = ANOMALY_SCORE) -> DataFrame:
     """Add ``anomaly_score``, ``is_anomaly`` and the ``oddest_measure`` given the three others."""
-    return _score(_with_measures(trips), model.read()).select(
+    return _score(_with_measures(trips), trips.sparkSession.read.parquet(path)).select(
         *trips.columns,
         "anomaly_score",
         (F.col("anomaly_score") > limit).alias("is_anomaly"),

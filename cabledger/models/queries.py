@@ -9,7 +9,6 @@ from cabledger.models import anomalies, forecast, profiles, tariff, trip_models
 from cabledger.schema import CARD, CASH, DURATION, PICKUP, RIDE_COLUMNS, ROUTE
 from cabledger.sources.dataset import Dataset
 from cabledger.sources.scratch import scratch_path
-from cabledger.sources.warehouse import Warehouse
 
 _INPUTS = (PICKUP, *ROUTE, "trip_distance")
 
@@ -59,9 +58,9 @@ def zone_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """January's clean trips, scored by how little they resemble the earlier ones."""
-    data, model = Dataset(spark, folder), Warehouse.scratch(spark).table("models.normal_trips")
-    anomalies.fit_normal_trips(data.clean_trips(), model)
-    return anomalies.with_anomaly_scores(data.clean_trips_of(data.january), model).select(
+    data, path = Dataset(spark, folder), scratch_path(spark, "anomaly-model")
+    anomalies.fit_normal_trips(data.clean_trips(), path)
+    return anomalies.with_anomaly_scores(data.clean_trips_of(data.january), path).select(
         *RIDE_COLUMNS,
         "ratecodeid",
         "trip_distance",

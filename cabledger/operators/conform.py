@@ -7,7 +7,7 @@ counterpart in the table's type is *unreadable*.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import NumericType, StructField, StructType
 
 from cabledger.functions.conversion import always_converts, convert, is_present
 
@@ -55,6 +55,28 @@ def mark_unreadable(rows: DataFrame, schema: StructType) -> DataFrame:
     return _side_by_side(rows, schema).drop(*map(_twin, schema.names))
 
 
+def conversion_counts(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Per column: its name and type on both sides, and what converting does to its values."""
+    columns = []
+    for position, (source, target) in enumerate(zip(rows.schema, schema), start=1):
+        value, twin = F.col(f"`{target.name}`"), F.col(f"`{_twin(target.name)}`")
+        present = is_present(target.name, source.dataType)
+        numeric = all(isinstance(field.dataType, NumericType) for field in (source, target))
+        facts = {
+            "position": F.lit(position),
+            "column_name": F.lit(target.name),
+            "column_type": F.lit(target.dataType.simpleString()),
+            "delivered_name": F.lit(source.name),
+            "delivered_type": F.lit(source.dataType.simpleString()),
+            "present_values": F.count_if(present),
+            "unreadable_values": F.count_if(present & twin.isNull()),
+            "rounded_values": F.count_if(twin != value if numeric else F.lit(False)),
+        }
+        columns.append(F.struct(*(fact.alias(name) for name, fact in facts.items())))
+    counted = _side_by_side(rows, schema).agg(F.array(*columns).alias("columns"))
+    return counted.select(F.inline("columns"))
+
+
 def _side_by_side(rows: DataFrame, schema: StructType) -> DataFrame:
     """Each delivered column, its converted twin, and ``bad_columns``."""
     named = by_position(rows, schema)

@@ -1,7 +1,6 @@
 """Apply the corrected reissue of a month that is already loaded. Other months are not touched."""
 
 import uuid
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from cabledger.operators import versions
 from cabledger.operators.rules import STANDARD_RULES, Rules
 from cabledger.plans.ingest import checked_rows, store_month, stored_file_schema
 from cabledger.plans.runs import AuditEntry, Run
-from cabledger.plans.transform import Cleaning, clean_into
+from cabledger.plans.transform import Cleaning, clean_month
 from cabledger.schema import MONTH
 from cabledger.sources.changes import finish_interrupted, rewrite_once
 from cabledger.sources.monthly import MonthlyFile
@@ -36,7 +35,7 @@ def replace_month(run: Run, file: MonthlyFile, rules: Rules = STANDARD_RULES) ->
     finish_interrupted(warehouse.raw)
     stored = store_month(warehouse.raw, file.month, _reissued_rows(warehouse, file))
     run.audit(REPLACE_STAGE, [AuditEntry(file.month, stored)])
-    return _clean_month(run, REPLACE_STAGE, file.month, rules)
+    return clean_month(run, REPLACE_STAGE, file.month, rules)
 
 
 def merge_month(run: Run, file: MonthlyFile, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -56,18 +55,13 @@ def merge_month(run: Run, file: MonthlyFile, rules: Rules = STANDARD_RULES) -> D
     )
     month_rows = versions.merged(loaded, reissued, plan).withColumn(MONTH, F.lit(file.month))
     rewrite_once(warehouse.raw, month_rows, f"merge-{uuid.uuid4().hex}")
-    run.audit(MERGE_STAGE, [AuditEntry(f"{file.month} {name}", n) for name, n in counts.items()])
+    entries = [AuditEntry(f"{file.month} {name}", counts[name]) for name in ("matched", "inserted")]
+    run.audit(MERGE_STAGE, entries)
     if warehouse.clean.exists():
-        _clean_month(run, MERGE_STAGE, file.month, rules)
+        clean_month(run, MERGE_STAGE, file.month, rules)
     warehouse.update_catalog()
     return plan
 
 
 def _reissued_rows(warehouse: Warehouse, file: MonthlyFile) -> DataFrame:
     return checked_rows(file.read(warehouse.spark), stored_file_schema(warehouse.raw), file.month)
-
-
-def _clean_month(run: Run, stage: str, month: str, rules: Rules) -> Cleaning:
-    warehouse = run.warehouse
-    write = partial(warehouse.clean.replace_partition, month)
-    return clean_into(run, stage, warehouse.raw.read_partitions(month), rules, write)

@@ -24,6 +24,7 @@ from cabledger.operators.conform import (
 )
 from cabledger.plans.runs import AuditEntry, Run
 from cabledger.schema import MONTH
+from cabledger.sources.changes import finish_interrupted
 from cabledger.sources.monthly import MonthlyFile
 from cabledger.sources.table import Table
 from cabledger.sources.warehouse import Warehouse
@@ -82,6 +83,7 @@ def ingest(run: Run, files: Sequence[MonthlyFile], quarantine: bool = False) ->
     they were delivered, and the others are loaded.
     """
     warehouse = run.warehouse
+    finish_interrupted(warehouse.raw)
     stored = {row[MONTH]: row.row_count for row in rows_by_month(warehouse.raw).collect()}
     loads = []
     for file in files:
@@ -127,14 +129,9 @@ def rows_by_month(table: Table) -> DataFrame:
 
     A missing table has no months.
     """
-    if not table.partitions():
+    if not table.exists():
         return table.spark.sql(f"SELECT '' AS {MONTH}, 0L AS row_count LIMIT 0")
-    return count_by_month(table.read())
-
-
-def count_by_month(raw: DataFrame) -> DataFrame:
-    """Rows per ``source_month``."""
-    return raw.groupBy(MONTH).agg(F.count("*").alias("row_count"))
+    return table.read().groupBy(MONTH).agg(F.count("*").alias("row_count"))
 
 
 def load_status(counts: DataFrame, expected_months: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cabledger.operators import versions
 from cabledger.operators.conform import BAD_COLUMNS, conform_leniently
-from cabledger.plans import corrections, export, ingest, summary, transform
+from cabledger.plans import corrections, export, ingest, summary, transform, upkeep
 from cabledger.plans.daily import RunResult, Settings, run_stages
 from cabledger.plans.runs import recorded_run
 from cabledger.schema import CLEAN_SCHEMA, DURATION, MONTH, TRIP_COLUMNS, TRIP_SCHEMA
@@ -42,7 +42,7 @@ def month_load_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Which months the raw table holds, which are still awaited, and the row counts."""
     data = Dataset(spark, folder)
     awaited = [file.month for file in data.new_months]
-    return ingest.load_status(ingest.count_by_month(data.raw()), awaited)
+    return ingest.load_status(ingest.rows_by_month(data.raw_table), awaited)
 
 
 def raw_union_months(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,7 +149,7 @@ def daily_rerun(spark: SparkSession, folder: str) -> DataFrame:
     for _ in range(2):
         result = run_stages(warehouse, settings)
         outputs = {"raw": warehouse.raw, "clean": warehouse.clean, **result.reports}
-        tagged = (output.read().select(F.lit(name).alias("name")) for name, output in outputs.items())
+        tagged = (outputs[name].read().select(F.lit(name).alias("name")) for name in outputs)
         counts = dict(reduce(DataFrame.union, tagged).groupBy("name").count().collect())
         sizes += [(result.run_no, name, counts.get(name, 0)) for name in outputs]
     return inline_table(spark, sizes, run_no="int", output="string", row_count="bigint")
@@ -269,6 +269,16 @@ def merge_reissued_trips(spark: SparkSession, folder: str) -> DataFrame:
     return versions.with_merge_outcome(warehouse.raw.read(), plan, data.reissued_december.month)
 
 
+def clean_table_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Which months of the clean table fall behind once December is reissued and January loaded."""
+    data = Dataset(spark, folder)
+    warehouse = data.loaded_warehouse()
+    warehouse.clean.replace(data.clean_trips())
+    for file in (data.reissued_december, data.january):
+        warehouse.raw.replace_partition(file.month, data.raw_rows_of(file))
+    return upkeep.check_clean_table(warehouse)
+
+
 def _cleaned_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     warehouse = Dataset(spark, folder).attached_warehouse()
     run_stages(warehouse, stages=[transform.STAGE])

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, Observation
@@ -64,6 +65,13 @@ def refresh_clean_table(run: Run, rules: Rules = STANDARD_RULES) -> list[str]:
     return missing
 
 
+def clean_month(run: Run, stage: str, month: str, rules: Rules = STANDARD_RULES) -> Cleaning:
+    """Replace one month of the clean table by the clean trips of that month's raw rows."""
+    warehouse = run.warehouse
+    write = partial(warehouse.clean.replace_partition, month)
+    return clean_into(run, stage, warehouse.raw.read_partitions(month), rules, write)
+
+
 def clean_into(
     run: Run, stage: str, raw: DataFrame, rules: Rules, write: Callable[[DataFrame], None]
 ) -> Cleaning:

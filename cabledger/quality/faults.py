@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.functions import clock
+from cabledger.functions.numbers import cents
+from cabledger.operators.cleaning import with_derived_columns
 from cabledger.operators.cumulative import exact_quantiles
+from cabledger.operators.rules import STANDARD_RULES, Rules, passes_all
 from cabledger.operators.timeline import bursts, silences
-from cabledger.schema import PICKUP, RIDE_COLUMNS, ROUTE
+from cabledger.schema import PICKUP, RIDE_COLUMNS, ROUTE, TRIP_COLUMNS
 from cabledger.sources.scratch import materialize
 
 REVERSAL_KEY = (*RIDE_COLUMNS, "fare")
@@ -44,6 +47,37 @@ def reversal_matching(raw: DataFrame) -> DataFrame:
     )
 
 
+def settled_daily_fares(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Each day's clean trips and fares, and what is left of them without repeats and reversals.
+
+    The rules judge one row at a time, so the reports count a trip as often as it was delivered,
+    and also if it was refunded. Here a row counts once, and each distinct reversal cancels one
+    distinct clean charge of its ride.
+    """
+    rides = (
+        with_derived_columns(raw)
+        .where(passes_all(rules) | F.expr("fare_amount < 0"))
+        .groupBy(*TRIP_COLUMNS)
+        .agg(F.count_if(passes_all(rules)).alias("clean_copies"))
+        .groupBy(*RIDE_COLUMNS, F.abs("fare_amount").alias("fare"))
+        .agg(
+            F.sum("clean_copies").alias("rows"),
+            F.expr("count_if(clean_copies > 0) AS charges"),
+            F.expr("count_if(fare_amount < 0) AS reversals"),
+        )
+        .where("charges > 0")
+        .withColumns({"canceled": F.least("charges", "reversals"), "cents": cents("fare")})
+    )
+    return rides.groupBy(clock.date_of(PICKUP).alias("date")).agg(
+        F.expr("sum(rows) AS clean_trips"),
+        F.expr("sum(rows - charges) AS repeated_trips"),
+        F.expr("sum(canceled) AS reversed_trips"),
+        F.expr("sum(charges - canceled) AS settled_trips"),
+        F.expr("sum(rows * cents) AS clean_fare_cents"),
+        F.expr("sum((charges - canceled) * cents) AS settled_fare_cents"),
+    )
+
+
 def near_duplicate_trips(trips: DataFrame, max_gap_seconds: int = 60) -> DataFrame:
     """Groups of records that look like one trip recorded again with a slightly different time."""
     return bursts(trips, NEAR_DUPLICATE_KEY, PICKUP, max_gap_seconds).withColumnsRenamed(

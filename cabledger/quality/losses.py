@@ -33,16 +33,24 @@ def survivors(passes: str, rules: Rules) -> Column:
 
 def waterfall(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Rows removed and remaining at each rule; a row is charged to the first rule it fails."""
+    return waterfall_by(raw, [], rules).drop("raw_rows")
+
+
+def waterfall_by(raw: DataFrame, keys: Sequence[str], rules: Rules = STANDARD_RULES) -> DataFrame:
+    """A :func:`waterfall` for each group, with the group's ``raw_rows``."""
     left, index = F.col("left"), F.col("index")
     removed = left[index] - left[index + 1]
     return (
         with_derived_columns(raw)
-        .select(leading_passes(rules).alias("passes"))
+        .withColumn("passes", leading_passes(rules))
+        .groupBy(*keys)
         .agg(survivors("passes", rules).alias("left"))
-        .select("left", F.posexplode(F.lit([rule.name for rule in rules])).alias("index", "step"))
+        .select("*", F.posexplode(F.lit([rule.name for rule in rules])).alias("index", "step"))
         .select(
+            *keys,
             (index + 1).alias("step_no"),
             "step",
+            left[0].alias("raw_rows"),
             removed.alias("removed"),
             F.zeroifnull(percent(removed, left[0])).alias("removed_pct"),
             left[index + 1].alias("remaining"),

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabledger.operators.cleaning import clean, with_derived_columns
 from cabledger.operators.rules import STANDARD_RULES
-from cabledger.quality import deliveries, faults, limits, losses
-from cabledger.schema import DERIVED_COLUMNS, DROPOFF, MONTH, PICKUP, RAW_COLUMNS
+from cabledger.quality import deliveries, faults, intake, limits, losses
+from cabledger.schema import DERIVED_COLUMNS, DROPOFF, MONTH, PICKUP, RAW_COLUMNS, TRIP_SCHEMA
 from cabledger.sources.dataset import Dataset
+from cabledger.sources.monthly import read_months
 
 
 def clean_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,6 +81,18 @@ def threshold_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     return losses.threshold_sensitivity(Dataset(spark, folder).raw())
 
 
+def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How the columns of the three waiting files differ from those of the raw table."""
+    data = Dataset(spark, folder)
+    return intake.schema_drift(spark, [*data.new_months, data.march_as_text], TRIP_SCHEMA)
+
+
+def unusual_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a rule would remove far more of January or February than of the loaded months."""
+    data = Dataset(spark, folder)
+    return intake.unusual_losses(read_months(spark, data.new_months), data.raw())
+
+
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, distinct values and range of each column in each month."""
     return deliveries.column_profile(Dataset(spark, folder).raw())
@@ -105,6 +118,11 @@ def reversal_matching(spark: SparkSession, folder: str) -> DataFrame:
     return faults.reversal_matching(Dataset(spark, folder).raw())
 
 
+def settled_daily_fares(spark: SparkSession, folder: str) -> DataFrame:
+    """By how much repeats and reversed charges inflate each day's trips and fares."""
+    return faults.settled_daily_fares(Dataset(spark, folder).raw())
+
+
 def near_duplicate_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Clean trips that seem to have been recorded several times, moments apart."""
     return faults.near_duplicate_trips(Dataset(spark, folder).clean_trips())

@@ -76,11 +76,8 @@ def upsert_once(table: Table, rows: DataFrame, keys: Sequence[str], change: str)
 
 def _apply(table: Table, rows: DataFrame, change: str, kind: str) -> None:
     table.create_if_absent(rows.schema)
-    writer = rows.to(table.schema()).write
-    if table.partition_by:
-        writer = writer.partitionBy(table.partition_by)
     with table.files.work_folder(f"{table.meta_path}/staged") as staged:
-        writer.mode("append").parquet(staged)
+        table.write_files(rows.to(table.schema()), staged, "append")
         marker = f"{kind}.{posixpath.basename(staged)}.{change}"
         table.files.claim(f"{table.meta_path}/pending/{marker}")
         _publish(table, marker)

@@ -19,6 +19,7 @@ class Dataset:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.raw_path = f"{folder}/trips_raw.parquet"
+        self.raw_table = ReadOnlyTable(spark, self.raw_path, RAW_SCHEMA)
         self.zones_path = f"{folder}/zone_lookup.parquet"
         self.reissued_december = MonthlyFile("2022-12", f"{folder}/trip_file_dec.parquet")
         self.january = MonthlyFile("2023-01", f"{folder}/trip_file_jan.parquet")
@@ -44,7 +45,7 @@ class Dataset:
     def attached_warehouse(self) -> Warehouse:
         """A scratch warehouse that reads this folder's raw table in place and cannot change it."""
         warehouse = Warehouse.scratch(self.spark)
-        warehouse.raw = ReadOnlyTable(self.spark, self.raw_path, RAW_SCHEMA)
+        warehouse.raw = self.raw_table
         return warehouse
 
     def loaded_warehouse(self) -> Warehouse:

@@ -29,15 +29,21 @@ class Files:
 
     def names(self, folder: str) -> list[str]:
         """Sorted names in a folder, without the hidden ones; none if there is no folder."""
-        if not self.exists(folder):
-            return []
-        found = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
-        return sorted(name for name in found if not name.startswith((".", "_")))
+        return sorted(self._visible_names(folder))
+
+    def first_name(self, folder: str) -> str | None:
+        """One of :meth:`names`, without fetching the thousands that a month can have."""
+        return next(self._visible_names(folder), None)
 
     def count(self, folder: str) -> int:
         """The number of entries in a folder, without fetching their names."""
         return len(self._system.listStatus(self._path(folder))) if self.exists(folder) else 0
 
+    def usage(self, folder: str) -> tuple[int, int]:
+        """The number of files under a folder, and their bytes."""
+        summary = self._system.getContentSummary(self._path(folder))
+        return summary.getFileCount(), summary.getLength()
+
     def make_folder(self, path: str) -> None:
         if not self._system.mkdirs(self._path(path)):
             raise OSError(f"cannot create {path}")
@@ -85,6 +91,11 @@ class Files:
         self._system.deleteOnExit(self._path(folder))
         return folder
 
+    def _visible_names(self, folder: str) -> Iterator[str]:
+        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
+        names = (entry.getPath().getName() for entry in entries)
+        return (name for name in names if not name.startswith((".", "_")))
+
     def _new_folder(self, parent: str) -> str:
         folder = posixpath.join(parent, f"cabledger-{uuid.uuid4().hex}")
         self.make_folder(folder)

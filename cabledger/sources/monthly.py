@@ -24,7 +24,7 @@ class MonthlyFile:
     path: str
 
     def __post_init__(self) -> None:
-        _check_label(self.month)
+        checked_month(self.month)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows with the file's own schema.
@@ -36,6 +36,13 @@ class MonthlyFile:
         return spark.read.parquet(self.path)
 
 
+def checked_month(label: str) -> str:
+    """The label itself, if it names a month as ``yyyy-MM``."""
+    if not _LABEL.fullmatch(label):
+        raise ValueError(f"a month must be written as yyyy-MM, not {label!r}")
+    return label
+
+
 def files_for_months(pattern: str, first: str, last: str) -> list[MonthlyFile]:
     """One file per month from ``first`` to ``last``; ``{month}`` in the pattern is its label."""
     labels = (f"{n // 12:04d}-{n % 12 + 1:02d}" for n in range(_ordinal(first), _ordinal(last) + 1))
@@ -56,10 +63,5 @@ def read_months(spark: SparkSession, files: Sequence[MonthlyFile]) -> DataFrame:
 
 
 def _ordinal(month: str) -> int:
-    _check_label(month)
-    return int(month[:4]) * 12 + int(month[5:]) - 1
-
-
-def _check_label(month: str) -> None:
-    if not _LABEL.fullmatch(month):
-        raise ValueError(f"a month must be written as yyyy-MM, not {month!r}")
+    year, number = map(int, checked_month(month).split("-"))
+    return year * 12 + number - 1

@@ -1,18 +1,24 @@
 """A stored Parquet table, and the ways in which jobs write to one."""
 
 import json
+from collections.abc import Iterable
 from functools import cached_property
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cabledger.session import defaulting_to
 from cabledger.sources.filesystem import Files
 
 # Spark files an empty partition value under this name, and would read it back as null.
 _EMPTY_TEXT = "__HIVE_DEFAULT_PARTITION__"
 
+# By default a task sorts all its rows by partition before it writes one, and spills to do so.
+# With a few files open at once, it sorts only if it meets more partitions than that.
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "12"}
+
 
 class MissingTableError(LookupError):
     """A job needs a table that no earlier job has created."""
@@ -58,15 +64,24 @@ class Table:
         """The rows stored right now."""
         schema = self.schema()
         rows = self.spark.read.schema(schema).parquet(self.path)
-        if self.partition_by and self.files.exists(self._partition_folder(_EMPTY_TEXT)):
+        of_empty_text = f"{self.path}/{self.partition_by}={_EMPTY_TEXT}"
+        if self.partition_by and self.files.exists(of_empty_text):
             rows = rows.fillna("", [self.partition_by])
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 
     def partitions(self) -> list[str]:
         """The partition values that have files, found without reading any."""
-        prefix = self._partition_folder("")
-        names = (folder.removeprefix(prefix) for folder in self._files_by_partition())
-        return ["" if name == _EMPTY_TEXT else unquote(name) for name in names]
+        return list(self.partition_folders())
+
+    def partition_folders(self) -> dict[str, str]:
+        """The folder of each partition value that has files."""
+        prefix = f"{self.partition_by}="
+        folders = {}
+        for name in self.files.names(self.path):
+            if name.startswith(prefix) and self.files.first_name(f"{self.path}/{name}"):
+                value = name.removeprefix(prefix)
+                folders["" if value == _EMPTY_TEXT else unquote(value)] = f"{self.path}/{name}"
+        return folders
 
     def read_partitions(self, *values: str) -> DataFrame:
         """The rows of some partitions; the files of the others are not opened."""
@@ -77,7 +92,7 @@ class Table:
         return value in self.partitions() and not self.read_partitions(value).isEmpty()
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
+        self.write_files(rows, self.path, "append")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table.
@@ -86,13 +101,9 @@ class Table:
         rebuild that fails leaves it as it was.
         """
         if self.partition_by:
-            earlier = self._files_by_partition()
-            self.replace_partitions(rows)
-            for folder, names in earlier.items():
-                if self.files.names(folder) == names:
-                    self._empty_partition(folder)
+            self._replace_folders(self.partition_folders().values(), rows)
         else:
-            self._writer(rows).mode("overwrite").parquet(self.path)
+            self.write_files(rows, self.path, "overwrite")
         if self.schema() != rows.schema.toNullable():
             self._record_schema(rows.schema)
 
@@ -102,39 +113,35 @@ class Table:
         Spark writes them to a hidden folder and moves each into place once every task has
         succeeded, so readers never see part of one.
         """
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+        self.write_files(rows, self.path, "overwrite", partitionOverwriteMode="dynamic")
 
     def replace_partition(self, value: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of one partition, even if there are none.
 
         Columns that the table does not have are left out.
         """
-        folder = self._partition_folder(value)
-        earlier = self.files.names(folder)
         tagged = rows.withColumn(self.partition_by, F.lit(value))
         self.create_if_absent(tagged.schema)
-        self.replace_partitions(tagged.to(self.schema()))
-        if earlier and self.files.names(folder) == earlier:
-            self._empty_partition(folder)
+        folder = self.partition_folders().get(value)
+        self._replace_folders([folder] if folder else [], tagged.to(self.schema()))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def write_files(self, rows: DataFrame, folder: str, mode: str, **options: str) -> None:
+        """Write rows to a folder in this table's layout, creating the table if it is absent."""
         self.create_if_absent(rows.schema)
-        return rows.write.partitionBy(self.partition_by) if self.partition_by else rows.write
+        with defaulting_to(rows.sparkSession, _WITHOUT_SORTING if self.partition_by else {}):
+            rows.write.options(**options).parquet(folder, mode, self.partition_by)
 
-    def _partition_folder(self, value: str) -> str:
-        return f"{self.path}/{self.partition_by}={value}"
+    def _replace_folders(self, folders: Iterable[str], rows: DataFrame) -> None:
+        """Like :meth:`replace_partitions`, but these folders are replaced even if no row comes.
 
-    def _files_by_partition(self) -> dict[str, list[str]]:
-        prefix = f"{self.partition_by}="
-        names = (name for name in self.files.names(self.path) if name.startswith(prefix))
-        listed = {f"{self.path}/{name}": self.files.names(f"{self.path}/{name}") for name in names}
-        return {folder: content for folder, content in listed.items() if content}
-
-    def _empty_partition(self, folder: str) -> None:
-        """Overwrite with no rows a partition that a replacement brought none for."""
-        writer = self._writer(self.read().limit(0)).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(folder)
+        Every write gives its files new names, which tells the folders that it did not reach.
+        """
+        earlier = {folder: self.files.first_name(folder) for folder in folders}
+        self.replace_partitions(rows)
+        for folder, name in earlier.items():
+            if self.files.exists(f"{folder}/{name}"):
+                no_rows = self.read().limit(0)
+                self.write_files(no_rows, folder, "overwrite", partitionOverwriteMode="static")
 
     def _record_schema(self, schema: StructType) -> None:
         self.files.write_text(self._schema_path, schema.toNullable().json())

@@ -3,8 +3,7 @@
 import posixpath
 import re
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,17 +11,20 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cabledger.schema import RAW_SCHEMA
+from cabledger.session import defaulting_to
 from cabledger.sources.changes import append_once, upsert_once
 from cabledger.sources.filesystem import Files
 from cabledger.sources.table import Table
 from cabledger.sources.warehouse import Warehouse
 
-# For state with an entry per trip: keep it on disk, and checkpoint only what changed.
+# For state with an entry per trip: keep it on disk, checkpoint only what changed, and do not
+# pay a second lookup per entry for a row count in the progress reports.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _starting = threading.Lock()
@@ -87,7 +89,8 @@ def start(
         .trigger(**trigger)
         .foreachBatch(lambda batch, number: sink(batch, BatchId(name, number)))
     )
-    with _starting, _temporarily(rows.sparkSession, settings or {}):
+    # A stream copies the session's settings when it starts, so they can be put back at once.
+    with _starting, defaulting_to(rows.sparkSession, settings or {}):
         return writer.start()
 
 
@@ -109,19 +112,3 @@ def replacing(table: Table, finish: Callable[[DataFrame], DataFrame] | None = No
 def _consume(rows: DataFrame) -> None:
     """Compute a replayed batch whose rows are already stored, since that commits its state."""
     rows.write.format("noop").mode("overwrite").save()
-
-
-@contextmanager
-def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they can be put back at once."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -2,6 +2,7 @@ import pytest
 
 from cabledger import cli
 from cabledger.plans import analyses
+from cabledger.schema import MONTH
 from cabledger.sources.dataset import Dataset
 from cabledger.sources.warehouse import Warehouse
 from tests.support.trips import TYPED, deliver, one_fault_each, trip, values, write_rows
@@ -75,3 +76,34 @@ def test_every_named_analysis_accepts_the_stored_tables(spark, empty_folder):
     warehouse.clean.replace(data.clean_trips())
     for name in analyses.NAMES:
         assert analyses.analyze(warehouse, name, data.zones()).columns
+
+
+def test_checks_fail_until_the_fault_is_gone(command, warehouse, months, tmp_path, caplog):
+    assert command("ingest", *months) == command("transform") == command("verify") == 0
+    lenient = ["--max-minutes", "240"]
+    assert command("verify", *lenient) == 1
+    assert "'2023-01': 'stale'" in caplog.text
+    assert command("verify", "--repair", *lenient) == command("verify", *lenient) == 0
+    assert command("compact") == 0
+
+    for fare, status in ((15.0, 0), (0.0, 1)):
+        march = deliver(tmp_path, [trip(fare_amount=fare)] * 50, TYPED)
+        assert command("inspect", "--file", f"2023-03={march}") == status
+    assert warehouse.raw.partitions() == ["2023-01", "2023-02"]
+
+
+def test_summaries_forecasts_and_models(command, warehouse, months, tmp_path):
+    assert command("ingest", *months) == command("transform") == 0
+    for arguments in (["summarize", "2023-01"], ["balance", "2023-02"], ["forecast", "2023-02-01"]):
+        assert command(*arguments, "--output", tmp_path / "out") == 0
+    assert sorted(folder.name for folder in (tmp_path / "out").iterdir()) == [
+        "balanced_routes_2023-02",
+        "daily_totals",
+        "distinct_counts",
+        "forecast_2023-02-01",
+    ]
+    assert command("summarize", "2023-03") == command("score", "anomaly", "2023-02") == 1
+    assert command("train", "anomaly", "--before", "2023-02") == 0
+    assert command("score", "anomaly", "2023-02") == 0
+    scores = warehouse.table("analytics.anomaly_scores", MONTH).read()
+    assert values(scores, "vendorid", "is_anomaly") == [(2, False)]

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from cabledger.plans import ingest
+from cabledger.plans import ingest, queries
 from cabledger.plans.runs import recorded_run
 from cabledger.schema import MONTH, RAW_SCHEMA, TRIP_SCHEMA
 from cabledger.sources.monthly import MonthlyFile, read_months
@@ -113,3 +113,7 @@ def test_a_missing_raw_table_counts_as_empty(warehouse):
         ("total", None, 0, False),
     ]
     assert values(ingest.load_status(counts, []), "*") == [("total", None, 0, False)]
+
+
+def test_a_data_folder_without_a_raw_table_has_no_month_loaded(spark, tmp_path):
+    assert values(queries.month_load_counts(spark, str(tmp_path)), "row_count") == [0, 0, 0]

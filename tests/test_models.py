@@ -191,8 +191,8 @@ def test_few_real_trips_are_anomalies(spark, sample_folder):
     assert 0 < scored.is_anomaly.mean() < 0.02
 
 
-def test_planted_anomalies_are_flagged_and_explained(spark, sample_folder, warehouse):
-    data, model = Dataset(spark, sample_folder), warehouse.table("models.normal_trips")
+def test_planted_anomalies_are_flagged_and_explained(spark, sample_folder, tmp_path):
+    data, model = Dataset(spark, sample_folder), str(tmp_path / "model")
     anomalies.fit_normal_trips(data.clean_trips(), model)
     unseen = data.clean_trips_of(data.january).where("ratecodeid = 1 AND trip_distance > 2")
     faults = {

@@ -108,3 +108,10 @@ def test_drift_is_zero_for_equal_distributions_and_one_for_disjoint_ones(spark):
         ("fare_amount", 1.0),
         ("trip_distance", 0.0),
     ]
+
+
+def test_a_repeated_reversal_cancels_one_charge_only(spark):
+    rows = [trip()] * 3 + [trip(tip_amount=0.0), trip("09:00")] + [trip(fare_amount=-15.0)] * 2
+    assert faults.settled_daily_fares(raw_rows(spark, rows)).collect() == [
+        (date(2023, 1, 10), 5, 2, 1, 2, 7500, 3000)
+    ]
