@@ -62,7 +62,7 @@ def with_predicted_minutes(trips: DataFrame, path: str, limits: Limits = Limits(
 
 
 def fit_tip(trips: DataFrame, path: str) -> None:
-    """Learn the tip as a share of the fare from card trips, and store the model at a new ``path``."""
+    """Learn the tip's share of the fare from card trips, and store the model at a new ``path``."""
     tipped = trips.where((F.col("payment_type") == CARD) & (F.col("tip_amount") >= 0))
     share = _within(F.try_divide("tip_amount", "fare_amount"), 0.0, 1.0)
     _fit(LinearRegression(solver="l-bfgs"), tipped, _FARE, share, path)
@@ -85,7 +85,8 @@ def fit_cash_payment(trips: DataFrame, path: str) -> None:
 def with_cash_probability(trips: DataFrame, path: str) -> DataFrame:
     """Add ``cash_probability`` by the stored model."""
     scored = LogisticRegressionModel.load(path).transform(_encode(_describe(trips, _MILES), _MILES))
-    return scored.select(*trips.columns, vector_to_array("probability")[1].alias("cash_probability"))
+    of_cash = vector_to_array("probability")[1]
+    return scored.select(*trips.columns, of_cash.alias("cash_probability"))
 
 
 def _fit(
@@ -131,10 +132,10 @@ def _describe(trips: DataFrame, size: _Size) -> DataFrame:
 def _encode(described: DataFrame, size: _Size) -> DataFrame:
     """Add the ``features`` vector. Hashing needs no vocabulary, so unseen locations are fine."""
     doublings = F.col("size_step") / _SIZE_STEPS_PER_DOUBLING
-    curve = {"size": doublings} | {
-        f"size_past_bend_{number}": F.greatest(doublings - math.log2(bend / size.typical), F.lit(0.0))
-        for number, bend in enumerate(size.bends)
-    }
+    curve = {"size": doublings}
+    for number, bend in enumerate(size.bends):
+        past_bend = doublings - math.log2(bend / size.typical)
+        curve[f"size_past_bend_{number}"] = F.greatest(past_bend, F.lit(0.0))
     hasher = FeatureHasher(
         inputCols=[*curve, *_CATEGORIES],
         categoricalCols=list(_CATEGORIES),
@@ -147,7 +148,8 @@ def _encode(described: DataFrame, size: _Size) -> DataFrame:
 def _plausible(size: _Size) -> Column:
     """The trip's size; an absurdly large one is a meter fault and says nothing about the trip."""
     value = F.col(size.column)
-    return F.when(value <= size.greatest, F.greatest(value, F.lit(size.least))).otherwise(size.typical)
+    raised = F.greatest(value, F.lit(size.least))
+    return F.when(value <= size.greatest, raised).otherwise(size.typical)
 
 
 def _within(value: Column, low: float, high: float) -> Column:

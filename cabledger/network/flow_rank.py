@@ -40,7 +40,8 @@ def flow_rank(trips: DataFrame, follow: float = 0.85, tolerance: float = 1e-11)
         if totals["moved"] < tolerance:
             break
     score = (F.col("share") / totals["landed"]).alias("score")
-    return locations.join(state, "location_id").select("location_id", score, "departures", "arrivals")
+    ranked = locations.join(state, "location_id")
+    return ranked.select("location_id", score, "departures", "arrivals")
 
 
 def _moves(routes: DataFrame, locations: DataFrame, count: int, follow: float) -> DataFrame:
@@ -59,8 +60,9 @@ def _moves(routes: DataFrame, locations: DataFrame, count: int, follow: float) -
         destination="bigint",
         chance="double",
     )
+    rides = routes.select("origin", "destination", F.col("trips") / departures * follow)
     return (
-        stay_aloft.union(routes.select("origin", "destination", F.col("trips") / departures * follow))
+        stay_aloft.union(rides)
         .union(locations.select("location_id", in_the_air, take_off))
         .union(locations.select(in_the_air, "location_id", F.lit(follow / max(count, 1))))
         .hint("rebalance")

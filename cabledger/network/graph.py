@@ -19,7 +19,7 @@ def route_counts(trips: DataFrame, within_location: bool = True) -> DataFrame:
 
 
 def route_ends(routes: DataFrame) -> DataFrame:
-    """Each route seen from both ends: ``location_id``, ``neighbor``, ``is_departure``, ``trips``."""
+    """Each route from both ends: ``location_id``, ``neighbor``, ``is_departure``, ``trips``."""
     ends = F.stack(
         F.lit(2), "origin", "destination", F.lit(True), "destination", "origin", F.lit(False)
     )

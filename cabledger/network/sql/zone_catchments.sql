@@ -11,7 +11,8 @@ locations AS (
     GROUP BY location_id
 ),
 links AS (
-    SELECT unnest([location_id, main_destination]) AS here, unnest([main_destination, location_id]) AS there
+    SELECT unnest([location_id, main_destination]) AS here,
+        unnest([main_destination, location_id]) AS there
     FROM locations
     WHERE main_destination IS NOT NULL
 ),

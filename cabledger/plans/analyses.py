@@ -8,6 +8,7 @@ from cabledger.network.catchments import catchments
 from cabledger.network.communities import communities
 from cabledger.network.flow_rank import flow_rank
 from cabledger.network.travel_times import travel_times
+from cabledger.operators.cleaning import with_derived_columns, with_outcome
 from cabledger.operators.rules import STANDARD_RULES, Rules
 from cabledger.quality import deliveries, faults, limits, losses
 from cabledger.reports import demand, fleet, revenue, routes, standard
@@ -52,6 +53,7 @@ _OF_CLEAN_TRIPS_AND_ZONES = {
     "borough_flows": routes.borough_flows,
 }
 _OF_RAW_ROWS = {
+    "derived_columns": with_derived_columns,
     "threshold_sensitivity": losses.threshold_sensitivity,
     "column_profile": deliveries.column_profile,
     "total_amount_reconciliation": deliveries.total_amount_reconciliation,
@@ -60,15 +62,17 @@ _OF_RAW_ROWS = {
     "approx_rule_quantiles": sketches.rule_quantiles,
 }
 _OF_RAW_ROWS_AND_RULES = {
+    "row_outcomes": with_outcome,
     "quality_waterfall": losses.waterfall,
     "rule_failure_counts": losses.failure_counts,
     "rule_overlap": losses.overlap,
     "vendor_quality_by_month": losses.vendor_quality,
     "late_and_stray_trips": deliveries.late_and_stray_trips,
+    "settled_daily_fares": faults.settled_daily_fares,
     "audit_sample": samples.audit_sample,
 }
 
-NAMES = sorted([*_OF_CLEAN_TRIPS, *_OF_CLEAN_TRIPS_AND_ZONES, *_OF_RAW_ROWS, *_OF_RAW_ROWS_AND_RULES])
+NAMES = sorted(_OF_CLEAN_TRIPS | _OF_CLEAN_TRIPS_AND_ZONES | _OF_RAW_ROWS | _OF_RAW_ROWS_AND_RULES)
 
 
 def analyze(

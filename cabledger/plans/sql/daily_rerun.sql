@@ -9,7 +9,8 @@ sizes AS (
     UNION ALL
     SELECT 'hourly_demand', count(DISTINCT hour(tpep_pickup_datetime)) FROM kept
     UNION ALL
-    SELECT 'pickup_location_ranking', least(count(*), 20) FROM (SELECT DISTINCT pulocationid FROM kept)
+    SELECT 'pickup_location_ranking', least(count(*), 20)
+    FROM (SELECT DISTINCT pulocationid FROM kept)
     UNION ALL
     SELECT 'payment_type_breakdown', count(*) FROM (SELECT DISTINCT payment_type FROM kept)
 )

@@ -10,7 +10,8 @@ WITH marked AS (
 ),
 grouped AS (
     SELECT * EXCLUDE (opens), max(pickup) FILTER (opens) OVER (
-        PARTITION BY vendorid, pulocationid, dolocationid, trip_distance, total_amount ORDER BY pickup
+        PARTITION BY vendorid, pulocationid, dolocationid, trip_distance, total_amount
+        ORDER BY pickup
     ) AS first_pickup
     FROM marked
 )

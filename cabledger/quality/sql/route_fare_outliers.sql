@@ -7,7 +7,8 @@ boxes AS (
     GROUP BY ALL
     HAVING count(*) >= 8
 )
-SELECT pulocationid, dolocationid, tpep_pickup_datetime, trip_distance, fare_amount, fare_q1, fare_q3,
+SELECT pulocationid, dolocationid, tpep_pickup_datetime, trip_distance, fare_amount,
+    fare_q1, fare_q3,
     CASE
         WHEN fare_amount < fare_q1 - 3 * (fare_q3 - fare_q1) - 0.001 THEN 'low'
         WHEN fare_amount > fare_q3 + 3 * (fare_q3 - fare_q1) + 0.001 THEN 'high'

@@ -36,12 +36,12 @@ def weekday_hour_demand(trips: DataFrame) -> DataFrame:
 
     Averages run over service days, so an empty hour counts as zero and a stray date not at all.
     """
-    weekday = Window.partitionBy("weekday")
+    day, weekday = Window.partitionBy("pickup_date"), Window.partitionBy("weekday")
     observed = (
         trips.groupBy("pickup_date", F.col("pickup_hour").alias("hour_of_day"), MONTH)
         .agg(F.count("*").alias("trips"), F.sum("fare_amount").alias("fares"))
-        .withColumn("served", F.max(delivered_on_time()).over(Window.partitionBy("pickup_date")))
-        .withColumn("row_of_day", F.row_number().over(Window.partitionBy("pickup_date").orderBy(MONTH)))
+        .withColumn("served", F.max(delivered_on_time()).over(day))
+        .withColumn("row_of_day", F.row_number().over(day.orderBy(MONTH)))
         .where("served")
         .select(
             (F.weekday("pickup_date") + 1).alias("weekday"),

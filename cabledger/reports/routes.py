@@ -31,7 +31,7 @@ def route_matrix(
         .agg(
             F.sum("trips").alias("total_trips"),
             (F.sum("fares") / F.sum("trips")).alias("avg_fare_amount"),
-            *(quantile_of_counts(DURATION, share).alias(name) for name, share in percentiles.items()),
+            *(quantile_of_counts(DURATION, percentiles[name]).alias(name) for name in percentiles),
         )
     )
 

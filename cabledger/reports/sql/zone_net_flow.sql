@@ -1,6 +1,7 @@
 WITH trips AS (${clean_trips}),
 ends AS (
-    SELECT pulocationid AS location_id, date_trunc('hour', tpep_pickup_datetime) AS hour_start, -1 AS cabs
+    SELECT pulocationid AS location_id, date_trunc('hour', tpep_pickup_datetime) AS hour_start,
+        -1 AS cabs
     FROM trips
     UNION ALL
     SELECT dolocationid, date_trunc('hour', tpep_dropoff_datetime), 1 FROM trips

@@ -1,7 +1,8 @@
 WITH pickups AS (
     SELECT pulocationid, pickup_date, tpep_pickup_datetime AS pickup,
         count(*) OVER (
-            PARTITION BY pulocationid ORDER BY epoch_us(tpep_pickup_datetime) RANGE 3599999999 PRECEDING
+            PARTITION BY pulocationid
+            ORDER BY epoch_us(tpep_pickup_datetime) RANGE 3599999999 PRECEDING
         ) AS demand
     FROM (${clean_trips})
     WHERE pulocationid IS NOT NULL

@@ -1,6 +1,6 @@
 WITH ranks AS (
     SELECT source_month, pulocationid AS pickup_location_id, count(*) AS total_trips,
-        CAST(rank() OVER (PARTITION BY source_month ORDER BY count(*) DESC) AS INTEGER) AS zone_rank,
+        rank() OVER (PARTITION BY source_month ORDER BY count(*) DESC)::INTEGER AS zone_rank,
         dense_rank() OVER (ORDER BY source_month) AS month_no
     FROM (${clean_trips})
     GROUP BY source_month, pulocationid

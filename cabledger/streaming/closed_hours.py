@@ -5,6 +5,8 @@ and late rows would vanish without a trace. Here, time advances only with trips
 lies in the month of their file, and trips for an hour that is already closed are kept.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -47,19 +49,14 @@ class ClosedHours:
 
     def account(self) -> DataFrame:
         """Every trip so far by location and hour: published, still waiting, or too late."""
-        rows = (
-            self.published.read()
-            .withColumnRenamed("total_trips", "published")
-            .unionByName(
-                _totals(self.accepted.read()).withColumnRenamed("total_trips", "accepted"), True
-            )
-            .unionByName(
-                _totals(_hour_counts(self.late.read())).withColumnRenamed("total_trips", "late"), True
-            )
-        )
-        published, accepted, late = (
-            F.zeroifnull(F.sum(name)) for name in ("published", "accepted", "late")
-        )
+        tables = {
+            "published": self.published.read(),
+            "accepted": _totals(self.accepted.read()),
+            "late": _totals(_hour_counts(self.late.read())),
+        }
+        named = (totals.withColumnRenamed("total_trips", name) for name, totals in tables.items())
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+        published, accepted, late = (F.zeroifnull(F.sum(name)) for name in tables)
         return rows.groupBy("pickup_location_id", "hour_start").agg(
             published.alias("published_trips"),
             (accepted - published).alias("waiting_trips"),

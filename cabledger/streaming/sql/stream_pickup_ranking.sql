@@ -1,2 +1,5 @@
-SELECT CAST(row_number() OVER (ORDER BY total_trips DESC, pickup_location_id NULLS LAST) AS INTEGER) AS "position", *
+SELECT
+    row_number() OVER (ORDER BY total_trips DESC, pickup_location_id NULLS LAST)::INTEGER
+        AS "position",
+    *
 FROM (${pickup_location_ranking})

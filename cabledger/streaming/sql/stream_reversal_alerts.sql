@@ -1 +1,3 @@
-SELECT * EXCLUDE (charges, reversals, canceled, unmatched) FROM (${reversal_matching}) WHERE charges > 0
+SELECT * EXCLUDE (charges, reversals, canceled, unmatched)
+FROM (${reversal_matching})
+WHERE charges > 0

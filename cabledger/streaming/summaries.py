@@ -24,7 +24,9 @@ from cabledger.sources.warehouse import Warehouse
 from cabledger.streaming.runner import replacing, start, upserting_into
 
 # Join a task's pickups into spells before the shuffle, so a busy location arrives as few rows.
-_MERGE_SPELLS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_MERGE_SPELLS_EARLY = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
+}
 
 
 def daily_summary_table(warehouse: Warehouse) -> Table:

@@ -56,7 +56,8 @@ def assert_same_rows(found: Iterable[tuple], *accepted: Iterable[tuple]) -> None
     for row, *options in zip(found, *accepted):
         if row not in options:
             for value, *choices in zip(row, *options, strict=True):
-                assert any(_close(value, choice) for choice in choices), f"{row} is not {options[0]}"
+                is_accepted = any(_close(value, choice) for choice in choices)
+                assert is_accepted, f"{row} is not {options[0]}"
 
 
 def _close(left: object, right: object) -> bool:

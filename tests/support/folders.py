@@ -17,8 +17,17 @@ ZONES = [
 ]
 
 # Damaged text that is made up for the tests.
-FLAGS = ["N", "Y", "n", "", " N", "N ", "a,b", '"Y"', "N\\", '\\"', "N\nN", "N\r\nN", "N\r", "Ｎ", "#"]
-UNREADABLE = ["two", "1,5", "$3", "２", "1e3", "NaN", "1.", ".5", "1\n", "\t1", "9" * 19, "2023-02-30 08:00:00"]
+FLAGS = [
+    *["N", "Y", "n", "", " N", "N "],
+    *["a,b", '"Y"', "N\\", '\\"', "N\nN", "N\r\nN", "N\r", "Ｎ", "#"],
+]
+UNREADABLE = [
+    *["two", "1,5", "$3", "２", "1e3", "NaN", "1.", ".5", "1\n", "\t1", "9" * 19],
+    "2023-02-30 08:00:00",
+]
+
+_SECONDS = [-61, 0, 0.5, 59, 600, 900, 900, 1800, 1800, 3600, 10741, 10800, 10859, 4e7]
+_MILES = [0.0, -0.0, -1.0, 0.125, 1.0, 1.0, 2.0, 2.0, 3.2, 20.0, 100.0, 5e3]
 
 # Moments around which trips cluster: midnights, both changes of daylight saving, the epoch.
 _MOMENTS = {
@@ -85,7 +94,7 @@ def _trip(chance, month):
         minutes=chance.choice([0, 0, 15, 30, 30, 45, 60, 90, 150, 211]),
         seconds=chance.choice([0, 0, 0, 0.000001, 30, 59, 59.999999]),
     )
-    seconds = chance.choice([-61, 0, 0.5, 59, 600, 900, 900, 1800, 1800, 3600, 10741, 10800, 10859, 4e7])
+    seconds = chance.choice(_SECONDS)
     fare = chance.choice([0.0, 0.004, 7.5, 10.0, 10.0, 10.0, 10.0, 10.5, 10.5, 11.0, 12.505, 95.0])
     tip = chance.choice([0.0, 0.005, 0.5, 2.0, 2.1, 9.0, -1.0])
     return trip(
@@ -95,13 +104,13 @@ def _trip(chance, month):
         destination=chance.choice([1, 2, 2, 3, 4, 5, 999, chance.randrange(-2, 40)]),
         vendorid=chance.choice([1, 2, 2, 6]),
         passenger_count=chance.choice([0, 1, 1, 1, 1, 2, 2, 6]),
-        trip_distance=chance.choice([0.0, -0.0, -1.0, 0.125, 1.0, 1.0, 2.0, 2.0, 3.2, 20.0, 100.0, 5e3]),
+        trip_distance=chance.choice(_MILES),
         ratecodeid=chance.choice([1, 1, 1, 2, 99]),
         store_and_fwd_flag=chance.choice(FLAGS),
         payment_type=chance.choice([0, 1, 1, 1, 2, 2, 3, 4, 5, 6]),
         fare_amount=fare,
         tip_amount=tip,
-        total_amount=chance.choice([fare + tip + 1.3, fare + tip + 1.3, 12.5, 100.0, 100.001, -4.0]),
+        total_amount=chance.choice([fare + tip + 1.3] * 2 + [12.5, 100.0, 100.001, -4.0]),
         airport_fee=chance.choice([None, 0.0, 1.5]),
         source_month=month,
     )

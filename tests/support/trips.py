@@ -16,7 +16,7 @@ RAW = to_arrow_schema(RAW_SCHEMA)
 TYPED = to_arrow_schema(TRIP_SCHEMA)
 TEXT = pa.schema([(name, pa.string()) for name in TYPED.names])
 
-_DRIFTED_TYPES = {"passenger_count": pa.float64(), "ratecodeid": pa.float64(), "payment_type": pa.int32()}
+_DRIFTED_TYPES = {"passenger_count": "float64", "ratecodeid": "float64", "payment_type": "int32"}
 DRIFTED = pa.schema([(field.name, _DRIFTED_TYPES.get(field.name, field.type)) for field in TYPED])
 
 

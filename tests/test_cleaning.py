@@ -60,8 +60,8 @@ def test_an_added_rule_can_use_derived_columns(spark):
 
 
 def test_derived_columns_of_faulty_rows_are_null_or_signed(spark):
-    rows = raw_rows(spark, [trip(None, trip_distance=0.0), trip("12:30", "12:00", total_amount=-1.0)])
-    assert values(with_derived_columns(rows), *DERIVED_COLUMNS) == [
+    rows = [trip(None, trip_distance=0.0), trip("12:30", "12:00", total_amount=-1.0)]
+    assert values(with_derived_columns(raw_rows(spark, rows)), *DERIVED_COLUMNS) == [
         (None, None, None, None),
         (-30, -0.2, date(2023, 1, 10), 12),
     ]
@@ -73,7 +73,8 @@ def test_waterfall_charges_each_row_once(faulty):
 
 
 def test_rule_order_moves_the_blame_but_not_the_result(faulty):
-    steps = values(losses.waterfall(faulty, STANDARD_RULES[::-1]), "step_no", "removed", "remaining")
+    backward = losses.waterfall(faulty, STANDARD_RULES[::-1])
+    steps = values(backward, "step_no", "removed", "remaining")
     assert [removed for _, removed, _ in steps] == [2, 1, 1, 1, 0, 1]
     assert steps[-1][2] == 1
 

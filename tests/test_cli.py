@@ -25,8 +25,9 @@ def months(tmp_path):
     return ["--months", "2023-01", "2023-02", f"{tmp_path}/{{month}}.parquet"]
 
 
-def test_one_command_runs_everything_with_settings_from_a_file(command, warehouse, months, tmp_path):
-    options = [*months, "--max-minutes", "240", "--rule", "vendor", "vendorid = 1", "another vendor"]
+def test_one_command_runs_everything_from_a_settings_file(command, warehouse, months, tmp_path):
+    rule = ["--rule", "vendor", "vendorid = 1", "another vendor"]
+    options = [*months, "--max-minutes", "240", *rule]
     (tmp_path / "settings").write_text("\n".join(options))
     assert command("run", f"@{tmp_path}/settings", "--output", tmp_path / "out") == 0
     assert values(warehouse.clean.read(), "trip_duration_minutes") == [30, 240]

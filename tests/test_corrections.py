@@ -13,7 +13,8 @@ from tests.support.trips import monthly_file, raw_rows, trip, values
 def loaded(spark, warehouse):
     """January holds tips of 1 (twice, no vendor) and 2; February a copy of the first trip."""
     first = trip("08:00", vendorid=None, tip_amount=1.0)
-    rows = raw_rows(spark, [first, first, trip("09:00", tip_amount=2.0), first | {MONTH: "2023-02"}])
+    second = trip("09:00", tip_amount=2.0)
+    rows = raw_rows(spark, [first, first, second, first | {MONTH: "2023-02"}])
     warehouse.raw.replace(rows)
     warehouse.clean.replace(clean(rows))
     return warehouse
@@ -42,10 +43,14 @@ def january_tips(warehouse):
 
 
 def february_files(warehouse):
-    return [data_files(f"{table.path}/{MONTH}=2023-02") for table in (warehouse.raw, warehouse.clean)]
+    tables = (warehouse.raw, warehouse.clean)
+    return [data_files(f"{table.path}/{MONTH}=2023-02") for table in tables]
 
 
-CORRECTIONS = [(corrections.replace_month, [3.0, 4.0, 5.0]), (corrections.merge_month, [2.0, 4.0, 5.0])]
+CORRECTIONS = [
+    (corrections.replace_month, [3.0, 4.0, 5.0]),
+    (corrections.merge_month, [2.0, 4.0, 5.0]),
+]
 
 
 @pytest.mark.parametrize(("correction", "tips"), CORRECTIONS)
@@ -59,7 +64,9 @@ def test_correcting_twice_equals_once_and_spares_other_months(loaded, reissue, c
 
 @pytest.mark.parametrize("write", [1, 2])
 @pytest.mark.parametrize(("correction", "tips"), CORRECTIONS)
-def test_a_rerun_completes_a_stopped_correction(loaded, reissue, monkeypatch, correction, tips, write):
+def test_a_rerun_completes_a_stopped_correction(
+    loaded, reissue, monkeypatch, correction, tips, write
+):
     stop_at_call(monkeypatch, Table, "replace_partitions", write)
     with pytest.raises(Stop):
         apply(correction, loaded, reissue)

@@ -1,7 +1,6 @@
 import random
 
 import pyarrow as pa
-from pyspark.sql import functions as F
 
 from cabledger.operators.cumulative import exact_quantiles, in_sorted_blocks, with_running_totals
 from tests.support.trips import values
@@ -40,6 +39,6 @@ def test_a_dominant_group_is_spread_over_blocks(spark, session_settings):
 
 def test_quantiles_are_the_smallest_values_that_cover_the_share(spark, session_settings):
     session_settings(MANY_BLOCKS)
-    rows = spark.range(102).select(F.lit(1).alias("key"), F.expr("IF(id BETWEEN 1 AND 100, id, NULL) x"))
+    rows = spark.range(102).selectExpr("1 AS key", "IF(id BETWEEN 1 AND 100, id, NULL) AS x")
     quantiles = exact_quantiles(rows, ["key"], "x", {"low": 7, "middle": 50, "top": 100})
     assert quantiles.collect() == [(1, 100, 7, 50, 100)]

@@ -121,7 +121,8 @@ def test_sql_users_find_the_tables_in_the_catalog(spark, tmp_path, files):
         run_stages(warehouse, Settings(files[:count]), ["ingest", "transform"])
         assert (spark.table(names.raw).count(), spark.table(names.clean).count()) == rows
 
-    (tmp_path / "mine.sql").write_text("-- a comment\nSELECT max(PULocationID) top FROM curated.rides;")
+    statement = "-- a comment\nSELECT max(PULocationID) top FROM curated.rides;"
+    (tmp_path / "mine.sql").write_text(statement)
     export.export_sql_report(warehouse, str(tmp_path / "mine.sql"), single_file=True)
     assert report_texts(warehouse) == {"mine.csv": ["top", "100"]}
 

@@ -25,7 +25,8 @@ def test_quantiles_are_within_their_rank_error(spark, any_folder):
     true = {row[:2]: np.array(row[2]) for row in sql_rows(expand(measured), any_folder)}
     found = values(queries.approx_rule_quantiles(spark, any_folder), "*")
 
-    assert [row[:3] for row in found] == [(*key, p) for key in sorted(true) for p in sketches.PER_MILLES]
+    keys = [(*key, per_mille) for key in sorted(true) for per_mille in sketches.PER_MILLES]
+    assert [row[:3] for row in found] == keys
     for month, measure, per_mille, count, estimate in found:
         column = true[month, measure]
         assert count == len(column) and estimate in column
@@ -37,7 +38,8 @@ def test_quantiles_hold_when_the_sketches_have_to_compress(spark):
     count = 2_000_000
     fares = spark.range(count, numPartitions=16).selectExpr(f"DOUBLE(id * 7919 % {count}) AS fare")
     template = raw_rows(spark, [trip()]).limit(0)
-    raw = template.unionByName(fares.selectExpr("fare AS fare_amount", "'2023-01' source_month"), True)
+    fares = fares.selectExpr("fare AS fare_amount", "'2023-01' AS source_month")
+    raw = template.unionByName(fares, allowMissingColumns=True)
     for row in sketches.rule_quantiles(raw).collect():
         assert abs(row.estimate / count - row.per_mille / 1000) <= 0.0005
 
@@ -79,7 +81,8 @@ def test_the_audit_sample_fills_every_stratum_without_replacement(spark, any_fol
     drawn = Counter(row[:-1] for row in found)
 
     assert drawn <= population
-    assert Counter(row[-3:] for row in found) == {(*key, n): min(n, 100) for key, n in strata.items()}
+    sizes = {(*stratum, rows): min(rows, 100) for stratum, rows in strata.items()}
+    assert Counter(row[-3:] for row in found) == sizes
 
     def early_share(rows, stratum):
         pickups = [row[1] for row in rows.elements() if row[-2:] == stratum]

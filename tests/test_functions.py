@@ -117,7 +117,10 @@ def test_fractions_round_half_to_even_and_overflow_is_unreadable(spark, session_
         ),
         (
             TimestampNTZType(),
-            {" 2023-03-12 02:30:00 ": at("2023-03-12 02:30"), "2024-02-29 00:00:00": at("2024-02-29")},
+            {
+                " 2023-03-12 02:30:00 ": at("2023-03-12 02:30"),
+                "2024-02-29 00:00:00": at("2024-02-29"),
+            },
             [
                 "2023-02-29 08:15:00",
                 "2023-03-14 24:00:00",

@@ -40,7 +40,8 @@ def test_a_loaded_month_is_skipped_whatever_its_file_holds(warehouse, tmp_path,
     other = monthly_file(tmp_path, "2023-01", [trip()])
     assert load(warehouse, other) == [("2023-01", "skipped", 0, 3, 3)]
     assert data_files(warehouse.raw.path) == before
-    assert values(warehouse.audit_trail.read(), "run_no", "step", "row_count") == [(1, "2023-01", 3)]
+    trail = warehouse.audit_trail.read()
+    assert values(trail, "run_no", "step", "row_count") == [(1, "2023-01", 3)]
 
 
 def test_a_missing_file_fails(warehouse, tmp_path):
@@ -56,7 +57,9 @@ def test_a_missing_file_fails(warehouse, tmp_path):
         ([as_text(trip()), as_text(trip(extra="n/a"))], TEXT, "extra"),
     ],
 )
-def test_a_month_that_does_not_fit_is_refused(spark, warehouse, tmp_path, january, rows, schema, cause):
+def test_a_month_that_does_not_fit_is_refused(
+    spark, warehouse, tmp_path, january, rows, schema, cause
+):
     february = monthly_file(tmp_path, "2023-02", rows, schema)
     with pytest.raises(ingest.MonthRefusedError, match=f"2023-02.*{cause}"):
         load(warehouse, january, february)
@@ -77,7 +80,8 @@ def test_a_stopped_load_leaves_nothing_and_can_be_repeated(spark, warehouse, tmp
         ("2023-01", "skipped", 0, 3, 3),
         ("2023-02", "loaded", 8, 8, 11),
     ]
-    assert values(reopened.run_history.read(), "run_no", "status") == [(1, "failed"), (2, "succeeded")]
+    runs = reopened.run_history.read()
+    assert values(runs, "run_no", "status") == [(1, "failed"), (2, "succeeded")]
 
 
 def test_files_that_a_killed_write_left_behind_are_ignored(warehouse, tmp_path, january):
@@ -94,7 +98,8 @@ def test_unreadable_rows_are_set_aside_once_with_their_text(warehouse, tmp_path,
     for _ in range(2):
         load(warehouse, january, march, quarantine=True)
         assert values(warehouse.raw.read_partitions("2023-03"), "extra") == [None]
-        set_aside = values(warehouse.unreadable_rows.read(), "vendorid", "tip_amount", "bad_columns")
+        quarantine = warehouse.unreadable_rows.read()
+        set_aside = values(quarantine, "vendorid", "tip_amount", "bad_columns")
         assert set_aside == [(" two ", "1,50", "vendorid,tip_amount")]
 
 

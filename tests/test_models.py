@@ -41,7 +41,11 @@ def test_the_tariff_equals_least_squares(spark, any_folder):
 
 @pytest.mark.parametrize(
     "points",
-    [[(1.0, 5), (2.5, 7)], [(0.1, 1), (0.2, 2), (0.3, 3), (0.7, 7)], [(1.1, 4), (1.1, 9), (1.1, 6)]],
+    [
+        [(1.0, 5), (2.5, 7)],
+        [(0.1, 1), (0.2, 2), (0.3, 3), (0.7, 7)],
+        [(1.1, 4), (1.1, 9), (1.1, 6)],
+    ],
 )
 def test_the_tariff_is_null_where_it_is_not_unique(spark, points):
     rows = [
@@ -53,12 +57,14 @@ def test_the_tariff_is_null_where_it_is_not_unique(spark, points):
 
 def test_clipping_equals_repeated_trimming(spark, any_folder):
     expected = []
-    listed = "SELECT source_month, list(total_amount / trip_distance) FROM (${clean_trips}) GROUP BY ALL"
+    listed = """SELECT source_month, list(total_amount / trip_distance)
+        FROM (${clean_trips}) GROUP BY ALL"""
     for month, costs in fetch(listed, any_folder):
         kept, trims = np.array(costs), 0
         while (outside := np.abs(kept - kept.mean()) > 3 * kept.std()).any():
             kept, trims = kept[~outside], trims + 1
-        expected.append((month, len(costs), len(kept), trims, kept.mean(), kept.mean() + 3 * kept.std()))
+        limit = kept.mean() + 3 * kept.std()
+        expected.append((month, len(costs), len(kept), trims, kept.mean(), limit))
     assert_same_rows(quality.cost_limit_clipping(spark, any_folder).collect(), expected)
 
 
@@ -69,7 +75,8 @@ def test_clipping_ends_at_equal_costs_even_after_a_huge_outlier(spark):
 
 
 def test_durations_are_predicted_far_better_than_by_the_median(spark, sample_folder):
-    ((median,),) = fetch("SELECT median(trip_duration_minutes) FROM (${clean_trips})", sample_folder)
+    durations = "SELECT median(trip_duration_minutes) FROM (${clean_trips})"
+    ((median,),) = fetch(durations, sample_folder)
     scored = frame(queries.trip_duration_model(spark, sample_folder))
     assert [(len(scored),)] == fetch(f"SELECT count(*) FROM {JANUARY}", sample_folder)
     true = scored.trip_duration_minutes
@@ -104,7 +111,9 @@ def test_cash_trips_outscore_card_trips(spark, sample_folder):
         (trip_models.fit_cash_payment, trip_models.with_cash_probability, 1),
     ],
 )
-def test_strange_trips_get_sane_and_repeatable_scores(spark, awkward_folder, tmp_path, fit, score, highest):
+def test_strange_trips_get_sane_and_repeatable_scores(
+    spark, awkward_folder, tmp_path, fit, score, highest
+):
     with pytest.raises(ValueError, match="no trips"):
         fit(clean_rows(spark, []), str(tmp_path / "model"))
     fit(Dataset(spark, awkward_folder).clean_trips(), str(tmp_path / "model"))
@@ -115,7 +124,8 @@ def test_strange_trips_get_sane_and_repeatable_scores(spark, awkward_folder, tmp
         trip(trip_distance=math.inf, fare_amount=math.nan),
         trip(trip_distance=1e-300, fare_amount=1e-300, total_amount=0.0),
     ]
-    scores = [row[-1] for row in score(clean_rows(spark, strange * 2), str(tmp_path / "model")).collect()]
+    scored = score(clean_rows(spark, strange * 2), str(tmp_path / "model"))
+    scores = [row[-1] for row in scored.collect()]
     assert all(0 <= value <= highest for value in scores)
     assert scores[:5] == scores[5:]
 
@@ -173,7 +183,8 @@ def test_every_profile_lies_nearest_to_its_own_center(spark, any_folder):
         centers[name] = pooled / pooled.sum()
     assert len(centers) == (4 if found else 0)
     for location, trips, name, distance in found:
-        distances = {key: np.linalg.norm(counts[location] / trips - c) for key, c in centers.items()}
+        profile = counts[location] / trips
+        distances = {key: np.linalg.norm(profile - center) for key, center in centers.items()}
         assert distance == pytest.approx(distances[name]) == pytest.approx(min(distances.values()))
 
 

@@ -19,7 +19,8 @@ def routes_in(folder, table="trips_raw"):
     """The sorted durations of the clean trips on each route."""
     statement = f"""
         SELECT pulocationid, dolocationid, list_sort(list(${{duration}})) FROM {table}
-        WHERE ${{is_clean}} AND pulocationid IS NOT NULL AND dolocationid IS NOT NULL GROUP BY ALL"""
+        WHERE ${{is_clean}} AND pulocationid IS NOT NULL AND dolocationid IS NOT NULL
+        GROUP BY ALL"""
     return {row[:2]: row[2] for row in sql_rows(expand(statement), folder)}
 
 
@@ -55,7 +56,8 @@ def test_flow_rank_converges_where_cabs_shuttle_back_and_forth(spark):
 
 def test_travel_times_equal_floyd_warshall(spark, any_folder):
     routes = between_locations(routes_in(any_folder))
-    legs = {route: times[(len(times) - 1) // 2] for route, times in routes.items() if len(times) >= 3}
+    frequent = {route: times for route, times in routes.items() if len(times) >= 3}
+    legs = {route: times[(len(times) - 1) // 2] for route, times in frequent.items()}
     ids, _ = as_matrix(routes)
     cost = np.full((len(ids), len(ids)), np.inf)
     for (origin, destination), minutes in legs.items():

@@ -10,7 +10,8 @@ from tests.support.trips import at, clean_rows, raw_rows, trip, values
 def test_hourly_fare_is_the_mean_of_daily_means(spark):
     rows = [trip("2023-01-10 08:00", fare_amount=10.0), trip("2023-01-12 09:00")]
     rows += [trip("2023-01-11 08:00", fare_amount=20.0)] * 3
-    assert standard.hourly_demand(clean_rows(spark, rows)).collect() == [(8, 2.0, 15.0), (9, 1.0, 15.0)]
+    hours = standard.hourly_demand(clean_rows(spark, rows))
+    assert hours.collect() == [(8, 2.0, 15.0), (9, 1.0, 15.0)]
 
 
 def test_ranking_ties_go_to_the_lower_id_and_null_comes_last(spark):
@@ -84,13 +85,15 @@ def test_a_location_that_skips_a_month_has_no_previous_rank(spark):
     months = [(1, "2023-01"), (2, "2023-02"), (1, "2023-04"), (2, "2023-04")]
     trips = clean_rows(spark, [trip(origin=origin, source_month=month) for origin, month in months])
     ranks = demand.zone_rank_changes(trips).where("source_month = '2023-04'")
-    assert values(ranks, "pickup_location_id", "zone_rank", "previous_rank") == [(1, 1, None), (2, 1, 1)]
+    found = values(ranks, "pickup_location_id", "zone_rank", "previous_rank")
+    assert found == [(1, 1, None), (2, 1, 1)]
 
 
 def test_near_duplicates_chain_up_and_exact_repeats_alone_do_not_count(spark):
     times = ("08:00", "08:01", "08:02", "08:02", "08:03:00.000001", "09:00", "09:00")
     groups = faults.near_duplicate_trips(clean_rows(spark, [trip(time) for time in times]))
-    assert values(groups, "first_pickup", "last_pickup", "records") == [(at("08:00"), at("08:02"), 4)]
+    found = values(groups, "first_pickup", "last_pickup", "records")
+    assert found == [(at("08:00"), at("08:02"), 4)]
 
 
 def test_a_gap_counts_only_trips_strictly_inside_it(spark):

@@ -34,7 +34,8 @@ def test_a_table_without_rows_keeps_its_schema(warehouse):
 def test_replacing_a_table_drops_the_months_that_are_gone(spark, warehouse):
     warehouse.raw.replace(months(spark, "2023-01", "2023-02"))
     warehouse.raw.replace(months(spark, "2023-02", "2023-03"))
-    assert values(warehouse.raw.read(), MONTH) == warehouse.raw.partitions() == ["2023-02", "2023-03"]
+    assert values(warehouse.raw.read(), MONTH) == ["2023-02", "2023-03"]
+    assert warehouse.raw.partitions() == ["2023-02", "2023-03"]
 
 
 def test_labels_come_back_exactly(spark, warehouse):
@@ -118,8 +119,10 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, warehouse):
 
 def test_csv_gives_back_every_value(spark, tmp_path):
     # Every text of up to four troublesome characters, made up to strain the quoting.
-    texts = ["".join(chars) for size in range(5) for chars in product(' \t,"\\\n\r#\0é\ufeff', repeat=size)]
-    numbers = [0.1 + 0.2, -0.0, 5e-324, 1e23, 1.7976931348623157e308, math.inf, -math.inf, math.nan, None]
+    alphabet = ' \t,"\\\n\r#\0é\ufeff'
+    texts = ["".join(chars) for size in range(5) for chars in product(alphabet, repeat=size)]
+    finite = [0.1 + 0.2, -0.0, 5e-324, 1e23, 1.7976931348623157e308]
+    numbers = [*finite, math.inf, -math.inf, math.nan, None]
     times = [datetime.min, datetime.max, datetime(2022, 3, 13, 2, 30, 0, 1), None]
     rows = list(zip(texts, cycle(numbers), cycle(times), texts))
     table = pa.table(dict(zip("abcd", zip(*rows))))
@@ -161,7 +164,8 @@ def test_a_label_must_be_a_month(label):
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
-    assert Path(file.removeprefix("file:")).is_relative_to(shared_folder(spark).removeprefix("file:"))
+    shared = shared_folder(spark).removeprefix("file:")
+    assert Path(file.removeprefix("file:")).is_relative_to(shared)
 
 
 def test_a_cluster_has_to_name_a_shared_folder():

@@ -79,7 +79,9 @@ def stop_after_second_batch(monkeypatch):
 
 @pytest.mark.usefixtures("stop_after_second_batch")
 @pytest.mark.parametrize("statement", JOBS)
-def test_batches_and_stops_do_not_change_the_result(spark, warehouse, tmp_path, awkward_folder, statement):
+def test_batches_and_stops_do_not_change_the_result(
+    spark, warehouse, tmp_path, awkward_folder, statement
+):
     data, landing = Dataset(spark, awkward_folder), tmp_path / "landing"
     rows = pq.read_table(data.raw_path).to_pylist()
     random.Random(5).shuffle(rows)
@@ -100,7 +102,7 @@ def test_batches_and_stops_do_not_change_the_result(spark, warehouse, tmp_path,
     assert_matches_sql(read(warehouse), plain_sql(statement), awkward_folder)
 
 
-def test_a_stop_between_the_two_tables_of_the_cleaning_stream(spark, warehouse, tmp_path, monkeypatch):
+def test_the_cleaning_stream_can_stop_between_its_tables(spark, warehouse, tmp_path, monkeypatch):
     raw = arriving_files(spark, deliver(tmp_path, [trip(), trip(fare_amount=0.0)]))
     stop_at_call(monkeypatch, trips, "append_once", 2)
     with pytest.raises(StreamingQueryException, match=FAILURE):
@@ -111,7 +113,8 @@ def test_a_stop_between_the_two_tables_of_the_cleaning_stream(spark, warehouse,
 
 @pytest.mark.usefixtures("stop_after_second_batch")
 def test_arriving_files_are_loaded_once_in_the_first_months_types(warehouse, tmp_path):
-    january, february = (MonthlyFile(month, str(tmp_path / month)) for month in ("2023-01", "2023-02"))
+    january = MonthlyFile("2023-01", str(tmp_path / "january"))
+    february = MonthlyFile("2023-02", str(tmp_path / "february"))
     deliver(january.path, [trip()], TYPED)
     deliver(january.path, [trip()], TYPED)
     with pytest.raises(StreamingQueryException, match=FAILURE):
@@ -130,14 +133,16 @@ def test_arriving_files_are_loaded_once_in_the_first_months_types(warehouse, tmp
 
 def test_a_month_loaded_in_batch_is_not_streamed_again(spark, warehouse, tmp_path):
     warehouse.raw.replace(raw_rows(spark, [trip()]))
+    january = MonthlyFile("2023-01", deliver(tmp_path, [trip()], TYPED))
     with pytest.raises(ValueError, match="already loaded"):
-        trips.load_arriving_month(warehouse, MonthlyFile("2023-01", deliver(tmp_path, [trip()], TYPED)))
+        trips.load_arriving_month(warehouse, january)
 
 
 def test_a_running_stream_picks_up_files_and_leaves_the_session_alone(spark, warehouse, tmp_path):
     before = {key: spark.conf.get(key, None) for key in LARGE_STATE}
     landing = Path(deliver(tmp_path / "landing", [trip(fare_amount=-15.0)])).parent
-    query = trips.alert_on_reversals(arriving_files(spark, str(landing)), warehouse, "100 milliseconds")
+    raw = arriving_files(spark, str(landing))
+    query = trips.alert_on_reversals(raw, warehouse, "100 milliseconds")
     try:
         alerts = []
         for rows in ([], [trip()], [trip(), trip(fare_amount=-15.0)]):
