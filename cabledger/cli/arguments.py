@@ -163,7 +163,7 @@ def _month(add: Callable) -> None:
 
 def _batching(add: Callable) -> None:
     add("--every", metavar="INTERVAL", help="keep running, as in '1 minute'; else stop when done")
-    add("--files-per-batch", type=int, help="default: all that have arrived")
+    add("--files-per-batch", type=int, help="by default, batches are limited by size")
 
 
 def _monthly_file(text: str) -> MonthlyFile:

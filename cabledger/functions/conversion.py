@@ -45,11 +45,11 @@ def always_converts(source: DataType, target: DataType) -> bool:
     )
 
 
-def is_present(name: str, source: DataType) -> Column:
-    """Whether a delivered field holds anything: blank text is as missing as null."""
+def presence_sql(name: str, source: DataType) -> str:
+    """SQL for whether a delivered field holds anything: blank text is as missing as null."""
     if isinstance(source, StringType):
-        return F.expr(f"(trim(`{name}`) != '') IS TRUE")
-    return F.expr(f"`{name}` IS NOT NULL")
+        return f"(trim(`{name}`) != '') IS TRUE"
+    return f"`{name}` IS NOT NULL"
 
 
 def convert(name: str, source: DataType, target: DataType) -> Column:

@@ -5,10 +5,10 @@ trip's score is its Mahalanobis distance from that pattern, so ten miles in two
 out although neither value does alone.
 """
 
-from itertools import combinations_with_replacement
+from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cabledger.functions import clock
@@ -18,19 +18,16 @@ from cabledger.schema import (
     NEGOTIATED_RATE,
     OUTER_AIRPORT_RATE,
     PICKUP,
+    STANDARD_RATE,
 )
 from cabledger.sources.inline import inline_table
 
 MEASURES = ("distance", "duration", "fare", "total")
 ANOMALY_SCORE = 6.0
 
-# Tariffs whose fares do not follow the meter get a pattern of their own.
-_TARIFFS = {
-    FLAT_AIRPORT_RATE: "flat_airport",
-    OUTER_AIRPORT_RATE: "outer_airport",
-    NEGOTIATED_RATE: "negotiated",
-}
-_METERED = "metered"
+# Tariffs whose fares do not follow the meter get a pattern of their own. All others, known or
+# not, count as the standard one.
+_TARIFFS = (STANDARD_RATE, FLAT_AIRPORT_RATE, OUTER_AIRPORT_RATE, NEGOTIATED_RATE)
 
 # A tariff with fewer trips than this borrows the pattern of the most common one.
 _MIN_TRIPS = 30
@@ -38,7 +35,10 @@ _MIN_TRIPS = 30
 # No measure is taken to be more exact than 5%, or a flat fare would tolerate no change at all.
 _NOISE_VARIANCE = 0.05**2
 
-_PAIRS = tuple(combinations_with_replacement(range(len(MEASURES)), 2))
+_PAIRS = tuple(product(MEASURES, repeat=2))
+
+# A pattern is the mean of the logarithms and the inverse of their covariance matrix.
+_PATTERN = (*(f"center_{name}" for name in MEASURES), *(f"precision_{a}_{b}" for a, b in _PAIRS))
 
 
 def fit_normal_trips(trips: DataFrame, path: str) -> None:
@@ -47,47 +47,49 @@ def fit_normal_trips(trips: DataFrame, path: str) -> None:
     The training trips hold anomalies too, which would widen the pattern. So it is fitted a
     second time, without the trips that the first fit flags.
     """
-    measured = _with_measures(trips).where(F.array_max(F.transform("logs", F.abs)) < float("inf"))
-    rough = _fit(measured)
-    normal = _score(measured, rough).where(F.col("anomaly_score") <= ANOMALY_SCORE)
+    is_finite = "greatest(abs(trip_distance), abs(fare_amount), abs(total_amount)) < DOUBLE('inf')"
+    measured = _with_logarithms(trips.where(is_finite))
+    normal = _score(measured, _fit(measured)).where(F.col("anomaly_score") <= ANOMALY_SCORE)
     _fit(normal).write.parquet(path)
 
 
 def with_anomaly_scores(trips: DataFrame, path: str, limit: float = ANOMALY_SCORE) -> DataFrame:
     """Add ``anomaly_score``, ``is_anomaly`` and the ``oddest_measure`` given the three others."""
-    return _score(_with_measures(trips), trips.sparkSession.read.parquet(path)).select(
+    oddities = ", ".join(
+        f"struct(abs(surprise_{name}) / sqrt(precision_{name}_{name}) AS odd, '{name}' AS name)"
+        for name in MEASURES
+    )
+    return _score(_with_logarithms(trips), trips.sparkSession.read.parquet(path)).select(
         *trips.columns,
         "anomaly_score",
         (F.col("anomaly_score") > limit).alias("is_anomaly"),
-        "oddest_measure",
+        F.expr(f"greatest({oddities}).name AS oddest_measure"),
     )
 
 
-def _with_measures(trips: DataFrame) -> DataFrame:
-    def signed_log(value: Column) -> Column:
-        return F.signum(value) * F.log1p(F.abs(value))
-
-    values = (
-        F.col("trip_distance"),
-        clock.seconds_between(PICKUP, DROPOFF) / clock.MINUTE,
-        F.col("fare_amount"),
-        F.col("total_amount"),
-    )
-    named = (F.when(F.col("ratecodeid") == code, name) for code, name in _TARIFFS.items())
-    return trips.withColumns(
-        {"tariff": F.coalesce(*named, F.lit(_METERED)), "logs": F.array(*map(signed_log, values))}
+def _with_logarithms(trips: DataFrame) -> DataFrame:
+    values = {
+        "distance": F.col("trip_distance"),
+        "duration": clock.seconds_between(PICKUP, DROPOFF) / clock.MINUTE,
+        "fare": F.col("fare_amount"),
+        "total": F.col("total_amount"),
+    }
+    tariff = F.expr(f"IF(ratecodeid IN {_TARIFFS}, ratecodeid, {STANDARD_RATE})")
+    return trips.withColumn("tariff", tariff).withColumns(
+        {f"log_{name}": F.signum(value) * F.log1p(F.abs(value)) for name, value in values.items()}
     )
 
 
 def _fit(measured: DataFrame) -> DataFrame:
-    """One row per tariff, of which there are four: its ``center`` and flattened ``precision``."""
-    logs = [F.col("logs")[index] for index in range(len(MEASURES))]
+    """One row for each of the four tariffs, with its pattern."""
+    means = ", ".join(f"avg(log_{name})" for name in MEASURES)
+    products = ", ".join(f"avg(log_{a} * log_{b})" for a, b in _PAIRS)
     moments = (
         measured.groupBy("tariff")
         .agg(
             F.count("*").alias("trips"),
-            F.array(*map(F.avg, logs)).alias("center"),
-            F.array(*(F.covar_pop(logs[i], logs[j]) for i, j in _PAIRS)).alias("covariances"),
+            F.expr(f"array({means}) AS means"),
+            F.expr(f"array({products}) AS products"),
         )
         .collect()
     )
@@ -95,39 +97,31 @@ def _fit(measured: DataFrame) -> DataFrame:
         raise ValueError("there are no trips to learn from")
     most_common = max(moments, key=lambda row: (row.trips, row.tariff))
     well_known = {row.tariff: row for row in moments if row.trips >= _MIN_TRIPS}
-    patterns = {name: well_known.get(name, most_common) for name in (_METERED, *_TARIFFS.values())}
     return inline_table(
         measured.sparkSession,
-        [(name, row.center, _precision(row)) for name, row in patterns.items()],
-        tariff="string",
-        center="array<double>",
-        precision="array<double>",
+        [(tariff, *_pattern(well_known.get(tariff, most_common))) for tariff in _TARIFFS],
+        tariff="bigint",
+        **dict.fromkeys(_PATTERN, "double"),
     )
 
 
-def _precision(moments: Row) -> list[float]:
-    covariance = np.zeros((len(MEASURES), len(MEASURES)))
-    for (i, j), value in zip(_PAIRS, moments.covariances):
-        covariance[i, j] = covariance[j, i] = value
-    return np.linalg.inv(covariance + np.eye(len(MEASURES)) * _NOISE_VARIANCE).ravel().tolist()
+def _pattern(moments: Row) -> list[float]:
+    size = len(MEASURES)
+    covariance = np.reshape(moments.products, (size, size)) - np.outer(moments.means, moments.means)
+    precision = np.linalg.inv(covariance + np.eye(size) * _NOISE_VARIANCE)
+    return [*moments.means, *precision.ravel().tolist()]
 
 
 def _score(measured: DataFrame, patterns: DataFrame) -> DataFrame:
-    size = len(MEASURES)
-    offsets = [f"(logs[{i}] - center[{i}])" for i in range(size)]
-    # Row i of precision times offsets: how far measure i is from what the others suggest.
-    surprises = [
-        "(" + " + ".join(f"precision[{i * size + j}] * {offsets[j]}" for j in range(size)) + ")"
-        for i in range(size)
-    ]
-    squared = " + ".join(f"{offset} * {surprise}" for offset, surprise in zip(offsets, surprises))
-    ranked = ", ".join(
-        f"struct(abs({surprises[i]}) / sqrt(precision[{i * size + i}]) AS odd, '{name}' AS name)"
-        for i, name in enumerate(MEASURES)
-    )
-    return measured.join(F.broadcast(patterns), "tariff").withColumns(
-        {
-            "anomaly_score": F.expr(f"sqrt(greatest({squared}, 0D))"),
-            "oddest_measure": F.expr(f"greatest({ranked}).name"),
-        }
+    """Add the score, and per measure a ``surprise``: how far it is from what the others suggest."""
+    offsets = {name: f"(log_{name} - center_{name})" for name in MEASURES}
+    surprises = {
+        f"surprise_{a}": F.expr(" + ".join(f"precision_{a}_{b} * {offsets[b]}" for b in MEASURES))
+        for a in MEASURES
+    }
+    squared = " + ".join(f"{offsets[name]} * surprise_{name}" for name in MEASURES)
+    return (
+        measured.join(F.broadcast(patterns), "tariff")
+        .withColumns(surprises)
+        .withColumn("anomaly_score", F.expr(f"sqrt(greatest({squared}, 0D))"))
     )

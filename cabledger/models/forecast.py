@@ -17,6 +17,11 @@ _DAY_HOURS = 24
 _HOUR_PRIOR_TRIPS = 10.0
 _CELL_PRIOR_TRIPS = 100.0
 
+# An hour with more than this many times the trips of the same hour on any other day, and a few
+# more, is a one-off: a concert, or a record that was sent over and over.
+_ONE_OFF_FACTOR = 2
+_ONE_OFF_MARGIN = 3
+
 
 def forecast_week(trips: DataFrame, start: date, half_life_days: float = 56.0) -> DataFrame:
     """``forecast_trips`` and ``last_week_trips`` per location for the 168 hours from ``start``.
@@ -25,27 +30,22 @@ def forecast_week(trips: DataFrame, start: date, half_life_days: float = 56.0) -
     quiet to show a weekly pattern. So each gets its share of the whole city's week, corrected
     by its own hours of the day, and then of the week, as far as it has trips to show for them.
     """
-    age = F.datediff(F.lit(start), "pickup_date")
-    cells = materialize(
-        trips.where(F.col(ORIGIN).isNotNull() & (F.col("pickup_date") < start))
-        .groupBy(F.col(ORIGIN).alias("pickup_location_id"), "pickup_date", "pickup_hour", MONTH)
-        .agg(F.count("*").alias("trips"))
-    ).withColumns({"age": age, "day": F.pmod(-age, F.lit(_WEEK_DAYS))})
-
+    cells = materialize(_past_hours(trips, start))
     # Stray dates get no weight: they would pass for days on which hardly anybody rode.
-    weight = F.pow(F.lit(0.5), F.col("age") / half_life_days)
     service_days = (
-        cells.where(delivered_on_time())
+        cells.where("on_time")
         .select("age", "day")
         .distinct()
-        .withColumn("weight", weight)
+        .withColumn("weight", F.pow(F.lit(0.5), F.col("age") / half_life_days))
+        .withColumn("weeks_observed", F.count("*").over(Window.partitionBy("day")))
     )
     days_observed = service_days.groupBy("day").agg(F.sum("weight").alias("days_observed"))
     observed = (
         cells.join(service_days, ["age", "day"], "left")
-        .groupBy("pickup_location_id", "day", F.col("pickup_hour").alias("hour"))
+        .groupBy("pickup_location_id", "day", "hour")
         .agg(
-            F.sum(F.col("trips") * F.col("weight")).alias("seen"),
+            # It takes a second week to tell a one-off from a weekly event.
+            F.expr("sum(IF(weeks_observed > 1, recurring_trips, trips) * weight) AS seen"),
             F.sum(F.when(F.col("age") <= _WEEK_DAYS, F.col("trips"))).alias("last_week_trips"),
         )
     )
@@ -71,6 +71,32 @@ def forecast_week(trips: DataFrame, start: date, half_life_days: float = 56.0) -
     )
 
 
+def _past_hours(trips: DataFrame, start: date) -> DataFrame:
+    """``trips`` per location, ``age`` in days and ``hour``, and how many are no one-off.
+
+    ``day`` is the day of the forecast week, from 0, that has the same weekday.
+    """
+    series = ("pickup_location_id", "hour")
+    busiest_days = (
+        Window.partitionBy(*series)
+        .orderBy(F.desc("trips"))
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    runner_up = F.coalesce(F.nth_value("trips", 2).over(busiest_days), F.lit(0))
+    one_off_from = runner_up * _ONE_OFF_FACTOR + _ONE_OFF_MARGIN
+    return (
+        trips.where(F.col(ORIGIN).isNotNull() & (F.col("pickup_date") < start))
+        .withColumnsRenamed({ORIGIN: "pickup_location_id", "pickup_hour": "hour"})
+        .groupBy(*series, "pickup_date", MONTH)
+        .agg(F.count("*").alias("trips"))
+        .repartition(*series)
+        .groupBy(*series, F.datediff(F.lit(start), "pickup_date").alias("age"))
+        .agg(F.sum("trips").alias("trips"), F.max(delivered_on_time()).alias("on_time"))
+        .withColumn("recurring_trips", F.least("trips", one_off_from))
+        .withColumn("day", F.pmod(-F.col("age"), F.lit(_WEEK_DAYS)))
+    )
+
+
 def _with_expected(week: DataFrame) -> DataFrame:
     """Add ``expected``, a smoothed version of the weighted trips ``seen`` in each cell."""
 

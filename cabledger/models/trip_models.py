@@ -111,7 +111,12 @@ def _fit(
         standardization=False,
         maxIter=_SOLVER_STEPS,
     )
-    estimator.fit(_encode(cells, size)).save(path)
+    # Spark ML reads its input three times, and hashing is the costly part of that.
+    encoded = _encode(cells, size).select("features", "label", "weight").persist()
+    try:
+        estimator.fit(encoded).save(path)
+    finally:
+        encoded.unpersist()
 
 
 def _describe(trips: DataFrame, size: _Size) -> DataFrame:

@@ -1,6 +1,6 @@
 """Fit a known route matrix to new pickup and dropoff totals (iterative proportional fitting)."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.network.graph import location_totals, route_counts
@@ -39,5 +39,5 @@ def balance_routes(history: DataFrame, target: DataFrame, passes: int = 20) -> D
 
 def _scale(routes: DataFrame, end: str, target: str) -> DataFrame:
     """Make the routes that share an ``end`` sum to its ``target``, unless they are all zero."""
-    share = F.try_divide("balanced_trips", F.sum("balanced_trips").over(Window.partitionBy(end)))
-    return routes.withColumn("balanced_trips", F.zeroifnull(share) * F.col(target))
+    share = f"try_divide(balanced_trips, sum(balanced_trips) OVER (PARTITION BY {end}))"
+    return routes.withColumn("balanced_trips", F.expr(f"coalesce({share}, 0D) * {target}"))

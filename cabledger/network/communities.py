@@ -3,6 +3,9 @@
 This is the Louvain method (Blondel et al., 2008) with simultaneous moves. Locations move to
 the neighboring community that raises modularity most; then whole communities do, as the nodes
 of a contracted graph. Both are repeated until neither helps.
+
+A graph is a table of ``node``, ``neighbor``, ``weight`` and the node's ``degree``. It has each
+edge in both directions and a loop, if only of weight 0, at every node.
 """
 
 from itertools import count
@@ -12,10 +15,46 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cabledger.network.graph import route_counts, route_ends
-from cabledger.sources.scratch import materialize, materialize_measured
+from cabledger.sources.scratch import materialize_measured
+
+# A gain below this is rounding noise. Every larger merge is made, so modularity cannot end below 0.
+_NOISE = 1e-12
+
+# Each node's best move. Its pull toward a community is its trips with it, less those expected by
+# chance. The loop shows which of the communities that it touches is its own.
+_BEST_MOVES = """
+WITH placed AS (
+    SELECT node AS neighbor, community, sum(degree) OVER (PARTITION BY community) AS volume
+    FROM {members}
+),
+pulls AS (
+    SELECT node, degree,
+        bool_or(node = neighbor) AS is_home,
+        sum(IF(node = neighbor, weight, 0)) AS loop,
+        struct(sum(weight) - degree / {trip_ends} * volume AS pull, volume, community) AS choice
+    FROM {edges} JOIN placed USING (neighbor)
+    GROUP BY node, degree, community, volume
+),
+choices AS (
+    SELECT node, degree,
+        sum(loop) - degree / {trip_ends} * degree AS pull_on_itself,
+        max(choice) FILTER (WHERE is_home) AS home,
+        max(choice) FILTER (WHERE NOT is_home) AS best
+    FROM pulls
+    GROUP BY node, degree
+)
+SELECT node, degree, home.community, best.community AS target,
+    home.pull / {trip_ends} AS modularity,
+    (best.pull - home.pull + pull_on_itself) * 2 / {trip_ends} AS gain,
+    home.volume = degree AS is_alone,
+    (best.volume, best.community) > (home.volume, home.community) AS to_larger
+FROM choices
+"""
+
 
-# Any merge that gains more than rounding noise is made, which keeps modularity from ending below 0.
-_MIN_MERGE_GAIN = 1e-12
+class _Graph(NamedTuple):
+    edges: DataFrame
+    trip_ends: int
 
 
 class _Division(NamedTuple):
@@ -31,26 +70,18 @@ def communities(trips: DataFrame, min_gain: float = 2e-4) -> DataFrame:
 
     In the result, no move of a location gains more than ``min_gain``, and no merge gains.
     """
-    edges, totals = materialize_measured(
-        route_ends(route_counts(trips, within_location=False))
-        .groupBy(F.col("location_id").alias("node"), "neighbor")
-        .agg(F.sum("trips").alias("weight")),
-        trip_ends=F.sum("weight"),
-    )
-    trip_ends = float(totals["trip_ends"] or 1)
-    members = _each_alone(edges)
+    with_loop = "stack(2, neighbor, trips, location_id, 0L) AS (neighbor, weight)"
+    ends = route_ends(route_counts(trips, within_location=False))
+    city = _graph(ends.selectExpr("location_id AS node", with_loop))
+    members = _each_alone(city)
     while True:
-        fine, _ = _settle(edges, members, trip_ends, min_gain)
-        contracted = materialize(_contract(edges, fine.nodes))
-        coarse, merged = _settle(contracted, _each_alone(contracted), trip_ends, _MIN_MERGE_GAIN)
+        fine, _ = _settle(city, members, min_gain)
+        contracted = _contract(city, fine.nodes)
+        coarse, merged = _settle(contracted, _each_alone(contracted), _NOISE)
         if not merged:
             break
-        merges = coarse.nodes.select(F.col("node").alias("part"), "community")
-        members = (
-            fine.nodes.select("node", "degree", F.col("community").alias("part"))
-            .join(merges, "part")
-            .drop("part")
-        )
+        merges = coarse.nodes.selectExpr("node AS part", "community")
+        members = fine.nodes.selectExpr("node", "degree", "community AS part").join(merges, "part")
     return fine.nodes.select(
         F.col("node").alias("location_id"),
         F.min("node").over(Window.partitionBy("community")).alias("community_id"),
@@ -58,95 +89,58 @@ def communities(trips: DataFrame, min_gain: float = 2e-4) -> DataFrame:
     )
 
 
-def _settle(
-    edges: DataFrame, members: DataFrame, trip_ends: float, min_gain: float
-) -> tuple[_Division, bool]:
+def _settle(graph: _Graph, members: DataFrame, min_gain: float) -> tuple[_Division, bool]:
     """Move nodes until no move gains more than ``min_gain``; also tell whether any moved.
 
     Simultaneous moves can spoil each other. Then fewer are tried, down to the best one alone,
     so modularity rises with every accepted pass and the loop ends.
     """
-    division, moved = _evaluate(edges, members, trip_ends), False
+    division, moved = _evaluate(graph, members), False
     while division.best and division.best.gain > min_gain:
         for attempt in count():
-            trial = _evaluate(edges, _move(division, min_gain, one_in=3**attempt), trip_ends)
+            trial = _evaluate(graph, _move(division, one_in=3**attempt))
             if trial.modularity >= division.modularity + division.best.gain / 2:
                 break
         division, moved = trial, True
     return division, moved
 
 
-def _move(division: _Division, min_gain: float, one_in: int) -> DataFrame:
+def _move(division: _Division, one_in: int) -> DataFrame:
     # A lone node only joins a larger community; otherwise two of them would just swap places.
-    willing = (F.col("gain") > min_gain) & (F.col("to_larger") | ~F.col("is_alone"))
-    drawn = F.pmod(F.xxhash64("node", "target"), F.lit(one_in)) == 0
-    moves = (willing & drawn) | (F.col("node") == division.best.node)
-    community = F.when(moves, F.col("target")).otherwise(F.col("community"))
-    return division.nodes.select("node", "degree", community.alias("community"))
-
+    willing = f"gain > {_NOISE} AND (to_larger OR NOT is_alone)"
+    drawn = f"pmod(xxhash64(node, target), {one_in}) = 0"
+    moves = f"({willing} AND {drawn}) OR node = {division.best.node}"
+    return division.nodes.withColumn("community", F.expr(f"IF({moves}, target, community)"))
 
-def _evaluate(edges: DataFrame, members: DataFrame, trip_ends: float) -> _Division:
-    """Find each node's best move.
 
-    A node's *pull* toward a community is its trips with it, less those expected by chance.
-    """
-    sized = members.select(
-        "node", "degree", "community", F.sum("degree").over(Window.partitionBy("community"))
-    )
-    here = sized.toDF("node", "degree", "community", "volume")
-    there = sized.toDF("neighbor", "neighbor_degree", "target", "target_volume")
-    share = F.col("degree") / trip_ends
-    pull = F.col("weight") - share * F.col("target_volume")
-    at_home = F.col("target") == F.col("community")
-    without_itself = F.col("inside") - F.col("loop") + share * F.col("degree")
-    nodes = (
-        edges.join(there, "neighbor")
-        .join(here, "node")
-        .groupBy("node", "degree", "community", "volume", "target", "target_volume")
-        .agg(
-            F.sum("weight").alias("weight"),
-            F.sum(F.expr("IF(node = neighbor, weight, 0)")).alias("loop"),
-        )
-        .groupBy("node", "degree", "community", "volume")
-        .agg(
-            (F.sum(F.when(at_home, F.col("weight")).otherwise(0)) - share * F.col("volume")).alias(
-                "inside"
-            ),
-            F.sum("loop").alias("loop"),
-            F.max(F.when(~at_home, F.struct(pull.alias("pull"), "target_volume", "target"))).alias(
-                "best"
-            ),
-        )
-        .select(
-            "node",
-            "degree",
-            "community",
-            "inside",
-            "best.target",
-            ((F.col("best.pull") - without_itself) * 2 / trip_ends).alias("gain"),
-            F.expr("volume = degree AS is_alone"),
-            F.expr("(best.target_volume, best.target) > (volume, community) AS to_larger"),
-        )
-    )
+def _evaluate(graph: _Graph, members: DataFrame) -> _Division:
     nodes, measured = materialize_measured(
-        nodes,
-        modularity=F.zeroifnull(F.sum("inside")) / trip_ends,
-        best=F.max(F.when(F.col("gain").isNotNull(), F.struct("gain", "to_larger", "node"))),
+        members.sparkSession.sql(_BEST_MOVES, members=members, **graph._asdict()),
+        modularity=F.expr("zeroifnull(sum(modularity))"),
+        best=F.expr("max(IF(gain IS NULL, NULL, struct(gain, to_larger, node)))"),
     )
     return _Division(nodes, measured["modularity"], measured["best"])
 
 
-def _each_alone(edges: DataFrame) -> DataFrame:
-    degrees = edges.groupBy("node").agg(F.sum("weight").alias("degree"))
-    return degrees.withColumn("community", F.col("node"))
+def _graph(links: DataFrame) -> _Graph:
+    edges, totals = materialize_measured(
+        links.groupBy("node", "neighbor")
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("degree", F.sum("weight").over(Window.partitionBy("node"))),
+        trip_ends=F.sum("weight"),
+    )
+    return _Graph(edges, totals["trip_ends"] or 1)
+
+
+def _each_alone(graph: _Graph) -> DataFrame:
+    return graph.edges.where("node = neighbor").selectExpr("node", "degree", "node AS community")
 
 
-def _contract(edges: DataFrame, members: DataFrame) -> DataFrame:
-    """The graph whose nodes are the communities. Trips inside one become a loop."""
+def _contract(graph: _Graph, members: DataFrame) -> _Graph:
+    """The graph whose nodes are the communities. Trips inside one add to its loop."""
     labels = members.select("node", "community")
-    return (
-        edges.join(labels, "node")
+    return _graph(
+        graph.edges.join(labels, "node")
         .join(labels.toDF("neighbor", "target"), "neighbor")
-        .groupBy(F.col("community").alias("node"), F.col("target").alias("neighbor"))
-        .agg(F.sum("weight").alias("weight"))
+        .selectExpr("community AS node", "target AS neighbor", "weight")
     )

@@ -72,7 +72,7 @@ def _moves(routes: DataFrame, locations: DataFrame, count: int, follow: float) -
 def _step(state: DataFrame, moves: DataFrame) -> DataFrame:
     """One step. It is linear, so it also turns the last step's ``change`` into its own."""
     return (
-        state.join(moves, F.col("location_id").eqNullSafe(F.col("origin")))
-        .groupBy(F.col("destination").alias("location_id"))
-        .agg(*(F.sum(F.col(name) * F.col("chance")).alias(name) for name in ("share", "change")))
+        state.join(moves, F.expr("location_id <=> origin"))
+        .groupBy(F.expr("destination AS location_id"))
+        .agg(F.expr("sum(share * chance) AS share"), F.expr("sum(change * chance) AS change"))
     )

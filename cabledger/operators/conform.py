@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, StructType
 
-from cabledger.functions.conversion import always_converts, convert, is_present
+from cabledger.functions.conversion import always_converts, convert, presence_sql
 
 BAD_COLUMNS = "bad_columns"
 
@@ -57,24 +57,33 @@ def mark_unreadable(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def conversion_counts(rows: DataFrame, schema: StructType) -> DataFrame:
     """Per column: its name and type on both sides, and what converting does to its values."""
-    columns = []
-    for position, (source, target) in enumerate(zip(rows.schema, schema), start=1):
-        value, twin = F.col(f"`{target.name}`"), F.col(f"`{_twin(target.name)}`")
-        present = is_present(target.name, source.dataType)
-        numeric = all(isinstance(field.dataType, NumericType) for field in (source, target))
-        facts = {
-            "position": F.lit(position),
-            "column_name": F.lit(target.name),
-            "column_type": F.lit(target.dataType.simpleString()),
-            "delivered_name": F.lit(source.name),
-            "delivered_type": F.lit(source.dataType.simpleString()),
-            "present_values": F.count_if(present),
-            "unreadable_values": F.count_if(present & twin.isNull()),
-            "rounded_values": F.count_if(twin != value if numeric else F.lit(False)),
-        }
-        columns.append(F.struct(*(fact.alias(name) for name, fact in facts.items())))
-    counted = _side_by_side(rows, schema).agg(F.array(*columns).alias("columns"))
-    return counted.select(F.inline("columns"))
+    counts = []
+    for source, target in zip(by_position(rows, schema).schema, schema, strict=True):
+        value, twin = f"`{source.name}`", f"`{_twin(source.name)}`"
+        is_numeric = all(isinstance(field.dataType, NumericType) for field in (source, target))
+        present = presence_sql(source.name, source.dataType)
+        unreadable = f"{present} AND {twin} IS NULL"
+        rounded = f"{twin} != {value}" if is_numeric else "FALSE"
+        counts.append(f"array(count_if({present}), count_if({unreadable}), count_if({rounded}))")
+    listed = {
+        "column_name": schema.names,
+        "column_type": [field.dataType.simpleString() for field in schema],
+        "delivered_name": rows.columns,
+        "delivered_type": [data_type for _, data_type in rows.dtypes],
+    }
+    index = F.col("index")
+    return (
+        _side_by_side(rows, schema)
+        .selectExpr(f"array({', '.join(counts)}) AS columns")
+        .selectExpr("posexplode(columns) AS (index, counts)")
+        .select(
+            (index + 1).alias("position"),
+            *(F.lit(entries)[index].alias(name) for name, entries in listed.items()),
+            F.expr("counts[0] AS present_values"),
+            F.expr("counts[1] AS unreadable_values"),
+            F.expr("counts[2] AS rounded_values"),
+        )
+    )
 
 
 def _side_by_side(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -105,7 +114,7 @@ def _fallible(named: DataFrame, schema: StructType) -> list[StructField]:
 
 
 def _present(source: StructField) -> Column:
-    return is_present(source.name, source.dataType)
+    return F.expr(presence_sql(source.name, source.dataType))
 
 
 def _twin(name: str) -> str:

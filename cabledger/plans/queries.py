@@ -94,11 +94,12 @@ def load_month_or_fail(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_text_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Load March's text file with a quarantine, and show the rows of both tables, converted."""
+    """Offer March's text file twice with a quarantine, and show both tables' rows, converted."""
     file = Dataset(spark, folder).march_as_text
     warehouse = Warehouse.scratch(spark)
     ingest.create_raw_table(warehouse, TRIP_SCHEMA)
-    run_stages(warehouse, Settings([file], quarantine_unreadable=True), [ingest.STAGE])
+    for _ in range(2):
+        run_stages(warehouse, Settings([file], quarantine_unreadable=True), [ingest.STAGE])
     loaded = warehouse.raw.read().withColumn(BAD_COLUMNS, F.lit(None).cast("string"))
     set_aside = warehouse.unreadable_rows.read().select(*TRIP_COLUMNS, MONTH)
     return loaded.union(conform_leniently(set_aside, warehouse.raw.schema()))
@@ -199,13 +200,14 @@ def refile_by_pickup_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_clean_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Load two more months, clean only those, and describe each month of the clean table."""
+    """Load two more months, refresh twice, and describe each month of the clean table."""
     data = Dataset(spark, folder)
     warehouse = data.loaded_warehouse()
     warehouse.clean.replace(data.clean_trips())
     with recorded_run(warehouse, transform.REFRESH_STAGE) as run:
         loads = ingest.ingest(run, data.new_months)
-        transform.refresh_clean_table(run)
+        for _ in range(2):
+            transform.refresh_clean_table(run)
     added = [load.month for load in loads if load.action == ingest.LOADED]
     return (
         warehouse.clean.read()
@@ -220,11 +222,13 @@ def incremental_clean_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Fold January into the stored summary of the earlier months, and show what it changed."""
+    """Offer January twice to the stored summary of the earlier months, and show what changed."""
     data = Dataset(spark, folder)
     warehouse = Warehouse.scratch(spark)
     summary.fold_in(warehouse, data.clean_trips(), "history")
-    summary.fold_in(warehouse, data.clean_trips_of(data.january), data.january.month)
+    january = data.clean_trips_of(data.january)
+    for _ in range(2):
+        summary.fold_in(warehouse, january, data.january.month)
     return summary.read_summary(warehouse, data.january.month)
 
 

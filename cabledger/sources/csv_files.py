@@ -28,6 +28,9 @@ _TIME_FORMATS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
 
+# Text may hold line breaks, so a reader cannot split a file. This keeps one to about 200 MB.
+_ROWS_PER_FILE = 1_000_000
+
 
 @dataclass(frozen=True)
 class CsvExport:
@@ -50,7 +53,7 @@ def write_csv_folder(rows: DataFrame, parent: str, name: str) -> CsvExport:
     for entry in Files(rows.sparkSession, folder).names(folder):
         if not (entry.startswith("part-") and entry.endswith(".csv")):
             raise FileExistsError(f"{folder} holds {entry}, which is not part of a CSV export")
-    _writer(rows).mode("overwrite").csv(folder, header=True)
+    _writer(rows).option("maxRecordsPerFile", _ROWS_PER_FILE).csv(folder, "overwrite", header=True)
     return CsvExport(folder, rows.schema, rows.sparkSession)
 
 

@@ -62,34 +62,32 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows stored right now."""
-        schema = self.schema()
-        rows = self.spark.read.schema(schema).parquet(self.path)
-        of_empty_text = f"{self.path}/{self.partition_by}={_EMPTY_TEXT}"
-        if self.partition_by and self.files.exists(of_empty_text):
-            rows = rows.fillna("", [self.partition_by])
-        return rows if rows.columns == schema.names else rows.select(*schema.names)
+        return self._read_folders(self.path)
+
+    def read_partitions(self, *values: str) -> DataFrame:
+        """The rows of some partitions. The files of the others are not even listed."""
+        folders = self.partition_folders()
+        wanted = [folders[value] for value in folders if value in values]
+        return self._read_folders(*wanted).where(F.col(self.partition_by).isin(*values))
 
     def partitions(self) -> list[str]:
         """The partition values that have files, found without reading any."""
-        return list(self.partition_folders())
+        folders = self.partition_folders()
+        return [value for value in folders if self.files.first_name(folders[value])]
 
     def partition_folders(self) -> dict[str, str]:
-        """The folder of each partition value that has files."""
+        """The folder of each partition value; one that was replaced by no rows is empty."""
         prefix = f"{self.partition_by}="
         folders = {}
         for name in self.files.names(self.path):
-            if name.startswith(prefix) and self.files.first_name(f"{self.path}/{name}"):
+            if name.startswith(prefix):
                 value = name.removeprefix(prefix)
                 folders["" if value == _EMPTY_TEXT else unquote(value)] = f"{self.path}/{name}"
         return folders
 
-    def read_partitions(self, *values: str) -> DataFrame:
-        """The rows of some partitions; the files of the others are not opened."""
-        return self.read().where(F.col(self.partition_by).isin(*values))
-
     def has_rows(self, value: str) -> bool:
         """Whether a partition holds any row. A missing table holds none."""
-        return value in self.partitions() and not self.read_partitions(value).isEmpty()
+        return value in self.partition_folders() and not self.read_partitions(value).isEmpty()
 
     def append(self, rows: DataFrame) -> None:
         self.write_files(rows, self.path, "append")
@@ -131,6 +129,18 @@ class Table:
         with defaulting_to(rows.sparkSession, _WITHOUT_SORTING if self.partition_by else {}):
             rows.write.options(**options).parquet(folder, mode, self.partition_by)
 
+    def _read_folders(self, *folders: str) -> DataFrame:
+        schema = self.schema()
+        if not folders:
+            return self.spark.range(0).to(schema)
+        reader = self.spark.read.schema(schema)
+        if not self.partition_by:
+            return reader.parquet(*folders)
+        rows = reader.option("basePath", self.path).parquet(*folders)
+        if self.files.exists(f"{self.path}/{self.partition_by}={_EMPTY_TEXT}"):
+            rows = rows.fillna("", [self.partition_by])
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
+
     def _replace_folders(self, folders: Iterable[str], rows: DataFrame) -> None:
         """Like :meth:`replace_partitions`, but these folders are replaced even if no row comes.
 
@@ -139,8 +149,8 @@ class Table:
         earlier = {folder: self.files.first_name(folder) for folder in folders}
         self.replace_partitions(rows)
         for folder, name in earlier.items():
-            if self.files.exists(f"{folder}/{name}"):
-                no_rows = self.read().limit(0)
+            if name and self.files.exists(f"{folder}/{name}"):
+                no_rows = self._read_folders()
                 self.write_files(no_rows, folder, "overwrite", partitionOverwriteMode="static")
 
     def _record_schema(self, schema: StructType) -> None:

@@ -19,16 +19,14 @@ from cabledger.sources.warehouse import Warehouse
 from cabledger.streaming.runner import BatchId, start
 
 _STREAM = "closed-hours"
+_CELL = ("pickup_location_id", "hour_start")
 
 # Hours are numbered from 1970. Before the first batch, every hour there can be is still open.
 _FIRST_HOUR = -(2**40)
 
-# Counts that wait for their hour to close are filed in folders of this many hours.
-_PERIOD_HOURS = 30 * 24
-
 
 class ClosedHours:
-    """The job and its tables: ``published`` counts, ``late`` trips and ``accepted`` counts.
+    """The job and its tables: ``published`` counts, ``waiting`` counts and ``late`` trips.
 
     An hour closes once a pickup has been seen that lies ``grace_seconds`` past its end.
     """
@@ -38,78 +36,83 @@ class ClosedHours:
         self.grace_seconds = grace_seconds
         self.published = warehouse.table("live.closed_hour_counts")
         self.late = warehouse.table("live.late_trips")
-        self.accepted = warehouse.table("live.accepted_hour_counts", "period")
+        # Batches take turns at two partitions, so a replayed one still finds what it started from.
+        self.waiting = warehouse.table("live.open_hour_counts", "turn")
+        self._clock_folder = f"{self.waiting.meta_path}/first_open_hour"
 
     def start(self, trips: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or resume, counting a stream of clean trips."""
+        counts = _hour_counts(trips).drop("time_reached")
         self.late.create_if_absent(trips.schema)
-        self.accepted.create_if_absent(_hour_counts(trips).schema)
-        self.published.create_if_absent(_totals(_hour_counts(trips)).schema)
+        self.published.create_if_absent(counts.schema)
+        self.waiting.create_if_absent(counts.withColumn("turn", F.lit(_turn(0))).schema)
         return start(trips, self.warehouse, _STREAM, self._take_in, every=every)
 
     def account(self) -> DataFrame:
         """Every trip so far by location and hour: published, still waiting, or too late."""
+        last_batch = self.warehouse.files.count(self._clock_folder) - 1
         tables = {
-            "published": self.published.read(),
-            "accepted": _totals(self.accepted.read()),
-            "late": _totals(_hour_counts(self.late.read())),
+            "published_trips": self.published.read(),
+            "waiting_trips": self._waiting_after(last_batch),
+            "late_trips": _hour_counts(self.late.read()),
         }
-        named = (totals.withColumnRenamed("total_trips", name) for name, totals in tables.items())
+        named = (counts.withColumnRenamed("total_trips", name) for name, counts in tables.items())
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
-        published, accepted, late = (F.zeroifnull(F.sum(name)) for name in tables)
-        return rows.groupBy("pickup_location_id", "hour_start").agg(
-            published.alias("published_trips"),
-            (accepted - published).alias("waiting_trips"),
-            late.alias("late_trips"),
-        )
+        return rows.groupBy(*_CELL).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in tables))
 
     def _take_in(self, trips: DataFrame, batch: BatchId) -> None:
-        """Each step depends only on this batch and finished ones, so a replay repeats it."""
-        was_open_from = self._first_open_hour(batch.number - 1)
-        open_from = max(was_open_from, self._hour_reached(trips))
-        self.warehouse.files.write_text(self._clock_path(batch.number), str(open_from))
-
-        too_late = clock.slot(PICKUP, clock.HOUR) < was_open_from
-        append_once(self.late, trips.where(too_late).hint("rebalance"), batch.name)
-        append_once(self.accepted, _hour_counts(trips.where(~too_late)), batch.name)
-        if open_from > was_open_from:
-            closing = self.accepted.read().where(
-                (F.col("period") >= was_open_from // _PERIOD_HOURS)
-                & F.col("hour").between(was_open_from, open_from - 1)
-            )
-            append_once(self.published, _totals(closing), batch.name)
-
-    def _hour_reached(self, trips: DataFrame) -> int:
-        (latest,) = (
-            trips.groupBy("pickup_date", MONTH)
-            .agg(F.max(PICKUP).alias(PICKUP))
-            .where(delivered_on_time())
-            .agg(F.max(clock.slot(PICKUP, 1)))
-            .first()
+        counts = (
+            _hour_counts(trips)
+            .unionByName(self._waiting_after(batch.number - 1), allowMissingColumns=True)
+            .groupBy(*_CELL)
+            .agg(F.sum("total_trips").alias("total_trips"), F.max("time_reached").alias("reached"))
+            .withColumn("hour", clock.slot("hour_start", clock.HOUR))
+            .persist()
         )
-        return _FIRST_HOUR if latest is None else (latest - self.grace_seconds) // clock.HOUR
+        try:
+            self._distribute(trips, counts, batch)
+        finally:
+            counts.unpersist()
+
+    def _distribute(self, trips: DataFrame, counts: DataFrame, batch: BatchId) -> None:
+        """Each step depends only on this batch and the one before, so a replay repeats it."""
+        was_open_from = open_from = self._first_open_hour(batch.number - 1)
+        reached, has_late = counts.agg(F.max("reached"), F.max(counts.hour < was_open_from)).first()
+        if reached is not None:
+            open_from = max(open_from, (reached - self.grace_seconds) // clock.HOUR)
+
+        if has_late:
+            too_late = trips.where(clock.slot(PICKUP, clock.HOUR) < was_open_from)
+            append_once(self.late, too_late.hint("rebalance"), batch.name)
+        if open_from > was_open_from:
+            closing = counts.where(counts.hour.between(was_open_from, open_from - 1))
+            append_once(self.published, closing.hint("rebalance"), batch.name)
+        still_open = counts.where(counts.hour >= open_from)
+        self.waiting.replace_partition(_turn(batch.number), still_open.hint("rebalance"))
+        self.warehouse.files.write_text(f"{self._clock_folder}/{batch.number}", str(open_from))
+
+    def _waiting_after(self, batch_number: int) -> DataFrame:
+        return self.waiting.read_partitions(_turn(batch_number))
 
     def _first_open_hour(self, after_batch: int) -> int:
         if after_batch < 0:
             return _FIRST_HOUR
-        return int(self.warehouse.files.read_text(self._clock_path(after_batch)))
-
-    def _clock_path(self, batch_number: int) -> str:
-        return f"{self.published.meta_path}/first_open_hour/{batch_number}"
+        return int(self.warehouse.files.read_text(f"{self._clock_folder}/{after_batch}"))
 
 
 def _hour_counts(trips: DataFrame) -> DataFrame:
+    """Trips per location, hour and monthly file, with the last pickup second that is trusted."""
     return (
-        trips.groupBy(
-            F.col(ORIGIN).alias("pickup_location_id"), clock.slot(PICKUP, clock.HOUR).alias("hour")
+        trips.groupBy(ORIGIN, clock.slot(PICKUP, clock.HOUR).alias("hour"), "pickup_date", MONTH)
+        .agg(F.count("*").alias("total_trips"), F.max(PICKUP).alias(PICKUP))
+        .select(
+            F.col(ORIGIN).alias("pickup_location_id"),
+            clock.slot_start("hour", clock.HOUR).alias("hour_start"),
+            "total_trips",
+            F.when(delivered_on_time(), clock.slot(PICKUP, 1)).alias("time_reached"),
         )
-        .agg(F.count("*").alias("trips"))
-        .withColumn("period", F.floor(F.col("hour") / _PERIOD_HOURS))
     )
 
 
-def _totals(hour_counts: DataFrame) -> DataFrame:
-    hour_start = clock.slot_start("hour", clock.HOUR).alias("hour_start")
-    return hour_counts.groupBy("pickup_location_id", hour_start).agg(
-        F.sum("trips").alias("total_trips")
-    )
+def _turn(batch_number: int) -> str:
+    return "odd" if batch_number % 2 else "even"

@@ -27,6 +27,9 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A backlog is worked off in batches of this size, so that a stop loses no more work than that.
+_BYTES_PER_BATCH = 512 << 30
+
 _starting = threading.Lock()
 
 
@@ -57,6 +60,8 @@ def arriving_files(
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
     files = Files(spark, path)
     if not files.exists(path):
         raise FileNotFoundError(f"nothing to watch at {path}")

@@ -10,10 +10,13 @@ from tests.support.folders import write_awkward_folder, write_folder
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, on which no result may depend."""
+    """A session that retries a failed task once, like a cluster.
+
+    Its time zone has daylight saving, on which no result may depend.
+    """
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",

@@ -166,6 +166,19 @@ def test_the_forecast_ignores_the_future_and_stray_dates(spark):
     assert expected.forecast_trips == pytest.approx(1.0)
 
 
+@pytest.mark.parametrize(
+    ("trips_by_day", "expected"),
+    [({3: 4, 10: 4, 17: 4, 24: 900}, (4, 7)), ({3: 900, 10: 900}, (899, 901)), ({3: 9}, (8, 10))],
+    ids=["once", "every week", "only one week"],
+)
+def test_a_burst_is_forecast_unless_it_has_proved_a_one_off(spark, trips_by_day, expected):
+    rows = [trip(f"2023-01-{day:02d} 08:00") for day in Counter(trips_by_day).elements()]
+    week = forecast.forecast_week(clean_rows(spark, rows), date(2023, 1, 29))
+    (tuesday,) = week.where("forecast_trips > 0").collect()
+    assert expected[0] < tuesday.forecast_trips < expected[1]
+    assert tuesday.last_week_trips == trips_by_day.get(24, 0)
+
+
 def test_every_profile_lies_nearest_to_its_own_center(spark, any_folder):
     counts = {}
     hourly = "SELECT pulocationid, pickup_hour, count(*) FROM (${clean_trips}) GROUP BY ALL"

@@ -60,8 +60,10 @@ def test_no_analysis_pairs_all_rows_runs_python_or_insists_on_a_broadcast(
 
 def test_one_month_is_read_without_the_others(spark, warehouse, plan_of):
     warehouse.raw.replace(raw_rows(spark, [trip(), trip(source_month="2023-02")]))
-    plan = plan_of(warehouse.raw.read_partitions("2023-02"))
-    assert re.search(r"PartitionFilters: .*source_month.* = 2023-02", plan)
+    february = warehouse.raw.read_partitions("2023-02")
+    assert re.search(r"PartitionFilters: .*source_month.* = 2023-02", plan_of(february))
+    assert ["source_month=2023-02" in path for path in february.inputFiles()] == [True]
+    assert warehouse.raw.read_partitions("2023-03").schema == february.schema
 
 
 def test_only_a_small_intermediate_table_is_grouped_without_a_shuffle(spark, plan_of):
