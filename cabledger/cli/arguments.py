@@ -39,7 +39,9 @@ def build_parser() -> ArgumentParser:
 
 
 def _regular_commands(command: Callable) -> None:
-    command("run", commands.run_everything, _files, _quarantine, _rules, _output, _ranking)
+    add = command("run", commands.run_everything, _files, _quarantine, _rules, _output, _ranking)
+    add("--incremental", action="store_true", help="clean only the newly loaded months")
+
     command("ingest", commands.load_months, _files, _quarantine)
     command("transform", commands.rebuild_clean_table, _rules)
     command("export", commands.export_reports, _output, _ranking)

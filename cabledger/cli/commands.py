@@ -25,7 +25,7 @@ from cabledger.plans import (
 )
 from cabledger.plans.daily import Settings, run_stages
 from cabledger.plans.inspection import inspect_file
-from cabledger.plans.runs import recorded_run
+from cabledger.plans.runs import recorded_run, unfinished_runs
 from cabledger.reports.standard import TOP_LOCATIONS
 from cabledger.schema import MONTH
 from cabledger.sources.csv_files import write_csv_folder
@@ -87,6 +87,8 @@ def show_status(warehouse: Warehouse, args: Namespace) -> None:
     months.orderBy("level", MONTH).show(len(warehouse.raw.partitions()) + len(expected) + 1)
     if warehouse.run_history.exists():
         warehouse.run_history.read().orderBy("run_no", ascending=False).show(10, truncate=60)
+    if unfinished := unfinished_runs(warehouse):
+        log.warning("runs that are still going or were killed: %s", unfinished)
 
 
 def inspect_files(warehouse: Warehouse, args: Namespace) -> None:
@@ -244,6 +246,7 @@ def _settings(args: Namespace) -> Settings:
         quarantine_unreadable=given.get("quarantine_unreadable", False),
         limits=Limits(**limits),
         extra_rules=[Rule(*rule) for rule in given.get("rules", [])],
+        incremental=given.get("incremental", False),
         top_locations=given.get("top_locations", TOP_LOCATIONS),
         report_folder=given.get("output"),
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cabledger.operators.rules import Limits
 from cabledger.schema import CARD, CASH, DESTINATION, DURATION, MAX_PLAUSIBLE_MILES, ORIGIN
-from cabledger.sources.scratch import materialize_measured
+from cabledger.sources.scratch import cached, materialize_measured
 
 # An effect is held back as if this many trips had shown it to be zero.
 _PRIOR_TRIPS = 10.0
@@ -112,11 +112,8 @@ def _fit(
         maxIter=_SOLVER_STEPS,
     )
     # Spark ML reads its input three times, and hashing is the costly part of that.
-    encoded = _encode(cells, size).select("features", "label", "weight").persist()
-    try:
+    with cached(_encode(cells, size).select("features", "label", "weight")) as encoded:
         estimator.fit(encoded).save(path)
-    finally:
-        encoded.unpersist()
 
 
 def _describe(trips: DataFrame, size: _Size) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.types import NumericType, StructField, StructType
 from cabledger.functions.conversion import always_converts, convert, presence_sql
 
 BAD_COLUMNS = "bad_columns"
+AS_DELIVERED = "as_delivered"
 
 
 class ColumnCountError(ValueError):
@@ -42,17 +43,15 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def conform_leniently(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Like :func:`conform`, but unreadable values become null and fill ``bad_columns``."""
-    values = (f"`{_twin(name)}` AS `{name}`" for name in schema.names)
-    return _side_by_side(rows, schema).selectExpr(*values, BAD_COLUMNS)
-
+    """Like :func:`conform`, but unreadable values become null.
 
-def mark_unreadable(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The rows as delivered, with the names of their unreadable columns in ``bad_columns``.
-
-    The names are joined by commas in column order; null means that the row is readable.
+    Two more columns are null for a readable row. For any other, ``bad_columns`` joins the names
+    of its unreadable columns by commas, and ``as_delivered`` holds the whole row as text.
     """
-    return _side_by_side(rows, schema).drop(*map(_twin, schema.names))
+    values = (f"`{_twin(name)}` AS `{name}`" for name in schema.names)
+    texts = ", ".join(f"STRING(`{name}`) AS `{name}`" for name in schema.names)
+    as_delivered = f"IF({BAD_COLUMNS} IS NULL, NULL, struct({texts})) AS {AS_DELIVERED}"
+    return _side_by_side(rows, schema).selectExpr(*values, BAD_COLUMNS, as_delivered)
 
 
 def conversion_counts(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -19,12 +19,16 @@ STAGES = (ingest.STAGE, transform.STAGE, export.STAGE)
 
 @dataclass(frozen=True)
 class Settings:
-    """What a run loads, how it cleans and where it publishes."""
+    """What a run loads, how it cleans and where it publishes.
+
+    With ``incremental``, months that are in the clean table already are not cleaned again.
+    """
 
     files: Sequence[MonthlyFile] = ()
     quarantine_unreadable: bool = False
     limits: Limits = Limits()
     extra_rules: Sequence[Rule] = ()
+    incremental: bool = False
     top_locations: int = TOP_LOCATIONS
     report_folder: str | None = None
 
@@ -35,11 +39,12 @@ class Settings:
 
 @dataclass
 class RunResult:
-    """What the stages of a run did. The fields of stages that were left out stay empty."""
+    """What the stages of a run did. The fields of work that was left out stay empty."""
 
     run_no: int
     loads: list[ingest.MonthLoad] = field(default_factory=list)
     cleaning: transform.Cleaning | None = None
+    refreshed_months: list[str] = field(default_factory=list)
     reports: dict[str, CsvExport] = field(default_factory=dict)
 
 
@@ -60,7 +65,10 @@ def run_stages(
                 result.loads = ingest.ingest(run, settings.files, settings.quarantine_unreadable)
         if transform.STAGE in stages:
             with run.stage(transform.STAGE):
-                result.cleaning = transform.rebuild_clean_table(run, settings.rules)
+                if settings.incremental:
+                    result.refreshed_months = transform.refresh_clean_table(run, settings.rules)
+                else:
+                    result.cleaning = transform.rebuild_clean_table(run, settings.rules)
         if export.STAGE in stages:
             with run.stage(export.STAGE):
                 reports = export.standard_reports(settings.top_locations)

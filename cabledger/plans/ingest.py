@@ -14,18 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cabledger.operators.conform import (
+    AS_DELIVERED,
     BAD_COLUMNS,
     ColumnCountError,
     by_position,
     conform,
     conform_leniently,
-    mark_unreadable,
     needs_checking,
 )
 from cabledger.plans.runs import AuditEntry, Run
 from cabledger.schema import MONTH
 from cabledger.sources.changes import finish_interrupted
 from cabledger.sources.monthly import MonthlyFile
+from cabledger.sources.scratch import cached
 from cabledger.sources.table import Table
 from cabledger.sources.warehouse import Warehouse
 
@@ -106,21 +107,16 @@ def checked_rows(rows: DataFrame, schema: StructType, month: str) -> DataFrame:
     rows = _positioned(rows, schema, month)
     if needs_checking(rows, schema):
         totals = F.count("*"), F.count(BAD_COLUMNS), F.min(BAD_COLUMNS)
-        file_rows, bad_rows, columns = mark_unreadable(rows, schema).agg(*totals).first()
+        file_rows, bad_rows, columns = conform_leniently(rows, schema).agg(*totals).first()
         if bad_rows:
             raise UnreadableMonthError(month, file_rows, bad_rows, columns)
     return conform(rows, schema)
 
 
-def store_month(table: Table, month: str, rows: DataFrame, condition: str = "TRUE") -> int:
-    """Make the rows that meet ``condition`` the month's content, and return their number.
-
-    They are counted during the write. Counting ahead of the filter also keeps Spark from
-    computing a costly condition twice, once in the filter and once for the rows.
-    """
+def store_month(table: Table, month: str, rows: DataFrame) -> int:
+    """Make ``rows`` the month's content, and return their number as counted during the write."""
     counted = Observation()
-    chosen = rows.observe(counted, F.expr(f"count_if({condition}) AS rows")).where(condition)
-    table.replace_partition(month, chosen)
+    table.replace_partition(month, rows.observe(counted, F.count("*").alias("rows")))
     return counted.get["rows"]
 
 
@@ -158,10 +154,8 @@ def _load(run: Run, file: MonthlyFile, quarantine: bool) -> int:
     create_raw_table(warehouse, delivered.schema)
     schema = stored_file_schema(warehouse.raw)
     if quarantine:
-        # The raw table is written last, since its rows are what marks the month as done.
-        set_aside = _set_aside(warehouse, month, _positioned(delivered, schema, month), schema)
-        converted = conform_leniently(delivered, schema)
-        added = store_month(warehouse.raw, month, converted, f"{BAD_COLUMNS} IS NULL")
+        converted = conform_leniently(_positioned(delivered, schema, month), schema)
+        added, set_aside = _store_apart(warehouse, month, converted)
         run.audit(STAGE, [AuditEntry(month, added), AuditEntry(f"{month} unreadable", set_aside)])
     else:
         added = store_month(warehouse.raw, month, checked_rows(delivered, schema, month))
@@ -169,11 +163,16 @@ def _load(run: Run, file: MonthlyFile, quarantine: bool) -> int:
     return added
 
 
-def _set_aside(warehouse: Warehouse, month: str, delivered: DataFrame, schema: StructType) -> int:
-    """Quarantine a file's unreadable rows as text, which holds whatever types it came in."""
-    marked = mark_unreadable(delivered, schema)
-    as_text = marked.selectExpr(*(f"STRING(`{name}`) AS `{name}`" for name in marked.columns))
-    return store_month(warehouse.unreadable_rows, month, as_text, f"{BAD_COLUMNS} IS NOT NULL")
+def _store_apart(warehouse: Warehouse, month: str, converted: DataFrame) -> tuple[int, int]:
+    """Load the readable rows and quarantine the others; return how many there are of each.
+
+    The raw table is written last, since its rows are what marks the month as done.
+    """
+    is_readable = F.isnull(BAD_COLUMNS)
+    with cached(converted):
+        unreadable = converted.where(~is_readable).select(f"{AS_DELIVERED}.*", BAD_COLUMNS)
+        set_aside = store_month(warehouse.unreadable_rows, month, unreadable)
+        return store_month(warehouse.raw, month, converted.where(is_readable)), set_aside
 
 
 def _positioned(rows: DataFrame, schema: StructType, month: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.operators import versions
-from cabledger.operators.conform import BAD_COLUMNS, conform_leniently
+from cabledger.operators.conform import AS_DELIVERED, BAD_COLUMNS, conform_leniently
 from cabledger.plans import corrections, export, ingest, summary, transform, upkeep
 from cabledger.plans.daily import RunResult, Settings, run_stages
 from cabledger.plans.runs import recorded_run
@@ -102,7 +102,7 @@ def load_text_month(spark: SparkSession, folder: str) -> DataFrame:
         run_stages(warehouse, Settings([file], quarantine_unreadable=True), [ingest.STAGE])
     loaded = warehouse.raw.read().withColumn(BAD_COLUMNS, F.lit(None).cast("string"))
     set_aside = warehouse.unreadable_rows.read().select(*TRIP_COLUMNS, MONTH)
-    return loaded.union(conform_leniently(set_aside, warehouse.raw.schema()))
+    return loaded.union(conform_leniently(set_aside, warehouse.raw.schema()).drop(AS_DELIVERED))
 
 
 def build_clean_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,8 +202,7 @@ def refile_by_pickup_month(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_clean_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Load two more months, refresh twice, and describe each month of the clean table."""
     data = Dataset(spark, folder)
-    warehouse = data.loaded_warehouse()
-    warehouse.clean.replace(data.clean_trips())
+    warehouse = data.loaded_and_cleaned_warehouse()
     with recorded_run(warehouse, transform.REFRESH_STAGE) as run:
         loads = ingest.ingest(run, data.new_months)
         for _ in range(2):
@@ -243,8 +242,7 @@ def reissue_diff(spark: SparkSession, folder: str) -> DataFrame:
 def replace_reissued_month(spark: SparkSession, folder: str) -> DataFrame:
     """Swap December for its reissue, and count every month in the raw and the clean table."""
     data = Dataset(spark, folder)
-    warehouse = data.loaded_warehouse()
-    warehouse.clean.replace(data.clean_trips())
+    warehouse = data.loaded_and_cleaned_warehouse()
     with recorded_run(warehouse, corrections.REPLACE_STAGE) as run:
         corrections.replace_month(run, data.reissued_december)
     clean_totals = (
@@ -276,8 +274,7 @@ def merge_reissued_trips(spark: SparkSession, folder: str) -> DataFrame:
 def clean_table_check(spark: SparkSession, folder: str) -> DataFrame:
     """Which months of the clean table fall behind once December is reissued and January loaded."""
     data = Dataset(spark, folder)
-    warehouse = data.loaded_warehouse()
-    warehouse.clean.replace(data.clean_trips())
+    warehouse = data.loaded_and_cleaned_warehouse()
     for file in (data.reissued_december, data.january):
         warehouse.raw.replace_partition(file.month, data.raw_rows_of(file))
     return upkeep.check_clean_table(warehouse)

@@ -84,9 +84,21 @@ def recorded_run(warehouse: Warehouse, job: str) -> Iterator[Run]:
     _record(run, job, started_at, SUCCEEDED, None)
 
 
+def unfinished_runs(warehouse: Warehouse) -> list[int]:
+    """Runs that have started but are not in the history: still going, or killed outright."""
+    started = set(range(1, warehouse.files.count(_claims_folder(warehouse)) + 1))
+    if warehouse.run_history.exists():
+        started -= {number for (number,) in warehouse.run_history.read().select("run_no").collect()}
+    return sorted(started)
+
+
+def _claims_folder(warehouse: Warehouse) -> str:
+    return f"{warehouse.run_history.meta_path}/started"
+
+
 def _next_run_number(warehouse: Warehouse) -> int:
     """Numbers are claimed at the start, so that of a killed run is not handed out again."""
-    folder = f"{warehouse.run_history.meta_path}/started"
+    folder = _claims_folder(warehouse)
     number = warehouse.files.count(folder) + 1
     while not warehouse.files.claim(f"{folder}/{number}"):
         number += 1

@@ -59,7 +59,7 @@ def refresh_clean_table(run: Run, rules: Rules = STANDARD_RULES) -> list[str]:
     """
     warehouse = run.warehouse
     missing = sorted(set(warehouse.raw.partitions()) - set(warehouse.clean.partitions()))
-    if missing:
+    if missing or not warehouse.clean.exists():
         new_rows = warehouse.raw.read_partitions(*missing)
         clean_into(run, REFRESH_STAGE, new_rows, rules, warehouse.clean.replace_partitions)
     return missing
@@ -117,8 +117,12 @@ def store_rejected_trips(
 
 
 def store_distinct_trips(warehouse: Warehouse, raw: DataFrame) -> Table:
-    """Replace the table of distinct trips, each filed under the month that first brought it."""
-    table = warehouse.table("analytics.distinct_trips", MONTH)
+    """Replace the table of distinct trips.
+
+    It has no folder per month. After the shuffle every task holds a little of every month, and
+    would leave a tiny file in each.
+    """
+    table = warehouse.table("analytics.distinct_trips")
     table.replace(distinct_trips(raw))
     return table
 

@@ -1,7 +1,6 @@
 """A Spark session set up for the jobs of this package."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -9,6 +8,9 @@ _SETTINGS = {
     # Adaptive execution sizes shuffles, splits skewed joins and broadcasts by measured size.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # By default a task sorts all its rows by month before it writes one, and spills to do so.
+    # With a few files open at once, it sorts only if it meets more months than that.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
     # Only matters for files that store zoned timestamps: they are read as UTC clock times.
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column operation costs more than planning does.
@@ -29,16 +31,3 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
-
-
-@contextmanager
-def defaulting_to(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply tuning settings for the length of a block, except those that the user has chosen."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, settings[key])
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from cabledger.sources.filesystem import Files
+from cabledger.sources.scratch import cached
 from cabledger.sources.table import Table
 
 _APPEND = "append"
@@ -63,14 +64,11 @@ def upsert_once(table: Table, rows: DataFrame, keys: Sequence[str], change: str)
     if not table.partitions():
         _apply(table, rows.hint("rebalance", partition), change, _APPEND)
         return True
-    rows = rows.persist()
-    try:
+    with cached(rows):
         touched = [value for (value,) in rows.select(partition).distinct().collect()]
         untouched_rows = table.read_partitions(*touched).join(rows, list(keys), "left_anti")
         merged = rows.unionByName(untouched_rows).hint("rebalance", partition)
         _apply(table, merged, change, _REWRITE)
-    finally:
-        rows.unpersist()
     return True
 
 

@@ -53,3 +53,9 @@ class Dataset:
         warehouse = Warehouse.scratch(self.spark)
         warehouse.raw.replace(self.raw())
         return warehouse
+
+    def loaded_and_cleaned_warehouse(self) -> Warehouse:
+        """A :meth:`loaded_warehouse` that also has the matching clean table."""
+        warehouse = self.loaded_warehouse()
+        warehouse.clean.replace(self.clean_trips())
+        return warehouse

@@ -3,6 +3,8 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +59,15 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return (stored.coalesce(1) if measured["rows"] <= SMALL_TABLE_ROWS else stored), measured
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once for all the actions in a block. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @functools.cache
 def _own_folder(spark: SparkSession, parent: str) -> str:
     return Files(spark, parent).folder_until_exit(parent)

@@ -15,6 +15,7 @@ from cabledger.functions import clock
 from cabledger.operators.periods import delivered_on_time
 from cabledger.schema import MONTH, ORIGIN, PICKUP
 from cabledger.sources.changes import append_once
+from cabledger.sources.scratch import cached
 from cabledger.sources.warehouse import Warehouse
 from cabledger.streaming.runner import BatchId, start
 
@@ -67,12 +68,9 @@ class ClosedHours:
             .groupBy(*_CELL)
             .agg(F.sum("total_trips").alias("total_trips"), F.max("time_reached").alias("reached"))
             .withColumn("hour", clock.slot("hour_start", clock.HOUR))
-            .persist()
         )
-        try:
+        with cached(counts):
             self._distribute(trips, counts, batch)
-        finally:
-            counts.unpersist()
 
     def _distribute(self, trips: DataFrame, counts: DataFrame, batch: BatchId) -> None:
         """Each step depends only on this batch and the one before, so a replay repeats it."""

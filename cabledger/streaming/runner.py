@@ -3,7 +3,8 @@
 import posixpath
 import re
 import threading
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cabledger.schema import RAW_SCHEMA
-from cabledger.session import defaulting_to
 from cabledger.sources.changes import append_once, upsert_once
 from cabledger.sources.filesystem import Files
 from cabledger.sources.table import Table
@@ -94,8 +94,7 @@ def start(
         .trigger(**trigger)
         .foreachBatch(lambda batch, number: sink(batch, BatchId(name, number)))
     )
-    # A stream copies the session's settings when it starts, so they can be put back at once.
-    with _starting, defaulting_to(rows.sparkSession, settings or {}):
+    with _starting, _defaulting_to(rows.sparkSession, settings or {}):
         return writer.start()
 
 
@@ -117,3 +116,19 @@ def replacing(table: Table, finish: Callable[[DataFrame], DataFrame] | None = No
 def _consume(rows: DataFrame) -> None:
     """Compute a replayed batch whose rows are already stored, since that commits its state."""
     rows.write.format("noop").mode("overwrite").save()
+
+
+@contextmanager
+def _defaulting_to(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the user has not chosen, for as long as a stream needs to start.
+
+    The stream then runs with its own copy of them.
+    """
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

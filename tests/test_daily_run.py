@@ -6,7 +6,7 @@ from cabledger.operators.rules import STANDARD_RULES, Limits
 from cabledger.plain_sql import plain_sql
 from cabledger.plans import export, queries, summary, transform
 from cabledger.plans.daily import Settings, run_stages
-from cabledger.plans.runs import StageError, recorded_run
+from cabledger.plans.runs import StageError, recorded_run, unfinished_runs
 from cabledger.schema import MONTH, RAW_SCHEMA
 from cabledger.sources.monthly import MonthlyFile
 from cabledger.sources.table import Table
@@ -154,6 +154,27 @@ def test_a_refresh_cleans_only_new_months_and_equals_a_rebuild(warehouse, files)
     assert values(warehouse.clean.read(), "*") == refreshed
 
 
+def test_an_incremental_run_leaves_cleaned_months_alone(warehouse, files):
+    def refreshed_with(offered):
+        settings = Settings(offered, incremental=True)
+        return run_stages(warehouse, settings, ["ingest", "transform"]).refreshed_months
+
+    warehouse.raw.create_if_absent(RAW_SCHEMA)
+    assert refreshed_with([]) == warehouse.clean.read().collect() == []
+    assert refreshed_with(files[:1]) == ["2023-01"]
+    january = data_files(warehouse.clean.path)
+    assert refreshed_with(files) == ["2023-02"]
+    assert january.items() < data_files(warehouse.clean.path).items()
+
+
+def test_a_run_is_unfinished_until_it_is_recorded(warehouse):
+    with recorded_run(warehouse, "long"):
+        with recorded_run(warehouse, "short"):
+            assert unfinished_runs(warehouse) == [1, 2]
+        assert unfinished_runs(warehouse) == [1]
+    assert unfinished_runs(warehouse) == []
+
+
 def test_a_month_enters_the_daily_summary_once_even_after_a_stop(spark, warehouse, monkeypatch):
     summary.fold_in(warehouse, clean_rows(spark, [trip(), trip("2023-01-09 08:00")]), "2023-01")
     late = clean_rows(spark, [trip(fare_amount=20.0), trip("2023-02-01 08:00")])
