@@ -63,7 +63,7 @@ def _upkeep_commands(command: Callable) -> None:
     add("--file-megabytes", type=int, default=upkeep.TARGET_FILE_BYTES >> 20, help=_SHOW_DEFAULT)
 
     add = command("derive", commands.derive_table, _rules)
-    add("table", choices=("rejected-trips", "distinct-trips", "trips-by-pickup-month"))
+    add("table", choices=commands.DERIVED_TABLES)
 
 
 def _analysis_commands(command: Callable) -> None:

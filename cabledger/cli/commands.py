@@ -37,6 +37,8 @@ from cabledger.streaming.runner import arriving_files
 
 log = logging.getLogger(__name__)
 
+DERIVED_TABLES = ("rejected-trips", "salvaged-trips", "distinct-trips", "trips-by-pickup-month")
+
 STREAMS = (
     "clean-trips",
     "first-seen-trips",
@@ -135,11 +137,13 @@ def apply_reissue(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def derive_table(warehouse: Warehouse, args: Namespace) -> None:
-    """Rebuild a further table."""
+    """Rebuild a further table. The salvaged trips are made from the rejected ones."""
+    rules = _settings(args).rules
     with recorded_run(warehouse, args.table):
         if args.table == "rejected-trips":
-            rules = _settings(args).rules
             table = transform.store_rejected_trips(warehouse, warehouse.raw.read(), rules)
+        elif args.table == "salvaged-trips":
+            table = transform.store_salvaged_trips(warehouse, warehouse.clean.read(), rules)
         elif args.table == "distinct-trips":
             table = transform.store_distinct_trips(warehouse, warehouse.raw.read())
         else:

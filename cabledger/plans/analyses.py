@@ -71,22 +71,38 @@ _OF_RAW_ROWS_AND_RULES = {
     "settled_daily_fares": faults.settled_daily_fares,
     "audit_sample": samples.audit_sample,
 }
+_OF_RAW_ROWS_AND_ZONES = {
+    "location_coverage": deliveries.location_coverage,
+}
+
+# Each analysis with the arguments that it takes.
+_ANALYSES = {
+    name: (function, inputs)
+    for inputs, functions in (
+        (["clean"], _OF_CLEAN_TRIPS),
+        (["clean", "zones"], _OF_CLEAN_TRIPS_AND_ZONES),
+        (["raw"], _OF_RAW_ROWS),
+        (["raw", "rules"], _OF_RAW_ROWS_AND_RULES),
+        (["raw", "zones"], _OF_RAW_ROWS_AND_ZONES),
+    )
+    for name, function in functions.items()
+}
 
-NAMES = sorted(_OF_CLEAN_TRIPS | _OF_CLEAN_TRIPS_AND_ZONES | _OF_RAW_ROWS | _OF_RAW_ROWS_AND_RULES)
+NAMES = sorted(_ANALYSES)
 
 
 def analyze(
     warehouse: Warehouse, name: str, zones: DataFrame | None = None, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Run one of ``NAMES`` on the stored raw or clean table."""
-    if name in _OF_CLEAN_TRIPS:
-        return _OF_CLEAN_TRIPS[name](warehouse.clean.read())
-    if name in _OF_CLEAN_TRIPS_AND_ZONES:
-        if zones is None:
-            raise ValueError(f"{name} needs the lookup table of locations")
-        return _OF_CLEAN_TRIPS_AND_ZONES[name](warehouse.clean.read(), zones)
-    if name in _OF_RAW_ROWS:
-        return _OF_RAW_ROWS[name](warehouse.raw.read())
-    if name in _OF_RAW_ROWS_AND_RULES:
-        return _OF_RAW_ROWS_AND_RULES[name](warehouse.raw.read(), rules=rules)
-    raise ValueError(f"no analysis is called {name}")
+    if name not in _ANALYSES:
+        raise ValueError(f"no analysis is called {name}")
+    function, inputs = _ANALYSES[name]
+    rows = (warehouse.raw if "raw" in inputs else warehouse.clean).read()
+    if "rules" in inputs:
+        return function(rows, rules=rules)
+    if "zones" not in inputs:
+        return function(rows)
+    if zones is None:
+        raise ValueError(f"{name} needs the lookup table of locations")
+    return function(rows, zones)

@@ -175,6 +175,13 @@ def quarantine_rejected_trips(spark: SparkSession, folder: str) -> DataFrame:
     return transform.store_rejected_trips(Warehouse.scratch(spark), raw).read()
 
 
+def salvage_rejected_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill the quarantine, mend what can be mended of it, and read those trips back."""
+    data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
+    transform.store_rejected_trips(warehouse, data.raw())
+    return transform.store_salvaged_trips(warehouse, data.clean_trips()).read()
+
+
 def dedupe_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Store each trip once, however often it was delivered, and read the table back."""
     raw = Dataset(spark, folder).raw()

@@ -15,6 +15,7 @@ from cabledger.operators.rules import STANDARD_RULES, Rules, leading_passes
 from cabledger.operators.versions import distinct_trips
 from cabledger.plans.runs import AuditEntry, Run
 from cabledger.quality.losses import survivors
+from cabledger.quality.salvage import salvage
 from cabledger.schema import CLEAN_COLUMNS, MONTH
 from cabledger.sources.table import Table
 from cabledger.sources.warehouse import Warehouse
@@ -116,6 +117,18 @@ def store_rejected_trips(
     return warehouse.rejected_trips
 
 
+def store_salvaged_trips(
+    warehouse: Warehouse, trips: DataFrame, rules: Rules = STANDARD_RULES
+) -> Table:
+    """Replace the table of quarantined rows that estimates from the clean ``trips`` can mend.
+
+    They stay out of the clean table, which holds recorded values only.
+    """
+    table = warehouse.table("analytics.salvaged_trips", MONTH)
+    table.replace(salvage(warehouse.rejected_trips.read(), trips, rules))
+    return table
+
+
 def store_distinct_trips(warehouse: Warehouse, raw: DataFrame) -> Table:
     """Replace the table of distinct trips.
 

@@ -1,4 +1,4 @@
-"""Checks on each monthly file as a whole: its columns, its dates, its sums and its drift."""
+"""Checks on the loaded months as a whole: their columns, dates, locations, sums and drift."""
 
 from collections import defaultdict
 from functools import reduce
@@ -14,7 +14,7 @@ from cabledger.operators.cleaning import with_derived_columns
 from cabledger.operators.cumulative import with_running_totals
 from cabledger.operators.periods import month_sequence
 from cabledger.operators.rules import STANDARD_RULES, Rules, passes_all
-from cabledger.schema import CHARGE_COLUMNS, DURATION, MONTH
+from cabledger.schema import CHARGE_COLUMNS, DESTINATION, DURATION, MONTH, ORIGIN
 from cabledger.sources.scratch import materialize
 
 # The measures whose distribution is followed from month to month, and their columns.
@@ -90,6 +90,32 @@ def late_and_stray_trips(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataF
     )
 
 
+def location_coverage(raw: DataFrame, zones: DataFrame) -> DataFrame:
+    """Every location that the raw rows use or the lookup lists, with how much and when it is used.
+
+    An unlisted location that appears from some month on means that the lookup is out of date.
+    """
+    ends = f"stack(2, {ORIGIN}, TRUE, {DESTINATION}, FALSE) AS (locationid, is_pickup)"
+    used = (
+        raw.selectExpr(MONTH, ends)
+        .groupBy("locationid", MONTH)
+        .agg(F.expr("count_if(is_pickup) AS pickups"), F.expr("count_if(!is_pickup) AS dropoffs"))
+        .groupBy("locationid")
+        .agg(
+            F.sum("pickups").alias("pickups"),
+            F.sum("dropoffs").alias("dropoffs"),
+            F.min(MONTH).alias("first_month"),
+            F.max(MONTH).alias("last_month"),
+        )
+    )
+    return (
+        zones.select("locationid", "zone_name", F.lit(True).alias("is_listed"))
+        .join(used, "locationid", "full")
+        .fillna({"is_listed": False, "pickups": 0, "dropoffs": 0})
+        .withColumnRenamed("locationid", "location_id")
+    )
+
+
 def total_amount_reconciliation(raw: DataFrame) -> DataFrame:
     """Per month and vendor, how often and how far totals differ from the sum of the charges."""
     charges = reduce(add, (F.zeroifnull(cents(charge)) for charge in CHARGE_COLUMNS))

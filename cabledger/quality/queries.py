@@ -103,6 +103,12 @@ def late_and_stray_trips(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.late_and_stray_trips(Dataset(spark, folder).raw())
 
 
+def location_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Which locations the lookup lacks, and which listed ones no trip uses."""
+    data = Dataset(spark, folder)
+    return deliveries.location_coverage(data.raw(), data.zones())
+
+
 def total_amount_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Whether totals equal the sum of their charges, by month and vendor."""
     return deliveries.total_amount_reconciliation(Dataset(spark, folder).raw())

@@ -6,7 +6,8 @@ import pytest
 from cabledger.operators.cleaning import clean, rejected, with_derived_columns, with_outcome
 from cabledger.operators.rules import STANDARD_RULES, Limits, Rule, cleaning_rules
 from cabledger.quality import losses
-from cabledger.schema import CLEAN_SCHEMA, DERIVED_COLUMNS
+from cabledger.quality.salvage import salvage
+from cabledger.schema import CLEAN_SCHEMA, DERIVED_COLUMNS, DURATION
 from tests.support.trips import one_fault_each, raw_rows, trip, values
 
 
@@ -83,3 +84,16 @@ def test_a_zero_distance_leaves_the_cost_missing(faulty):
     counts = {row.step: row for row in losses.failure_counts(faulty).collect()}
     assert tuple(counts["outlier_high_cost_per_mile"])[2:] == (5, 1, 1, 1)
     assert counts["zero_distance"].failed_only_this == 0
+
+
+def test_salvage_estimates_only_the_faulty_value_and_never_an_amount(spark):
+    usual = [trip("08:00", "08:20", trip_distance=4.0, passenger_count=1)] * 7
+    rare_route = [trip(origin=1)] * 7 + [trip(origin=1, passenger_count=0)]
+    raw = raw_rows(spark, [*one_fault_each(), *usual, *rare_route, trip(None)])
+    mended = salvage(rejected(raw), clean(raw))
+    assert values(mended, "pickup_hour", "passenger_count", "trip_distance", DURATION) == [
+        (10, 2, 4.0, 30),
+        (11, 1, 5.0, 30),
+        (12, 2, 5.0, 20),
+        (13, 2, 5.0, 20),
+    ]

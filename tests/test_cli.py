@@ -57,7 +57,7 @@ def test_corrections_derived_tables_and_analyses(command, warehouse, months, tmp
     for mode, vendors in (("diff", [2]), ("merge", [1, 2]), ("replace", [1])):
         assert command("reissue", mode, reissue) == 0
         assert values(warehouse.clean.read_partitions("2023-02"), "vendorid") == vendors
-    for table in ("rejected-trips", "distinct-trips", "trips-by-pickup-month"):
+    for table in cli.commands.DERIVED_TABLES:
         assert command("derive", table) == 0
     assert command("analyze", "daily_trend", "rule_overlap", "--output", tmp_path / "out") == 0
     assert list((tmp_path / "out" / "rule_overlap").glob("*.csv"))
