@@ -51,12 +51,12 @@ def validity_rules(limits: Limits = Limits()) -> tuple[Rule, ...]:
     return (
         Rule(
             "negative_or_zero_fare",
-            f"fare_amount > {limits.min_fare}",
+            f"fare_amount > DOUBLE('{limits.min_fare}')",
             f"no fare above {limits.min_fare:g} dollars: a void, a refund or a blank record",
         ),
         Rule(
             "zero_distance",
-            f"trip_distance > {limits.min_distance}",
+            f"trip_distance > DOUBLE('{limits.min_distance}')",
             f"no distance above {limits.min_distance:g} miles: the meter saw no ride",
         ),
         Rule(
@@ -82,7 +82,7 @@ def outlier_rules(limits: Limits = Limits()) -> tuple[Rule, ...]:
         ),
         Rule(
             "outlier_high_cost_per_mile",
-            f"{EXACT_COST_PER_MILE} <= {limits.max_cost_per_mile}",
+            f"{EXACT_COST_PER_MILE} <= DOUBLE('{limits.max_cost_per_mile}')",
             f"total missing or over {limits.max_cost_per_mile:g} dollars a mile: "
             "amount and distance do not fit together",
         ),

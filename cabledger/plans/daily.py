@@ -32,8 +32,14 @@ class Settings:
     top_locations: int = TOP_LOCATIONS
     report_folder: str | None = None
 
+    def __post_init__(self) -> None:
+        names = [rule.name for rule in self.rules]
+        if repeated := {name for name in names if names.count(name) > 1}:
+            raise ValueError(f"the audit trail cannot tell apart rules called {sorted(repeated)}")
+
     @property
     def rules(self) -> tuple[Rule, ...]:
+        """The standard rules with these limits, then the extra ones."""
         return (*cleaning_rules(self.limits), *self.extra_rules)
 
 

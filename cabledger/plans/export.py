@@ -2,6 +2,7 @@
 
 import logging
 import posixpath
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from functools import partial
@@ -19,6 +20,9 @@ STAGE = "export"
 
 Report = Callable[[DataFrame], DataFrame]
 
+# View names belong to the whole session, so only one SQL file at a time can be resolved.
+_resolving = threading.Lock()
+
 
 class ReportError(RuntimeError):
     """A report could not be computed or written. The original error is the ``__cause__``."""
@@ -63,7 +67,7 @@ def sql_report(warehouse: Warehouse, sql_path: str) -> DataFrame:
     spark = warehouse.spark
     statement = Files(spark, sql_path).read_text(sql_path)
     warehouse.update_catalog()
-    with ExitStack() as views, _blamed_on(_report_name(sql_path)):
+    with _resolving, ExitStack() as views, _blamed_on(_report_name(sql_path)):
         for name, table in (("raw_trips", warehouse.raw), ("clean_trips", warehouse.clean)):
             if table.exists():
                 table.read().createTempView(name)

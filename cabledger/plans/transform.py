@@ -17,6 +17,7 @@ from cabledger.plans.runs import AuditEntry, Run
 from cabledger.quality.losses import survivors
 from cabledger.quality.salvage import salvage
 from cabledger.schema import CLEAN_COLUMNS, MONTH
+from cabledger.sources.changes import finish_interrupted
 from cabledger.sources.table import Table
 from cabledger.sources.warehouse import Warehouse
 
@@ -46,9 +47,19 @@ class Cleaning:
         return 100 * rows / self.raw_rows if self.raw_rows else 0.0
 
 
+def settled(warehouse: Warehouse) -> Warehouse:
+    """The warehouse, after finishing interrupted changes to its raw and clean tables.
+
+    Finished any later, such a change would put old rows over those that are about to be written.
+    """
+    for table in (warehouse.raw, warehouse.clean):
+        finish_interrupted(table)
+    return warehouse
+
+
 def rebuild_clean_table(run: Run, rules: Rules = STANDARD_RULES) -> Cleaning:
     """Replace the clean table by the clean trips of the whole raw table."""
-    warehouse = run.warehouse
+    warehouse = settled(run.warehouse)
     return clean_into(run, STAGE, warehouse.raw.read(), rules, warehouse.clean.replace)
 
 
@@ -58,7 +69,7 @@ def refresh_clean_table(run: Run, rules: Rules = STANDARD_RULES) -> list[str]:
     Earlier months are neither read nor rewritten, so a change of rules needs a rebuild. A
     month without a single clean trip is looked at again each time.
     """
-    warehouse = run.warehouse
+    warehouse = settled(run.warehouse)
     missing = sorted(set(warehouse.raw.partitions()) - set(warehouse.clean.partitions()))
     if missing or not warehouse.clean.exists():
         new_rows = warehouse.raw.read_partitions(*missing)
@@ -68,7 +79,7 @@ def refresh_clean_table(run: Run, rules: Rules = STANDARD_RULES) -> list[str]:
 
 def clean_month(run: Run, stage: str, month: str, rules: Rules = STANDARD_RULES) -> Cleaning:
     """Replace one month of the clean table by the clean trips of that month's raw rows."""
-    warehouse = run.warehouse
+    warehouse = settled(run.warehouse)
     write = partial(warehouse.clean.replace_partition, month)
     return clean_into(run, stage, warehouse.raw.read_partitions(month), rules, write)
 
@@ -113,6 +124,7 @@ def store_rejected_trips(
     warehouse: Warehouse, raw: DataFrame, rules: Rules = STANDARD_RULES
 ) -> Table:
     """Replace the quarantine by the rows that cleaning removes, with the rules they broke."""
+    finish_interrupted(warehouse.rejected_trips)
     warehouse.rejected_trips.replace(rejected(raw, rules))
     return warehouse.rejected_trips
 

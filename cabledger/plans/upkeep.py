@@ -11,7 +11,7 @@ from cabledger.functions.hashing import fingerprint
 from cabledger.operators.cleaning import clean
 from cabledger.operators.rules import STANDARD_RULES, Rules
 from cabledger.plans.runs import Run
-from cabledger.plans.transform import clean_month
+from cabledger.plans.transform import clean_month, settled
 from cabledger.schema import CLEAN_COLUMNS, MONTH
 from cabledger.sources.changes import finish_interrupted, rewrite_once
 from cabledger.sources.table import Table
@@ -55,7 +55,7 @@ def outdated_months(warehouse: Warehouse, rules: Rules = STANDARD_RULES) -> dict
 
 def repair_clean_table(run: Run, rules: Rules = STANDARD_RULES) -> list[str]:
     """Clean the outdated months again, leave the others alone, and return the former."""
-    months = list(outdated_months(run.warehouse, rules))
+    months = list(outdated_months(settled(run.warehouse), rules))
     for month in months:
         clean_month(run, REPAIR_STAGE, month, rules)
     return months

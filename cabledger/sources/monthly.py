@@ -45,7 +45,10 @@ def checked_month(label: str) -> str:
 
 def files_for_months(pattern: str, first: str, last: str) -> list[MonthlyFile]:
     """One file per month from ``first`` to ``last``; ``{month}`` in the pattern is its label."""
-    labels = (f"{n // 12:04d}-{n % 12 + 1:02d}" for n in range(_ordinal(first), _ordinal(last) + 1))
+    months = range(_ordinal(first), _ordinal(last) + 1)
+    if not months:
+        raise ValueError(f"the last month, {last}, lies before the first, {first}")
+    labels = (f"{month // 12:04d}-{month % 12 + 1:02d}" for month in months)
     return [MonthlyFile(label, pattern.replace("{month}", label)) for label in labels]
 
 

@@ -18,9 +18,12 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*, 2]",
         {
+            "spark.buffer.pageSize": "1m",
             "spark.driver.memory": "4g",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.ui.showConsoleProgress": "false",
         },
@@ -46,6 +49,11 @@ def empty_folder(tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def all_folders(sample_folder, awkward_folder, empty_folder):
+    return [sample_folder, awkward_folder, empty_folder]
+
+
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def any_folder(request):
     return request.getfixturevalue(f"{request.param}_folder")

@@ -54,6 +54,10 @@ def test_limits_are_settings(faulty):
     assert clean(faulty, lenient).count() == 4
 
 
+def test_an_infinite_limit_removes_nothing(faulty):
+    assert clean(faulty, cleaning_rules(Limits(max_cost_per_mile=math.inf))).count() == 2
+
+
 def test_an_added_rule_can_use_derived_columns(spark):
     rules = [*STANDARD_RULES, Rule("night", "pickup_hour >= 6", "outside service hours")]
     rows = raw_rows(spark, [trip("05:00"), trip("06:00"), trip("04:00", fare_amount=0.0)])

@@ -2,7 +2,7 @@ from pathlib import Path
 
 import pytest
 
-from cabledger.operators.rules import STANDARD_RULES, Limits
+from cabledger.operators.rules import STANDARD_RULES, Limits, Rule
 from cabledger.plain_sql import plain_sql
 from cabledger.plans import export, queries, summary, transform
 from cabledger.plans.daily import Settings, run_stages
@@ -83,6 +83,11 @@ def test_audited_counts_equal_those_of_plain_sql(spark, awkward_folder):
     assert_matches_sql(entries, plain_sql("cleaning_counts"), awkward_folder)
 
 
+def test_two_rules_cannot_share_a_name():
+    with pytest.raises(ValueError, match="zero_distance"):
+        Settings(extra_rules=[Rule("zero_distance", "trip_distance > 1", "too short")])
+
+
 def test_stricter_limits_can_empty_a_month_of_the_clean_table(warehouse, files):
     run_stages(warehouse, Settings(files), ["ingest", "transform"])
     run_stages(warehouse, Settings(limits=Limits(min_fare=12)), ["transform"])

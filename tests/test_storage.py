@@ -156,6 +156,11 @@ def test_a_range_of_months_crosses_the_year():
     ]
 
 
+def test_a_range_of_months_cannot_run_backward():
+    with pytest.raises(ValueError, match="before"):
+        files_for_months("in/{month}.parquet", "2023-02", "2023-01")
+
+
 @pytest.mark.parametrize("label", ["2023-13", "2023-1", "../2023-01", "2023-01\n"])
 def test_a_label_must_be_a_month(label):
     with pytest.raises(ValueError):

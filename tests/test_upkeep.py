@@ -1,7 +1,7 @@
 import pytest
 
 from cabledger.operators.cleaning import clean
-from cabledger.plans import predictions, upkeep
+from cabledger.plans import predictions, transform, upkeep
 from cabledger.plans.runs import recorded_run
 from cabledger.schema import MONTH
 from cabledger.sources.table import Table
@@ -50,6 +50,33 @@ def test_compacting_keeps_the_rows_and_spares_tidy_months(spark, warehouse, monk
     assert data_files(f"{table.path}/{MONTH}=2023-02") == february
 
 
+@pytest.mark.parametrize(
+    ("table_name", "rebuild"),
+    [
+        ("clean", transform.rebuild_clean_table),
+        ("clean", upkeep.repair_clean_table),
+        (
+            "rejected_trips",
+            lambda run: transform.store_rejected_trips(run.warehouse, run.warehouse.raw.read()),
+        ),
+    ],
+)
+def test_a_stopped_compaction_does_not_undo_a_later_rebuild(
+    spark, warehouse, monkeypatch, table_name, rebuild
+):
+    table = getattr(warehouse, table_name)
+    table.append(clean_rows(spark, [trip(vendorid=1)] * 40).repartition(5))
+    stop_at_call(monkeypatch, Table, "replace_partitions", 1)
+    with pytest.raises(Stop):
+        upkeep.compact(table)
+
+    warehouse.raw.replace(raw_rows(spark, [trip(vendorid=2), trip(vendorid=2, fare_amount=0.0)]))
+    with recorded_run(warehouse, "test") as run:
+        rebuild(run)
+    upkeep.compact(table)
+    assert values(table.read(), "vendorid") == [2]
+
+
 def test_scores_come_from_the_latest_model_that_was_trained_in_full(spark, warehouse):
     slow = trip("08:00", "09:00", source_month="2023-02")
     warehouse.clean.replace(clean_rows(spark, [trip("08:00", "08:10")] * 3 + [slow]))
