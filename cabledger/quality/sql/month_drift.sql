@@ -1,27 +1,35 @@
 WITH measured AS (
-    SELECT source_month AS label, unnest(['fare_amount', 'trip_distance', 'duration']) AS measure,
-        unnest([fare_amount, trip_distance, trip_duration_minutes]) AS value
+    SELECT source_month AS month,
+        unnest(['fare_amount', 'trip_distance', 'duration']) AS measure,
+        unnest([fare_amount, trip_distance, trip_duration_minutes]) AS x
     FROM (${clean_trips})
 ),
 months AS (
-    SELECT label AS source_month, lag(label) OVER (ORDER BY label) AS previous_month
-    FROM (SELECT DISTINCT label FROM measured)
-    QUALIFY previous_month IS NOT NULL
+    SELECT month AS source_month, lag(month) OVER (ORDER BY month) AS previous_month
+    FROM (SELECT DISTINCT month FROM measured)
+),
+compared AS (
+    SELECT *, unnest([source_month, previous_month]) AS month
+    FROM months
+    WHERE previous_month IS NOT NULL
+),
+counted AS (
+    SELECT source_month, measure, previous_month, x,
+        count(*) FILTER (month = source_month) AS now,
+        count(*) FILTER (month = previous_month) AS earlier
+    FROM compared JOIN measured USING (month)
+    GROUP BY ALL
 ),
 shares AS (
     SELECT *,
-        count(*) FILTER (label = source_month) OVER up_to
-            / count(*) FILTER (label = source_month) OVER whole AS share,
-        count(*) FILTER (label = previous_month) OVER up_to
-            / count(*) FILTER (label = previous_month) OVER whole AS previous_share
-    FROM months
-    JOIN measured ON label IN (source_month, previous_month)
-    WINDOW whole AS (PARTITION BY source_month, measure),
-        up_to AS (PARTITION BY source_month, measure ORDER BY value)
+        sum(now) OVER (pair ORDER BY x) / sum(now) OVER pair AS share,
+        sum(earlier) OVER (pair ORDER BY x) / sum(earlier) OVER pair AS previous_share
+    FROM counted
+    WINDOW pair AS (PARTITION BY source_month, measure)
 )
 SELECT source_month, measure, previous_month,
-    avg(value) FILTER (label = source_month) AS mean_value,
-    avg(value) FILTER (label = previous_month) AS previous_mean,
+    sum(x * now) / sum(now) AS mean_value,
+    sum(x * earlier) / sum(earlier) AS previous_mean,
     max(abs(share - previous_share)) AS max_share_gap
 FROM shares
 GROUP BY ALL
