@@ -16,6 +16,7 @@ _SUMS = {f"sum_{column}": column for column in DAILY_MEANS.values()}
 
 
 def daily_totals_table(warehouse: Warehouse) -> Table:
+    """The stored counts and sums, one row per date."""
     return warehouse.table("analytics.daily_totals", "year")
 
 

@@ -50,7 +50,7 @@ def reversal_matching(raw: DataFrame) -> DataFrame:
 def settled_daily_fares(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Each day's clean trips and fares, and what is left of them without repeats and reversals.
 
-    The rules judge one row at a time, so the reports count a trip as often as it was delivered,
+    The rules see one row at a time, so the reports count a trip as often as it was delivered,
     and also if it was refunded. Here a row counts once, and each distinct reversal cancels one
     distinct clean charge of its ride.
     """

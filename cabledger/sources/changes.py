@@ -24,6 +24,11 @@ _REWRITE = "rewrite"
 def is_applied(table: Table, change: str) -> bool:
     """Whether the named change is in the table, after finishing one that a stop interrupted."""
     finish_interrupted(table)
+    return has_receipt(table, change)
+
+
+def has_receipt(table: Table, change: str) -> bool:
+    """Whether the named change was completed. This only looks, so any job may ask."""
     return table.files.exists(_receipt(table, change))
 
 

@@ -41,6 +41,7 @@ class CsvExport:
     spark: SparkSession = field(repr=False)
 
     def read(self) -> DataFrame:
+        """The exported rows, in their original types."""
         return read_csv(self.spark, self.path, self.schema)
 
 

@@ -28,18 +28,23 @@ class Dataset:
         self.new_months = (self.january, self.february)
 
     def raw(self) -> DataFrame:
+        """Every row of the raw table."""
         return self.spark.read.schema(RAW_SCHEMA).parquet(self.raw_path)
 
     def clean_trips(self) -> DataFrame:
+        """The raw rows that pass the standard rules, with the derived columns."""
         return clean(self.raw())
 
     def zones(self) -> DataFrame:
+        """The lookup table of locations."""
         return self.spark.read.schema(ZONE_SCHEMA).parquet(self.zones_path)
 
     def raw_rows_of(self, file: MonthlyFile) -> DataFrame:
+        """A monthly file's rows as the raw table would hold them."""
         return as_raw_rows(file.read(self.spark), TRIP_SCHEMA, file.month)
 
     def clean_trips_of(self, file: MonthlyFile) -> DataFrame:
+        """A monthly file's trips as the clean table would hold them."""
         return clean(self.raw_rows_of(file))
 
     def attached_warehouse(self) -> Warehouse:

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from cabledger.sources.filesystem import Files
 
+META_SUFFIX = ".meta"
+
 # Spark files an empty partition value under this name, and would read it back as null.
 _EMPTY_TEXT = "__HIVE_DEFAULT_PARTITION__"
 
@@ -31,7 +33,7 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
-        self.meta_path = f"{self.path}.meta"
+        self.meta_path = f"{self.path}{META_SUFFIX}"
         self._schema_path = f"{self.meta_path}/schema.json"
 
     @cached_property
@@ -39,9 +41,11 @@ class Table:
         return Files(self.spark, self.path)
 
     def exists(self) -> bool:
+        """Whether the table has been created, even if it has no rows."""
         return self.files.exists(self._schema_path)
 
     def schema(self) -> StructType:
+        """The recorded schema; raises :class:`MissingTableError` if there is no table."""
         if not self.exists():
             raise MissingTableError(f"no table at {self.path}")
         return StructType.fromJson(json.loads(self.files.read_text(self._schema_path)))
@@ -85,6 +89,7 @@ class Table:
         return value in self.partition_folders() and not self.read_partitions(value).isEmpty()
 
     def append(self, rows: DataFrame) -> None:
+        """Add rows. Where that could be repeated, use ``changes.append_once`` instead."""
         self.write_files(rows, self.path, "append")
 
     def replace(self, rows: DataFrame) -> None:

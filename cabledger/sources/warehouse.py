@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from cabledger.schema import MONTH
 from cabledger.sources.filesystem import Files
 from cabledger.sources.scratch import scratch_path
-from cabledger.sources.table import Table
+from cabledger.sources.table import META_SUFFIX, Table
 
 
 @dataclass(frozen=True)
@@ -53,10 +53,21 @@ class Warehouse:
         return cls(spark, scratch_path(spark, "warehouse"))
 
     def table(self, name: str, partition_by: str | None = None) -> Table:
+        """The table ``namespace.name``, which need not exist yet."""
         namespace, table = _split(name)
         return Table(self.spark, f"{self.root}/{namespace}/{table}", partition_by)
 
+    def table_names(self) -> list[str]:
+        """Every table that has been created, as ``namespace.name``."""
+        return [
+            f"{namespace}.{name.removesuffix(META_SUFFIX)}"
+            for namespace in self.files.names(self.root)
+            for name in self.files.names(f"{self.root}/{namespace}")
+            if name.endswith(META_SUFFIX)
+        ]
+
     def checkpoint_folder(self, stream: str) -> str:
+        """Where the stream of this name keeps its progress and state."""
         return f"{self.root}/checkpoints/{stream}"
 
     def create_namespaces(self) -> None:

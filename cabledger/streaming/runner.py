@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cabledger.schema import RAW_SCHEMA
-from cabledger.sources.changes import append_once, upsert_once
+from cabledger.sources.changes import append_once, has_receipt, upsert_once
 from cabledger.sources.filesystem import Files
 from cabledger.sources.table import Table
 from cabledger.sources.warehouse import Warehouse
@@ -41,6 +41,7 @@ class BatchId(NamedTuple):
 
     @property
     def name(self) -> str:
+        """The name under which a table keeps its receipt for the batch."""
         return f"{self.stream}-{self.number}"
 
 
@@ -87,6 +88,7 @@ def start(
     arrived and stops. ``settings`` apply to this stream only. The checkpoint and the tables
     that the sink writes belong together: neither can be reset without the other.
     """
+    _check_not_reset(warehouse, name)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
         rows.writeStream.outputMode(mode)
@@ -113,6 +115,15 @@ def replacing(table: Table, finish: Callable[[DataFrame], DataFrame] | None = No
     return lambda rows, _: table.replace(finish(rows) if finish else rows)
 
 
+def _check_not_reset(warehouse: Warehouse, name: str) -> None:
+    """A stream that starts over reuses its batch numbers, and new rows would pass for replays."""
+    if warehouse.files.exists(f"{warehouse.checkpoint_folder(name)}/offsets"):
+        return
+    for table in warehouse.table_names():
+        if has_receipt(warehouse.table(table), BatchId(name, 0).name):
+            raise RuntimeError(f"stream {name} has written to {table}, but its checkpoint is gone")
+
+
 def _consume(rows: DataFrame) -> None:
     """Compute a replayed batch whose rows are already stored, since that commits its state."""
     rows.write.format("noop").mode("overwrite").save()

@@ -30,22 +30,27 @@ _MERGE_SPELLS_EARLY = {
 
 
 def daily_summary_table(warehouse: Warehouse) -> Table:
+    """The table that :func:`track_daily_summary` keeps."""
     return warehouse.table("live.daily_summary", "year")
 
 
 def quality_counts_table(warehouse: Warehouse) -> Table:
+    """The table that :func:`track_quality_counts` keeps."""
     return warehouse.table("live.quality_counts")
 
 
 def pickup_ranking_table(warehouse: Warehouse) -> Table:
+    """The table that :func:`track_pickup_ranking` keeps."""
     return warehouse.table("live.pickup_ranking")
 
 
 def borough_demand_table(warehouse: Warehouse) -> Table:
+    """The table that :func:`track_borough_demand` keeps."""
     return warehouse.table("live.borough_demand", "month")
 
 
 def pickup_spells_table(warehouse: Warehouse) -> Table:
+    """The table that :func:`track_pickup_spells` keeps."""
     return warehouse.table("live.pickup_spells")
 
 

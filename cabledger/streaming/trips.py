@@ -21,10 +21,12 @@ from cabledger.streaming.runner import LARGE_STATE, BatchId, appending_to, arriv
 
 
 def first_seen_table(warehouse: Warehouse) -> Table:
+    """The table that :func:`pass_on_new_trips` appends to."""
     return warehouse.table("live.first_seen_trips")
 
 
 def reversal_alerts_table(warehouse: Warehouse) -> Table:
+    """The table that :func:`alert_on_reversals` appends to."""
     return warehouse.table("live.reversal_alerts")
 
 

@@ -131,6 +131,14 @@ def test_arriving_files_are_loaded_once_in_the_first_months_types(warehouse, tmp
     ]
 
 
+def test_a_stream_does_not_start_over_on_its_old_table(spark, warehouse, tmp_path, monkeypatch):
+    raw = arriving_files(spark, deliver(tmp_path, [trip()]))
+    trips.clean_arriving_trips(raw, warehouse).awaitTermination()
+    monkeypatch.setattr(warehouse, "checkpoint_folder", lambda name: str(tmp_path / "elsewhere"))
+    with pytest.raises(RuntimeError, match="analytics.clean_trips, but its checkpoint is gone"):
+        trips.clean_arriving_trips(raw, warehouse)
+
+
 def test_a_month_loaded_in_batch_is_not_streamed_again(spark, warehouse, tmp_path):
     warehouse.raw.replace(raw_rows(spark, [trip()]))
     january = MonthlyFile("2023-01", deliver(tmp_path, [trip()], TYPED))
