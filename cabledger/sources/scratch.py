@@ -4,7 +4,7 @@ import functools
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +13,6 @@ from cabledger.sources.filesystem import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Up to this many rows, starting a shuffle costs more than all the work that it would spread.
-SMALL_TABLE_ROWS = 100_000
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -40,9 +37,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, as a Parquet table in the shared folder, and read that instead.
 
     Several consumers then share one scan of the trips, and loops keep a short lineage that
-    survives lost executors. The plans that follow also get to know the true size: a table that
-    has proved small is broadcast in joins and grouped without a shuffle, any other is spread
-    over the cluster.
+    survives lost executors. Spark also gets to know the true size when it plans what follows.
     """
     stored, _ = materialize_measured(rows)
     return stored
@@ -50,13 +45,24 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """:func:`materialize`, also returning aggregates taken during the write, and ``rows``."""
-    spark, observation = rows.sparkSession, Observation()
-    path = scratch_path(spark, "rows")
-    named = (measure.alias(name) for name, measure in measures.items())
-    rows.observe(observation, F.expr("count(*) AS rows"), *named).write.parquet(path)
-    measured = observation.get
-    stored = spark.read.schema(rows.schema).parquet(path)
-    return (stored.coalesce(1) if measured["rows"] <= SMALL_TABLE_ROWS else stored), measured
+    return _store(rows, scratch_path(rows.sparkSession, "rows"), measures)
+
+
+class LoopState:
+    """The table that a loop rewrites in every pass. Only the latest version takes up space."""
+
+    def __init__(self):
+        self._latest = ExitStack()
+
+    def advance(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        """:func:`materialize_measured`, after which the version before is no longer readable."""
+        spark, version = rows.sparkSession, ExitStack()
+        parent = _own_folder(spark, shared_folder(spark))
+        folder = version.enter_context(Files(spark, parent).work_folder(parent))
+        stored = _store(rows, f"{folder}/rows", measures)
+        self._latest.close()
+        self._latest = version
+        return stored
 
 
 @contextmanager
@@ -68,6 +74,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _store(rows: DataFrame, path: str, measures: dict[str, Column]) -> tuple[DataFrame, dict]:
+    observation = Observation()
+    named = (measure.alias(name) for name, measure in measures.items())
+    rows.observe(observation, F.expr("count(*) AS rows"), *named).write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get
+
+
 @functools.cache
 def _own_folder(spark: SparkSession, parent: str) -> str:
     return Files(spark, parent).folder_until_exit(parent)

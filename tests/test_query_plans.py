@@ -6,7 +6,8 @@ import pytest
 
 from cabledger.quality import queries as quality
 from cabledger.reports import queries as reports
-from cabledger.sources.scratch import SMALL_TABLE_ROWS, materialize
+from cabledger.sources.filesystem import Files
+from cabledger.sources.scratch import LoopState, materialize
 from tests.support.discovery import queries_of
 from tests.support.trips import raw_rows, trip
 
@@ -66,7 +67,16 @@ def test_one_month_is_read_without_the_others(spark, warehouse, plan_of):
     assert warehouse.raw.read_partitions("2023-03").schema == february.schema
 
 
-def test_only_a_small_intermediate_table_is_grouped_without_a_shuffle(spark, plan_of):
-    for rows, is_spread in ((SMALL_TABLE_ROWS, False), (SMALL_TABLE_ROWS + 1, True)):
-        counts = materialize(spark.range(rows)).groupBy("id").count()
-        assert ("Exchange" in plan_of(counts)) == is_spread
+def test_a_small_intermediate_table_gets_the_plan_of_a_large_one(spark, plan_of):
+    plan = plan_of(materialize(spark.range(10)).groupBy("id").count())
+    assert "Exchange" in plan
+    assert "Coalesce" not in plan
+
+
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    state = LoopState()
+    first, _ = state.advance(spark.range(10))
+    files = first.inputFiles()
+    second, measured = state.advance(first.filter("id < 4"))
+    assert second.count() == measured["rows"] == 4
+    assert not any(Files(spark, path).exists(path) for path in files)
