@@ -7,18 +7,27 @@ of files called ``<name>.parquet``.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabledger.llm import mixing, packing, recipe
+from cabledger.llm import mixing, personal_data, recipe
+from cabledger.llm.embedding_duplicates import embedding_groups
 from cabledger.llm.language import learn_languages
 from cabledger.llm.main_text import main_text
+from cabledger.llm.near_duplicates import near_duplicate_groups
+from cabledger.llm.neighbours import nearest_neighbours
+from cabledger.llm.personal_data_kinds import CERTAIN_KINDS
+from cabledger.llm.pseudo_likelihood import train_masked_model
+from cabledger.llm.quality import train_quality_model
 from cabledger.llm.vocabulary import tokenizer_file
+from cabledger.sources.scratch import materialize
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies, by four-word shingles."""
+    return near_duplicate_groups(_table(spark, sf_dir, "documents"), shingle_words=4)
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
-    pieces = recipe.token_pieces(_table(spark, sf_dir, "documents"))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    listed = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
-    return packing.pack(listed, recipe.SEQUENCE_TOKENS)
+    return recipe.packing_list(_table(spark, sf_dir, "documents"))
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -27,6 +36,45 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's number of near copies, and its group."""
+    return embedding_groups(_table(spark, sf_dir, "embeddings"), min_cosine=0.95)
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the certain ones."""
+    found = personal_data.candidates("text").alias("found")
+    stored = materialize(_table(spark, sf_dir, "documents").select("doc_id", found))
+    spans = personal_data.fit_span_classifier(stored, "found").spans("found")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(some: Column | str) -> Column:
+        entries = F.transform(some, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    return stored.select("doc_id", spans.alias("spans")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in CERTAIN_KINDS),
+        F.sha2(listed(of_kind(*CERTAIN_KINDS)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's pseudo-log-likelihood and perplexity under a model of the whole corpus."""
+    documents = _table(spark, sf_dir, "documents")
+    scores = train_masked_model(documents).score("text")
+    return documents.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
+
+
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every twentieth vector, the twenty others with the largest inner product."""
+    vectors = _table(spark, sf_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0"), k=20).neighbours
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document, its source's target and the number of its words that the mix takes."""
     sizes, targets = recipe.sizes_and_targets(_table(spark, sf_dir, "documents"))
@@ -51,6 +99,16 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The quality of every document, by a model that has not seen the held-out third's labels."""
+    documents, held_out = _table(spark, sf_dir, "documents"), _held_out(folds=3, fold=1)
+    labels = _table(spark, sf_dir, "labels").filter(~held_out)
+    size_class = F.floor(F.log2("n_chars"))
+    score = train_quality_model(documents, labels, metadata=[size_class]).score("text")
+    scored = documents.select("doc_id", held_out, score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 

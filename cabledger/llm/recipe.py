@@ -1,6 +1,7 @@
 """The production settings that the ready-made queries and the corpus pipeline have in common."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cabledger.llm import mixing, packing
 from cabledger.llm.text import word_count
@@ -17,10 +18,13 @@ MIX_BUDGET = 1.5
 MAX_EPOCHS = 2
 
 
-def token_pieces(documents: DataFrame) -> DataFrame:
-    """The documents as token ids, in pieces that fit a training sequence."""
+def packing_list(documents: DataFrame) -> DataFrame:
+    """The place of every piece of the documents, with a checksum standing in for its token ids."""
     path = tokenizer_file(TOKENIZER)
-    return packing.cut_documents(documents, path, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    pieces = packing.cut_documents(documents, path, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    listed = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
+    return packing.pack(listed, SEQUENCE_TOKENS)
 
 
 def sizes_and_targets(documents: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cabledger.sources.scratch import materialize_measured
@@ -25,6 +25,14 @@ def lookup_table(keys: DataFrame) -> DataFrame:
     return F.broadcast(stored) if measured["rows"] <= BROADCAST_ROWS else stored
 
 
+def one_task_each(rows: DataFrame, groups: int, *key: str) -> GroupedData:
+    """Group rows that are few but costly. Spark would merge them into one task, going by bytes.
+
+    Spare partitions make it unlikely that two groups land in the same one.
+    """
+    return rows.repartition(4 * groups, *key).groupBy(*key)
+
+
 def with_position(
     rows: DataFrame, key: str, order: Column, weight: Column, ties: Sequence[str] = ()
 ) -> DataFrame:
@@ -43,7 +51,7 @@ def with_position(
         weight.alias("weight"),
     )
 
-    def before(window: Window) -> Column:
+    def before(window: WindowSpec) -> Column:
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return F.sum("weight").over(so_far) - F.col("weight")
 
