@@ -42,16 +42,16 @@ def link_within_groups(
         schema = "group long, node long, root long, stray_weight long"
         return in_order.mapInArrow(partial(_link_tiles, matcher), schema)
 
-    def tiled(rows: DataFrame, tiles: Column, is_anchor: Column) -> DataFrame:
-        tile = F.explode(tiles).alias("tile")
-        return rows.select("group", tile, "node", "payload", "weight", is_anchor.alias("anchor"))
+    def tiled(rows: DataFrame, tiles: Column, is_anchor: Column | None = None) -> DataFrame:
+        tile, anchor = F.explode(tiles).alias("tile"), F.lit(is_anchor).cast("boolean")
+        return rows.select("group", tile, "node", "payload", "weight", anchor.alias("anchor"))
 
     blocks = F.ceil(F.col("total_weight") / block_weight)
     block = block_among(blocks)
     later_blocks = F.sequence(F.least(F.lit(1), blocks - 1), blocks - 1)
     first_tiles = F.when(block == 0, later_blocks).otherwise(F.array(block))
     first, measured = materialize_measured(
-        linked(tiled(members, first_tiles, (block == 0) & (blocks > 2))),
+        linked(tiled(members, first_tiles, F.when(blocks > 2, block == 0))),
         strays=F.count("stray_weight"),
     )
     if not measured["strays"]:
@@ -59,15 +59,14 @@ def link_within_groups(
 
     strays = first.dropna(subset="stray_weight")
     stray_blocks = F.ceil(F.sum("stray_weight") / block_weight).alias("stray_blocks")
-    unsettled = materialize(members.join(materialize(strays.groupBy("group").agg(stray_blocks)), "group"))
+    unsettled_groups = materialize(strays.groupBy("group").agg(stray_blocks))
+    unsettled = materialize(members.join(unsettled_groups, "group"))
     own_row = F.transform(later_blocks, lambda j: block_among(F.col("stray_blocks")) * blocks + j)
     every_row = F.sequence(F.lit(0), F.col("stray_blocks") - 1)
     own_column = F.transform(every_row, lambda i: i * blocks + block)
-    second = linked(
-        tiled(unsettled.join(strays, ["group", "node"], "semi"), own_row, F.lit(False)).union(
-            tiled(unsettled.filter(block > 0), own_column, F.lit(False))
-        )
-    )
+    stray_members = unsettled.join(strays, ["group", "node"], "semi")
+    later_members = unsettled.filter(block > 0)
+    second = linked(tiled(stray_members, own_row).union(tiled(later_members, own_column)))
     return first.union(second).select("node", "root")
 
 
@@ -98,7 +97,10 @@ def _link_tiles(
 
 
 def _link_tile(matcher: Callable[[list], Matches], tile: list[tuple]) -> Iterator[tuple]:
-    """Tie each member to the first of its component, and mark those outside the main family."""
+    """Tie each member to the first of its component, and mark those outside the main family.
+
+    Anchors are the members of the group's first block. Where the flag is null, nothing follows.
+    """
     groups, _, nodes, payloads, weights, anchors = zip(*tile, strict=True)
     matches = matcher(list(payloads))
     roots = spanning_roots(np.arange(len(nodes)), matches).tolist()
@@ -107,6 +109,6 @@ def _link_tile(matcher: Callable[[list], Matches], tile: list[tuple]) -> Iterato
         # Every tile of the group has the same anchors, and so picks the same family.
         family = roots[np.bincount(spanning_roots(np.flatnonzero(anchors), matches)).argmax()]
     for i, root in enumerate(roots):
-        is_stray = family is not None and root != family and not anchors[i]
+        is_stray = anchors[i] is False and root != family
         if root != i or is_stray:
             yield groups[i], nodes[i], nodes[root], weights[i] if is_stray else None

@@ -153,8 +153,9 @@ def _confirmed_links(
 ) -> DataFrame:
     """Links among the variants of each cluster that hold on their full sets."""
     heads = clusters.select(F.col("root").alias("node"), "root").distinct()
-    # Each text also weighs a fixed amount, which bounds the number of short ones in a block.
-    weight = F.col("n_shingles") + SHINGLES_PER_BLOCK // SKETCHES_PER_BLOCK
+    # A fixed part bounds the number of short texts in a block. No text counts for more than one.
+    fixed_part = SHINGLES_PER_BLOCK // SKETCHES_PER_BLOCK
+    weight = F.least(F.col("n_shingles") + fixed_part, F.lit(SHINGLES_PER_BLOCK))
     suspects = lookup_table(
         clusters.union(heads)
         .join(variants, "node")
