@@ -82,7 +82,9 @@ def embedding_groups(
     names = materialize(nodes.groupBy("root").agg(F.min("first_id").alias("component_id")))
     linked = usable.join(nodes, "embedding").join(names, "root")
     own_id = F.col("vec_id").cast("long")
-    alone = vectors.filter(own_id.isNull() | ~is_usable("embedding")).select(own_id, F.lit(0), own_id)
+    alone = vectors.filter(own_id.isNull() | ~is_usable("embedding")).select(
+        own_id, F.lit(0).alias("n_links"), own_id.alias("component_id")
+    )
     everyone = linked.select("vec_id", "n_links", "component_id").union(alone)
     return everyone.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
