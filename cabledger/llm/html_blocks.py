@@ -36,6 +36,8 @@ _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 _PAGE_STATE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# No character has such a number, and Python refuses to read one of thousands of digits.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Place(NamedTuple):
@@ -59,7 +61,7 @@ class Block(NamedTuple):
 def blocks_of(html: str) -> list[Block]:
     """The blocks in page order, with references decoded and white space collapsed."""
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     reader.close()
     return reader.blocks
 
