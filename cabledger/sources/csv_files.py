@@ -31,6 +31,9 @@ _TIME_FORMATS = {
 # Text may hold line breaks, so a reader cannot split a file. This keeps one to about 200 MB.
 _ROWS_PER_FILE = 1_000_000
 
+# The parts of a single file pass through this process, so a larger report is refused.
+MAX_SINGLE_FILE_BYTES = 256 << 20
+
 
 @dataclass(frozen=True)
 class CsvExport:
@@ -70,8 +73,11 @@ def write_csv_file(rows: DataFrame, parent: str, name: str) -> CsvExport:
     with files.work_folder(f"{parent}/.parts") as parts:
         _writer(rows).mode("append").csv(parts, header=False, compression="none")
         in_order = sorted(files.names(parts), key=lambda part: int(part.split("-")[1]))
-        files.write_text(path, _header(rows.columns), (f"{parts}/{part}" for part in in_order))
-    return CsvExport(path, rows.schema, rows.sparkSession)
+        _, size = files.usage(parts)
+        if size <= MAX_SINGLE_FILE_BYTES:
+            files.write_text(path, _header(rows.columns), (f"{parts}/{part}" for part in in_order))
+            return CsvExport(path, rows.schema, rows.sparkSession)
+    raise ValueError(f"{name} has {size} bytes, too many for one file; export it as a folder")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -81,7 +87,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.options(**_DIALECT, **_TIME_FORMATS)
+    # Unquoted, a lone null would be an empty line, which writers and readers both skip.
+    return rows.write.options(**_DIALECT, **_TIME_FORMATS, quoteAll=len(rows.columns) == 1)
 
 
 def _header(columns: list[str]) -> str:

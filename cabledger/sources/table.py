@@ -1,7 +1,7 @@
 """A stored Parquet table, and the ways in which jobs write to one."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import cached_property
 from urllib.parse import unquote
 
@@ -16,6 +16,10 @@ META_SUFFIX = ".meta"
 # Spark files an empty partition value under this name, and would read it back as null.
 _EMPTY_TEXT = "__HIVE_DEFAULT_PARTITION__"
 
+# Spark swaps in a partition only once it is written in full, but empties a plain folder first. So
+# a table without a partition column keeps all its files in this one partition.
+_SOLE_COLUMN, _SOLE_VALUE = "table_part", "all"
+
 
 class MissingTableError(LookupError):
     """A job needs a table that no earlier job has created."""
@@ -84,6 +88,17 @@ class Table:
                 folders["" if value == _EMPTY_TEXT else unquote(value)] = f"{self.path}/{name}"
         return folders
 
+    def versions(self) -> dict[str, str]:
+        """For each partition, a text that changes whenever its files do.
+
+        Files never change and get new names, so an append shows in their number and a rewrite in
+        any one name. That takes two requests per partition, however many files it has.
+        """
+        return {
+            value: f"{self.files.usage(folder)} {self.files.first_name(folder)}"
+            for value, folder in self.partition_folders().items()
+        }
+
     def has_rows(self, value: str) -> bool:
         """Whether a partition holds any row. A missing table holds none."""
         return value in self.partition_folders() and not self.read_partitions(value).isEmpty()
@@ -95,13 +110,10 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table.
 
-        A partitioned table keeps its earlier rows until all new ones are written, so a
-        rebuild that fails leaves it as it was.
+        The earlier rows stay until all new ones are written, so readers do not find the table
+        empty meanwhile, and a write that fails leaves it as it was.
         """
-        if self.partition_by:
-            self._replace_folders(self.partition_folders().values(), rows)
-        else:
-            self.write_files(rows, self.path, "overwrite")
+        self._replace_folders([f"{self.path}/{name}" for name in self.files.names(self.path)], rows)
         if self.schema() != rows.schema.toNullable():
             self._record_schema(rows.schema)
 
@@ -120,13 +132,19 @@ class Table:
         """
         tagged = rows.withColumn(self.partition_by, F.lit(value))
         self.create_if_absent(tagged.schema)
-        folder = self.partition_folders().get(value)
-        self._replace_folders([folder] if folder else [], tagged.to(self.schema()))
+        self.replace_listed_partitions([value], tagged.to(self.schema()))
+
+    def replace_listed_partitions(self, values: Collection[str], rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of some partitions, also of those that get no row."""
+        folders = self.partition_folders()
+        self._replace_folders([folders[value] for value in folders if value in values], rows)
 
     def write_files(self, rows: DataFrame, folder: str, mode: str, **options: str) -> None:
         """Write rows to a folder in this table's layout, creating the table if it is absent."""
         self.create_if_absent(rows.schema)
-        rows.write.options(**options).parquet(folder, mode, self.partition_by)
+        if not self.partition_by:
+            rows = rows.withColumn(_SOLE_COLUMN, F.lit(_SOLE_VALUE))
+        rows.write.options(**options).parquet(folder, mode, self.partition_by or _SOLE_COLUMN)
 
     def _read_folders(self, *folders: str) -> DataFrame:
         schema = self.schema()
@@ -134,7 +152,7 @@ class Table:
             return self.spark.range(0).to(schema)
         reader = self.spark.read.schema(schema)
         if not self.partition_by:
-            return reader.parquet(*folders)
+            return reader.parquet(*folders, recursiveFileLookup=True)
         rows = reader.option("basePath", self.path).parquet(*folders)
         if self.files.exists(f"{self.path}/{self.partition_by}={_EMPTY_TEXT}"):
             rows = rows.fillna("", [self.partition_by])
@@ -169,6 +187,9 @@ class ReadOnlyTable(Table):
     def schema(self) -> StructType:
         return self._schema
 
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self._schema).parquet(self.path)
+
     def create_if_absent(self, schema: StructType) -> None:
         """Every write starts here, and is refused."""
         raise PermissionError(f"the table at {self.path} is read-only")

@@ -44,13 +44,18 @@ def test_labels_come_back_exactly(spark, warehouse):
     assert values(warehouse.raw.read(), MONTH) == sorted(warehouse.raw.partitions()) == labels
 
 
-def test_a_failed_rebuild_leaves_the_table_as_it_was(spark, warehouse, tmp_path):
-    warehouse.raw.replace(months(spark, "2023-01"))
-    before = data_files(warehouse.raw.path)
+@pytest.mark.parametrize("partition_by", [MONTH, None])
+def test_a_failed_rebuild_leaves_the_table_as_it_was(spark, warehouse, tmp_path, partition_by):
+    table = warehouse.table("some.trips", partition_by)
+    table.replace(months(spark, "2023-01"))
+    before = data_files(table.path)
     rows = spark.read.parquet(deliver(tmp_path, [trip(), trip(vendorid=6)]))
     with pytest.raises(Exception, match=FAILURE):
-        warehouse.raw.replace(failing_where(rows, "vendorid = 6"))
-    assert data_files(warehouse.raw.path) == before
+        table.replace(failing_where(rows, "vendorid = 6"))
+    assert data_files(table.path) == before
+    assert table.read().schema == RAW_SCHEMA
+    table.replace(months(spark))
+    assert table.read().isEmpty()
 
 
 def test_a_month_can_be_replaced_by_nothing(spark, warehouse):
@@ -133,6 +138,20 @@ def test_csv_gives_back_every_value(spark, tmp_path):
     assert sorted(repr(tuple(row)) for row in found) == sorted(map(repr, expected))
 
 
+@pytest.mark.parametrize("write", [write_csv_folder, write_csv_file])
+@pytest.mark.parametrize("column", ["passenger_count", "store_and_fwd_flag", "tpep_pickup_datetime"])
+def test_a_report_of_one_column_keeps_its_nulls(spark, tmp_path, write, column):
+    report = raw_rows(spark, [trip() | {column: None}, trip(), trip() | {column: None}]).select(column)
+    assert values(write(report, str(tmp_path), "report").read(), column) == values(report, column)
+
+
+def test_a_large_report_is_refused_as_one_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cabledger.sources.csv_files.MAX_SINGLE_FILE_BYTES", 100)
+    with pytest.raises(ValueError, match="as a folder"):
+        write_csv_file(spark.range(1000), str(tmp_path), "report")
+    assert not list(tmp_path.rglob("*.csv"))
+
+
 def test_a_report_file_keeps_its_order_over_many_parts(spark, tmp_path, session_settings):
     session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     report = spark.range(50).select("id", F.lit(None).cast("string").alias("a,b"))
