@@ -8,7 +8,7 @@ out although neither value does alone.
 from itertools import product
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.functions import clock
@@ -29,8 +29,8 @@ ANOMALY_SCORE = 6.0
 # not, count as the standard one.
 _TARIFFS = (STANDARD_RATE, FLAT_AIRPORT_RATE, OUTER_AIRPORT_RATE, NEGOTIATED_RATE)
 
-# A tariff with fewer trips than this borrows the pattern of the most common one.
-_MIN_TRIPS = 30
+# Each tariff's pattern is drawn toward that of all trips, as if it had this many of those too.
+_PRIOR_TRIPS = 5
 
 # No measure is taken to be more exact than 5%, or a flat fare would tolerate no change at all.
 _NOISE_VARIANCE = 0.05**2
@@ -95,21 +95,25 @@ def _fit(measured: DataFrame) -> DataFrame:
     )
     if not moments:
         raise ValueError("there are no trips to learn from")
-    most_common = max(moments, key=lambda row: (row.trips, row.tariff))
-    well_known = {row.tariff: row for row in moments if row.trips >= _MIN_TRIPS}
+    trips = {row.tariff: row.trips for row in moments}
+    sums = {row.tariff: row.trips * np.array(row.means + row.products) for row in moments}
+    prior = _PRIOR_TRIPS * sum(sums.values()) / sum(trips.values())
+    shrunk = {t: (sums.get(t, 0) + prior) / (trips.get(t, 0) + _PRIOR_TRIPS) for t in _TARIFFS}
     return inline_table(
         measured.sparkSession,
-        [(tariff, *_pattern(well_known.get(tariff, most_common))) for tariff in _TARIFFS],
+        [(tariff, *_pattern(shrunk[tariff])) for tariff in _TARIFFS],
         tariff="bigint",
         **dict.fromkeys(_PATTERN, "double"),
     )
 
 
-def _pattern(moments: Row) -> list[float]:
+def _pattern(moments: np.ndarray) -> list[float]:
+    """The pattern for the means of the logarithms, followed by the means of their products."""
     size = len(MEASURES)
-    covariance = np.reshape(moments.products, (size, size)) - np.outer(moments.means, moments.means)
+    means, products = np.split(moments, [size])
+    covariance = products.reshape(size, size) - np.outer(means, means)
     precision = np.linalg.inv(covariance + np.eye(size) * _NOISE_VARIANCE)
-    return [*moments.means, *precision.ravel().tolist()]
+    return [*means.tolist(), *precision.ravel().tolist()]
 
 
 def _score(measured: DataFrame, patterns: DataFrame) -> DataFrame:

@@ -17,18 +17,22 @@ _DAY_HOURS = 24
 _HOUR_PRIOR_TRIPS = 10.0
 _CELL_PRIOR_TRIPS = 100.0
 
-# An hour with more than this many times the trips of the same hour on any other day, and a few
-# more, is a one-off: a concert, or a record that was sent over and over.
-_ONE_OFF_FACTOR = 2
-_ONE_OFF_MARGIN = 3
+# Added to an hour's median before bursts are judged, so that a few trips are never one.
+_QUIET_MARGIN = 1.5
 
 
-def forecast_week(trips: DataFrame, start: date, half_life_days: float = 56.0) -> DataFrame:
+def forecast_week(
+    trips: DataFrame, start: date, half_life_days: float = 56.0, burst_factor: float = 2.0
+) -> DataFrame:
     """``forecast_trips`` and ``last_week_trips`` per location for the 168 hours from ``start``.
 
     Only trips before ``start`` are used, recent ones more than old ones. Most locations are too
     quiet to show a weekly pattern. So each gets its share of the whole city's week, corrected
     by its own hours of the day, and then of the week, as far as it has trips to show for them.
+
+    A concert, or a record that was sent over and over, should not shape every coming week. So an
+    hour counts for at most about ``burst_factor`` times the median of that hour over all weeks,
+    however many there are. An infinite factor counts every trip.
     """
     cells = materialize(_past_hours(trips, start))
     # Stray dates get no weight: they would pass for days on which hardly anybody rode.
@@ -40,14 +44,21 @@ def forecast_week(trips: DataFrame, start: date, half_life_days: float = 56.0) -
         .withColumn("weeks_observed", F.count("*").over(Window.partitionBy("day")))
     )
     days_observed = service_days.groupBy("day").agg(F.sum("weight").alias("days_observed"))
+    # Weeks without a trip in that hour have no entry, and would stand at the end of the list.
+    median = F.zeroifnull(F.get("weeks.trips", F.expr("INT((weeks_observed - 1) DIV 2)")))
+    most = (median + _QUIET_MARGIN) * burst_factor
+    seen = F.aggregate("weeks", F.lit(0.0), lambda s, w: s + F.least(w.trips, most) * w.weight)
+    weighted = F.when(F.col("weight").isNotNull(), F.struct("trips", "weight"))
     observed = (
         cells.join(service_days, ["age", "day"], "left")
         .groupBy("pickup_location_id", "day", "hour")
         .agg(
-            # It takes a second week to tell a one-off from a weekly event.
-            F.expr("sum(IF(weeks_observed > 1, recurring_trips, trips) * weight) AS seen"),
+            F.sort_array(F.collect_list(weighted), asc=False).alias("weeks"),
+            F.max("weeks_observed").alias("weeks_observed"),
             F.sum(F.when(F.col("age") <= _WEEK_DAYS, F.col("trips"))).alias("last_week_trips"),
         )
+        .withColumn("seen", seen)
+        .drop("weeks", "weeks_observed")
     )
     week = (
         cells.select("pickup_location_id")
@@ -72,27 +83,18 @@ def forecast_week(trips: DataFrame, start: date, half_life_days: float = 56.0) -
 
 
 def _past_hours(trips: DataFrame, start: date) -> DataFrame:
-    """``trips`` per location, ``age`` in days and ``hour``, and how many are no one-off.
+    """``trips`` per location, ``age`` in days and ``hour``.
 
     ``day`` is the day of the forecast week, from 0, that has the same weekday.
     """
     series = ("pickup_location_id", "hour")
-    busiest_days = (
-        Window.partitionBy(*series)
-        .orderBy(F.desc("trips"))
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    runner_up = F.coalesce(F.nth_value("trips", 2).over(busiest_days), F.lit(0))
-    one_off_from = runner_up * _ONE_OFF_FACTOR + _ONE_OFF_MARGIN
     return (
         trips.where(F.col(ORIGIN).isNotNull() & (F.col("pickup_date") < start))
         .withColumnsRenamed({ORIGIN: "pickup_location_id", "pickup_hour": "hour"})
         .groupBy(*series, "pickup_date", MONTH)
         .agg(F.count("*").alias("trips"))
-        .repartition(*series)
         .groupBy(*series, F.datediff(F.lit(start), "pickup_date").alias("age"))
         .agg(F.sum("trips").alias("trips"), F.max(delivered_on_time()).alias("on_time"))
-        .withColumn("recurring_trips", F.least("trips", one_off_from))
         .withColumn("day", F.pmod(-F.col("age"), F.lit(_WEEK_DAYS)))
     )
 

@@ -2,12 +2,18 @@
 
 All three are regularized linear models from Spark ML over the same kind of features: a
 piecewise linear curve in the logarithm of the trip's size (miles or fare), and one effect
-each for the time of day and both locations. The features are discrete, so training trips are
-first merged into weighted cells, whose number stops growing long before the trips do.
+each for the time of day and both locations. For training, sizes are rounded and trips are
+merged into weighted cells, whose number stops growing long before the trips do.
+
+No size is cut off or replaced. The curves bend again beyond the longest real rides, so the data
+teach what a meter fault of a thousand miles means.
 """
 
+import logging
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -18,68 +24,101 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.operators.rules import Limits
-from cabledger.schema import CARD, CASH, DESTINATION, DURATION, MAX_PLAUSIBLE_MILES, ORIGIN
+from cabledger.schema import CARD, CASH, DESTINATION, DURATION, ORIGIN
 from cabledger.sources.scratch import cached, materialize_measured
 
+log = logging.getLogger(__name__)
+
 # An effect is held back as if this many trips had shown it to be zero.
 _PRIOR_TRIPS = 10.0
 _SIZE_STEPS_PER_DOUBLING = 6
 _HASHED_FEATURES = 1 << 14
-_SOLVER_STEPS = 30
 _CATEGORIES = ("origin", "destination", "hour", "day_part", "weekend")
 
-_MAX_PLAUSIBLE_FARE = 250.0
+# Sizes are measured in doublings from the typical one, on a scale that levels off toward this many.
+_FARTHEST_DOUBLINGS = 8.0
+
+# An amount of this many times what is expected is believed by half.
+_DOUBTFUL_FACTOR = 12.0
+
+
+@dataclass(frozen=True)
+class Solver:
+    """A fit ends once a step improves it by less than ``tolerance``.
+
+    One that has not got there after ``max_steps`` is stored as it is, with a warning in the log.
+    """
+
+    tolerance: float = 1e-5
+    max_steps: int = 500
 
 
 @dataclass(frozen=True)
 class _Size:
-    """The column that says how big a trip is, its plausible range, and where its curve bends."""
+    """The column that says how big a trip is, and where its curve bends."""
 
     column: str
     typical: float
     bends: tuple[float, ...]
-    least: float
-    greatest: float
 
+    def doublings(self, value: Column) -> Column:
+        """NaN counts as infinitely large, and zero as infinitely small."""
+        plain = F.coalesce(F.log2(F.nanvl(value, F.lit(math.inf)) / self.typical), F.lit(-math.inf))
+        return F.tanh(plain / _FARTHEST_DOUBLINGS) * _FARTHEST_DOUBLINGS
 
-_MILES = _Size("trip_distance", 2.0, (1.0, 8.0), 0.05, MAX_PLAUSIBLE_MILES)
-_FARE = _Size("fare_amount", 12.0, (25.0,), 2.0, _MAX_PLAUSIBLE_FARE)
 
+_MILES = _Size("trip_distance", 2.0, (1.0, 8.0, 40.0))
+_FARE = _Size("believed_fare", 12.0, (25.0,))
 
-def fit_duration(trips: DataFrame, path: str) -> None:
+
+def fit_duration(trips: DataFrame, path: str, solver: Solver = Solver()) -> None:
     """Learn durations from clean trips, and store the model at a new ``path``.
 
     The model works on a log scale, where traffic acts as a factor and long delays weigh less.
     """
-    _fit(LinearRegression(solver="l-bfgs"), trips, _MILES, F.log1p(DURATION), path)
+    _fit(LinearRegression(solver="l-bfgs"), _cells(trips, _MILES, F.log1p(DURATION)), path, solver)
 
 
 def with_predicted_minutes(trips: DataFrame, path: str, limits: Limits = Limits()) -> DataFrame:
     """Add ``predicted_minutes``, from 0 up to the duration limit, by the stored model."""
-    minutes = _within(F.expm1("prediction"), 0.0, limits.max_minutes)
+    minutes = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(limits.max_minutes))
     scored = LinearRegressionModel.load(path).transform(_encode(_describe(trips, _MILES), _MILES))
     return scored.select(*trips.columns, minutes.alias("predicted_minutes"))
 
 
-def fit_tip(trips: DataFrame, path: str) -> None:
-    """Learn the tip's share of the fare from card trips, and store the model at a new ``path``."""
-    tipped = trips.where((F.col("payment_type") == CARD) & (F.col("tip_amount") >= 0))
-    share = _within(F.try_divide("tip_amount", "fare_amount"), 0.0, 1.0)
-    _fit(LinearRegression(solver="l-bfgs"), tipped, _FARE, share, path)
+def fit_tip(trips: DataFrame, path: str, solver: Solver = Solver()) -> None:
+    """Learn the tip's share of the fare from card trips, and store the model at a new ``path``.
+
+    A second model learns what a distance and route usually cost. It tells a large real fare, on
+    which people tip in proportion, from a meter fault, on which they do not.
+    """
+    is_finite = F.greatest("fare_amount", "tip_amount") < math.inf
+    tipped = trips.where((F.col("payment_type") == CARD) & (F.col("tip_amount") >= 0) & is_finite)
+    fares = _cells(tipped, _MILES, F.log1p(F.abs("fare_amount")))
+    _fit(LinearRegression(solver="l-bfgs"), fares, f"{path}/fare", solver)
+
+    # Trips weigh by their fare, or a usual tip on a fare of one cent would outweigh all others.
+    fare = F.col(_FARE.column)
+    share = _believed(F.col("tip_amount"), fare) / fare
+    paid = _with_believed_fare(tipped, path).where(fare > 0)
+    shares = _cells(paid, _FARE, share, weight=fare / _FARE.typical)
+    _fit(LinearRegression(solver="l-bfgs"), shares, f"{path}/share", solver)
 
 
 def with_estimated_tip(trips: DataFrame, path: str) -> DataFrame:
     """Add ``estimated_tip``: what a card payer would tip on such a trip, by the stored model."""
-    tip = _within(F.col("prediction"), 0.0, 1.0) * _plausible(_FARE)
-    scored = LinearRegressionModel.load(path).transform(_encode(_describe(trips, _FARE), _FARE))
+    described = _describe(_with_believed_fare(trips, path), _FARE)
+    scored = LinearRegressionModel.load(f"{path}/share").transform(_encode(described, _FARE))
+    tip = F.greatest(F.col("prediction") * F.col(_FARE.column), F.lit(0.0))
     return scored.select(*trips.columns, tip.alias("estimated_tip"))
 
 
-def fit_cash_payment(trips: DataFrame, path: str) -> None:
+def fit_cash_payment(trips: DataFrame, path: str, solver: Solver = Solver()) -> None:
     """Learn to tell cash from card trips, and store the model at a new ``path``."""
     known = trips.where(F.col("payment_type").isin(CARD, CASH))
     is_cash = (F.col("payment_type") == CASH).cast("double")
-    _fit(LogisticRegression(family="binomial"), known, _MILES, is_cash, path, ["payment_type"])
+    cells = _cells(known, _MILES, is_cash, classes=["payment_type"])
+    _fit(LogisticRegression(family="binomial"), cells, path, solver)
 
 
 def with_cash_probability(trips: DataFrame, path: str) -> DataFrame:
@@ -89,36 +128,51 @@ def with_cash_probability(trips: DataFrame, path: str) -> DataFrame:
     return scored.select(*trips.columns, of_cash.alias("cash_probability"))
 
 
-def _fit(
-    estimator: Estimator,
+class _Cells(NamedTuple):
+    """Rows with ``features``, ``label`` and ``weight``, and the sum of the weights."""
+
+    rows: DataFrame
+    weight: float
+
+
+def _cells(
     trips: DataFrame,
     size: _Size,
     label: Column,
-    path: str,
-    classes: list[str] | None = None,
-) -> None:
+    weight: Column | float = 1.0,
+    classes: Sequence[str] = (),
+) -> _Cells:
+    rounded = F.rint(F.col("size") * _SIZE_STEPS_PER_DOUBLING) / _SIZE_STEPS_PER_DOUBLING
+    total = F.sum(F.lit(weight))
     cells, totals = materialize_measured(
         _describe(trips, size)
-        .groupBy(*_CATEGORIES, "size_step", *(classes or []))
-        .agg(F.avg(label).alias("label"), F.count("*").alias("weight")),
-        trips=F.sum("weight"),
+        .groupBy(*_CATEGORIES, rounded.alias("size"), *classes)
+        .agg((F.sum(label * weight) / total).alias("label"), total.alias("weight")),
+        weight=F.sum("weight"),
     )
-    if not totals["trips"]:
+    if not totals["weight"]:
         raise ValueError("there are no trips to learn from")
+    return _Cells(_encode(cells, size).select("features", "label", "weight"), totals["weight"])
+
+
+def _fit(estimator: Estimator, cells: _Cells, path: str, solver: Solver) -> None:
     estimator.setParams(
         weightCol="weight",
-        regParam=_PRIOR_TRIPS / totals["trips"],
+        regParam=_PRIOR_TRIPS / cells.weight,
         standardization=False,
-        maxIter=_SOLVER_STEPS,
+        tol=solver.tolerance,
+        maxIter=solver.max_steps,
     )
     # Spark ML reads its input three times, and hashing is the costly part of that.
-    with cached(_encode(cells, size).select("features", "label", "weight")) as encoded:
-        estimator.fit(encoded).save(path)
+    with cached(cells.rows) as encoded:
+        model = estimator.fit(encoded)
+    if model.summary.totalIterations >= solver.max_steps:
+        log.warning("the model at %s has not converged in %d steps", path, solver.max_steps)
+    model.save(path)
 
 
 def _describe(trips: DataFrame, size: _Size) -> DataFrame:
-    """Add the discrete features. A null location simply has no effect."""
-    step = F.rint(F.log2(_plausible(size) / size.typical) * _SIZE_STEPS_PER_DOUBLING)
+    """Add the features. A null location simply has no effect."""
     return trips.withColumns(
         {
             "origin": F.col(ORIGIN),
@@ -126,33 +180,35 @@ def _describe(trips: DataFrame, size: _Size) -> DataFrame:
             "hour": F.col("pickup_hour"),
             "day_part": F.floor(F.col("pickup_hour") / 4),
             "weekend": F.weekday("pickup_date") >= 5,
-            "size_step": step.cast("int"),
+            "size": size.doublings(F.col(size.column)),
         }
     )
 
 
 def _encode(described: DataFrame, size: _Size) -> DataFrame:
     """Add the ``features`` vector. Hashing needs no vocabulary, so unseen locations are fine."""
-    doublings = F.col("size_step") / _SIZE_STEPS_PER_DOUBLING
-    curve = {"size": doublings}
-    for number, bend in enumerate(size.bends):
-        past_bend = doublings - math.log2(bend / size.typical)
-        curve[f"size_past_bend_{number}"] = F.greatest(past_bend, F.lit(0.0))
+    past_bends = {
+        f"size_past_bend_{number}": F.greatest(F.col("size") - size.doublings(F.lit(bend)), F.lit(0))
+        for number, bend in enumerate(size.bends)
+    }
     hasher = FeatureHasher(
-        inputCols=[*curve, *_CATEGORIES],
+        inputCols=["size", *past_bends, *_CATEGORIES],
         categoricalCols=list(_CATEGORIES),
         outputCol="features",
         numFeatures=_HASHED_FEATURES,
     )
-    return hasher.transform(described.withColumns(curve))
+    return hasher.transform(described.withColumns(past_bends))
 
 
-def _plausible(size: _Size) -> Column:
-    """The trip's size; an absurdly large one is a meter fault and says nothing about the trip."""
-    value = F.col(size.column)
-    raised = F.greatest(value, F.lit(size.least))
-    return F.when(value <= size.greatest, raised).otherwise(size.typical)
+def _with_believed_fare(trips: DataFrame, path: str) -> DataFrame:
+    encoded = _encode(_describe(trips, _MILES), _MILES)
+    scored = LinearRegressionModel.load(f"{path}/fare").transform(encoded)
+    fare = _believed(F.col("fare_amount"), F.exp("prediction"))
+    return scored.select(*trips.columns, fare.alias(_FARE.column))
 
 
-def _within(value: Column, low: float, high: float) -> Column:
-    return F.least(F.greatest(value, F.lit(low)), F.lit(float(high)))
+def _believed(amount: Column, expected: Column) -> Column:
+    """The amount itself up to several times the expected one, then smoothly back to that."""
+    excess = F.greatest(F.log(amount / expected), F.lit(0.0))
+    doubt = 1 - 1 / (1 + (excess / math.log(_DOUBTFUL_FACTOR)) ** 8)
+    return F.nanvl(amount * F.exp(-excess * doubt), expected)

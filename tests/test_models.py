@@ -10,12 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabledger.models import anomalies, forecast, profiles, queries, tariff, trip_models
+from cabledger.operators.cleaning import clean
 from cabledger.plain_sql import expand
 from cabledger.quality import limits
 from cabledger.quality import queries as quality
 from cabledger.sources.dataset import Dataset
 from tests.support.comparison import assert_same_rows, sql_rows
-from tests.support.trips import clean_rows, trip, values
+from tests.support.trips import clean_rows, deliver, trip, values
+
+pytestmark = pytest.mark.usefixtures("fully_spread")
 
 JANUARY = "(FROM trip_file_jan WHERE ${is_clean})"
 
@@ -55,6 +58,15 @@ def test_the_tariff_is_null_where_it_is_not_unique(spark, points):
     assert tariff.fit_tariff(clean_rows(spark, rows)).first()[1:] == (len(points), *[None] * 4)
 
 
+@pytest.mark.parametrize("miles", [0.9, 1.1, 2.3, 0.7, 3.3, None])
+def test_the_tariff_is_null_for_a_constant_measure_over_several_files(spark, tmp_path, miles):
+    for numbers in ([1, 2, 3], [4, 5], [6, 7, 8, 9]):
+        spans = ((timedelta(minutes=n if miles else 7), miles or n / 3) for n in numbers)
+        deliver(tmp_path, [trip("08:00", span, trip_distance=far) for span, far in spans])
+    fitted = tariff.fit_tariff(clean(spark.read.parquet(str(tmp_path))))
+    assert fitted.first()[1:] == (9, *[None] * 4)
+
+
 def test_clipping_equals_repeated_trimming(spark, any_folder):
     expected = []
     listed = """SELECT source_month, list(total_amount / trip_distance)
@@ -130,6 +142,28 @@ def test_strange_trips_get_sane_and_repeatable_scores(
     assert scores[:5] == scores[5:]
 
 
+def test_estimates_do_not_jump_at_any_size(spark, sample_folder, tmp_path, caplog):
+    history = Dataset(spark, sample_folder).clean_trips()
+    tips, minutes = str(tmp_path / "tips"), str(tmp_path / "minutes")
+    trip_models.fit_tip(history, tips)
+    trip_models.fit_duration(history, minutes)
+    assert "not converged" not in caplog.text
+
+    sizes = 20 * 1.01 ** np.arange(500)
+    rides = clean_rows(spark, [trip(trip_distance=40.0, fare_amount=fare) for fare in sizes])
+    tipped = frame(trip_models.with_estimated_tip(rides, tips)).estimated_tip
+    rides = clean_rows(spark, [trip(trip_distance=miles) for miles in sizes])
+    timed = frame(trip_models.with_predicted_minutes(rides, minutes)).predicted_minutes
+    assert tipped.pct_change().abs().max() < 0.05 and timed.pct_change().abs().max() < 0.05
+    assert tipped[sizes.searchsorted(260)] > 4 * tipped[0]
+
+
+def test_a_fit_that_does_not_converge_says_so(spark, awkward_folder, tmp_path, caplog):
+    trips = Dataset(spark, awkward_folder).clean_trips()
+    trip_models.fit_duration(trips, str(tmp_path / "model"), trip_models.Solver(max_steps=2))
+    assert "has not converged in 2 steps" in caplog.text
+
+
 def test_the_forecast_beats_repeating_last_week(spark, sample_folder):
     week = frame(queries.zone_demand_forecast(spark, sample_folder))
 
@@ -179,6 +213,14 @@ def test_a_burst_is_forecast_unless_it_has_proved_a_one_off(spark, trips_by_day,
     assert tuesday.last_week_trips == trips_by_day.get(24, 0)
 
 
+@pytest.mark.parametrize(("factor", "weeks", "expected"), [(2, 2, 21), (2, 3, 11 / 3), (math.inf, 3, 44 / 3)])
+def test_bursts_are_judged_by_one_rule_from_the_first_week(spark, factor, weeks, expected):
+    days = [3] * 40 + [3 + 7 * week for week in range(1, weeks)] * 2
+    trips = clean_rows(spark, [trip(f"2023-01-{day:02d} 08:00") for day in days])
+    week = forecast.forecast_week(trips, date(2023, 1, 29), math.inf, burst_factor=factor)
+    assert week.agg(F.max("forecast_trips")).first()[0] == pytest.approx(expected)
+
+
 def test_every_profile_lies_nearest_to_its_own_center(spark, any_folder):
     counts = {}
     hourly = "SELECT pulocationid, pickup_hour, count(*) FROM (${clean_trips}) GROUP BY ALL"
@@ -229,3 +271,15 @@ def test_planted_anomalies_are_flagged_and_explained(spark, sample_folder, tmp_p
         scored = anomalies.with_anomaly_scores(unseen.withColumn(column, F.expr(spoiled)), model)
         caught = F.col("is_anomaly") & (F.col("oddest_measure") == measure)
         assert scored.agg(F.avg(caught.cast("int"))).first()[0] > 0.95
+
+
+def test_a_rare_tariff_gains_its_own_pattern_trip_by_trip(spark, sample_folder, tmp_path):
+    metered = Dataset(spark, sample_folder).clean_trips().where("ratecodeid = 1")
+    flat = trip("08:00", "08:20", ratecodeid=2, fare_amount=30.0, total_amount=36.0)
+    scores = []
+    for count in (0, 3, 29, 30):
+        model = str(tmp_path / f"with-{count}")
+        anomalies.fit_normal_trips(metered.union(clean_rows(spark, [flat] * count)), model)
+        scores += values(anomalies.with_anomaly_scores(clean_rows(spark, [flat]), model), "anomaly_score")
+    assert scores == sorted(scores, reverse=True) and scores[1] < scores[0] / 2
+    assert scores[2] == pytest.approx(scores[3], rel=0.05)
