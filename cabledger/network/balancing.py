@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cabledger.network.graph import location_totals, route_counts
 from cabledger.schema import DESTINATION, ORIGIN
-from cabledger.sources.scratch import materialize
+from cabledger.sources.scratch import LoopState, materialize
 
 _PASSES_PER_SAVE = 4
 
@@ -25,9 +25,10 @@ def balance_routes(history: DataFrame, target: DataFrame, passes: int = 20) -> D
         .fillna(0, ["departures", "arrivals"])
         .withColumn("balanced_trips", F.col("trips").cast("double"))
     )
+    stored = LoopState()
     for done in range(passes):
         if done % _PASSES_PER_SAVE == 0:
-            routes = materialize(routes)
+            routes, _ = stored.advance(routes)
         routes = _scale(_scale(routes, "origin", "departures"), "destination", "arrivals")
     return routes.select(
         F.col("origin").alias(ORIGIN),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.network.graph import route_counts, route_ends
-from cabledger.sources.scratch import materialize, materialize_measured
+from cabledger.sources.scratch import LoopState, materialize
 
 
 def catchments(trips: DataFrame) -> DataFrame:
@@ -35,8 +35,9 @@ def _with_label(links: DataFrame) -> DataFrame:
     walks = links.selectExpr(
         "*", f"{first_step} AS reached", "location_id AS lowest", f"{first_step} AS next_lowest"
     )
+    stored = LoopState()
     while True:
-        walks, progress = materialize_measured(
+        walks, progress = stored.advance(
             walks.alias("near")
             .join(walks.alias("far"), F.expr("near.reached = far.location_id"))
             .selectExpr(

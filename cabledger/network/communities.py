@@ -8,14 +8,13 @@ A graph is a table of ``node``, ``neighbor``, ``weight`` and the node's ``degree
 edge in both directions and a loop, if only of weight 0, at every node.
 """
 
-from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.network.graph import route_counts, route_ends
-from cabledger.sources.scratch import materialize_measured
+from cabledger.sources.scratch import LoopState
 
 # A gain below this is rounding noise. Every larger merge is made, so modularity cannot end below 0.
 _NOISE = 1e-12
@@ -32,7 +31,7 @@ pulls AS (
         bool_or(node = neighbor) AS is_home,
         sum(IF(node = neighbor, weight, 0)) AS loop,
         struct(sum(weight) - degree / {trip_ends} * volume AS pull, volume, community) AS choice
-    FROM {edges} JOIN placed USING (neighbor)
+    FROM (SELECT /*+ REPARTITION(node) */ * FROM {edges} JOIN placed USING (neighbor))
     GROUP BY node, degree, community, volume
 ),
 choices AS (
@@ -45,12 +44,38 @@ choices AS (
 )
 SELECT node, degree, home.community, best.community AS target,
     home.pull / {trip_ends} AS modularity,
-    (best.pull - home.pull + pull_on_itself) * 2 / {trip_ends} AS gain,
-    home.volume = degree AS is_alone,
-    (best.volume, best.community) > (home.volume, home.community) AS to_larger
+    (best.pull - home.pull + pull_on_itself) * 2 / {trip_ends} AS gain
 FROM choices
 """
 
+# Makes the moves that cannot spoil each other. A community either gives or takes nodes, as the best
+# move that concerns it decides. Two moves then interfere only if they share a source or a target,
+# and by no more than the product of their degrees. A move is made if it gains even at that price.
+_SAFE_MOVES = """
+WITH ends AS (
+    SELECT *, stack(2, community, false, coalesce(target, community), true) AS (place, is_arrival)
+    FROM {nodes}
+),
+judged AS (
+    SELECT *, is_arrival = first(is_arrival) OVER by_gain AS fits,
+        IF(
+            is_arrival,
+            sum(IF(is_arrival, degree, 0)) OVER by_gain,
+            sum(IF(is_arrival, 0, degree)) OVER by_gain
+        ) - degree AS crowd
+    FROM ends
+    WINDOW by_gain AS (PARTITION BY place ORDER BY gain DESC, degree, node, is_arrival)
+)
+SELECT node, degree,
+    IF(
+        bool_and(fits) AND gain - 2 * degree / {trip_ends} * sum(crowd) / {trip_ends} > {noise},
+        target,
+        community
+    ) AS community
+FROM judged
+GROUP BY node, degree, community, target, gain
+"""
+
 
 class _Graph(NamedTuple):
     edges: DataFrame
@@ -58,11 +83,11 @@ class _Graph(NamedTuple):
 
 
 class _Division(NamedTuple):
-    """Every node with its community and best move, the modularity, and the best move of all."""
+    """Every node with its community and best move, the modularity, and the greatest gain."""
 
     nodes: DataFrame
     modularity: float
-    best: Row | None
+    best_gain: float
 
 
 def communities(trips: DataFrame, min_gain: float = 2e-4) -> DataFrame:
@@ -72,12 +97,13 @@ def communities(trips: DataFrame, min_gain: float = 2e-4) -> DataFrame:
     """
     with_loop = "stack(2, neighbor, trips, location_id, 0L) AS (neighbor, weight)"
     ends = route_ends(route_counts(trips, within_location=False))
-    city = _graph(ends.selectExpr("location_id AS node", with_loop))
+    city = _graph(ends.selectExpr("location_id AS node", with_loop), LoopState())
     members = _each_alone(city)
+    fine_state, coarse_state, contracted_state = LoopState(), LoopState(), LoopState()
     while True:
-        fine, _ = _settle(city, members, min_gain)
-        contracted = _contract(city, fine.nodes)
-        coarse, merged = _settle(contracted, _each_alone(contracted), _NOISE)
+        fine, _ = _settle(city, members, min_gain, fine_state)
+        contracted = _graph(_contract(city, fine.nodes), contracted_state)
+        coarse, merged = _settle(contracted, _each_alone(contracted), _NOISE, coarse_state)
         if not merged:
             break
         merges = coarse.nodes.selectExpr("node AS part", "community")
@@ -89,41 +115,32 @@ def communities(trips: DataFrame, min_gain: float = 2e-4) -> DataFrame:
     )
 
 
-def _settle(graph: _Graph, members: DataFrame, min_gain: float) -> tuple[_Division, bool]:
+def _settle(
+    graph: _Graph, members: DataFrame, min_gain: float, state: LoopState
+) -> tuple[_Division, bool]:
     """Move nodes until no move gains more than ``min_gain``; also tell whether any moved.
 
-    Simultaneous moves can spoil each other. Then fewer are tried, down to the best one alone,
-    so modularity rises with every accepted pass and the loop ends.
+    The best move of all is always among the safe ones, so every pass gains and the loop ends.
     """
-    division, moved = _evaluate(graph, members), False
-    while division.best and division.best.gain > min_gain:
-        for attempt in count():
-            trial = _evaluate(graph, _move(division, one_in=3**attempt))
-            if trial.modularity >= division.modularity + division.best.gain / 2:
-                break
-        division, moved = trial, True
+    division, moved = _evaluate(graph, members, state), False
+    while division.best_gain > min_gain:
+        given = {"nodes": division.nodes, "trip_ends": graph.trip_ends, "noise": _NOISE}
+        members = members.sparkSession.sql(_SAFE_MOVES, **given)
+        division, moved = _evaluate(graph, members, state), True
     return division, moved
 
 
-def _move(division: _Division, one_in: int) -> DataFrame:
-    # A lone node only joins a larger community; otherwise two of them would just swap places.
-    willing = f"gain > {_NOISE} AND (to_larger OR NOT is_alone)"
-    drawn = f"pmod(xxhash64(node, target), {one_in}) = 0"
-    moves = f"({willing} AND {drawn}) OR node = {division.best.node}"
-    return division.nodes.withColumn("community", F.expr(f"IF({moves}, target, community)"))
-
-
-def _evaluate(graph: _Graph, members: DataFrame) -> _Division:
-    nodes, measured = materialize_measured(
+def _evaluate(graph: _Graph, members: DataFrame, state: LoopState) -> _Division:
+    nodes, measured = state.advance(
         members.sparkSession.sql(_BEST_MOVES, members=members, **graph._asdict()),
         modularity=F.expr("zeroifnull(sum(modularity))"),
-        best=F.expr("max(IF(gain IS NULL, NULL, struct(gain, to_larger, node)))"),
+        best_gain=F.expr("zeroifnull(max(gain))"),
     )
-    return _Division(nodes, measured["modularity"], measured["best"])
+    return _Division(nodes, measured["modularity"], measured["best_gain"])
 
 
-def _graph(links: DataFrame) -> _Graph:
-    edges, totals = materialize_measured(
+def _graph(links: DataFrame, state: LoopState) -> _Graph:
+    edges, totals = state.advance(
         links.groupBy("node", "neighbor")
         .agg(F.sum("weight").alias("weight"))
         .withColumn("degree", F.sum("weight").over(Window.partitionBy("node"))),
@@ -136,10 +153,10 @@ def _each_alone(graph: _Graph) -> DataFrame:
     return graph.edges.where("node = neighbor").selectExpr("node", "degree", "node AS community")
 
 
-def _contract(graph: _Graph, members: DataFrame) -> _Graph:
-    """The graph whose nodes are the communities. Trips inside one add to its loop."""
+def _contract(graph: _Graph, members: DataFrame) -> DataFrame:
+    """The links between the communities. Trips inside one add to its loop."""
     labels = members.select("node", "community")
-    return _graph(
+    return (
         graph.edges.join(labels, "node")
         .join(labels.toDF("neighbor", "target"), "neighbor")
         .selectExpr("community AS node", "target AS neighbor", "weight")

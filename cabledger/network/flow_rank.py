@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cabledger.network.graph import location_totals, route_counts
 from cabledger.sources.inline import inline_table
-from cabledger.sources.scratch import materialize, materialize_measured
+from cabledger.sources.scratch import LoopState, materialize, materialize_measured
 
 _STEPS_PER_CHECK = 6
 
@@ -29,10 +29,11 @@ def flow_rank(trips: DataFrame, follow: float = 0.85, tolerance: float = 1e-11)
         F.col("chance").alias("share"),
         (F.col("chance") - F.col("destination").isNull().cast("int")).alias("change"),
     )
+    stored = LoopState()
     while True:
         for _ in range(_STEPS_PER_CHECK):
             state = _step(state, moves)
-        state, totals = materialize_measured(
+        state, totals = stored.advance(
             state,
             moved=F.sum(F.abs("change")),
             landed=F.sum(F.when(F.col("location_id").isNotNull(), F.col("share")).otherwise(0)),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cabledger.functions.numbers import whole_quotient
 from cabledger.reports.routes import route_matrix
 from cabledger.schema import DESTINATION, ORIGIN
-from cabledger.sources.scratch import materialize, materialize_measured
+from cabledger.sources.scratch import LoopState, materialize
 
 # A path costs its minutes times this plus its legs, so one minimum orders by time, then legs.
 _MINUTE = 1 << 27
@@ -36,6 +36,7 @@ def travel_times(trips: DataFrame, min_trips: int = 3) -> DataFrame:
     paths = legs.select(*_ENDS, "cost")
     onward = paths.toDF("destination_id", "next_id", "next_cost")
     leg_count = F.col("cost") % _MINUTE
+    stored = LoopState()
     for length in count(1):
         longer = (
             paths.where(leg_count == length)
@@ -43,7 +44,7 @@ def travel_times(trips: DataFrame, min_trips: int = 3) -> DataFrame:
             .where(F.col("origin_id") != F.col("next_id"))
             .select("origin_id", "next_id", F.col("cost") + F.col("next_cost"))
         )
-        paths, found = materialize_measured(
+        paths, found = stored.advance(
             paths.union(longer).groupBy(*_ENDS).agg(F.min("cost").alias("cost")),
             paths=F.count_if(leg_count > length),
         )

@@ -2,9 +2,13 @@ import random
 
 import pyarrow as pa
 
+import pytest
+
 from cabledger.operators.cumulative import exact_quantiles, in_sorted_blocks, with_running_totals
 from tests.support.trips import values
 
+pytestmark = pytest.mark.usefixtures("fully_spread")
+
 # Small inputs would otherwise be merged into a single block.
 MANY_BLOCKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
