@@ -4,6 +4,7 @@ Spark's ``date_trunc`` and ``timestampdiff`` pass such times through the session
 zone, which shifts those that fall into a daylight saving gap, and they build calendar
 objects for every row. The functions here count seconds instead, so they give the same
 result in every session and cost next to nothing in a scan. They take column names.
+Zoned timestamps must pass :func:`in_zone` first, as they do when a file is loaded.
 """
 
 from pyspark.sql import Column
@@ -28,6 +29,12 @@ def _seconds_sql(span: str) -> str:
     return f"(({span}) DIV INTERVAL '0.000001' SECOND) / 1e6"
 
 
+def in_zone(instant: str, time_zone: str) -> Column:
+    """What clocks in the zone show at a zoned timestamp, whatever zone the session is in."""
+    in_utc = F.expr(f"{_EPOCH} + INTERVAL '0.000001' SECOND * unix_micros(`{instant}`)")
+    return F.convert_timezone(F.lit("UTC"), F.lit(time_zone), in_utc)
+
+
 def slot(time: str, seconds: int) -> Column:
     """Number of the slot of ``seconds`` that holds the time; slot 0 starts 1970-01-01."""
     return F.expr(_slot_sql(time, seconds))

@@ -14,3 +14,9 @@ def fingerprint(columns: Sequence[str], seed: int = 0) -> Column:
     """
     nulls = " + ".join(f"IF(`{name}` IS NULL, {1 << bit}L, 0L)" for bit, name in enumerate(columns))
     return F.xxhash64(F.lit(seed), F.expr(nulls), *columns)
+
+
+def checksum(columns: Sequence[str]) -> Column:
+    """Aggregate: equal for groups that hold the same rows equally often, in whatever order."""
+    # A sum, unlike an exclusive or, does not let two copies of a row cancel each other.
+    return F.sum(fingerprint(columns).cast("decimal(28, 0)"))

@@ -21,7 +21,7 @@ STAGES = (ingest.STAGE, transform.STAGE, export.STAGE)
 class Settings:
     """What a run loads, how it cleans and where it publishes.
 
-    With ``incremental``, months that are in the clean table already are not cleaned again.
+    With ``incremental``, a month is cleaned again only if its raw rows or the rules have changed.
     """
 
     files: Sequence[MonthlyFile] = ()

@@ -2,11 +2,14 @@
 
 A month is one partition of the raw table and becomes visible in one step, after all of its
 rows are written. So "the month has a row" safely means "the month is loaded", and a load
-that is stopped halfway can simply be run again.
+that is stopped halfway can simply be run again. A marker stands from before the write until the
+load is audited, so that the next run can complete an entry that a stop has cut off.
 """
 
+import json
 import logging
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -36,6 +39,8 @@ STAGE = "ingest"
 LOADED = "loaded"
 SKIPPED = "skipped"
 
+_LENIENT = "lenient"
+
 
 class MonthLoad(NamedTuple):
     """What offering a month did, and the rows stored afterward."""
@@ -85,7 +90,8 @@ def ingest(run: Run, files: Sequence[MonthlyFile], quarantine: bool = False) ->
     """
     warehouse = run.warehouse
     finish_interrupted(warehouse.raw)
-    stored = {row[MONTH]: row.row_count for row in rows_by_month(warehouse.raw).collect()}
+    stored = _counted_months(warehouse.raw)
+    _complete_audit(warehouse, stored)
     loads = []
     for file in files:
         if stored.get(file.month):
@@ -153,16 +159,56 @@ def _load(run: Run, file: MonthlyFile, quarantine: bool) -> int:
     delivered = file.read(warehouse.spark)
     create_raw_table(warehouse, delivered.schema)
     schema = stored_file_schema(warehouse.raw)
+    marker = f"{run.number}.{month}.{_LENIENT if quarantine else 'strict'}"
+    warehouse.files.claim(f"{warehouse.raw.meta_path}/loading/{marker}")
     if quarantine:
         converted = conform_leniently(_positioned(delivered, schema, month), schema)
         added, set_aside = _store_apart(warehouse, month, converted)
-        run.audit(STAGE, [AuditEntry(month, added), AuditEntry(f"{month} unreadable", set_aside)])
     else:
-        added = store_month(warehouse.raw, month, checked_rows(delivered, schema, month))
-        run.audit(STAGE, [AuditEntry(month, added)])
+        rows = checked_rows(delivered, schema, month)
+        added, set_aside = store_month(warehouse.raw, month, rows), None
+    _audit_load(run, month, added, set_aside)
+    _close_marker(warehouse, marker)
     return added
 
 
+def _audit_load(run: Run, month: str, added: int, set_aside: int | None) -> None:
+    unreadable = [] if set_aside is None else [AuditEntry(f"{month} unreadable", set_aside)]
+    run.audit(STAGE, [AuditEntry(month, added), *unreadable])
+
+
+def _complete_audit(warehouse: Warehouse, stored: Mapping[str, int]) -> None:
+    """Audit, under their own run, the loads that stored a month and then stopped."""
+    trail, unreadable = warehouse.audit_trail, warehouse.unreadable_rows
+    for marker in warehouse.files.names(f"{warehouse.raw.meta_path}/loading"):
+        number, month, mode = marker.split(".")
+        entry = (F.col("run_no") == number) & (F.col("stage") == STAGE) & (F.col("step") == month)
+        if stored.get(month) and (not trail.exists() or trail.read().where(entry).isEmpty()):
+            set_aside = unreadable.read_partitions(month).count() if mode == _LENIENT else None
+            _audit_load(Run(warehouse, int(number)), month, stored[month], set_aside)
+        _close_marker(warehouse, marker)
+
+
+def _close_marker(warehouse: Warehouse, marker: str) -> None:
+    meta = warehouse.raw.meta_path
+    warehouse.files.move(f"{meta}/loading/{marker}", f"{meta}/loaded/{marker}.{uuid.uuid4().hex}")
+
+
+def _counted_months(raw: Table) -> dict[str, int]:
+    """Rows per month. The counts are remembered, so only months that have changed are opened."""
+    path, versions = f"{raw.meta_path}/row_counts.json", raw.versions()
+    try:
+        remembered = json.loads(raw.files.read_text(path))
+    except (FileNotFoundError, json.JSONDecodeError):
+        remembered = []
+    counts = {month: rows for month, version, rows in remembered if versions.get(month) == version}
+    if changed := [month for month in versions if month not in counts]:
+        counts |= dict.fromkeys(changed, 0)
+        counts |= dict(raw.read_partitions(*changed).groupBy(MONTH).count().collect())
+        raw.files.write_text(path, json.dumps([(m, versions[m], counts[m]) for m in counts]))
+    return counts
+
+
 def _store_apart(warehouse: Warehouse, month: str, converted: DataFrame) -> tuple[int, int]:
     """Load the readable rows and quarantine the others; return how many there are of each.
 

@@ -121,10 +121,8 @@ def quality_audit_trail(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     warehouse = Warehouse.scratch(spark)
     stages = [ingest.STAGE, transform.STAGE]
-    (january,) = run_stages(warehouse, Settings([data.january]), stages).loads
-    # An empty file never counts as loaded, and would enter the trail each time it is offered.
-    offered = data.new_months if january.month_rows else [data.february]
-    run_stages(warehouse, Settings(offered), stages)
+    for offered in ([data.january], data.new_months):
+        run_stages(warehouse, Settings(offered), stages)
     return warehouse.audit_trail.read().select("run_no", "stage", "step", "row_count")
 
 
@@ -209,7 +207,8 @@ def refile_by_pickup_month(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_clean_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Load two more months, refresh twice, and describe each month of the clean table."""
     data = Dataset(spark, folder)
-    warehouse = data.loaded_and_cleaned_warehouse()
+    warehouse = data.loaded_warehouse()
+    run_stages(warehouse, stages=[transform.STAGE])
     with recorded_run(warehouse, transform.REFRESH_STAGE) as run:
         loads = ingest.ingest(run, data.new_months)
         for _ in range(2):

@@ -2,10 +2,10 @@ WITH usual AS (
     SELECT pulocationid, dolocationid,
         list_sort(list(passenger_count))[(count(*) + 1) // 2] AS passengers,
         list_sort(list(trip_distance))[(count(*) + 1) // 2] AS miles,
-        list_sort(list(trip_duration_minutes))[(count(*) + 1) // 2] AS minutes
+        list_sort(list(trip_duration_minutes))[(count(*) + 1) // 2] AS minutes,
+        count(*) AS route_trips
     FROM (${clean_trips})
     GROUP BY pulocationid, dolocationid
-    HAVING count(*) >= 8
 ),
 mended AS (
     SELECT judged.* EXCLUDE (verdicts, outcome) REPLACE (
@@ -16,9 +16,9 @@ mended AS (
             tpep_dropoff_datetime,
             tpep_pickup_datetime + to_minutes(minutes)
         ) AS tpep_dropoff_datetime
-    )
+    ), route_trips
     FROM (${judged_trips}) AS judged JOIN usual USING (pulocationid, dolocationid)
     WHERE outcome <> 'clean'
 )
-SELECT * EXCLUDE (failed), array_to_string(failed, ',') AS failed_rules
+SELECT * EXCLUDE (failed, route_trips), array_to_string(failed, ',') AS failed_rules, route_trips
 FROM (WITH trips_raw AS (FROM mended) ${clean_trips})

@@ -1,62 +1,75 @@
 """A stored daily summary that takes in new trips without reading the earlier ones again.
 
-It keeps counts and sums, which add up, and turns them into averages only when it is read.
+Each date keeps the count and sums that every delivery has brought. They add up, and become
+averages only when the summary is read. A delivery that is corrected replaces its own part.
 """
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabledger.functions.hashing import checksum
 from cabledger.functions.numbers import round_half_away
 from cabledger.reports.standard import DAILY_MEANS
-from cabledger.sources.changes import is_applied, upsert_once
+from cabledger.sources.changes import finish_interrupted, upsert_once
+from cabledger.sources.scratch import materialize_measured
 from cabledger.sources.table import Table
 from cabledger.sources.warehouse import Warehouse
 
-_SUMS = {f"sum_{column}": column for column in DAILY_MEANS.values()}
-
 
 def daily_totals_table(warehouse: Warehouse) -> Table:
-    """The stored counts and sums, one row per date."""
-    return warehouse.table("analytics.daily_totals", "year")
+    """One row per date, with the counts and sums of its ``deliveries``."""
+    return warehouse.table("analytics.daily_deliveries", "year")
 
 
 def fold_in(warehouse: Warehouse, trips: DataFrame, delivery: str) -> bool:
-    """Add clean trips to the totals of their dates, however far back those lie.
+    """Make clean trips the delivery's part in the totals of their dates, however far back.
 
-    ``delivery`` names the trips, for example by their month. A name that was folded in before
-    changes nothing, and the call returns False.
+    ``delivery`` names the trips, for example by their month. What was folded in under that name
+    before is taken out. If those were the same trips, nothing changes and the call returns False.
     """
-    table = daily_totals_table(warehouse)
-    if is_applied(table, delivery):
-        return False
-    totals = trips.groupBy(F.col("pickup_date").alias("date")).agg(
-        F.count("*").alias("total_trips"),
-        *(F.sum(column).alias(name) for name, column in _SUMS.items()),
-        F.lit(1).alias("deliveries"),
+    table, columns = daily_totals_table(warehouse), list(DAILY_MEANS.values())
+    part = F.struct(
+        F.count("*").alias("trips"),
+        checksum(columns).alias("checksum"),
+        *(F.sum(column).cast("double").alias(column) for column in columns),
+    )
+    offered = trips.groupBy(F.col("pickup_date").alias("date")).agg(
+        F.create_map(F.lit(delivery), part).alias("deliveries")
     )
-    if table.exists():
-        sums = (
-            (F.col(f"new.{name}") + F.zeroifnull(f"stored.{name}")).alias(name)
-            for name in totals.drop("date").columns
-        )
-        stored = table.read().alias("stored")
-        totals = totals.alias("new").join(stored, "date", "left").select("date", *sums)
-    changed = totals.withColumns(
-        {"last_delivery": F.lit(delivery), "year": F.year("date").cast("string")}
+    labels = {"last_delivery": F.lit(delivery), "year": F.year("date").cast("string")}
+    table.create_if_absent(offered.withColumns(labels).schema)
+    finish_interrupted(table)
+
+    stored = table.read().select("date", F.col("deliveries").alias("stored"))
+    new, old = (F.coalesce(name, F.create_map()) for name in ("deliveries", "stored"))
+    merged = F.map_concat(F.map_filter(old, lambda name, _: name != delivery), new)
+    changed, measured = materialize_measured(
+        offered.join(stored, "date", "full")
+        .where(~new[delivery]["checksum"].eqNullSafe(old[delivery]["checksum"]))
+        .select("date", merged.alias("deliveries"))
+        .withColumns(labels)
     )
-    return upsert_once(table, changed, ["date"], delivery)
+    return measured["rows"] > 0 and upsert_once(table, changed, ["date"], uuid.uuid4().hex)
 
 
 def read_summary(warehouse: Warehouse, delivery: str) -> DataFrame:
     """The daily summary, with what the latest ``delivery`` did to each date as ``change``."""
+
+    def total(field: str, zero: Column) -> Column:
+        return F.aggregate(F.map_values("deliveries")[field], zero, lambda a, b: a + b)
+
+    trips = total("trips", F.expr("0L"))
     means = (
-        round_half_away(F.col(f"sum_{column}") / F.col("total_trips"), 2).alias(name)
+        round_half_away(total(column, F.lit(0.0)) / trips, 2).alias(name)
         for name, column in DAILY_MEANS.items()
     )
+    is_only_one = F.map_keys("deliveries") == F.array(F.lit(delivery))
     change = (
         F.when(F.col("last_delivery") != delivery, "unchanged")
-        .when(F.col("deliveries") == 1, "new")
+        .when(is_only_one, "new")
         .otherwise("amended")
     )
-    totals = daily_totals_table(warehouse).read()
-    return totals.select("date", "total_trips", *means, change.alias("change"))
+    days = daily_totals_table(warehouse).read().where(F.size("deliveries") > 0)
+    return days.select("date", trips.alias("total_trips"), *means, change.alias("change"))

@@ -13,6 +13,7 @@ from cabledger.functions import clock
 from cabledger.operators.cleaning import rejected, with_derived_columns
 from cabledger.operators.rules import STANDARD_RULES, Rules, leading_passes
 from cabledger.operators.versions import distinct_trips
+from cabledger.plans.receipts import CleaningReceipts
 from cabledger.plans.runs import AuditEntry, Run
 from cabledger.quality.losses import survivors
 from cabledger.quality.salvage import salvage
@@ -60,28 +61,31 @@ def settled(warehouse: Warehouse) -> Warehouse:
 def rebuild_clean_table(run: Run, rules: Rules = STANDARD_RULES) -> Cleaning:
     """Replace the clean table by the clean trips of the whole raw table."""
     warehouse = settled(run.warehouse)
-    return clean_into(run, STAGE, warehouse.raw.read(), rules, warehouse.clean.replace)
+    with CleaningReceipts(warehouse).issued_for(None, rules):
+        return clean_into(run, STAGE, warehouse.raw.read(), rules, warehouse.clean.replace)
 
 
 def refresh_clean_table(run: Run, rules: Rules = STANDARD_RULES) -> list[str]:
-    """Clean only the raw months that the clean table lacks, and return their labels.
+    """Clean the raw months that are new, have changed or met other rules, and return their labels.
 
-    Earlier months are neither read nor rewritten, so a change of rules needs a rebuild. A
-    month without a single clean trip is looked at again each time.
+    The other months are neither read nor rewritten, and if there are only such, nothing is written.
     """
     warehouse = settled(run.warehouse)
-    missing = sorted(set(warehouse.raw.partitions()) - set(warehouse.clean.partitions()))
-    if missing or not warehouse.clean.exists():
-        new_rows = warehouse.raw.read_partitions(*missing)
-        clean_into(run, REFRESH_STAGE, new_rows, rules, warehouse.clean.replace_partitions)
-    return missing
+    receipts = CleaningReceipts(warehouse)
+    stale = receipts.stale_months(rules)
+    if stale or not warehouse.clean.exists():
+        write = partial(warehouse.clean.replace_listed_partitions, stale)
+        with receipts.issued_for(stale, rules):
+            clean_into(run, REFRESH_STAGE, warehouse.raw.read_partitions(*stale), rules, write)
+    return stale
 
 
 def clean_month(run: Run, stage: str, month: str, rules: Rules = STANDARD_RULES) -> Cleaning:
     """Replace one month of the clean table by the clean trips of that month's raw rows."""
     warehouse = settled(run.warehouse)
     write = partial(warehouse.clean.replace_partition, month)
-    return clean_into(run, stage, warehouse.raw.read_partitions(month), rules, write)
+    with CleaningReceipts(warehouse).issued_for([month], rules):
+        return clean_into(run, stage, warehouse.raw.read_partitions(month), rules, write)
 
 
 def clean_into(

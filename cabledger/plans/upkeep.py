@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabledger.functions.hashing import fingerprint
+from cabledger.functions.hashing import checksum
 from cabledger.operators.cleaning import clean
 from cabledger.operators.rules import STANDARD_RULES, Rules
 from cabledger.plans.runs import Run
@@ -80,8 +80,6 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
 
 
 def _digest(trips: DataFrame, side: str) -> DataFrame:
-    # A sum, unlike an exclusive or, does not let two copies of a row cancel each other.
     return trips.groupBy(MONTH).agg(
-        F.count("*").alias(f"{side}_rows"),
-        F.sum(fingerprint(CLEAN_COLUMNS).cast("decimal(28, 0)")).alias(f"{side}_sum"),
+        F.count("*").alias(f"{side}_rows"), checksum(CLEAN_COLUMNS).alias(f"{side}_sum")
     )

@@ -14,14 +14,12 @@ from cabledger.sources.scratch import materialize
 _USUAL = {"passengers": "passenger_count", "miles": "trip_distance", "minutes": DURATION}
 
 
-def salvage(
-    quarantined: DataFrame, trips: DataFrame, rules: Rules = STANDARD_RULES, min_trips: int = 8
-) -> DataFrame:
+def salvage(quarantined: DataFrame, trips: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The quarantined rows that pass all rules once their faulty values are estimated.
 
-    An estimate is the median of the clean ``trips`` on the same route, of which there must be
-    ``min_trips``. Amounts and pickup times are never estimated. The result has the clean table's
-    columns, and keeps ``failed_rules`` to show which values are no longer the recorded ones.
+    An estimate is the median of the clean ``trips`` on the same route. Amounts and pickup times
+    are never estimated. The result has the clean table's columns, ``failed_rules`` to show which
+    values are no longer the recorded ones, and the number of ``route_trips`` behind the estimates.
     """
     usual_dropoff = F.col(PICKUP) + clock.interval(clock.MINUTE) * F.col("minutes")
     estimates = {
@@ -29,25 +27,24 @@ def salvage(
         "trip_distance": F.when(_broke("zero_distance"), F.col("miles")),
         DROPOFF: F.when(_broke("dropoff_before_pickup", "outlier_long_trips"), usual_dropoff),
     }
-    medians = materialize(_route_medians(trips, min_trips))
+    medians = materialize(_route_medians(trips))
     mended = quarantined.join(medians, list(ROUTE)).withColumns(
         {name: estimate.otherwise(F.col(name)) for name, estimate in estimates.items()}
     )
     passing = with_derived_columns(mended).where(passes_all(rules))
-    return passing.select(*CLEAN_COLUMNS, "failed_rules")
+    return passing.select(*CLEAN_COLUMNS, "failed_rules", "route_trips")
 
 
 def _broke(*rule_names: str) -> Column:
     return F.expr(" OR ".join(f"find_in_set('{name}', failed_rules) > 0" for name in rule_names))
 
 
-def _route_medians(trips: DataFrame, min_trips: int) -> DataFrame:
+def _route_medians(trips: DataFrame) -> DataFrame:
     measures = [F.col(column).cast("double").alias(name) for name, column in _USUAL.items()]
     values = trips.dropna(subset=ROUTE).unpivot(ROUTE, measures, "measure", "value")
+    medians = (F.expr(f"max(median) FILTER (WHERE measure = '{name}') {name}") for name in _USUAL)
     return (
         exact_quantiles(values, [*ROUTE, "measure"], "value", {"median": 50})
-        .where(F.col("total_trips") >= min_trips)
         .groupBy(*ROUTE)
-        .pivot("measure", list(_USUAL))
-        .max("median")
+        .agg(*medians, F.max("total_trips").alias("route_trips"))
     )

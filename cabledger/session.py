@@ -11,7 +11,7 @@ _SETTINGS = {
     # By default a task sorts all its rows by month before it writes one, and spills to do so.
     # With a few files open at once, it sorts only if it meets more months than that.
     "spark.sql.maxConcurrentOutputFileWriters": "12",
-    # Only matters for files that store zoned timestamps: they are read as UTC clock times.
+    # Only matters for how the times of runs and audit entries are shown.
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column operation costs more than planning does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cabledger.functions import clock
 from cabledger.operators.conform import conform
 from cabledger.schema import MONTH
 from cabledger.sources.filesystem import Files
@@ -18,15 +19,28 @@ _LABEL = re.compile(r"[0-9]{4}-(0[1-9]|1[0-2])")
 
 @dataclass(frozen=True)
 class MonthlyFile:
-    """A month's label (``yyyy-MM``) and the Parquet file, or folder of files, that brings it."""
+    """A month's label (``yyyy-MM``) and the Parquet file, or folder of files, that brings it.
+
+    Where the file has zoned timestamps, they are loaded as the clock times of ``time_zone``.
+    """
 
     month: str
     path: str
+    time_zone: str = "UTC"
 
     def __post_init__(self) -> None:
         checked_month(self.month)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The rows with the file's own names and types, but with clock times."""
+        return self.with_clock_times(self.as_delivered(spark))
+
+    def with_clock_times(self, rows: DataFrame) -> DataFrame:
+        """Rows of this file with their zoned timestamps turned into clock times."""
+        zoned = (name for name, data_type in rows.dtypes if data_type == "timestamp")
+        return rows.withColumns({name: clock.in_zone(name, self.time_zone) for name in zoned})
+
+    def as_delivered(self, spark: SparkSession) -> DataFrame:
         """The rows with the file's own schema.
 
         Months are never read in one scan, because Parquet cannot merge drifted types.

@@ -92,12 +92,14 @@ def test_a_zero_distance_leaves_the_cost_missing(faulty):
 
 def test_salvage_estimates_only_the_faulty_value_and_never_an_amount(spark):
     usual = [trip("08:00", "08:20", trip_distance=4.0, passenger_count=1)] * 7
-    rare_route = [trip(origin=1)] * 7 + [trip(origin=1, passenger_count=0)]
+    rare_route = [trip(origin=1), trip(origin=1, passenger_count=0)]
     raw = raw_rows(spark, [*one_fault_each(), *usual, *rare_route, trip(None)])
     mended = salvage(rejected(raw), clean(raw))
     assert values(mended, "pickup_hour", "passenger_count", "trip_distance", DURATION) == [
+        (8, 2, 5.0, 30),
         (10, 2, 4.0, 30),
         (11, 1, 5.0, 30),
         (12, 2, 5.0, 20),
         (13, 2, 5.0, 20),
     ]
+    assert values(mended, "route_trips") == [1, 8, 8, 8, 8]

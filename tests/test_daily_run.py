@@ -4,8 +4,9 @@ import pytest
 
 from cabledger.operators.rules import STANDARD_RULES, Limits, Rule
 from cabledger.plain_sql import plain_sql
-from cabledger.plans import export, queries, summary, transform
+from cabledger.plans import export, queries, summary, transform, upkeep
 from cabledger.plans.daily import Settings, run_stages
+from cabledger.plans.receipts import CleaningReceipts
 from cabledger.plans.runs import StageError, recorded_run, unfinished_runs
 from cabledger.schema import MONTH, RAW_SCHEMA
 from cabledger.sources.monthly import MonthlyFile
@@ -159,6 +160,29 @@ def test_a_refresh_cleans_only_new_months_and_equals_a_rebuild(warehouse, files)
     assert values(warehouse.clean.read(), "*") == refreshed
 
 
+def test_a_refresh_follows_its_receipts(spark, warehouse):
+    def refreshed(**limits):
+        settings = Settings(incremental=True, limits=Limits(**limits))
+        return run_stages(warehouse, settings, ["transform"]).refreshed_months
+
+    warehouse.raw.replace(raw_rows(spark, [trip(), trip(source_month="a/b", fare_amount=0.0)]))
+    assert refreshed() == ["2023-01", "a/b"]
+    written = data_files(warehouse.clean.path), data_files(warehouse.audit_trail.path)
+    assert refreshed() == []
+    assert (data_files(warehouse.clean.path), data_files(warehouse.audit_trail.path)) == written
+
+    for _ in range(2):
+        warehouse.raw.append(raw_rows(spark, [trip()]))
+    assert refreshed() == ["2023-01"]
+    assert warehouse.clean.read().count() == 3
+
+    with CleaningReceipts(warehouse).carried_over():
+        assert upkeep.compact(warehouse.raw) == ["2023-01"]
+    assert refreshed() == []
+    assert refreshed(min_fare=20) == ["2023-01", "a/b"]
+    assert warehouse.clean.read().isEmpty()
+
+
 def test_an_incremental_run_leaves_cleaned_months_alone(warehouse, files):
     def refreshed_with(offered):
         settings = Settings(offered, incremental=True)
@@ -196,6 +220,15 @@ def test_a_month_enters_the_daily_summary_once_even_after_a_stop(spark, warehous
         ]
 
 
+def test_the_daily_summary_follows_a_reissue_and_its_withdrawal(spark, warehouse):
+    summary.fold_in(warehouse, clean_rows(spark, [trip(fare_amount=30.0)]), "2023-02")
+    first, reissued = [trip(), trip(), trip("2023-01-09 08:00")], [trip(fare_amount=10.0)]
+    for rows, expected in 2 * [(first, [(1, 15.0), (3, 20.0)]), (reissued, [(2, 20.0)])]:
+        assert summary.fold_in(warehouse, clean_rows(spark, rows), "2023-01")
+        days = summary.read_summary(warehouse, "2023-01")
+        assert values(days, "total_trips", "avg_fare_amount") == expected
+
+
 def test_derived_tables_replace_their_earlier_content(spark, warehouse):
     for day in ("2003-01-01", "2022-12-31"):
         rows = [trip(f"{day} 08:00"), trip(f"{day} 08:00"), trip(fare_amount=0.0)]
