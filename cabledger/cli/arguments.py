@@ -40,7 +40,7 @@ def build_parser() -> ArgumentParser:
 
 def _regular_commands(command: Callable) -> None:
     add = command("run", commands.run_everything, _files, _quarantine, _rules, _output, _ranking)
-    add("--incremental", action="store_true", help="clean only the newly loaded months")
+    add("--incremental", action="store_true", help="clean only new and changed months")
 
     command("ingest", commands.load_months, _files, _quarantine)
     command("transform", commands.rebuild_clean_table, _rules)
@@ -98,6 +98,7 @@ def _warehouse(add: Callable) -> None:
     add("--warehouse", required=True, help="root folder or URI of all tables")
     add("--raw-table", default=TableNames.raw, metavar="NAMESPACE.TABLE", help=_SHOW_DEFAULT)
     add("--clean-table", default=TableNames.clean, metavar="NAMESPACE.TABLE", help=_SHOW_DEFAULT)
+    add("--time-zone", default="UTC", help="whose clock times zoned timestamps are loaded as")
     add("--no-catalog", dest="catalog", action="store_false", help="leave Spark's catalog alone")
     add("--traceback", action="store_true", help="show where an error came from")
 

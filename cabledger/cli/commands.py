@@ -2,7 +2,7 @@
 
 import logging
 from argparse import Namespace
-from dataclasses import fields
+from dataclasses import fields, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -25,15 +25,17 @@ from cabledger.plans import (
 )
 from cabledger.plans.daily import Settings, run_stages
 from cabledger.plans.inspection import inspect_file
+from cabledger.plans.receipts import CleaningReceipts
 from cabledger.plans.runs import recorded_run, unfinished_runs
 from cabledger.reports.standard import TOP_LOCATIONS
 from cabledger.schema import MONTH
 from cabledger.sources.csv_files import write_csv_folder
-from cabledger.sources.monthly import files_for_months
+from cabledger.sources.monthly import MonthlyFile, files_for_months
 from cabledger.sources.warehouse import Warehouse
 from cabledger.streaming import summaries, trips
 from cabledger.streaming.closed_hours import ClosedHours
 from cabledger.streaming.runner import arriving_files
+from cabledger.streaming.spells import PickupSpells
 
 log = logging.getLogger(__name__)
 
@@ -77,7 +79,7 @@ def export_reports(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def refresh_clean_table(warehouse: Warehouse, args: Namespace) -> None:
-    """Clean only the newly loaded months."""
+    """Clean only the months that are new or have changed."""
     with recorded_run(warehouse, transform.REFRESH_STAGE) as run:
         transform.refresh_clean_table(run, _settings(args).rules)
 
@@ -119,7 +121,8 @@ def verify_clean_table(warehouse: Warehouse, args: Namespace) -> None:
 
 def compact_tables(warehouse: Warehouse, args: Namespace) -> None:
     """Merge the small files that streams leave in the raw, clean and quarantine tables."""
-    with recorded_run(warehouse, "compact"):
+    transform.settled(warehouse)
+    with recorded_run(warehouse, "compact"), CleaningReceipts(warehouse).carried_over():
         for table in (warehouse.raw, warehouse.clean, warehouse.rejected_trips):
             upkeep.compact(table, args.file_megabytes << 20)
         warehouse.update_catalog()
@@ -127,13 +130,14 @@ def compact_tables(warehouse: Warehouse, args: Namespace) -> None:
 
 def apply_reissue(warehouse: Warehouse, args: Namespace) -> None:
     """Compare a corrected month with the loaded one, swap it in, or merge it in."""
+    reissued = _in_zone(args.reissued, args)
     if args.mode == "diff":
-        differences = corrections.preview_reissue(warehouse, args.reissued)
-        _export(warehouse, args, f"reissue_diff_{args.reissued.month}", differences)
+        differences = corrections.preview_reissue(warehouse, reissued)
+        _export(warehouse, args, f"reissue_diff_{reissued.month}", differences)
         return
     apply = corrections.replace_month if args.mode == "replace" else corrections.merge_month
     with recorded_run(warehouse, args.mode) as run:
-        apply(run, args.reissued, _settings(args).rules)
+        apply(run, reissued, _settings(args).rules)
 
 
 def derive_table(warehouse: Warehouse, args: Namespace) -> None:
@@ -152,7 +156,7 @@ def derive_table(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def summarize_month(warehouse: Warehouse, args: Namespace) -> None:
-    """Add one month to the stored daily totals and distinct counts, and export both."""
+    """Put a new or reissued month into the daily totals and distinct counts, and export both."""
     month = args.month
     if not warehouse.clean.has_rows(month):
         raise LookupError(f"the clean table has no trips of {month}")
@@ -217,7 +221,7 @@ def follow_raw_rows(warehouse: Warehouse, args: Namespace) -> None:
         "daily-summary": partial(summaries.track_daily_summary, kept, warehouse),
         "pickup-ranking": partial(summaries.track_pickup_ranking, kept, warehouse),
         "borough-demand": partial(summaries.track_borough_demand, kept, zones, warehouse),
-        "pickup-spells": partial(summaries.track_pickup_spells, kept, warehouse),
+        "pickup-spells": partial(PickupSpells(warehouse).start, kept),
         "closed-hours": partial(ClosedHours(warehouse).start, kept),
     }
     starters[args.stream](every=args.every).awaitTermination()
@@ -225,8 +229,12 @@ def follow_raw_rows(warehouse: Warehouse, args: Namespace) -> None:
 
 def follow_month(warehouse: Warehouse, args: Namespace) -> None:
     """Load a month's files as they arrive."""
-    query = trips.load_arriving_month(warehouse, args.source, args.every, args.files_per_batch)
-    query.awaitTermination()
+    source = _in_zone(args.source, args)
+    trips.load_arriving_month(warehouse, source, args.every, args.files_per_batch).awaitTermination()
+
+
+def _in_zone(file: MonthlyFile, args: Namespace) -> MonthlyFile:
+    return replace(file, time_zone=args.time_zone)
 
 
 def _export(warehouse: Warehouse, args: Namespace, name: str, rows: DataFrame) -> None:
@@ -246,7 +254,7 @@ def _settings(args: Namespace) -> Settings:
         files = files_for_months(pattern, first, last) + files
     limits = {limit.name: given[limit.name] for limit in fields(Limits) if limit.name in given}
     return Settings(
-        files=files,
+        files=[_in_zone(file, args) for file in files],
         quarantine_unreadable=given.get("quarantine_unreadable", False),
         limits=Limits(**limits),
         extra_rules=[Rule(*rule) for rule in given.get("rules", [])],

@@ -7,19 +7,26 @@ UNKNOWN_BOROUGH = "Unknown"
 AIRPORT_ZONE = "Airport"
 
 
-def with_zone(rows: DataFrame, zones: DataFrame, location: str, prefix: str = "") -> DataFrame:
+def with_zone(
+    rows: DataFrame, zones: DataFrame, location: str, prefix: str = "", copies: int = 1
+) -> DataFrame:
     """Add ``borough``, ``zone_name``, ``is_airport`` and ``is_listed``, each behind ``prefix``.
 
     No row is lost: a null or unlisted location lies in the borough ``'Unknown'``. The join
-    has no hint, so Spark broadcasts the lookup only while its files are small.
+    has no hint, so Spark broadcasts the lookup only while its files are small. With several
+    ``copies`` of the lookup, the rows of one location are spread over as many tasks if it does not.
     """
     listed_id = F.col("zone.locationid")
+    is_match = F.col(location) == listed_id
+    if copies > 1:
+        zones = zones.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        is_match &= F.pmod(F.hash(*rows.columns), F.lit(copies)) == F.col("zone.copy")
     details = {
         "borough": F.coalesce("zone.borough", F.lit(UNKNOWN_BOROUGH)),
         "zone_name": F.col("zone.zone_name"),
         "is_airport": F.col("zone.service_zone").eqNullSafe(AIRPORT_ZONE),
         "is_listed": listed_id.isNotNull(),
     }
-    return rows.join(zones.alias("zone"), F.col(location) == listed_id, "left").select(
+    return rows.join(zones.alias("zone"), is_match, "left").select(
         *rows.columns, *(detail.alias(prefix + name) for name, detail in details.items())
     )

@@ -1,8 +1,8 @@
 """Hourly pickup counts that are published once and never amended.
 
 Spark's own watermark does not fit: one meter that believes it is 2036 would close every hour,
-and late rows would vanish without a trace. Here, time advances only with trips whose pickup
-lies in the month of their file, and trips for an hour that is already closed are kept.
+and late rows would vanish without a trace. Here, time advances only to hours that have real
+traffic in the month of their file, and trips for an hour that is already closed are kept.
 """
 
 from functools import partial, reduce
@@ -29,12 +29,22 @@ _FIRST_HOUR = -(2**40)
 class ClosedHours:
     """The job and its tables: ``published`` counts, ``waiting`` counts and ``late`` trips.
 
-    An hour closes once a pickup has been seen that lies ``grace_seconds`` past its end.
+    An hour closes once time has advanced ``grace_seconds`` past its end. Time is the last pickup
+    of the latest hour that has pickups in ``min_locations``, and ``min_share`` of the traffic of
+    the busiest hour at hand. So neither one wrong clock nor a thin scatter of them moves it.
     """
 
-    def __init__(self, warehouse: Warehouse, grace_seconds: int = 2 * clock.HOUR):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        grace_seconds: int = 2 * clock.HOUR,
+        min_locations: int = 3,
+        min_share: float = 0.05,
+    ):
         self.warehouse = warehouse
         self.grace_seconds = grace_seconds
+        self.min_locations = min_locations
+        self.min_share = min_share
         self.published = warehouse.table("live.closed_hour_counts")
         self.late = warehouse.table("live.late_trips")
         # Batches take turns at two partitions, so a replayed one still finds what it started from.
@@ -43,9 +53,9 @@ class ClosedHours:
 
     def start(self, trips: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or resume, counting a stream of clean trips."""
-        counts = _hour_counts(trips).drop("time_reached")
+        counts = _hour_counts(trips)
         self.late.create_if_absent(trips.schema)
-        self.published.create_if_absent(counts.schema)
+        self.published.create_if_absent(counts.drop("time_reached").schema)
         self.waiting.create_if_absent(counts.withColumn("turn", F.lit(_turn(0))).schema)
         return start(trips, self.warehouse, _STREAM, self._take_in, every=every)
 
@@ -66,7 +76,7 @@ class ClosedHours:
             _hour_counts(trips)
             .unionByName(self._waiting_after(batch.number - 1), allowMissingColumns=True)
             .groupBy(*_CELL)
-            .agg(F.sum("total_trips").alias("total_trips"), F.max("time_reached").alias("reached"))
+            .agg(F.expr("sum(total_trips) total_trips"), F.expr("max(time_reached) time_reached"))
             .withColumn("hour", clock.slot("hour_start", clock.HOUR))
         )
         with cached(counts):
@@ -75,11 +85,11 @@ class ClosedHours:
     def _distribute(self, trips: DataFrame, counts: DataFrame, batch: BatchId) -> None:
         """Each step depends only on this batch and the one before, so a replay repeats it."""
         was_open_from = open_from = self._first_open_hour(batch.number - 1)
-        reached, has_late = counts.agg(F.max("reached"), F.max(counts.hour < was_open_from)).first()
+        reached = self._time_reached(counts)
         if reached is not None:
             open_from = max(open_from, (reached - self.grace_seconds) // clock.HOUR)
 
-        if has_late:
+        if not counts.where(counts.hour < was_open_from).isEmpty():
             too_late = trips.where(clock.slot(PICKUP, clock.HOUR) < was_open_from)
             append_once(self.late, too_late.hint("rebalance"), batch.name)
         if open_from > was_open_from:
@@ -89,6 +99,21 @@ class ClosedHours:
         self.waiting.replace_partition(_turn(batch.number), still_open.hint("rebalance"))
         self.warehouse.files.write_text(f"{self._clock_folder}/{batch.number}", str(open_from))
 
+    def _time_reached(self, counts: DataFrame) -> int | None:
+        """Traffic is gauged by the median location, which a trip sent over and over cannot sway."""
+        hours = (
+            counts.dropna(subset="time_reached")
+            .groupBy("hour")
+            .agg(
+                F.count("*").alias("locations"),
+                (F.count("*") * F.median("total_trips")).alias("traffic"),
+                F.max("time_reached").alias("time_reached"),
+            )
+            .where(F.col("locations") >= self.min_locations)
+        )
+        is_busy = F.col("traffic") >= hours.agg(F.max("traffic") * self.min_share).scalar()
+        return hours.where(is_busy).agg(F.max("time_reached")).first()[0]
+
     def _waiting_after(self, batch_number: int) -> DataFrame:
         return self.waiting.read_partitions(_turn(batch_number))
 

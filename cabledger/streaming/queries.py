@@ -13,6 +13,7 @@ from cabledger.sources.dataset import Dataset
 from cabledger.sources.warehouse import Warehouse
 from cabledger.streaming import summaries, trips
 from cabledger.streaming.runner import arriving_files
+from cabledger.streaming.spells import PickupSpells
 
 
 def stream_ingest_months(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,8 +87,9 @@ def stream_borough_demand(spark: SparkSession, folder: str) -> DataFrame:
 def stream_zone_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each location's spells of pickups without a pause of over a quarter hour."""
     raw, warehouse = _raw_stream(spark, folder)
-    summaries.track_pickup_spells(clean(raw), warehouse).awaitTermination()
-    return summaries.pickup_spells_table(warehouse).read()
+    spells = PickupSpells(warehouse)
+    spells.start(clean(raw)).awaitTermination()
+    return spells.read()
 
 
 def _raw_stream(spark: SparkSession, folder: str) -> tuple[DataFrame, Warehouse]:

@@ -23,10 +23,8 @@ from cabledger.sources.table import Table
 from cabledger.sources.warehouse import Warehouse
 from cabledger.streaming.runner import replacing, start, upserting_into
 
-# Join a task's pickups into spells before the shuffle, so a busy location arrives as few rows.
-_MERGE_SPELLS_EARLY = {
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
-}
+# Spark does not split skewed joins in a stream, so each location is looked up under several keys.
+_LOOKUP_COPIES = 32
 
 
 def daily_summary_table(warehouse: Warehouse) -> Table:
@@ -49,11 +47,6 @@ def borough_demand_table(warehouse: Warehouse) -> Table:
     return warehouse.table("live.borough_demand", "month")
 
 
-def pickup_spells_table(warehouse: Warehouse) -> Table:
-    """The table that :func:`track_pickup_spells` keeps."""
-    return warehouse.table("live.pickup_spells")
-
-
 def track_daily_summary(
     trips: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
@@ -105,7 +98,7 @@ def track_borough_demand(
 ) -> StreamingQuery:
     """Upsert each borough's pickups and mean fare in sliding windows of pickup time."""
     windows = (
-        with_zone(trips, zones, ORIGIN)
+        with_zone(trips.select(ORIGIN, PICKUP, "fare_amount"), zones, ORIGIN, copies=_LOOKUP_COPIES)
         .groupBy(F.window(PICKUP, length, step).start.alias("window_start"), "borough")
         .agg(F.count("*").alias("total_trips"), F.avg("fare_amount").alias("avg_fare_amount"))
         .withColumn("date", clock.date_of("window_start"))
@@ -116,27 +109,3 @@ def track_borough_demand(
     table.create_if_absent(windows.schema)
     sink = upserting_into(table, ["window_start", "borough"])
     return start(windows, warehouse, "borough-demand", sink, "update", every)
-
-
-def track_pickup_spells(
-    trips: DataFrame, warehouse: Warehouse, max_gap_seconds: int = 900, every: str | None = None
-) -> StreamingQuery:
-    """Keep each location's spells of pickups that are at most ``max_gap_seconds`` apart.
-
-    A late trip can join two spells into one, so the whole table is replaced after each batch.
-    """
-    spells = (
-        trips.where(F.col(ORIGIN).isNotNull())
-        .select(F.col(ORIGIN).alias("pickup_location_id"), PICKUP)
-        .groupBy("pickup_location_id", F.session_window(PICKUP, f"{max_gap_seconds} seconds"))
-        .agg(
-            F.min(PICKUP).alias("first_pickup"),
-            F.max(PICKUP).alias("last_pickup"),
-            F.count("*").alias("total_trips"),
-        )
-        .drop("session_window")
-    )
-    table = pickup_spells_table(warehouse)
-    table.create_if_absent(spells.schema)
-    sink = replacing(table)
-    return start(spells, warehouse, "pickup-spells", sink, "complete", every, _MERGE_SPELLS_EARLY)

@@ -11,9 +11,10 @@ from cabledger.functions.numbers import canonical_double
 from cabledger.operators.cleaning import clean, rejected
 from cabledger.operators.rules import STANDARD_RULES, Rules
 from cabledger.plans.ingest import create_raw_table, stored_file_schema
+from cabledger.plans.receipts import CleaningReceipts
 from cabledger.quality.faults import REVERSAL_KEY, bookings
-from cabledger.schema import TRIP_COLUMNS
-from cabledger.sources.changes import append_once
+from cabledger.schema import MONTH, TRIP_COLUMNS
+from cabledger.sources.changes import append_once, is_applied
 from cabledger.sources.monthly import MonthlyFile, as_raw_rows
 from cabledger.sources.table import Table
 from cabledger.sources.warehouse import Warehouse
@@ -45,9 +46,9 @@ def load_arriving_month(
     resumes = warehouse.files.exists(warehouse.checkpoint_folder(name))
     if not resumes and warehouse.raw.has_rows(source.month):
         raise ValueError(f"month {source.month} is already loaded")
-    file_schema = source.read(spark).schema
-    create_raw_table(warehouse, file_schema)
-    delivered = arriving_files(spark, source.path, file_schema, files_per_batch)
+    arriving = arriving_files(spark, source.path, source.as_delivered(spark).schema, files_per_batch)
+    delivered = source.with_clock_times(arriving)
+    create_raw_table(warehouse, delivered.schema)
     rows = as_raw_rows(delivered, stored_file_schema(warehouse.raw), source.month)
 
     def store(arrived: DataFrame, batch: BatchId) -> None:
@@ -63,11 +64,17 @@ def clean_arriving_trips(
     """Append clean trips to the clean table and all other rows to the quarantine.
 
     Each table keeps its own receipt for a batch, so a stop between the two writes is harmless.
+    Rows of a month that a batch job has cleaned fail the stream, since they may be there already.
     """
+    receipts = CleaningReceipts(warehouse)
     warehouse.clean.create_if_absent(clean(raw, rules).schema)
     warehouse.rejected_trips.create_if_absent(rejected(raw, rules).schema)
 
     def store(arrived: DataFrame, batch: BatchId) -> None:
+        if not is_applied(warehouse.clean, batch.name):
+            if batch.number == 0:
+                receipts.adopt(warehouse.clean.partitions())
+            _refuse_cleaned_months(arrived, receipts)
         append_once(warehouse.clean, clean(arrived, rules), batch.name)
         append_once(warehouse.rejected_trips, rejected(arrived, rules), batch.name)
         warehouse.update_catalog()
@@ -118,6 +125,12 @@ def once_complete(rows: DataFrame, keys: Sequence[str], parts: Sequence[Column])
     return stamped.groupBy(*keys).agg(*bounds).where(has_all & has_new).select(*keys)
 
 
+def _refuse_cleaned_months(arrived: DataFrame, receipts: CleaningReceipts) -> None:
+    for (month,) in arrived.select(MONTH).distinct().collect() if receipts.any() else []:
+        if receipts.covers(month or ""):
+            raise ValueError(f"a batch job has cleaned month {month}; load its rows and refresh")
+
+
 def _append(
     rows: DataFrame, warehouse: Warehouse, name: str, table: Table, every: str | None
 ) -> StreamingQuery:

@@ -1,15 +1,18 @@
 import math
+from datetime import date
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from cabledger.operators.cleaning import clean
 from cabledger.plans import ingest, queries
-from cabledger.plans.runs import recorded_run
+from cabledger.plans.runs import Run, recorded_run
 from cabledger.schema import MONTH, RAW_SCHEMA, TRIP_SCHEMA
 from cabledger.sources.monthly import MonthlyFile, read_months
 from cabledger.sources.warehouse import Warehouse
-from tests.support.storage import FAILURE, FailingFile, data_files
+from cabledger.streaming.trips import load_arriving_month
+from tests.support.storage import FAILURE, FailingFile, Stop, data_files, stop_at_call
 from tests.support.trips import DRIFTED, TEXT, TYPED, as_text, deliver, monthly_file, trip, values
 
 
@@ -122,3 +125,41 @@ def test_a_missing_raw_table_counts_as_empty(warehouse):
 
 def test_a_data_folder_without_a_raw_table_has_no_month_loaded(spark, tmp_path):
     assert values(queries.month_load_counts(spark, str(tmp_path)), "row_count") == [0, 0, 0]
+
+
+@pytest.mark.parametrize("stopped", [(Run, "audit"), (ingest, "_close_marker")])
+@pytest.mark.parametrize("quarantine", [False, True])
+def test_a_rerun_completes_the_audit_entry_once(warehouse, tmp_path, monkeypatch, stopped, quarantine):
+    january = monthly_file(tmp_path, "2023-01", [trip(), trip()])
+    stop_at_call(monkeypatch, *stopped, 1)
+    with pytest.raises(Stop):
+        load(warehouse, january, quarantine=quarantine)
+    assert [load(warehouse, january)[0].action for _ in range(2)] == ["skipped"] * 2
+    expected = [(1, "2023-01", 2)] + [(1, "2023-01 unreadable", 0)] * quarantine
+    assert values(warehouse.audit_trail.read(), "run_no", "step", "row_count") == expected
+
+
+def test_remembered_row_counts_follow_a_changed_month(warehouse, tmp_path):
+    january = monthly_file(tmp_path, "2023-01", [trip()])
+    assert [load(warehouse, january)[0].month_rows for _ in range(2)] == [1, 1]
+    warehouse.raw.append(warehouse.raw.read())
+    assert load(warehouse, january)[0].month_rows == 2
+
+
+@pytest.mark.parametrize("session_zone", ["UTC", "America/New_York"])
+def test_zoned_timestamps_load_alike_in_every_session(warehouse, tmp_path, session_settings, session_zone):
+    session_settings({"spark.sql.session.timeZone": session_zone})
+    zoned = pa.schema(
+        field.with_type(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(field.type) else field
+        for field in TYPED
+    )
+    path = deliver(tmp_path, [trip("08:00:00.000001")], zoned)
+    load(warehouse, MonthlyFile("2023-01", path), MonthlyFile("2023-02", path, "Pacific/Honolulu"))
+    load_arriving_month(warehouse, MonthlyFile("2023-03", path)).awaitTermination()
+    trips = clean(warehouse.raw.read())
+    assert values(trips, MONTH, "pickup_date", "pickup_hour") == [
+        ("2023-01", date(2023, 1, 10), 8),
+        ("2023-02", date(2023, 1, 9), 22),
+        ("2023-03", date(2023, 1, 10), 8),
+    ]
+    assert {time.microsecond for time in values(trips, "tpep_pickup_datetime")} == {1}

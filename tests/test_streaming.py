@@ -10,13 +10,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cabledger.operators.cleaning import clean
 from cabledger.plain_sql import plain_sql
+from cabledger.plans.daily import run_stages
 from cabledger.schema import MONTH
 from cabledger.sources.dataset import Dataset
 from cabledger.sources.monthly import MonthlyFile
 from cabledger.streaming import closed_hours, summaries, trips
 from cabledger.streaming.runner import LARGE_STATE, arriving_files
+from cabledger.streaming.spells import PickupSpells
 from tests.support.comparison import assert_matches_sql
-from tests.support.storage import FAILURE, Stop, stop_at_call
+from tests.support.storage import FAILURE, Stop, data_files, stop_at_call
 from tests.support.trips import DRIFTED, TYPED, at, deliver, raw_rows, trip, values
 
 # Per SQL statement: how to start the job on a stream of raw rows, and how to read its table.
@@ -54,8 +56,8 @@ JOBS = {
         lambda store: summaries.borough_demand_table(store).read().drop("month"),
     ),
     "stream_zone_sessions": (
-        lambda raw, zones, store: summaries.track_pickup_spells(clean(raw), store),
-        lambda store: summaries.pickup_spells_table(store).read(),
+        lambda raw, zones, store: PickupSpells(store).start(clean(raw)),
+        lambda store: PickupSpells(store).read(),
     ),
 }
 
@@ -166,7 +168,7 @@ def test_a_running_stream_picks_up_files_and_leaves_the_session_alone(spark, war
 
 @pytest.mark.usefixtures("stop_after_second_batch")
 def test_hours_are_published_once_and_late_trips_are_kept(spark, warehouse, tmp_path):
-    job = closed_hours.ClosedHours(warehouse, grace_seconds=1800)
+    job = closed_hours.ClosedHours(warehouse, grace_seconds=1800, min_locations=1)
 
     def arrive(*times):
         deliver(tmp_path / "landing", [trip(time) for time in times])
@@ -185,3 +187,52 @@ def test_hours_are_published_once_and_late_trips_are_kept(spark, warehouse, tmp_
         (at("10:00"), 0, 1, 0),
         (at("2036-02-07 06:00"), 0, 1, 0),
     ]
+
+
+def test_wrong_clocks_within_the_month_close_no_hour(spark, warehouse, tmp_path):
+    job = closed_hours.ClosedHours(warehouse)
+
+    def rush(time, locations=100):
+        return [trip(time, origin=origin) for origin in range(locations)]
+
+    one_meter = [trip("2023-01-31 23:00")] * 500
+    scatter = rush("2023-01-25 04:00", locations=4)
+    for rows in (one_meter, rush("2023-01-02 08:00") + scatter, rush("2023-01-03 08:00")):
+        deliver(tmp_path / "landing", rows)
+        job.start(clean(arriving_files(spark, str(tmp_path / "landing")))).awaitTermination()
+    assert job.late.read().isEmpty()
+    assert set(values(job.published.read(), "hour_start")) == {at("2023-01-02 08:00")}
+
+
+def test_a_late_trip_joins_spells_across_midnight_and_touches_only_its_day(spark, warehouse, tmp_path):
+    def arrive(*times):
+        job = PickupSpells(warehouse)
+        deliver(tmp_path / "landing", [trip(time) for time in times])
+        job.start(clean(arriving_files(spark, str(tmp_path / "landing")))).awaitTermination()
+        return values(job.read(), "first_pickup", "total_trips"), data_files(job.table.path)
+
+    times = ["2023-01-05 12:00", "23:45", "2023-01-11 00:10"]
+    spells, before = arrive(*times)
+    assert spells == [(at(time), 1) for time in times]
+    spells, after = arrive("23:55")
+    assert spells == [(at(times[0]), 1), (at("23:45"), 3)]
+    assert {path.parent.name for path, _ in before.items() ^ after.items()} == {"day=2023-01-10"}
+
+
+@pytest.mark.parametrize("built_by", ["job", "hand"])
+def test_the_cleaning_stream_cannot_double_a_cleaned_month(spark, warehouse, tmp_path, built_by):
+    warehouse.raw.replace(raw_rows(spark, [trip()]))
+    if built_by == "job":
+        run_stages(warehouse, stages=["transform"])
+    else:
+        warehouse.clean.replace(clean(warehouse.raw.read()))
+
+    def arrive(month):
+        deliver(tmp_path / "landing", [trip(source_month=month)])
+        raw = arriving_files(spark, str(tmp_path / "landing"))
+        trips.clean_arriving_trips(raw, warehouse).awaitTermination()
+
+    arrive("2023-02")
+    with pytest.raises(StreamingQueryException, match="has cleaned month 2023-01"):
+        arrive("2023-01")
+    assert values(warehouse.clean.read(), MONTH) == ["2023-01", "2023-02"]
