@@ -36,27 +36,36 @@ def rule_quantiles(raw: DataFrame, per_milles: Sequence[int] = PER_MILLES) -> Da
     """Estimated percentiles of each rule's measure per month. Each is a value that occurs."""
     measures = [F.expr(sql).cast("double").alias(name) for name, sql in RULE_MEASURES.items()]
     ranks = F.lit([per_mille / 1000 for per_mille in per_milles])
+    among_nans = "per_mille * value_count > 1000 * (value_count - nans) OR infinities = 0"
+    estimate = f"IF(estimate = DOUBLE('inf') AND ({among_nans}), DOUBLE('nan'), estimate) estimate"
     return (
         _with_merge_task(with_derived_columns(raw))
         .unpivot([MONTH, "merge_task"], measures, "measure", "value")
         .where(F.col("value").isNotNull())
         .groupBy(MONTH, "measure", "merge_task")
         .agg(
-            # The sketch would skip NaN, which ranks above every number.
+            # The sketch would skip NaN, which ranks above every number. Infinity stands in for it.
             F.kll_sketch_agg_double(
                 F.nanvl("value", F.lit(float("inf"))), _QUANTILE_SKETCH_SIZE
-            ).alias("sketch")
+            ).alias("sketch"),
+            F.count_if(F.isnan("value")).alias("nans"),
+            F.count_if(F.col("value") == float("inf")).alias("infinities"),
         )
         .groupBy(MONTH, "measure")
-        .agg(F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .agg(
+            F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+            *(F.sum(name).alias(name) for name in ("nans", "infinities")),
+        )
         .select(
             MONTH,
             "measure",
+            "nans",
+            "infinities",
             F.kll_sketch_get_n_double("sketch").alias("value_count"),
             F.posexplode(F.kll_sketch_get_quantile_double("sketch", ranks)).alias("at", "estimate"),
         )
         .withColumn("per_mille", F.lit(list(per_milles))[F.col("at")])
-        .select(MONTH, "measure", "per_mille", "value_count", "estimate")
+        .select(MONTH, "measure", "per_mille", "value_count", F.expr(estimate))
     )
 
 

@@ -20,6 +20,9 @@ _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 # Bursts are first looked for in slots this many gaps long, so few events lie near an edge.
 _GAPS_PER_SLOT = 120
 
+# Waits are looked for in slots this many waits long, so few events are needed in two of them.
+_WAITS_PER_SLOT = 8
+
 
 def daily_peaks(
     spans: DataFrame,
@@ -117,22 +120,20 @@ def waits_for_next_event(
 
     This is a forward as-of join. Returns one row per key and time at which any row waits, with
     the number ``waiting`` and their ``wait_seconds`` until the earliest strictly later event,
-    null if none comes within ``max_wait_seconds``. Slots are as long as that limit, so each
-    needs to know only the first event of the slot after it.
+    null if none comes within ``max_wait_seconds``. The rows are read once. An event near the start
+    of its slot is also shown to the slot before, whose last rows may be waiting for it.
     """
-    instants = rows.groupBy(key, time, is_event).agg(F.count("*").alias("waiting"))
-    slot = clock.slot(time, max_wait_seconds)
-    from_next_slot = (
-        rows.where(is_event)
-        .groupBy(key, is_event, (slot - 1).alias("slot"))
-        .agg(F.min(time).alias(time))
-    )
+    slot_seconds = max_wait_seconds * _WAITS_PER_SLOT
+    own_slot = clock.slot(time, slot_seconds)
+    is_early = F.col(is_event) & (clock.slot(time, max_wait_seconds) % _WAITS_PER_SLOT == 0)
+    slots = F.sequence(own_slot - is_early.cast("int"), own_slot)
     # Sorting backward makes the frames grow, which Spark evaluates in linear time. At equal
     # times the event sorts last, out of sight of the rows that wait.
     later = Window.partitionBy("slot", key).orderBy(F.desc(time), is_event).rowsBetween(*_SO_FAR)
     return (
-        instants.withColumn("slot", slot)
-        .unionByName(from_next_slot, allowMissingColumns=True)
+        rows.groupBy(key, time, is_event)
+        .agg(F.count("*").alias("waiting"))
+        .withColumn("slot", F.explode(slots))
         .withColumn("next_event", F.min(F.when(F.col(is_event), F.col(time))).over(later))
         .where(~F.col(is_event))
         .withColumn("wait", clock.seconds_between(time, "next_event"))

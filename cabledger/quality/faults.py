@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.functions import clock
+from cabledger.functions.hashing import fingerprint
 from cabledger.functions.numbers import cents
 from cabledger.operators.cleaning import with_derived_columns
 from cabledger.operators.cumulative import exact_quantiles
@@ -52,29 +53,38 @@ def settled_daily_fares(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFr
 
     The rules see one row at a time, so the reports count a trip as often as it was delivered,
     and also if it was refunded. Here a row counts once, and each distinct reversal cancels one
-    distinct clean charge of its ride.
+    distinct clean charge of its ride. Only the rides that have a reversal are kept apart; all
+    others are summed by day as soon as their repeats are gone.
     """
+    ride = F.struct(*RIDE_COLUMNS, F.abs("fare_amount").alias("fare")).alias("ride")
+    version = fingerprint(TRIP_COLUMNS).alias("version")
+    reversals = materialize(
+        raw.where("fare_amount < 0").groupBy(ride).agg(F.count_distinct(version).alias("reversals"))
+    )
     rides = (
         with_derived_columns(raw)
-        .where(passes_all(rules) | F.expr("fare_amount < 0"))
-        .groupBy(*TRIP_COLUMNS)
-        .agg(F.count_if(passes_all(rules)).alias("clean_copies"))
-        .groupBy(*RIDE_COLUMNS, F.abs("fare_amount").alias("fare"))
+        .where(passes_all(rules))
+        .groupBy(*RIDE_COLUMNS, "fare_amount", version)
+        .agg(F.count("*").alias("copies"))
+        .withColumns({"ride": ride, "fare": F.abs("fare_amount")})
+        .join(reversals, "ride", "left")
+        .groupBy(clock.date_of(PICKUP).alias("date"), F.expr("IF(reversals > 0, ride, NULL)"))
         .agg(
-            F.sum("clean_copies").alias("rows"),
-            F.expr("count_if(clean_copies > 0) AS charges"),
-            F.expr("count_if(fare_amount < 0) AS reversals"),
+            F.sum("copies").alias("rows"),
+            F.count("*").alias("charges"),
+            F.expr("least(count(*), zeroifnull(max(reversals))) AS canceled"),
+            F.sum(F.col("copies") * cents("fare")).alias("all_cents"),
+            F.sum(cents("fare")).alias("charged_cents"),
+            F.max(cents("fare")).alias("ride_cents"),
         )
-        .where("charges > 0")
-        .withColumns({"canceled": F.least("charges", "reversals"), "cents": cents("fare")})
     )
-    return rides.groupBy(clock.date_of(PICKUP).alias("date")).agg(
+    return rides.groupBy("date").agg(
         F.expr("sum(rows) AS clean_trips"),
         F.expr("sum(rows - charges) AS repeated_trips"),
         F.expr("sum(canceled) AS reversed_trips"),
         F.expr("sum(charges - canceled) AS settled_trips"),
-        F.expr("sum(rows * cents) AS clean_fare_cents"),
-        F.expr("sum((charges - canceled) * cents) AS settled_fare_cents"),
+        F.expr("sum(all_cents) AS clean_fare_cents"),
+        F.expr("sum(charged_cents - canceled * ride_cents) AS settled_fare_cents"),
     )
 
 

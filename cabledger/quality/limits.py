@@ -1,11 +1,12 @@
 """Let the data suggest a limit on cost per mile."""
 
 import math
-from collections.abc import Mapping
-from itertools import chain
+from collections import defaultdict
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.operators.rules import EXACT_COST_PER_MILE
@@ -13,40 +14,50 @@ from cabledger.schema import MONTH
 from cabledger.sources.inline import inline_table
 from cabledger.sources.scratch import materialize
 
+# A block spans costs that differ by about 1 / 64. A month has some hundred, whatever its trips.
+_BLOCK = "rint(asinh(cost) * 64)"
 
-class _Range(NamedTuple):
-    """The costs that a month still keeps, and a typical cost to measure the others from."""
 
-    low: float
-    high: float
-    typical: float
+class _Costs(NamedTuple):
+    """A summary of all costs from ``least`` to ``greatest``."""
+
+    trips: int
+    mean: float
+    variance: float
+    least: float
+    greatest: float
 
 
 def cost_limit_clipping(trips: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Per month, drop costs more than ``deviations`` from the mean until none is (sigma clipping).
 
-    The trips are read once, into counts of distinct costs. What remains of a month is always
-    a range of costs, so a pass over the counts hands back one row per month and needs only the
-    two ends of the range in return.
+    The costs are stored in order within each file, without a shuffle, and summarized in narrow
+    blocks. A round keeps or drops most blocks whole. It reads only those that a limit cuts
+    through, by a filter that lets Parquet skip the rest.
     """
     if deviations <= 1:
         raise ValueError("deviations must exceed 1, or a month could lose all its costs")
     cost = F.expr(EXACT_COST_PER_MILE).alias("cost")
-    costs = materialize(trips.groupBy(MONTH, cost).agg(F.count("*").alias("trips")))
-    median = F.percentile_approx("cost", 0.5, accuracy=100)
-    months = costs.groupBy(MONTH).agg(F.sum("trips"), median).collect()
-    total_trips = {month: total for month, total, _ in months}
-    unsettled = {month: _Range(-math.inf, math.inf, typical) for month, _, typical in months}
+    costs = materialize(trips.select(MONTH, cost).sortWithinPartitions(MONTH, "cost"))
+    unsettled = _blocks(costs)
+    total_trips = {month: _pooled(blocks).trips for month, blocks in unsettled.items()}
 
     settled, trims = [], 0
     while unsettled:
-        for month, kept, mean, spread, least, greatest in _describe(costs, unsettled).collect():
-            low, high = mean - deviations * spread, mean + deviations * spread
-            typical = unsettled.pop(month).typical
-            if least < low or greatest > high:
-                unsettled[month] = _Range(max(least, low), min(greatest, high), typical)
+        edges: list[Column] = []
+        for month, blocks in list(unsettled.items()):
+            kept = _pooled(blocks)
+            reach = deviations * math.sqrt(kept.variance)
+            low, high = kept.mean - reach, kept.mean + reach
+            if kept.least < low or kept.greatest > high:
+                unsettled[month] = [b for b in blocks if low <= b.least and b.greatest <= high]
+                edges += [(F.col(MONTH) == month) & rest for rest in _cut(blocks, low, high)]
             else:
-                settled.append((month, total_trips[month], kept, trims, mean, high))
+                settled.append((month, total_trips[month], kept.trips, trims, kept.mean, high))
+                del unsettled[month]
+        if edges:
+            for month, blocks in _blocks(costs.where(reduce(or_, edges))).items():
+                unsettled[month] += blocks
         trims += 1
     return inline_table(
         trips.sparkSession,
@@ -60,31 +71,30 @@ def cost_limit_clipping(trips: DataFrame, deviations: float = 3.0) -> DataFrame:
     )
 
 
-def _describe(costs: DataFrame, ranges: Mapping[str, _Range]) -> DataFrame:
-    """Trips, mean, deviation, least and greatest of the costs within each month's range.
+def _blocks(costs: DataFrame) -> dict[str, list[_Costs]]:
+    summary = F.count("*"), F.avg("cost"), F.var_pop("cost"), F.min("cost"), F.max("cost")
+    by_month = defaultdict(list)
+    for month, _, *figures in costs.groupBy(MONTH, F.expr(_BLOCK)).agg(*summary).collect():
+        by_month[month].append(_Costs(*figures))
+    return by_month
 
-    Offsets from a typical cost keep the variance exact where a sum of squares would cancel.
-    """
-    entries = ((F.lit(month), F.lit(list(ends))) for month, ends in ranges.items())
-    return (
-        costs.withColumn("ends", F.create_map(*chain.from_iterable(entries))[F.col(MONTH)])
-        .where("cost BETWEEN ends[0] AND ends[1]")
-        .selectExpr("*", "ends[2] AS typical", "cost - ends[2] AS offset")
-        .groupBy(MONTH)
-        .agg(
-            F.sum("trips").alias("kept"),
-            F.min("typical").alias("typical"),
-            F.expr("sum(offset * trips) / sum(trips) AS shift"),
-            F.expr("sum(offset * offset * trips) / sum(trips) AS square"),
-            F.min("cost").alias("least"),
-            F.max("cost").alias("greatest"),
-        )
-        .selectExpr(
-            MONTH,
-            "kept",
-            "IF(least = greatest, least, typical + shift)",
-            "IF(least = greatest, 0, sqrt(greatest(square - shift * shift, 0)))",
-            "least",
-            "greatest",
-        )
-    )
+
+def _cut(blocks: list[_Costs], low: float, high: float) -> list[Column]:
+    """Conditions for what remains of the blocks that lie only partly within the limits."""
+    remains = ((max(block.least, low), min(block.greatest, high), block) for block in blocks)
+    return [
+        F.col("cost").between(first, last)
+        for first, last, block in remains
+        if first <= last and (first, last) != (block.least, block.greatest)
+    ]
+
+
+def _pooled(blocks: list[_Costs]) -> _Costs:
+    """Variances are combined around the common mean, where a sum of squares would cancel."""
+    trips = sum(block.trips for block in blocks)
+    least, greatest = min(b.least for b in blocks), max(b.greatest for b in blocks)
+    if least == greatest:
+        return _Costs(trips, least, 0.0, least, greatest)
+    mean = min(max(sum(b.trips * b.mean for b in blocks) / trips, least), greatest)
+    squares = sum(b.trips * (b.variance + (b.mean - mean) * (b.mean - mean)) for b in blocks)
+    return _Costs(trips, mean, squares / trips, least, greatest)

@@ -114,3 +114,12 @@ def test_the_payment_preview_is_within_its_sampling_error(spark, any_folder):
         assert estimated == 10 * sampled
         assert abs(estimated - count) <= 18 * math.sqrt(count)
         assert abs(sample_mean - mean) <= 6 * deviation / math.sqrt(sampled)
+
+
+@pytest.mark.parametrize("infinite", [0, 45])
+def test_quantiles_among_nans_are_nan(spark, infinite):
+    fares = [1.0] * (95 - infinite) + [math.inf] * infinite + [math.nan] * 5
+    found = sketches.rule_quantiles(raw_rows(spark, [trip(fare_amount=fare) for fare in fares]))
+    estimates = dict(values(found.where("measure = 'fare_amount'"), "per_mille", "estimate"))
+    assert (estimates[10], estimates[900]) == (1.0, math.inf if infinite else 1.0)
+    assert math.isnan(estimates[990]) and math.isnan(estimates[999])
