@@ -1,4 +1,4 @@
-"""Hand-made trips. All of them are invented for the tests."""
+"""Hand-made sample trips. None of them records a real ride."""
 
 import uuid
 from datetime import datetime, timedelta
