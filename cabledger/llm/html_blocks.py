@@ -7,6 +7,9 @@ from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
+# How closely the markup ties a piece of text to the article.
+UNMARKED, MAIN_REGION, ARTICLE = range(3)
+
 # Elements that begin and end a block of text.
 _BLOCK_TAGS = HEADINGS | frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
@@ -29,9 +32,8 @@ _FURNITURE_WORDS = frozenset(
     masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
     replies reply search share sidebar social sponsor sponsored subscribe widget""".split()
 )
-# Elements and words that mark the article itself.
-_ARTICLE_TAGS = frozenset("article main".split())
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
+# Words that mark the main region of a page, which holds the article and often more.
+_MAIN_WORDS = frozenset("article content entry main post story".split())
 # Classes such as "has-sidebar" or "tag-social" describe the page, not the element.
 _PAGE_STATE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -45,7 +47,7 @@ class Place(NamedTuple):
 
     tag: str = ""
     heading: str = ""
-    in_article: bool = False
+    region: int = UNMARKED
     in_article_header: bool = False
     in_furniture: bool = False
     in_link: bool = False
@@ -135,15 +137,15 @@ def _inside(outer: Place, tag: str, attributes: dict[str, str | None]) -> Place:
     names = _name_parts(attributes) if attributes and tag not in ("html", "body") else set()
     is_main = tag == "main" or attributes.get("role") == "main"
     marks = (names & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
-    is_article_header = outer.in_article and marks == {"header"}
+    is_article_header = outer.region > UNMARKED and marks == {"header"}
     is_furniture = bool(marks) and not is_article_header
     is_hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
     is_block = tag in _BLOCK_TAGS
-    is_article = tag in _ARTICLE_TAGS or (is_block and bool(names & _ARTICLE_WORDS))
+    region = MAIN_REGION if is_main or (is_block and names & _MAIN_WORDS) else UNMARKED
     return Place(
         tag=tag,
         heading=tag if tag in HEADINGS else outer.heading,
-        in_article=outer.in_article or is_article,
+        region=ARTICLE if tag == "article" else max(outer.region, region),
         in_article_header=outer.in_article_header or is_article_header,
         in_furniture=(outer.in_furniture or is_furniture) and not is_main,
         in_link=outer.in_link or (tag == "a" and "href" in attributes),

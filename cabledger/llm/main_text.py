@@ -8,13 +8,13 @@ markup names the article or its surroundings, the rules use that too.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate, groupby
+from itertools import accumulate, chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cabledger.llm.html_blocks import Block, blocks_of
+from cabledger.llm.html_blocks import ARTICLE, MAIN_REGION, UNMARKED, Block, blocks_of
 from cabledger.llm.stop_words import STOP_WORDS
 from cabledger.llm.text import chunked_udf, text_or_empty
 
@@ -52,19 +52,19 @@ def extract_page(html: str, rules: BlockRules = BlockRules()) -> str:
     """:func:`main_text` of one page."""
     blocks = [block for block in blocks_of(html) if not _is_furniture(block)]
     labelled = [(block, classify(block, rules)) for block in blocks]
-    if _marks_its_article(labelled):
-        # The article's own edges vouch for what stands next to them.
-        runs = groupby(labelled, lambda pair: pair[0].place.in_article)
-        kept = [text for inside, run in runs if inside for text in _good_texts(list(run), GOOD)]
-    else:
-        has_good = any(label == GOOD for _, label in labelled)
-        kept = _good_texts(labelled, BAD if has_good else GOOD)
-    return "\n".join(kept)
+    for region in (ARTICLE, MAIN_REGION):
+        if _holds_the_article(region, labelled):
+            # The region's own edges vouch for what stands next to them.
+            runs = groupby(labelled, lambda pair: pair[0].place.region >= region)
+            kept = (_good_texts(list(run), GOOD) for is_inside, run in runs if is_inside)
+            return "\n".join(chain.from_iterable(kept))
+    has_good = any(label == GOOD for _, label in labelled)
+    return "\n".join(_good_texts(labelled, BAD if has_good else GOOD))
 
 
 def classify(block: Block, rules: BlockRules) -> str:
     """The first pass: the label that a block earns by itself."""
-    in_article = block.place.in_article
+    in_article = block.place.region > UNMARKED
     most_links = rules.max_link_density_in_article if in_article else rules.max_link_density
     if block.link_density > most_links:
         return BAD
@@ -106,9 +106,9 @@ def _is_furniture(block: Block) -> bool:
     return block.place.in_furniture or (block.place.in_article_header and not block.place.heading)
 
 
-def _marks_its_article(labelled: list[tuple[Block, str]]) -> bool:
-    """Whether what the markup calls the article is one, and not a teaser beside the real text."""
-    inside = [(block, label) for block, label in labelled if block.place.in_article and label != BAD]
+def _holds_the_article(region: int, labelled: list[tuple[Block, str]]) -> bool:
+    """Whether a marked region has the real text, and not just a teaser beside it."""
+    inside = [pair for pair in labelled if pair[0].place.region >= region and pair[1] != BAD]
     if any(label == GOOD or block.place.heading == "h1" for block, label in inside):
         return True
     return bool(inside) and all(label != GOOD for _, label in labelled)
