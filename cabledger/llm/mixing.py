@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.llm.expressions import let
-from cabledger.llm.tables import uniform, with_position
+from cabledger.llm.tables import positions, uniform
 from cabledger.sources.scratch import materialize
 
 # A prime above any quota, so that multiplying by it modulo the quota permutes the blocks.
@@ -176,7 +176,7 @@ def _streams(sizes: DataFrame, targets: DataFrame, place: Column, block_size: in
         F.ceil(F.col("source_size") / block_size).alias("blocks_per_epoch"),
     )
     placed = sizes.groupBy(_source_key(), place.alias("place")).agg(F.sum("size").alias("size"))
-    in_order = with_position(placed, "source_key", F.col("place"), F.col("size"))
+    in_order = positions(placed, "source_key", F.col("place"), F.col("size")).rows
     brings_closer = F.col("position") + F.col("size") / 2 <= F.col("rest")
     return (
         in_order.join(wanted, "source_key")

@@ -15,11 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabledger.llm.tables import lookup_table, uniform, with_position
+from cabledger.llm.tables import lookup_table, positions, uniform
 from cabledger.llm.text import text_chunks, text_or_empty
 from cabledger.llm.vocabulary import BytePairVocabulary
 from cabledger.sources.inline import inline_table
-from cabledger.sources.scratch import materialize
 
 ID_TYPE = np.dtype("<u4")
 
@@ -76,20 +75,21 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     hash, so reruns agree and neighbouring documents are not packed together; repeated pieces get
     separate places. Other columns are carried along, but for earlier ``sequence_id`` or ``offset``
     columns, which are replaced. A length outside 1 to ``capacity`` raises ``ValueError``.
+
+    ``pieces`` is read twice and shuffled once. Store it first to spend disk instead of tokenizing
+    twice.
     """
-    carried = F.struct("*").alias("piece")
-    pieces = pieces.drop("sequence_id", "offset")
-    stored = materialize(pieces.select("doc_id", "start", "length", carried))
-    fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(stored.groupBy(fitting).count().collect())
+    identity, carried = ["doc_id", "start"], F.struct("*").alias("piece")
+    keyed = pieces.drop("sequence_id", "offset").select(*identity, "length", carried)
+    ranked, totals = positions(keyed, "length", uniform(*identity), F.lit(1), ties=identity)
+    fitting = F.when(F.col("key").between(1, capacity), F.col("key"))
+    histogram = dict(totals.groupBy(fitting).sum("weight").collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
 
     placements = shortest_pack_first(histogram, capacity)
     types = dict.fromkeys(Placement._fields, "long")
     plan = lookup_table(inline_table(pieces.sparkSession, placements, **types))
-    identity = ["doc_id", "start"]
-    ranked = with_position(stored, "length", uniform(*identity), F.lit(1), ties=identity)
     nth = F.col("position") - F.col("first_rank")
     placed = ranked.join(plan, "length").filter((nth >= 0) & (nth < F.col("pieces")))
     sequence = F.call_function("div", nth, F.col("per_sequence"))

@@ -7,7 +7,7 @@ of files called ``<name>.parquet``.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabledger.llm import mixing, personal_data, recipe
+from cabledger.llm import mixing, packing, personal_data, recipe
 from cabledger.llm.embedding_duplicates import embedding_groups
 from cabledger.llm.language import learn_languages
 from cabledger.llm.main_text import main_text
@@ -27,7 +27,10 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
-    return recipe.packing_list(_table(spark, sf_dir, "documents"))
+    pieces = recipe.token_pieces(_table(spark, sf_dir, "documents"))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    listed = materialize(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return packing.pack(listed, recipe.SEQUENCE_TOKENS)
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """DataFrame steps that several operators share."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cabledger.sources.scratch import materialize_measured
+from cabledger.sources.scratch import materialize, materialize_measured
 
 # Rows of a few numbers each; this many take about 100 MB as a broadcast hash table.
 BROADCAST_ROWS = 1_000_000
@@ -33,14 +34,21 @@ def one_task_each(rows: DataFrame, groups: int, *key: str) -> GroupedData:
     return rows.repartition(4 * groups, *key).groupBy(*key)
 
 
-def with_position(
+class Positions(NamedTuple):
+    """The ``rows`` with their ``position``, and ``totals`` with each ``key``'s whole ``weight``."""
+
+    rows: DataFrame
+    totals: DataFrame
+
+
+def positions(
     rows: DataFrame, key: str, order: Column, weight: Column, ties: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``position``: the total ``weight`` of the rows of the same key that come earlier.
+) -> Positions:
+    """Give each row the total ``weight`` of the rows of the same key that come earlier.
 
     ``order`` is a :func:`uniform` number. Each key is cut into slices of that order, which are
     summed apart and then offset, so a key with most of the rows is spread like any other. The
-    result does not depend on the number of slices. ``rows`` is read twice.
+    result does not depend on the number of slices. ``rows`` is read now, and again when used.
     """
     slices = max(256, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     sliced = rows.select(
@@ -55,12 +63,12 @@ def with_position(
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return F.sum("weight").over(so_far) - F.col("weight")
 
-    offsets = (
+    offsets = materialize(
         sliced.groupBy("key", "slice")
         .agg(F.sum("weight").alias("weight"))
-        .select("key", "slice", before(Window.partitionBy("key").orderBy("slice")).alias("offset"))
-    )
-    within = before(Window.partitionBy("key", "slice").orderBy("order"))
-    return sliced.join(offsets, ["key", "slice"]).select(
-        "row.*", (F.col("offset") + within).alias("position")
+        .withColumn("offset", before(Window.partitionBy("key").orderBy("slice")))
     )
+    position = F.col("offset") + before(Window.partitionBy("key", "slice").orderBy("order"))
+    placed = sliced.join(offsets.drop("weight"), ["key", "slice"])
+    totals = offsets.groupBy("key").agg(F.sum("weight").alias("weight"))
+    return Positions(placed.select("row.*", position.alias("position")), totals)

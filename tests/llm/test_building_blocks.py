@@ -41,7 +41,7 @@ def test_running_totals_across_strides(spark):
 def test_positions_are_running_totals_in_random_order(spark):
     rows = spark.range(900).selectExpr("id", "IF(id < 800, 0, id % 3) AS key", "id % 7 AS size")
     ordered = rows.withColumn("order", tables.uniform("id"))
-    found = tables.with_position(ordered, "key", F.col("order"), F.col("size")).toPandas()
+    found = tables.positions(ordered, "key", F.col("order"), F.col("size")).rows.toPandas()
     for _, group in found.sort_values("order").groupby("key"):
         assert group.position.tolist() == (group["size"].cumsum() - group["size"]).tolist()
 
