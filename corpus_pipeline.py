@@ -8,7 +8,7 @@ lost executor costs only its own tasks.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabledger.llm import mixing, recipe
+from cabledger.llm import mixing, packing, recipe
 from cabledger.llm.language import learn_languages
 from cabledger.llm.near_duplicates import drop_near_duplicates
 from cabledger.llm.personal_data import redact_documents
@@ -64,12 +64,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and say where each piece lies in the training sequences.
+    """The documents' token ids, in pieces that each have a place in a training sequence.
 
     A document that came twice is packed twice, and a null text is the end id alone. Other columns
     are dropped, and an empty table gives no pieces.
     """
-    return recipe.packing_list(docs)
+    return packing.pack(recipe.token_pieces(docs), recipe.SEQUENCE_TOKENS)
 
 
 STAGES = [
