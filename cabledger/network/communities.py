@@ -4,8 +4,8 @@ This is the Louvain method (Blondel et al., 2008) with simultaneous moves. Locat
 the neighboring community that raises modularity most; then whole communities do, as the nodes
 of a contracted graph. Both are repeated until neither helps.
 
-A graph is a table of ``node``, ``neighbor``, ``weight`` and the node's ``degree``. It has each
-edge in both directions and a loop, if only of weight 0, at every node.
+A graph has one row per ``node``, with its ``degree``, its ``community`` and its ``links``, so a
+pass needs no join. A link is listed at both ends, and every node has a loop, if only of weight 0.
 """
 
 from typing import NamedTuple
@@ -14,35 +14,42 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.network.graph import route_counts, route_ends
-from cabledger.sources.scratch import LoopState
+from cabledger.sources.scratch import LoopState, materialize_measured
 
 # A gain below this is rounding noise. Every larger merge is made, so modularity cannot end below 0.
 _NOISE = 1e-12
 
-# Each node's best move. Its pull toward a community is its trips with it, less those expected by
-# chance. The loop shows which of the communities that it touches is its own.
+# Each node tells its neighbors where it is, and they find their best move. A node's pull toward a
+# community is its trips with it, less those expected by chance. The loop shows which is its own.
 _BEST_MOVES = """
-WITH placed AS (
-    SELECT node AS neighbor, community, sum(degree) OVER (PARTITION BY community) AS volume
-    FROM {members}
+WITH placed AS (SELECT *, sum(degree) OVER (PARTITION BY community) AS volume FROM {nodes}),
+told AS (
+    SELECT neighbor AS node, sum(weight) AS degree,
+        collect_list(struct(node AS neighbor, weight, community, volume)) AS news
+    FROM (SELECT node, community, volume, inline(links) FROM placed)
+    GROUP BY neighbor
 ),
 pulls AS (
     SELECT node, degree,
+        collect_list(struct(neighbor, weight)) AS links,
+        struct(community AS neighbor, sum(weight) AS weight) AS community_link,
         bool_or(node = neighbor) AS is_home,
         sum(IF(node = neighbor, weight, 0)) AS loop,
         struct(sum(weight) - degree / {trip_ends} * volume AS pull, volume, community) AS choice
-    FROM (SELECT /*+ REPARTITION(node) */ * FROM {edges} JOIN placed USING (neighbor))
+    FROM (SELECT node, degree, inline(news) FROM told)
     GROUP BY node, degree, community, volume
 ),
 choices AS (
     SELECT node, degree,
+        flatten(collect_list(links)) AS links,
+        collect_list(community_link) AS community_links,
         sum(loop) - degree / {trip_ends} * degree AS pull_on_itself,
         max(choice) FILTER (WHERE is_home) AS home,
         max(choice) FILTER (WHERE NOT is_home) AS best
     FROM pulls
     GROUP BY node, degree
 )
-SELECT node, degree, home.community, best.community AS target,
+SELECT node, degree, links, community_links, home.community, best.community AS target,
     home.pull / {trip_ends} AS modularity,
     (best.pull - home.pull + pull_on_itself) * 2 / {trip_ends} AS gain
 FROM choices
@@ -53,7 +60,9 @@ FROM choices
 # and by no more than the product of their degrees. A move is made if it gains even at that price.
 _SAFE_MOVES = """
 WITH ends AS (
-    SELECT *, stack(2, community, false, coalesce(target, community), true) AS (place, is_arrival)
+    SELECT node, degree, community, target, gain,
+        stack(2, community, false, links, coalesce(target, community), true, NULL)
+            AS (place, is_arrival, links)
     FROM {nodes}
 ),
 judged AS (
@@ -66,7 +75,7 @@ judged AS (
     FROM ends
     WINDOW by_gain AS (PARTITION BY place ORDER BY gain DESC, degree, node, is_arrival)
 )
-SELECT node, degree,
+SELECT node, degree, flatten(collect_list(links)) AS links,
     IF(
         bool_and(fits) AND gain - 2 * degree / {trip_ends} * sum(crowd) / {trip_ends} > {noise},
         target,
@@ -77,17 +86,12 @@ GROUP BY node, degree, community, target, gain
 """
 
 
-class _Graph(NamedTuple):
-    edges: DataFrame
-    trip_ends: int
-
-
 class _Division(NamedTuple):
-    """Every node with its community and best move, the modularity, and the greatest gain."""
+    """Every node with its community, the modularity, and whether any node had to move."""
 
     nodes: DataFrame
     modularity: float
-    best_gain: float
+    moved: bool
 
 
 def communities(trips: DataFrame, min_gain: float = 2e-4) -> DataFrame:
@@ -97,17 +101,20 @@ def communities(trips: DataFrame, min_gain: float = 2e-4) -> DataFrame:
     """
     with_loop = "stack(2, neighbor, trips, location_id, 0L) AS (neighbor, weight)"
     ends = route_ends(route_counts(trips, within_location=False))
-    city = _graph(ends.selectExpr("location_id AS node", with_loop), LoopState())
-    members = _each_alone(city)
-    fine_state, coarse_state, contracted_state = LoopState(), LoopState(), LoopState()
+    city, totals = materialize_measured(
+        _each_alone(ends.selectExpr("location_id AS node", with_loop)), trip_ends=F.sum("degree")
+    )
+    trip_ends, fine_state, coarse_state = totals["trip_ends"] or 1, LoopState(), LoopState()
+    fine = _settle(city, trip_ends, min_gain, fine_state)
     while True:
-        fine, _ = _settle(city, members, min_gain, fine_state)
-        contracted = _graph(_contract(city, fine.nodes), contracted_state)
-        coarse, merged = _settle(contracted, _each_alone(contracted), _NOISE, coarse_state)
-        if not merged:
+        contracted = fine.nodes.selectExpr("community AS node", "inline(community_links)")
+        coarse = _settle(_each_alone(contracted), trip_ends, _NOISE, coarse_state)
+        if coarse.moved:
+            merges = coarse.nodes.selectExpr("node AS part", "community")
+            merged = fine.nodes.withColumnRenamed("community", "part").join(merges, "part")
+            fine = _settle(merged, trip_ends, min_gain, fine_state)
+        if not (coarse.moved and fine.moved):
             break
-        merges = coarse.nodes.selectExpr("node AS part", "community")
-        members = fine.nodes.selectExpr("node", "degree", "community AS part").join(merges, "part")
     return fine.nodes.select(
         F.col("node").alias("location_id"),
         F.min("node").over(Window.partitionBy("community")).alias("community_id"),
@@ -115,49 +122,30 @@ def communities(trips: DataFrame, min_gain: float = 2e-4) -> DataFrame:
     )
 
 
-def _settle(
-    graph: _Graph, members: DataFrame, min_gain: float, state: LoopState
-) -> tuple[_Division, bool]:
-    """Move nodes until no move gains more than ``min_gain``; also tell whether any moved.
+def _settle(nodes: DataFrame, trip_ends: int, min_gain: float, state: LoopState) -> _Division:
+    """Move nodes until no move gains more than ``min_gain``.
 
     The best move of all is always among the safe ones, so every pass gains and the loop ends.
     """
-    division, moved = _evaluate(graph, members, state), False
-    while division.best_gain > min_gain:
-        given = {"nodes": division.nodes, "trip_ends": graph.trip_ends, "noise": _NOISE}
-        members = members.sparkSession.sql(_SAFE_MOVES, **given)
-        division, moved = _evaluate(graph, members, state), True
-    return division, moved
-
-
-def _evaluate(graph: _Graph, members: DataFrame, state: LoopState) -> _Division:
-    nodes, measured = state.advance(
-        members.sparkSession.sql(_BEST_MOVES, members=members, **graph._asdict()),
-        modularity=F.expr("zeroifnull(sum(modularity))"),
-        best_gain=F.expr("zeroifnull(max(gain))"),
-    )
-    return _Division(nodes, measured["modularity"], measured["best_gain"])
-
-
-def _graph(links: DataFrame, state: LoopState) -> _Graph:
-    edges, totals = state.advance(
+    spark, moved = nodes.sparkSession, False
+    while True:
+        nodes, measured = state.advance(
+            spark.sql(_BEST_MOVES, nodes=nodes, trip_ends=trip_ends),
+            modularity=F.expr("zeroifnull(sum(modularity))"),
+            best_gain=F.expr("zeroifnull(max(gain))"),
+        )
+        if measured["best_gain"] <= max(min_gain, _NOISE):
+            return _Division(nodes, measured["modularity"], moved)
+        nodes, moved = spark.sql(_SAFE_MOVES, nodes=nodes, trip_ends=trip_ends, noise=_NOISE), True
+
+
+def _each_alone(links: DataFrame) -> DataFrame:
+    """The graph of rows with ``node``, ``neighbor`` and ``weight``, each node its own community."""
+    listed = F.collect_list(F.struct("neighbor", "weight"))
+    return (
         links.groupBy("node", "neighbor")
         .agg(F.sum("weight").alias("weight"))
-        .withColumn("degree", F.sum("weight").over(Window.partitionBy("node"))),
-        trip_ends=F.sum("weight"),
-    )
-    return _Graph(edges, totals["trip_ends"] or 1)
-
-
-def _each_alone(graph: _Graph) -> DataFrame:
-    return graph.edges.where("node = neighbor").selectExpr("node", "degree", "node AS community")
-
-
-def _contract(graph: _Graph, members: DataFrame) -> DataFrame:
-    """The links between the communities. Trips inside one add to its loop."""
-    labels = members.select("node", "community")
-    return (
-        graph.edges.join(labels, "node")
-        .join(labels.toDF("neighbor", "target"), "neighbor")
-        .selectExpr("community AS node", "target AS neighbor", "weight")
+        .groupBy("node")
+        .agg(F.sum("weight").alias("degree"), listed.alias("links"))
+        .withColumn("community", F.col("node"))
     )
