@@ -25,7 +25,6 @@ from cabledger.plans import (
 )
 from cabledger.plans.daily import Settings, run_stages
 from cabledger.plans.inspection import inspect_file
-from cabledger.plans.receipts import CleaningReceipts
 from cabledger.plans.runs import recorded_run, unfinished_runs
 from cabledger.reports.standard import TOP_LOCATIONS
 from cabledger.schema import MONTH
@@ -121,11 +120,7 @@ def verify_clean_table(warehouse: Warehouse, args: Namespace) -> None:
 
 def compact_tables(warehouse: Warehouse, args: Namespace) -> None:
     """Merge the small files that streams leave in the raw, clean and quarantine tables."""
-    transform.settled(warehouse)
-    with recorded_run(warehouse, "compact"), CleaningReceipts(warehouse).carried_over():
-        for table in (warehouse.raw, warehouse.clean, warehouse.rejected_trips):
-            upkeep.compact(table, args.file_megabytes << 20)
-        warehouse.update_catalog()
+    upkeep.compact_warehouse(warehouse, args.file_megabytes << 20)
 
 
 def apply_reissue(warehouse: Warehouse, args: Namespace) -> None:
@@ -230,7 +225,8 @@ def follow_raw_rows(warehouse: Warehouse, args: Namespace) -> None:
 def follow_month(warehouse: Warehouse, args: Namespace) -> None:
     """Load a month's files as they arrive."""
     source = _in_zone(args.source, args)
-    trips.load_arriving_month(warehouse, source, args.every, args.files_per_batch).awaitTermination()
+    query = trips.load_arriving_month(warehouse, source, args.every, args.files_per_batch)
+    query.awaitTermination()
 
 
 def _in_zone(file: MonthlyFile, args: Namespace) -> MonthlyFile:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from cabledger.functions.hashing import checksum
 from cabledger.operators.cleaning import clean
 from cabledger.operators.rules import STANDARD_RULES, Rules
-from cabledger.plans.runs import Run
+from cabledger.plans.receipts import CleaningReceipts
+from cabledger.plans.runs import Run, recorded_run
 from cabledger.plans.transform import clean_month, settled
 from cabledger.schema import CLEAN_COLUMNS, MONTH
 from cabledger.sources.changes import finish_interrupted, rewrite_once
@@ -61,17 +62,26 @@ def repair_clean_table(run: Run, rules: Rules = STANDARD_RULES) -> list[str]:
     return months
 
 
+def compact_warehouse(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Compact the raw, clean and quarantine tables. No month needs cleaning again because of it."""
+    with recorded_run(warehouse, "compact"), CleaningReceipts(settled(warehouse)).carried_over():
+        for table in (warehouse.raw, warehouse.clean, warehouse.rejected_trips):
+            compact(table, target_bytes)
+        warehouse.update_catalog()
+
+
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
-    """Rewrite the partitions that have over twice the files their size calls for, and name them.
+    """Rewrite the partitions that have more files than their size calls for, and name them.
 
-    Streams add files with every batch, and each file costs every later reader a request.
+    Streams add files with every batch, and each file costs every later reader a request. The old
+    files stay until the new ones are complete, and a rerun finishes what a stop has interrupted.
     """
     finish_interrupted(table)
     compacted = []
     for value, folder in table.partition_folders().items():
         files, size = table.files.usage(folder)
         wanted = math.ceil(size / target_bytes)
-        if files > 2 * wanted:
+        if files > wanted > 0:
             rows = table.read_partitions(value).coalesce(wanted)
             rewrite_once(table, rows, f"compact-{uuid.uuid4().hex}")
             log.info("merged the %d files of %s", files, folder)

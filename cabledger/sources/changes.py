@@ -92,7 +92,8 @@ def _publish(table: Table, marker: str) -> None:
     if kind == _APPEND:
         _move_content(table.files, staged, table.path)
     else:
-        table.replace_partitions(table.spark.read.schema(table.schema()).parquet(staged))
+        rows = table.spark.read.schema(table.schema()).parquet(staged)
+        table.replace_partitions(rows.coalesce(max(1, len(rows.inputFiles()))))
     table.files.move(f"{table.meta_path}/pending/{marker}", _receipt(table, change))
 
 

@@ -113,7 +113,11 @@ class Table:
         The earlier rows stay until all new ones are written, so readers do not find the table
         empty meanwhile, and a write that fails leaves it as it was.
         """
-        self._replace_folders([f"{self.path}/{name}" for name in self.files.names(self.path)], rows)
+        self.create_if_absent(rows.schema)
+        names = self.files.names(self.path)
+        if strays := [name for name in names if "=" not in name]:
+            raise FileExistsError(f"{self.path} holds {strays[0]} outside of any partition")
+        self._replace_folders([f"{self.path}/{name}" for name in names], rows)
         if self.schema() != rows.schema.toNullable():
             self._record_schema(rows.schema)
 

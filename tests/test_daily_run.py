@@ -6,7 +6,6 @@ from cabledger.operators.rules import STANDARD_RULES, Limits, Rule
 from cabledger.plain_sql import plain_sql
 from cabledger.plans import export, queries, summary, transform, upkeep
 from cabledger.plans.daily import Settings, run_stages
-from cabledger.plans.receipts import CleaningReceipts
 from cabledger.plans.runs import StageError, recorded_run, unfinished_runs
 from cabledger.schema import MONTH, RAW_SCHEMA
 from cabledger.sources.monthly import MonthlyFile
@@ -176,8 +175,8 @@ def test_a_refresh_follows_its_receipts(spark, warehouse):
     assert refreshed() == ["2023-01"]
     assert warehouse.clean.read().count() == 3
 
-    with CleaningReceipts(warehouse).carried_over():
-        assert upkeep.compact(warehouse.raw) == ["2023-01"]
+    upkeep.compact_warehouse(warehouse)
+    assert len(data_files(warehouse.raw.path)) == 2
     assert refreshed() == []
     assert refreshed(min_fare=20) == ["2023-01", "a/b"]
     assert warehouse.clean.read().isEmpty()

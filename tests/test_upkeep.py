@@ -77,6 +77,17 @@ def test_a_stopped_compaction_does_not_undo_a_later_rebuild(
     assert values(table.read(), "vendorid") == [2]
 
 
+def test_a_month_gets_no_more_files_than_its_size_allows(spark, warehouse):
+    table, folder = warehouse.raw, f"{warehouse.raw.path}/{MONTH}=2023-01"
+    table.append(raw_rows(spark, [trip(source_month="2023-02")]))
+    table.replace(raw_rows(spark, [trip(origin=n) for n in range(40)]).repartition(4))
+    _, size = table.files.usage(folder)
+    assert upkeep.compact(table, target_bytes=size // 4) == []
+    assert upkeep.compact(table, target_bytes=size // 3 + 1) == ["2023-01"]
+    assert len(data_files(folder)) <= 3
+    assert values(table.read(), "pulocationid") == list(range(40))
+
+
 def test_scores_come_from_the_latest_model_that_was_trained_in_full(spark, warehouse):
     slow = trip("08:00", "09:00", source_month="2023-02")
     warehouse.clean.replace(clean_rows(spark, [trip("08:00", "08:10")] * 3 + [slow]))
