@@ -31,12 +31,12 @@ def fit_tariff(trips: DataFrame) -> DataFrame:
             F.covar_pop(miles, fare).alias("miles_fare"),
             F.covar_pop(DURATION, fare).alias("minutes_fare"),
             # Merging partial variances leaves rounding noise even where all values are equal.
-            ((F.min(miles) < F.max(miles)) & (F.min(DURATION) < F.max(DURATION))).alias("both_vary"),
+            ((F.min(miles) < F.max(miles)) & (F.min(DURATION) < F.max(DURATION))).alias("varied"),
         )
     )
     variances = F.col("miles_miles") * F.col("minutes_minutes")
     determinant = variances - F.col("miles_minutes") ** 2
-    solvable = F.when(F.col("both_vary") & (determinant > variances * _COLLINEAR), determinant)
+    solvable = F.when(F.col("varied") & (determinant > variances * _COLLINEAR), determinant)
     per_mile = F.expr("miles_fare * minutes_minutes - minutes_fare * miles_minutes") / solvable
     per_minute = F.expr("minutes_fare * miles_miles - miles_fare * miles_minutes") / solvable
     unexplained = F.expr("fare_fare - per_mile * miles_fare - per_minute * minutes_fare")

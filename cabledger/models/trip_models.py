@@ -188,7 +188,7 @@ def _describe(trips: DataFrame, size: _Size) -> DataFrame:
 def _encode(described: DataFrame, size: _Size) -> DataFrame:
     """Add the ``features`` vector. Hashing needs no vocabulary, so unseen locations are fine."""
     past_bends = {
-        f"size_past_bend_{number}": F.greatest(F.col("size") - size.doublings(F.lit(bend)), F.lit(0))
+        f"past_bend_{number}": F.greatest(F.col("size") - size.doublings(F.lit(bend)), F.lit(0))
         for number, bend in enumerate(size.bends)
     }
     hasher = FeatureHasher(

@@ -46,7 +46,8 @@ def load_arriving_month(
     resumes = warehouse.files.exists(warehouse.checkpoint_folder(name))
     if not resumes and warehouse.raw.has_rows(source.month):
         raise ValueError(f"month {source.month} is already loaded")
-    arriving = arriving_files(spark, source.path, source.as_delivered(spark).schema, files_per_batch)
+    file_schema = source.as_delivered(spark).schema
+    arriving = arriving_files(spark, source.path, file_schema, files_per_batch)
     delivered = source.with_clock_times(arriving)
     create_raw_table(warehouse, delivered.schema)
     rows = as_raw_rows(delivered, stored_file_schema(warehouse.raw), source.month)

@@ -129,7 +129,9 @@ def test_a_data_folder_without_a_raw_table_has_no_month_loaded(spark, tmp_path):
 
 @pytest.mark.parametrize("stopped", [(Run, "audit"), (ingest, "_close_marker")])
 @pytest.mark.parametrize("quarantine", [False, True])
-def test_a_rerun_completes_the_audit_entry_once(warehouse, tmp_path, monkeypatch, stopped, quarantine):
+def test_a_rerun_completes_the_audit_entry_once(
+    warehouse, tmp_path, monkeypatch, stopped, quarantine
+):
     january = monthly_file(tmp_path, "2023-01", [trip(), trip()])
     stop_at_call(monkeypatch, *stopped, 1)
     with pytest.raises(Stop):
@@ -147,7 +149,9 @@ def test_remembered_row_counts_follow_a_changed_month(warehouse, tmp_path):
 
 
 @pytest.mark.parametrize("session_zone", ["UTC", "America/New_York"])
-def test_zoned_timestamps_load_alike_in_every_session(warehouse, tmp_path, session_settings, session_zone):
+def test_zoned_timestamps_load_alike_in_every_session(
+    warehouse, tmp_path, session_settings, session_zone
+):
     session_settings({"spark.sql.session.timeZone": session_zone})
     zoned = pa.schema(
         field.with_type(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(field.type) else field

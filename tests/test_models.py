@@ -213,7 +213,9 @@ def test_a_burst_is_forecast_unless_it_has_proved_a_one_off(spark, trips_by_day,
     assert tuesday.last_week_trips == trips_by_day.get(24, 0)
 
 
-@pytest.mark.parametrize(("factor", "weeks", "expected"), [(2, 2, 21), (2, 3, 11 / 3), (math.inf, 3, 44 / 3)])
+@pytest.mark.parametrize(
+    ("factor", "weeks", "expected"), [(2, 2, 21), (2, 3, 11 / 3), (math.inf, 3, 44 / 3)]
+)
 def test_bursts_are_judged_by_one_rule_from_the_first_week(spark, factor, weeks, expected):
     days = [3] * 40 + [3 + 7 * week for week in range(1, weeks)] * 2
     trips = clean_rows(spark, [trip(f"2023-01-{day:02d} 08:00") for day in days])
@@ -280,6 +282,7 @@ def test_a_rare_tariff_gains_its_own_pattern_trip_by_trip(spark, sample_folder,
     for count in (0, 3, 29, 30):
         model = str(tmp_path / f"with-{count}")
         anomalies.fit_normal_trips(metered.union(clean_rows(spark, [flat] * count)), model)
-        scores += values(anomalies.with_anomaly_scores(clean_rows(spark, [flat]), model), "anomaly_score")
+        scored = anomalies.with_anomaly_scores(clean_rows(spark, [flat]), model)
+        scores += values(scored, "anomaly_score")
     assert scores == sorted(scores, reverse=True) and scores[1] < scores[0] / 2
     assert scores[2] == pytest.approx(scores[3], rel=0.05)

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cabledger.schema import MONTH, RAW_SCHEMA
+from cabledger.schema import MONTH, PICKUP, RAW_SCHEMA
 from cabledger.sources.changes import append_once, finish_interrupted, rewrite_once, upsert_once
 from cabledger.sources.csv_files import read_csv, write_csv_file, write_csv_folder
 from cabledger.sources.filesystem import Files
@@ -139,9 +139,10 @@ def test_csv_gives_back_every_value(spark, tmp_path):
 
 
 @pytest.mark.parametrize("write", [write_csv_folder, write_csv_file])
-@pytest.mark.parametrize("column", ["passenger_count", "store_and_fwd_flag", "tpep_pickup_datetime"])
+@pytest.mark.parametrize("column", ["passenger_count", "store_and_fwd_flag", PICKUP])
 def test_a_report_of_one_column_keeps_its_nulls(spark, tmp_path, write, column):
-    report = raw_rows(spark, [trip() | {column: None}, trip(), trip() | {column: None}]).select(column)
+    missing = trip() | {column: None}
+    report = raw_rows(spark, [missing, trip(), missing]).select(column)
     assert values(write(report, str(tmp_path), "report").read(), column) == values(report, column)
 
 

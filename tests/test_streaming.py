@@ -204,7 +204,9 @@ def test_wrong_clocks_within_the_month_close_no_hour(spark, warehouse, tmp_path)
     assert set(values(job.published.read(), "hour_start")) == {at("2023-01-02 08:00")}
 
 
-def test_a_late_trip_joins_spells_across_midnight_and_touches_only_its_day(spark, warehouse, tmp_path):
+def test_a_late_trip_joins_spells_across_midnight_and_touches_only_its_day(
+    spark, warehouse, tmp_path
+):
     def arrive(*times):
         job = PickupSpells(warehouse)
         deliver(tmp_path / "landing", [trip(time) for time in times])
