@@ -21,7 +21,7 @@ def random_rotation(dimensions: int) -> np.ndarray:
 
 
 class ColumnBlocks:
-    """Rotated vectors, stored block of dimensions by block, with the squared length of each part."""
+    """Rotated vectors in blocks of dimensions, with their squared lengths up to each block."""
 
     def __init__(self, rotated: np.ndarray):
         self.spans = row_blocks(rotated.shape[1], BLOCK_DIMENSIONS)

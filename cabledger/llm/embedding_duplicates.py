@@ -89,7 +89,9 @@ def embedding_groups(
     return everyone.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def audited_beam(graph: hnsw.Graph, queries: np.ndarray, min_cosine: float, min_recall: float) -> int:
+def audited_beam(
+    graph: hnsw.Graph, queries: np.ndarray, min_cosine: float, min_recall: float
+) -> int:
     """The narrowest beam with which enough of the queries that have a link find one.
 
     Brute force says which have one. Real links can be too rare to measure, so the audit also
@@ -110,7 +112,7 @@ def audited_beam(graph: hnsw.Graph, queries: np.ndarray, min_cosine: float, min_
 
 
 def _build_graphs(distinct: DataFrame, shards: int, dimensions: int) -> DataFrame:
-    """Each vector with its ``shard`` and its ``neighbours`` in all the layers that it is part of."""
+    """Each vector with its ``shard`` and its ``neighbours`` in all of its layers."""
 
     def with_graph(shard: pa.Table) -> pa.Table:
         shard = _in_graph_order(shard)
@@ -143,7 +145,8 @@ def _stored_graph(shard: pa.Table, vectors: np.ndarray) -> hnsw.Graph:
     lists = np.frombuffer(b"".join(stored), np.int32).reshape(-1, hnsw.MAX_DEGREE)
     heights = np.array([len(own) for own in stored]) // lists[0].nbytes
     bottoms = heights.cumsum() - heights
-    return hnsw.Graph(vectors, [lists[bottoms[heights > level] + level] for level in range(heights[0])])
+    layers = [lists[bottoms[heights > level] + level] for level in range(heights[0])]
+    return hnsw.Graph(vectors, layers)
 
 
 def _link_shards(dimensions: int, min_cosine: float, min_recall: float, rows: pa.Table) -> pa.Table:
@@ -180,7 +183,8 @@ def _exact_links(
     related = np.flatnonzero(np.bincount(families)[families] > 1)
     related = related[np.argsort(families[related], kind="stable")]
     for family in np.split(related, np.flatnonzero(np.diff(families[related])) + 1):
-        left, right = (family, family) if split is None else np.split(family, [family.searchsorted(split)])
+        left = family if split is None else family[family < split]
+        right = family if split is None else family[family >= split]
         others = vectors[right].T
         for block in row_blocks(len(left), _COSINES_AT_ONCE // (len(right) + 1) + 1):
             hits = (vectors[left[block]] @ others >= min_cosine) & (left[block, None] < right)

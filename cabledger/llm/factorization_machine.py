@@ -14,7 +14,7 @@ from cabledger.llm.text import segment_sums
 
 
 class SparseRows(NamedTuple):
-    """Row ``i`` has ``values`` at ``features``, both taken from ``bounds[i]`` to ``bounds[i + 1]``."""
+    """Row ``i`` has the ``features`` and ``values`` from ``bounds[i]`` to ``bounds[i + 1]``."""
 
     features: np.ndarray
     values: np.ndarray

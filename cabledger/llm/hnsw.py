@@ -14,6 +14,7 @@ MAX_DEGREE = 2 * DEGREE
 
 _BUILD_BEAM = 48
 _DESCENT_BEAM = 4
+_BEAM_PER_EXPANSION = 16
 _IN_STEP = 256
 
 
@@ -67,7 +68,12 @@ class Graph:
         return np.zeros((len(queries), 1), np.int32), queries @ self.vectors[:1].T
 
     def _walk(
-        self, queries: np.ndarray, nodes: np.ndarray, cosines: np.ndarray, layer: np.ndarray, beam: int
+        self,
+        queries: np.ndarray,
+        nodes: np.ndarray,
+        cosines: np.ndarray,
+        layer: np.ndarray,
+        beam: int,
     ) -> tuple[np.ndarray, np.ndarray]:
         """Beam search in one layer: expand the best nodes until the beam holds none unexpanded."""
         room = ((0, 0), (0, max(0, beam - nodes.shape[1])))
@@ -79,8 +85,8 @@ class Graph:
         seen[np.arange(len(queries))[:, None], nodes] = seen[:, -1] = True
 
         while (active := np.flatnonzero(waiting.any(axis=1))).size:
-            met = [self._expand(layer, nodes, waiting, seen, active) for _ in range(-(-beam // 16))]
-            met = np.hstack(met)
+            at_once = range(0, beam, _BEAM_PER_EXPANSION)
+            met = np.hstack([self._expand(layer, nodes, waiting, seen, active) for _ in at_once])
             met_cosines = (self.vectors.take(met, axis=0) @ queries[active, :, None])[:, :, 0]
             met_cosines[met < 0] = -np.inf
             best = np.argsort(-np.hstack([cosines[active], met_cosines]), axis=1)[:, :beam]
@@ -90,7 +96,11 @@ class Graph:
 
     @staticmethod
     def _expand(
-        layer: np.ndarray, nodes: np.ndarray, waiting: np.ndarray, seen: np.ndarray, rows: np.ndarray
+        layer: np.ndarray,
+        nodes: np.ndarray,
+        waiting: np.ndarray,
+        seen: np.ndarray,
+        rows: np.ndarray,
     ) -> np.ndarray:
         """The unseen neighbours of each row's best waiting node, which then waits no longer."""
         best = waiting[rows].argmax(axis=1)

@@ -8,7 +8,9 @@
 4. The leaves hold disjoint ranges of each source's permuted blocks. A document looks up the shard
    of its block, travels there in the only shuffle of the texts, and is ordered at random within it.
 
-Only the tables of sources and of (source, shard) pairs are ever handled by a single task.
+Only the tables of sources and of (source, shard) pairs are ever handled by a single task. Sources
+are the ingredients of a recipe: there may be thousands, but their number must not grow with the
+documents.
 """
 
 from collections.abc import Sequence
@@ -207,7 +209,8 @@ def _children(shards: int, seed: int) -> Column:
         )
 
     def child(start: Column, stop: Column, its_shares: Column) -> Column:
-        return F.struct(start.alias("low"), stop.alias("high"), its_shares.alias("shares"))
+        present = F.filter(its_shares, lambda share: share["blocks"] > 0)
+        return F.struct(start.alias("low"), stop.alias("high"), present.alias("shares"))
 
     def lower_part(share: Column, k: Column) -> Column:
         return share.withField("blocks", k)
@@ -233,7 +236,8 @@ def _by_cell(leaves: DataFrame, streams: DataFrame, shards: int) -> DataFrame:
     """List each range under the equal cells that it overlaps, so that an equi-join finds it."""
     last = F.col("first") + F.col("blocks") - 1
     cells = F.sequence(_cell(F.col("first"), shards), _cell(last, shards))
-    return leaves.join(streams, "source_key").select(*leaves.columns, F.explode(cells).alias("cell"))
+    with_quota = leaves.join(streams, "source_key")
+    return with_quota.select(*leaves.columns, F.explode(cells).alias("cell"))
 
 
 def _cell(slot: Column, shards: int) -> Column:

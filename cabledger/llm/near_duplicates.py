@@ -69,8 +69,10 @@ def drop_near_duplicates(
         .drop("count")
     )
     rows = documents.select(F.struct("*").alias("row"), _doc_id(), _text_hash())
-    repeated = rows.join(surplus.filter("kept"), key, "semi").dropDuplicates(key)
-    return rows.join(surplus, key, "anti").unionByName(repeated).select("row.*")
+    kept, repeated = rows.join(surplus, key, "anti"), surplus.filter("kept")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(rows.join(repeated, key, "semi").dropDuplicates(key))
+    return kept.select("row.*")
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
@@ -80,7 +82,8 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
     gap = shingle_words - 1
     starts = words.bounds + np.arange(len(texts) + 1) * gap
     spaced = np.zeros(starts[-1] + gap, np.uint64)
-    spaced[np.arange(len(words.codes)) + words.owners * gap] = hash_strings(words.distinct)[words.codes]
+    places = np.arange(len(words.codes)) + words.owners * gap
+    spaced[places] = hash_strings(words.distinct)[words.codes]
     windows = np.zeros(starts[-1], np.uint64)
     for offset in range(shingle_words):
         windows = (windows ^ (windows >> np.uint64(32))) + spaced[offset : offset + len(windows)]
@@ -121,10 +124,11 @@ def _grouped(documents: DataFrame, shingle_words: int, min_percent: int) -> Data
     )
     names = materialize(components.groupBy("root").agg(F.min("doc_id").alias("component_id")))
     columns = ["doc_id", "text_hash", "n_shingles"]
-    linked = sketched.filter(linkable).join(components.drop("doc_id"), "set_hash").join(names, "root")
+    rooted = sketched.filter(linkable).join(components.drop("doc_id"), "set_hash")
+    linked = rooted.join(names, "root").select(*columns, "component_id")
     alone = sketched.filter(~linkable).select(*columns, F.col("doc_id").alias("component_id"))
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    return linked.select(*columns, "component_id").union(alone).withColumn("kept", kept)
+    return linked.union(alone).withColumn("kept", kept)
 
 
 def _plausible_links(variants: DataFrame, similarity: float) -> DataFrame:
@@ -170,7 +174,9 @@ def _confirmed_links(
     return link_within_groups(fetched.join(totals, "group"), matcher, SHINGLES_PER_BLOCK)
 
 
-def _sketch_texts(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch_texts(
+    shingle_words: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         sets = list(shingle_sets(chunk["text"], shingle_words))
         registers = [hyperminhash.sketch(s).tobytes() if len(s) else b"" for s in sets]
@@ -191,7 +197,8 @@ def _sketch_matcher(least: float, payloads: list[bytes]) -> Matches:
     registers, sizes = table[:, :-4], table[:, -4:].view(">u4")[:, 0]
 
     def matches(i: int, others: np.ndarray) -> np.ndarray:
-        return hyperminhash.jaccard(registers[i], sizes[i], registers[others], sizes[others]) >= least
+        estimates = hyperminhash.jaccard(registers[i], sizes[i], registers[others], sizes[others])
+        return estimates >= least
 
     return matches
 

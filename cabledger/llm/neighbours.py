@@ -9,7 +9,6 @@ lists that takes is measured, by brute force over all vectors for a sample of th
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -70,8 +69,9 @@ class _Lists:
         """Which lists each query scans: the first ``probes``, and more until ``k`` are in reach."""
         order = self.by_promise(queries)
         rows_before = self.sizes[order].cumsum(axis=1) - self.sizes[order]
+        is_needed = (np.arange(order.shape[1]) < probes) | (rows_before <= k)
         chosen = np.zeros(order.shape, bool)
-        np.put_along_axis(chosen, order, (np.arange(order.shape[1]) < probes) | (rows_before <= k), 1)
+        np.put_along_axis(chosen, order, is_needed, axis=1)
         return chosen
 
     def shards_holding(self, probed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,7 +101,9 @@ def nearest_neighbours(
     vectors = usable_vectors(vectors)
     width = F.max(F.size("embedding"))
     numbered = usable_vectors(queries).select(
-        F.monotonically_increasing_id().alias("query"), F.col("vec_id").alias("query_id"), "embedding"
+        F.monotonically_increasing_id().alias("query"),
+        F.col("vec_id").alias("query_id"),
+        "embedding",
     )
     queries, asked = materialize_measured(numbered, dimensions=width)
     count, dimensions = vectors.agg(F.count("*"), width).first()
@@ -111,7 +113,8 @@ def nearest_neighbours(
         return SearchResult(nothing, nothing, 0, 0)
 
     index, lists = _build_index(vectors, count, max(dimensions, asked["dimensions"]), settings)
-    audited = materialize(_true_neighbours(index, _sample(queries, settings.audit_queries), lists, k))
+    sample = _sample(queries, settings.audit_queries)
+    audited = materialize(_true_neighbours(index, sample, lists, k))
     depths = audited.select("list_depth").toArrow()["list_depth"].to_numpy()
     probes = int(np.quantile(depths, settings.min_recall, method="higher")) if len(depths) else 1
     found = _scan_shards(index, queries, lists, probes, k, settings.task_queries)
@@ -153,8 +156,9 @@ def _true_neighbours(index: DataFrame, sample: pa.Table, lists: _Lists, k: int)
             best = np.argsort(-products, axis=1, kind="stable")[:, :k]
             query, place = np.nonzero(query_ids[:, None] != ids[best])
             row = best[query, place]
-            columns = [numbers[query], query_ids[query], ids[row], _exact(queries, query, vectors, row)]
-            columns.append(depths[query, batch["list"].to_numpy()[row]])
+            scores = _exact(queries, query, vectors, row)
+            list_depths = depths[query, batch["list"].to_numpy()[row]]
+            columns = [numbers[query], query_ids[query], ids[row], scores, list_depths]
             yield pa.record_batch(columns, ["query", "query_id", "vec_id", "score", "list_depth"])
 
     return _best(index.mapInArrow(compare_all, f"{_SCORED}, list_depth long"), k)
@@ -237,7 +241,9 @@ class _Leaders:
         self.ids[touched], self.scores[touched] = ids[leading], scores[leading]
 
 
-def _exact(queries: np.ndarray, query: np.ndarray, vectors: np.ndarray, row: np.ndarray) -> np.ndarray:
+def _exact(
+    queries: np.ndarray, query: np.ndarray, vectors: np.ndarray, row: np.ndarray
+) -> np.ndarray:
     """Inner products summed from left to right, so that equal vectors always tie."""
     scores = np.empty(len(row))
     for pairs in row_blocks(len(row), _PRODUCTS_AT_ONCE // vectors.shape[1] + 1):

@@ -65,7 +65,8 @@ def cut_documents(
             yield pa.record_batch([chunk["doc_id"].take(rows), *columns], names)
 
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
+    return texts.mapInArrow(cut, schema)
 
 
 def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
@@ -108,7 +109,7 @@ def assemble(packed: DataFrame) -> DataFrame:
     in_order = F.array_sort(F.collect_list(F.struct("offset", "ids")))
     sequences = packed.groupBy("sequence_id").agg(in_order.alias("pieces"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
-    return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
+    return sequences.select("sequence_id", ids.alias("ids"), F.expr("pieces.offset AS offsets"))
 
 
 def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> list[Placement]:

@@ -69,7 +69,8 @@ def candidates(text: Column | str) -> Column:
         arrays = []
         for trigger, kinds in groupby(KINDS, lambda kind: kind.trigger):
             found = F.concat(*(_candidates_of(kind, whole) for kind in kinds))
-            arrays.append(F.when(whole.rlike(trigger), found).otherwise(F.array()) if trigger else found)
+            is_possible = whole.rlike(trigger) if trigger else F.lit(True)
+            arrays.append(F.when(is_possible, found).otherwise(F.array()))
         return F.concat(*arrays)
 
     return let(text_or_empty(text), all_kinds)

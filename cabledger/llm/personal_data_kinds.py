@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from cabledger.llm.expressions import let
 
 # Common given names in English, French, German and Spanish.
-GIVEN_NAMES = """Alice Ana Andreas Andrew Anna Anne Antonio Barbara Bob Carlos Carmen Catherine Charles
-Claire Daniel David Elena Elizabeth Emily Emma Francisco François George Hans Helen Isabel Jacques
-James Jane Javier Jean Jennifer Jessica John José Joseph Juan Julia Jürgen Karen Klaus Laura Linda
-Lisa Lucía Luis Manuel Maria María Marie Mary Matthew Michael Michel Miguel Monika Nathalie Nicolas
-Olivia Patricia Paul Pedro Peter Philippe Pierre Richard Robert Sabine Sarah Sophie Stefan Susan
-Thomas Ursula William Wolfgang"""
+GIVEN_NAMES = """Alice Ana Andreas Andrew Anna Anne Antonio Barbara Bob Carlos Carmen Catherine
+Charles Claire Daniel David Elena Elizabeth Emily Emma Francisco François George Hans Helen
+Isabel Jacques James Jane Javier Jean Jennifer Jessica John José Joseph Juan Julia Jürgen Karen
+Klaus Laura Linda Lisa Lucía Luis Manuel Maria María Marie Mary Matthew Michael Michel Miguel
+Monika Nathalie Nicolas Olivia Patricia Paul Pedro Peter Philippe Pierre Richard Robert Sabine
+Sarah Sophie Stefan Susan Thomas Ursula William Wolfgang"""
 
 # Capitalized words that name licenses, organizations and places rather than people.
 INSTITUTION_WORDS = """Airport Avenue Bank College Commons Company Foundation Hospital Inc Institute
@@ -114,7 +114,8 @@ KINDS = (
     ),
     Kind(
         "spelled_email",
-        r"(?i)(?<![\w.+-])[\w.+-]++ ?[(\[]at[)\]] ?[\w-]++(?:(?: ?[(\[]dot[)\]] ?| dot |\.)[\w-]++)++",
+        r"(?i)(?<![\w.+-])[\w.+-]++ ?[(\[]at[)\]] ?[\w-]++"
+        r"(?:(?: ?[(\[]dot[)\]] ?| dot |\.)[\w-]++)++",
         trigger=r"[(\[][aA][tT]",
         known=_MAIL_DOMAINS,
         cues=_MAIL_CUES,
@@ -129,7 +130,8 @@ KINDS = (
     ),
     Kind(
         "national_id",
-        r"(?<![\w-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{8}[A-Z]|[A-Z]{1,2}[0-9]{6,8}[A-D]?)(?![\w-])",
+        r"(?<![\w-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}"
+        r"|[0-9]{8}[A-Z]|[A-Z]{1,2}[0-9]{6,8}[A-D]?)(?![\w-])",
         strict="^(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}$",
         known="^[A-CEGHJ-PR-TW-Z]{2}[0-9]{6}[A-D]$",  # letters of British insurance numbers
         cues="ausweis dni insurance passeport passport pasaporte security ssn",

@@ -8,6 +8,7 @@ that class in the corpus. The commonest words are classes of their own. Counts a
 cover all documents: each task trains a copy of the network on its rows, and Spark averages them.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -85,9 +86,11 @@ class MaskedModel:
             descent = AdaptiveSteps(network.weights, rate)
             for chunk in text_chunks(batches):
                 entries, contexts = self._windows(Words.of(chunk["text"]))
-                targets, steps = self.vocabulary.classes[entries], -(-len(entries) // _WORDS_PER_STEP)
-                for step in range(steps):  # strides, so that each step sees many documents
-                    descent.take(network.gradient(contexts[step::steps].copy(), targets[step::steps]))
+                targets = self.vocabulary.classes[entries]
+                steps = math.ceil(len(entries) / _WORDS_PER_STEP)
+                for step in range(steps):
+                    spread = slice(step, None, steps)  # so that each step sees many documents
+                    descent.take(network.gradient(contexts[spread].copy(), targets[spread]))
                 seen += len(entries)
             if seen:
                 numbers = np.arange(len(self.weights), dtype=np.int32)
@@ -120,8 +123,9 @@ def train_masked_model(
     vocabulary = _count_words(texts, vocabulary_size, architecture.classes)
     weights = WindowNetwork.untrained(architecture, vocabulary.class_shares).weights
     model, rounds = MaskedModel(vocabulary, architecture, weights), epochs * rounds_per_epoch
+    turn = F.pmod(F.xxhash64("text"), rounds_per_epoch)
     for number in range(rounds):
-        share = texts.filter(F.pmod(F.xxhash64("text"), rounds_per_epoch) == number % rounds_per_epoch)
+        share = texts.filter(turn == number % rounds_per_epoch)
         model = model._trained_on(share, learning_rate * (1 - number / rounds))
     return model
 
@@ -142,12 +146,14 @@ def _count_words(texts: DataFrame, size: int, classes: int) -> Vocabulary:
             words = Words.of(chunk["text"])
             yield pa.record_batch([words.distinct, np.bincount(words.codes)], ["word", "uses"])
 
-    counts = texts.mapInArrow(count, "word string, uses long").groupBy("word")
-    counts, measured = materialize_measured(counts.agg(F.sum("uses").alias("uses")), uses=F.sum("uses"))
+    by_word = texts.mapInArrow(count, "word string, uses long").groupBy("word")
+    total = F.sum("uses")
+    counts, measured = materialize_measured(by_word.agg(total.alias("uses")), uses=total)
     commonest = counts.orderBy(F.desc("uses"), "word").limit(size).toArrow()
     uses = commonest["uses"].to_numpy()
     # One more word, used once, keeps some probability for words that were never seen.
-    rare_uses, rare_words = (measured["uses"] or 0) - uses.sum() + 1, measured["rows"] - len(uses) + 1
+    rare_uses = (measured["uses"] or 0) - uses.sum() + 1
+    rare_words = measured["rows"] - len(uses) + 1
     assigned = np.append(frequency_classes(uses, classes - 1), classes - 1)
     class_uses = np.bincount(assigned, np.append(uses, rare_uses))
     log_shares = np.log(np.append(uses, rare_uses / rare_words) / class_uses[assigned])

@@ -40,7 +40,10 @@ class QualityModel:
 
 
 def train_quality_model(
-    documents: DataFrame, labels: DataFrame, metadata: Sequence[Column] = (), max_examples: int = 10_000
+    documents: DataFrame,
+    labels: DataFrame,
+    metadata: Sequence[Column] = (),
+    max_examples: int = 10_000,
 ) -> QualityModel:
     """Fit to the ``text`` and ``metadata`` of documents whose ``doc_id`` has a ``quality`` label.
 
@@ -71,7 +74,8 @@ def train_quality_model(
     features, values = table["features"].combine_chunks(), table["values"].combine_chunks()
     bounds = np.append(0, features.value_lengths().to_numpy().cumsum())
     rows = SparseRows(features.flatten().to_numpy(), values.flatten().to_numpy(), bounds)
-    return QualityModel(FactorizationMachine.fit(rows, table["label"].to_numpy(), FEATURES), metadata)
+    machine = FactorizationMachine.fit(rows, table["label"].to_numpy(), FEATURES)
+    return QualityModel(machine, metadata)
 
 
 def _inputs(text: Column | str, metadata: Sequence[Column]) -> list[Column]:

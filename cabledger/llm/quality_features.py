@@ -21,7 +21,8 @@ def document_features(texts: pa.Array, *metadata: pa.Array) -> SparseRows:
     keys, uses = np.unique(keys, return_counts=True)
     owners, word_features = np.divmod(keys, FEATURES)
 
-    dense = np.column_stack([np.ones(len(texts)), *_statistics(texts, words, lowered, owners, uses)])
+    statistics = _statistics(texts, words, lowered, owners, uses)
+    dense = np.column_stack([np.ones(len(texts)), *statistics])
     width = dense.shape[1]
     parts = [
         (np.repeat(documents, width), np.tile(np.arange(width), len(texts)), dense.ravel()),

@@ -22,13 +22,13 @@ def estimate_reliabilities(
     chance is ignored rather than reversed.
     """
     accuracies = np.full(votes.shape[1], _PRIOR_RIGHT / _PRIOR_VOTES)
-    vouched = (votes > 0).any(axis=1)
+    vouched, cast = (votes > 0).any(axis=1), counts @ (votes != 0)
     while True:
         belief = _sigmoid(votes @ np.log(accuracies / (1 - accuracies)))
         belief = np.where(certain, 1.0, belief * vouched)
         right = (counts * belief) @ (votes > 0) + (counts * (1 - belief)) @ (votes < 0)
         earlier = accuracies
-        accuracies = np.maximum((right + _PRIOR_RIGHT) / (counts @ (votes != 0) + _PRIOR_VOTES), 0.5)
+        accuracies = np.maximum((right + _PRIOR_RIGHT) / (cast + _PRIOR_VOTES), 0.5)
         if np.abs(accuracies - earlier).max() < _TOLERANCE:
             return accuracies, belief
 

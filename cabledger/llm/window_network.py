@@ -75,7 +75,8 @@ class WindowNetwork:
         by_input = np.zeros(self.embeddings.shape[::-1], np.float32)
         for component in range(width):
             np.add.at(by_input[component], used, window_errors[:, component].ravel())
-        parts = by_input.T, hidden_errors @ window, hidden_errors.sum(1), errors @ hidden.T, errors.sum(1)
+        inner = hidden_errors @ window, hidden_errors.sum(axis=1)
+        parts = by_input.T, *inner, errors @ hidden.T, errors.sum(axis=1)
         return np.concatenate([part.ravel() for part in parts]) / len(targets)
 
     def _forward(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -9,9 +9,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Names that the operators use for their own working columns.
-CLASHING_NAMES = """row key slice order weight position node root group tile payload found spans size
-place first blocks cell quota source_key text_hash set_hash kept count label score list query piece
-document copies rank a.b""".split()
+CLASHING_NAMES = """row key slice order weight position node root group tile payload found spans
+size place first blocks cell quota source_key text_hash set_hash kept count label score list
+query piece document copies rank a.b""".split()
 
 
 def table(spark, rows, schema):

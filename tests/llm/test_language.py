@@ -12,11 +12,11 @@ from cabledger.llm.vocabulary import tokenizer_file
 from tests.llm.support import documents, invented_words, table, with_clashing_columns
 
 # Three made-up languages. The first two use the same letters, in different orders.
-SYLLABLES = {"aa": ["ka", "lo", "mi", "ne"], "bb": ["ak", "ol", "im", "en"], "cc": ["schü", "tz", "ö"]}
+SYLLABLES = {"aa": "ka lo mi ne", "bb": "ak ol im en", "cc": "schü tz ö"}
 
 
 def text_in(language, words, seed):
-    return " ".join(invented_words(words, seed, SYLLABLES[language]))
+    return " ".join(invented_words(words, seed, SYLLABLES[language].split()))
 
 
 def learned(spark, rows):

@@ -39,7 +39,7 @@ def test_what_surrounds_or_interrupts_the_article_is_left_out(surroundings, cont
 def test_the_article_element_counts_unless_it_is_only_a_teaser():
     page = f"<main><div>{CHATTER}</div><article>{{}}</article><div>Buy now</div></main>"
     assert extract_page(page.format(FIRST)) == FIRST
-    assert extract_page(f"<p>{FIRST}</p><article>Read next: ferries</article>{MENU}").startswith(FIRST)
+    assert extract_page(f"<p>{FIRST}</p><article>Read next</article>{MENU}").startswith(FIRST)
 
 
 def test_without_telling_markup_the_text_alone_decides():

@@ -23,7 +23,9 @@ def made_up_vectors(shape):
 def test_recall_against_brute_force(spark, shape):
     vectors = made_up_vectors(shape)
     rows = embeddings(spark, vectors)
-    settings = SearchSettings(audit_queries=60, training_rows=1000, shard_rows=700, task_queries=100)
+    settings = SearchSettings(
+        audit_queries=60, training_rows=1000, shard_rows=700, task_queries=100
+    )
     result = nearest_neighbours(rows, rows.filter("vec_id % 20 = 0"), 20, settings)
     found = result.neighbours.toPandas().sort_values("rank")
     assert result.probed_lists < result.lists
@@ -46,7 +48,8 @@ def test_few_candidates_are_all_returned_and_odd_ones_take_no_part(spark):
     rows = embeddings(spark, vectors, [*range(6), None, 10, 13, 12, 12, 11])
     found = nearest_neighbours(rows, rows.filter("vec_id <= 10"), k=20).neighbours
     assert found.dtypes[:2] == [("query_id", "bigint"), ("rank", "int")]
-    assert sorted(found.collect()) == [(10, 1, 12, 2), (10, 2, 12, 2), (10, 3, 13, 2), (10, 4, 11, -1)]
+    expected = [(10, 1, 12, 2), (10, 2, 12, 2), (10, 3, 13, 2), (10, 4, 11, -1)]
+    assert sorted(found.collect()) == expected
 
 
 @pytest.mark.parametrize("vectors", [[], [[1.0, 2.0]]])
@@ -68,7 +71,8 @@ def test_far_candidates_are_abandoned_before_their_later_dimensions_are_read():
             return np.asarray(self).take(rows, axis)
 
     listed.parts[-1] = listed.parts[-1].view(Watched)
-    _, rows, products = survivors(listed, np.array([0]), np.full(2000, 0.85), listed, slice(0, 2000))
+    bars = np.full(2000, 0.85)
+    _, rows, products = survivors(listed, np.array([0]), bars, listed, slice(0, 2000))
     assert rows.tolist() == list(range(50))
     assert products == pytest.approx(vectors[:50] @ vectors[0])
     assert max(read) < 100

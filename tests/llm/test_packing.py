@@ -93,6 +93,7 @@ def test_an_empty_table_gives_no_sequences(spark):
 
 
 def test_pieces_that_cannot_fit_are_refused(spark):
-    pieces = table(spark, [(1, 0, 65), (2, 0, None), (3, 0, 5)], "doc_id long, start long, length long")
+    rows = [(1, 0, 65), (2, 0, None), (3, 0, 5)]
+    pieces = table(spark, rows, "doc_id long, start long, length long")
     with pytest.raises(ValueError, match="2 pieces"):
         pack(pieces, capacity=64)

@@ -38,7 +38,8 @@ def test_every_stage_takes_effect(stage_results):
     texts[4] = " ".join(invented_words(20_000, seed=4))
     texts |= {50: None, 51: "", 52: "12 34", 60: texts[1], 61: f"{texts[2]} kalo"}
     rows = [(i, text, "aa", ["a", "b", None][i % 3], len(text or "")) for i, text in texts.items()]
-    rows += [rows[0], (53, "это другой язык", None, "a", None), (41, "kalo mine suta", None, "a", None)]
+    rows += [rows[0], (53, "это другой язык", None, "a", None)]
+    rows += [(41, "kalo mine suta", None, "a", None)]
     known, distinct, redacted, mixed, packed = stage_results(rows)
 
     assert sorted(row.doc_id for row in known) == [0, *range(40), 41, 60, 61]
@@ -57,11 +58,12 @@ def test_an_empty_corpus_passes_every_stage(stage_results):
 
 def test_without_any_language_label_texts_with_letters_stay(spark):
     docs = table(spark, [(1, "kalo", None, None, 4), (2, "12", None, None, 2), (None,) * 5], SCHEMA)
-    assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert [row.doc_id for row in kept.collect()] == [1]
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
 def test_later_stages_also_cope_with_rows_that_the_first_would_remove(spark, name, stage):
-    rows = [(None,) * 5, (1, None, None, None, None), (2, "", "aa", None, 0), (3, "kalo", *[None] * 3)]
+    rows = [(*row, None, None, None) for row in [(None, None), (1, None), (2, ""), (3, "kalo")]]
     found = stage(spark, table(spark, rows, SCHEMA), "").collect()
     assert {row.doc_id for row in found} == {None, 1, 2, 3}

@@ -25,7 +25,8 @@ def scores(rows, model):
 def test_the_linear_time_score_equals_the_sum_over_pairs():
     generator = np.random.default_rng(0)
     machine = FactorizationMachine(generator.normal(size=(20, 5)))
-    rows = SparseRows(generator.permutation(20)[:9], generator.normal(size=9), np.array([0, 1, 1, 9]))
+    bounds = np.array([0, 1, 1, 9])
+    rows = SparseRows(generator.permutation(20)[:9], generator.normal(size=9), bounds)
     expected = []
     for start, stop in zip(rows.bounds, rows.bounds[1:]):
         terms = machine.parameters[rows.features[start:stop]] * rows.values[start:stop, None]
@@ -36,7 +37,8 @@ def test_the_linear_time_score_equals_the_sum_over_pairs():
 def test_held_out_documents_and_odd_rows(spark):
     texts = [made_up_text(number) for number in range(500)]
     corpus = documents(spark, [*enumerate(texts), (0, texts[0]), (None, "no id"), (501, None)])
-    labels = [(i, 1 - i % 2) for i in range(300)] + [(2, 1), (4, None), (None, 1), (501, 0), (999, 1)]
+    labels = [(i, 1 - i % 2) for i in range(300)]
+    labels += [(2, 1), (4, None), (None, 1), (501, 0), (999, 1)]
     model = train_quality_model(corpus, table(spark, labels, LABELS), max_examples=250)
     unseen = scores(documents(spark, texts[300:]), model)
     assert ((unseen >= 0.5) == (np.arange(200) % 2 == 0)).mean() >= 0.98

@@ -29,7 +29,10 @@ def result_of(spark, sample_folder):
 
 @pytest.mark.parametrize(
     ("query", "table"),
-    [(queries.near_duplicate_documents, "documents"), (queries.near_duplicate_embeddings, "embeddings")],
+    [
+        (queries.near_duplicate_documents, "documents"),
+        (queries.near_duplicate_embeddings, "embeddings"),
+    ],
 )
 def test_groups_equal_their_plain_sql(spark, sample_folder, query, table):
     with duckdb.connect() as connection:
