@@ -45,7 +45,7 @@ def survivors(
             products += np.einsum("ij,ij->i", *pair)
         # The test is "partial distance <= share * allowed distance", sorted by whose term is whose.
         share = _largest_likely_share(span.stop, dimensions)
-        of_query = queries.squares[block] - share * (queries.squares[-1] - 2 * bars)
+        of_query = queries.squares[block] - share * queries.squares[-1] + 2 * share * bars
         of_row = listed.squares[block, rows] - share * listed.squares[-1, rows]
         alive = np.nonzero(of_query[query] + of_row[row - rows.start] <= 2 * products)
         query, row = query.ravel()[alive[0]], row.ravel()[alive[-1]]

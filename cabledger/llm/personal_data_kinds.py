@@ -108,7 +108,7 @@ KINDS = (
         "phone",
         r"\+[0-9][\x20().0-9-]+[0-9]",
         check=lambda match: F.length(_digits(match)).between(9, 15),
-        strict=r"^\+[1-9][0-9 .-]*(?:\([0-9]+\))?[0-9 .-]+$",
+        strict=r"^\+[1-9][0-9 .-]*+(?:\([0-9]++\)[0-9 .-]++)?$",
         known=r"^\+(?:1|3[1-49]|4[1349]|5[2457]|61|8[16]|91)",  # common country codes
         cues=_PHONE_CUES,
     ),

@@ -8,8 +8,12 @@ from pathlib import Path
 
 import tiktoken
 
-# The standard rule by which byte-level BPE splits a text before it merges bytes.
-BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The standard rule by which byte-level BPE splits a text before it merges bytes. White space is
+# matched in strides, or a million blanks in a row would overflow the matcher's stack.
+BYTE_LEVEL_SPLIT = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+    r"|(?:\s{256})*\s{1,256}(?!\S)|\s+"
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -35,6 +35,17 @@ def test_ids_equal_those_of_the_tokenizers_library(tokenizer, encoding, text):
     assert encoding.encode(text, allowed_special="all") == expected
 
 
+@pytest.mark.parametrize("blanks", [255, 256, 257, 512, 513])
+def test_long_runs_of_white_space_are_split_as_usual(tokenizer, encoding, blanks):
+    text = "a" + "\n" * blanks + "b" + " " * blanks + "c" + "\n" * blanks
+    assert encoding.encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_a_million_blanks_can_be_tokenized(encoding):
+    text = " " * 1_200_000 + "end"
+    assert encoding.decode(encoding.encode(text)) == text
+
+
 def test_another_kind_of_tokenizer_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         BytePairVocabulary.read(tokenizer_file("word_bpe_49k.json"))
