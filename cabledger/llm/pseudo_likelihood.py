@@ -4,8 +4,10 @@ The sum of these conditional log-probabilities is the text's pseudo-log-likeliho
 "Masked Language Model Scoring"). Garbled or foreign text scores low per word.
 
 A word's probability is that of its frequency class, which the network predicts, times its share of
-that class in the corpus. The commonest words are classes of their own. Counts and training both
-cover all documents: each task trains a copy of the network on its rows, and Spark averages them.
+that class in the corpus. The commonest words are classes of their own. Tasks carry the counts of
+common words with them; those of all other words stay in a table, which grows with the corpus and
+is joined in. Training also covers all documents: each task trains a copy of the network on its
+rows, and Spark averages the copies.
 """
 
 import math
@@ -15,20 +17,20 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.llm.text import Words, chunked_udf, segment_sums, text_chunks, text_or_empty
 from cabledger.llm.vectors import row_blocks
 from cabledger.llm.window_network import AdaptiveSteps, Architecture, WindowNetwork
-from cabledger.sources.scratch import materialize_measured
+from cabledger.sources.scratch import materialize, materialize_measured
 
 _WORDS_PER_STEP = 2048
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Words by falling count. The entry after the last stands for any other word."""
+    """The common words by falling count. The entry after the last stands for an unseen word."""
 
     words: pa.Array
     classes: np.ndarray
@@ -37,48 +39,28 @@ class Vocabulary:
 
 
 @dataclass(frozen=True)
-class MaskedModel:
-    """A vocabulary and the weights of its network."""
+class Predictor:
+    """The part of a model that tasks carry: the common words and the network's weights."""
 
     vocabulary: Vocabulary
     architecture: Architecture
     weights: np.ndarray
 
-    def score(self, text: Column | str) -> Column:
-        """A struct of each whole text's ``n_words``, ``log_likelihood`` and ``perplexity``.
-
-        Words are runs of anything but ASCII white space, and logarithms are natural. A null or
-        empty text has 0 words, a log-likelihood of 0 and a null perplexity. Unseen words count as
-        rare ones. The result depends on the text alone, so repeated rows tie. Needs no shuffle.
-        """
-        schema = "n_words long, log_likelihood double, perplexity double"
-        return chunked_udf(self._score, schema)(text_or_empty(text))
-
-    def _score(self, texts: pa.Array) -> pa.Array:
+    def score(self, texts: pa.Array) -> pa.Array:
+        """Per text its words, its log-likelihood if no rare word had been seen, and those words."""
         words = Words.of(texts)
         network = WindowNetwork(self.architecture, self.weights)
         entries, contexts = self._windows(words)
         by_word, targets = self.vocabulary.log_shares[entries], self.vocabulary.classes[entries]
         for step in row_blocks(len(entries), _WORDS_PER_STEP):
             by_word[step] += network.log_probabilities(contexts[step], targets[step])
-        totals = segment_sums(by_word, words.bounds)
-        perplexity = pa.array(np.exp(-totals / np.maximum(words.counts, 1)), mask=words.counts == 0)
-        fields = ["n_words", "log_likelihood", "perplexity"]
-        return pa.StructArray.from_arrays([words.counts, totals, perplexity], fields)
-
-    def _windows(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's vocabulary entry, and the network inputs around it.
-
-        Input 0 lies beyond the edges of a text, and the last one stands for all rarer words.
-        """
-        known, reach = self.vocabulary.words, self.architecture.reach
-        entries = pc.index_in(words.distinct, known).fill_null(len(known)).to_numpy()[words.codes]
-        places = np.arange(len(entries)) + (words.owners + 1) * reach
-        spaced = np.zeros(len(entries) + len(words.bounds) * reach, np.intp)
-        spaced[places] = np.minimum(entries + 1, self.architecture.inputs - 1)
-        return entries, np.stack([spaced[places + o] for o in self.architecture.offsets], axis=1)
+        places = np.flatnonzero(entries == len(self.vocabulary.words))
+        bounds = pa.array(places.searchsorted(words.bounds), pa.int32())
+        rare = pa.ListArray.from_arrays(bounds, words.distinct.take(words.codes[places]))
+        columns = [words.counts, segment_sums(by_word, words.bounds), rare]
+        return pa.StructArray.from_arrays(columns, ["n_words", "if_unseen", "rare"])
 
-    def _trained_on(self, texts: DataFrame, rate: float) -> "MaskedModel":
+    def trained_on(self, texts: DataFrame, rate: float) -> "Predictor":
         """The average of the copies that the tasks train, weighted by the words each has seen."""
 
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,10 +86,57 @@ class MaskedModel:
         weights[averaged["number"].to_numpy()] = averaged["weight"].to_numpy()
         return replace(self, weights=weights)
 
+    def _windows(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's vocabulary entry, and the network inputs around it.
+
+        Input 0 lies beyond the edges of a text, and the last one stands for all rarer words.
+        """
+        known, reach = self.vocabulary.words, self.architecture.reach
+        entries = pc.index_in(words.distinct, known).fill_null(len(known)).to_numpy()[words.codes]
+        places = np.arange(len(entries)) + (words.owners + 1) * reach
+        spaced = np.zeros(len(entries) + len(words.bounds) * reach, np.intp)
+        spaced[places] = np.minimum(entries + 1, self.architecture.inputs - 1)
+        return entries, np.stack([spaced[places + o] for o in self.architecture.offsets], axis=1)
+
+
+@dataclass(frozen=True)
+class MaskedModel:
+    """A predictor, and the table of every ``word`` of the corpus with its ``uses``."""
+
+    predictor: Predictor
+    word_counts: DataFrame
+
+    def score(self, documents: DataFrame) -> DataFrame:
+        """Per row, ``doc_id`` and its text's ``n_words``, ``log_likelihood`` and ``perplexity``.
+
+        Words are runs of anything but ASCII white space, and logarithms are natural. A null or
+        empty text has 0 words, a log-likelihood of 0 and a null perplexity; a long one is scored
+        whole. Each row is scored by its own text, also if its id is null or repeated, so copies
+        tie. Other columns are ignored, and an empty table gives no rows.
+        """
+        schema = "n_words long, if_unseen double, rare array<string>"
+        scores = chunked_udf(self.predictor.score, schema)(text_or_empty("text")).alias("scores")
+        number = F.monotonically_increasing_id().alias("row")
+        rows = materialize(documents.select("doc_id", scores).select(number, "doc_id", "scores.*"))
+        # Decimals add up to the same in any order, so that equal texts get equal scores.
+        bonus = F.log1p("uses").cast("decimal(8, 6)").alias("bonus")
+        bonuses = (
+            rows.select("row", F.explode("rare").alias("word"))
+            .select("row", F.xxhash64("word").alias("word"))
+            .join(self.word_counts.select(F.xxhash64("word").alias("word"), bonus), "word")
+            .groupBy("row")
+            .agg(F.sum("bonus").alias("bonus"))
+        )
+        total = F.col("if_unseen") + F.zeroifnull("bonus")
+        perplexity = F.exp(-F.try_divide(total, "n_words"))
+        return rows.join(bonuses, "row", "left").select(
+            "doc_id", "n_words", total.alias("log_likelihood"), perplexity.alias("perplexity")
+        )
+
 
 def train_masked_model(
     documents: DataFrame,
-    vocabulary_size: int = 65_536,
+    common_words: int = 65_536,
     architecture: Architecture = Architecture(),
     epochs: int = 1,
     rounds_per_epoch: int = 3,
@@ -115,19 +144,21 @@ def train_masked_model(
 ) -> MaskedModel:
     """Train on the ``text`` of all rows. Each round takes its share of them, chosen by a hash.
 
-    What reaches this process is the ``vocabulary_size`` commonest words and the network's weights.
-    The other words share one class evenly. Null texts count as empty, repeated rows as often as
-    they occur, and other columns are ignored. An empty table gives a model that knows no word.
+    Only the ``common_words`` and the network's weights reach this process. Null texts count as
+    empty, repeated rows as often as they occur, and other columns are ignored. An empty table
+    gives a model that knows no word.
     """
     texts = documents.select(text_or_empty("text").alias("text"))
-    vocabulary = _count_words(texts, vocabulary_size, architecture.classes)
+    counts, totals = materialize_measured(_word_counts(texts), uses=F.zeroifnull(F.sum("uses")))
+    common = counts.orderBy(F.desc("uses"), "word").limit(common_words).toArrow()
+    vocabulary = _vocabulary(common, totals["rows"], totals["uses"], architecture.classes)
     weights = WindowNetwork.untrained(architecture, vocabulary.class_shares).weights
-    model, rounds = MaskedModel(vocabulary, architecture, weights), epochs * rounds_per_epoch
+    predictor, rounds = Predictor(vocabulary, architecture, weights), epochs * rounds_per_epoch
     turn = F.pmod(F.xxhash64("text"), rounds_per_epoch)
     for number in range(rounds):
         share = texts.filter(turn == number % rounds_per_epoch)
-        model = model._trained_on(share, learning_rate * (1 - number / rounds))
-    return model
+        predictor = predictor.trained_on(share, learning_rate * (1 - number / rounds))
+    return MaskedModel(predictor, counts)
 
 
 def frequency_classes(counts: np.ndarray, classes: int) -> np.ndarray:
@@ -140,22 +171,23 @@ def frequency_classes(counts: np.ndarray, classes: int) -> np.ndarray:
     return assigned
 
 
-def _count_words(texts: DataFrame, size: int, classes: int) -> Vocabulary:
+def _word_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             words = Words.of(chunk["text"])
             yield pa.record_batch([words.distinct, np.bincount(words.codes)], ["word", "uses"])
 
-    by_word = texts.mapInArrow(count, "word string, uses long").groupBy("word")
-    total = F.sum("uses")
-    counts, measured = materialize_measured(by_word.agg(total.alias("uses")), uses=total)
-    commonest = counts.orderBy(F.desc("uses"), "word").limit(size).toArrow()
-    uses = commonest["uses"].to_numpy()
-    # One more word, used once, keeps some probability for words that were never seen.
-    rare_uses = (measured["uses"] or 0) - uses.sum() + 1
-    rare_words = measured["rows"] - len(uses) + 1
+    by_chunk = texts.mapInArrow(count, "word string, uses long")
+    return by_chunk.groupBy("word").agg(F.sum("uses").alias("uses"))
+
+
+def _vocabulary(common: pa.Table, all_words: int, all_uses: int, classes: int) -> Vocabulary:
+    """The last class holds the rare words. Each counts once more than it was seen, as does one
+    unseen word, so that no probability is 0."""
+    uses = common["uses"].to_numpy()
+    rare_uses = all_uses - uses.sum() + all_words - len(uses) + 1
     assigned = np.append(frequency_classes(uses, classes - 1), classes - 1)
     class_uses = np.bincount(assigned, np.append(uses, rare_uses))
-    log_shares = np.log(np.append(uses, rare_uses / rare_words) / class_uses[assigned])
+    log_shares = np.log(np.append(uses, 1) / class_uses[assigned])
     class_shares = np.maximum(class_uses / class_uses.sum(), 1e-12)
-    return Vocabulary(commonest["word"].combine_chunks(), assigned, log_shares, class_shares)
+    return Vocabulary(common["word"].combine_chunks(), assigned, log_shares, class_shares)

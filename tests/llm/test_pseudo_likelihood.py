@@ -18,7 +18,7 @@ def sentences(count, seed):
 
 
 def scores(spark, model, texts):
-    return [score for (score,) in documents(spark, texts).select(model.score("text")).collect()]
+    return model.score(documents(spark, texts)).orderBy("doc_id").drop("doc_id").collect()
 
 
 @pytest.fixture(scope="module")
@@ -45,12 +45,12 @@ def test_odd_texts_and_neighbouring_rows(spark, model):
     assert whole.n_words == 800_000 and spoiled.log_likelihood < whole.log_likelihood - 5
 
 
-def test_words_beyond_the_vocabulary_are_counted_too(spark):
-    corpus = documents(spark, ["a " * 50 + "b " * 29, " ".join(f"rare{i}" for i in range(20))])
-    vocabulary = train_masked_model(corpus, 2, SMALL, epochs=0).vocabulary
-    chances = vocabulary.class_shares[vocabulary.classes] * np.exp(vocabulary.log_shares)
-    assert vocabulary.words.to_pylist() == ["a", "b"]
-    assert chances == pytest.approx([0.5, 0.29, 0.01])
+def test_rare_words_are_scored_by_their_own_counts(spark):
+    corpus = documents(spark, ["a " * 50 + "b " * 37, "c " * 9 + "d"])
+    untrained = train_masked_model(corpus, common_words=2, architecture=SMALL, epochs=0)
+    rows = [(None, "c c"), (1, "a"), (2, "b"), (3, "c"), (3, "c"), (4, "d"), (5, "unseen")]
+    chances = [math.exp(row.log_likelihood) for row in scores(spark, untrained, rows)]
+    assert chances == pytest.approx([0.01, 0.5, 0.37, 0.1, 0.1, 0.02, 0.01], rel=1e-5)
 
 
 def test_an_empty_table_gives_a_usable_model(spark):
