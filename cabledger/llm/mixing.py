@@ -6,13 +6,14 @@
 3. A binary tree halves the range of shards again and again. Each node splits its quotas by one
    multivariate hypergeometric draw, which is what a global shuffle of the blocks would give it.
 4. The leaves hold disjoint ranges of each source's permuted blocks. A document looks up the shard
-   of its block, travels there in the only shuffle of the texts, and is ordered at random within it.
+   of its block, travels there, and is ordered at random within it. While Spark finds the leaves
+   small enough to broadcast, that is the only shuffle of the texts.
 
-Only the tables of sources and of (source, shard) pairs are ever handled by a single task. Sources
-are the ingredients of a recipe: there may be thousands, but their number must not grow with the
-documents.
+Only the table of sources is ever handled by a single task. Sources are the ingredients of a recipe:
+there may be thousands, but their number must not grow with the documents.
 """
 
+import math
 from collections.abc import Sequence
 from decimal import Decimal
 
@@ -26,6 +27,9 @@ from cabledger.sources.scratch import materialize
 # A prime above any quota, so that multiplying by it modulo the quota permutes the blocks.
 _PERMUTING_PRIME = Decimal(2**61 - 1)
 
+# After this many levels of the tree, its subtrees are dealt out to tasks anew.
+_LEVELS_PER_STAGE = 8
+
 
 def measure(documents: DataFrame, size: Column) -> DataFrame:
     """Store ``doc_id``, ``source`` and ``size``, so that planning need not read the texts again.
@@ -76,7 +80,8 @@ def mix(
     documents: DataFrame,
     sizes: DataFrame,
     targets: DataFrame,
-    shards: int = 256,
+    shard_size: int = 1 << 25,
+    min_shards: int = 256,
     block_size: int = 8192,
     seed: int = 0,
 ) -> DataFrame:
@@ -85,14 +90,17 @@ def mix(
     ``documents`` need ``doc_id`` and ``source``; ``sizes`` comes from :func:`measure` and
     ``targets`` from :func:`with_targets`. Documents stay whole however long they are, so a source
     misses its target by at most half of one, and each is taken its source's number of epochs,
-    rounded up or down. Shards hold equally many blocks, give or take one. The result depends only
-    on the rows and on ``seed``.
+    rounded up or down. There are enough shards for each to stay near ``shard_size`` or below, and
+    they hold equally many blocks, give or take one. The result depends only on the rows and on
+    ``seed``.
 
     A null source is a source of its own, and one without a positive target is left out. Empty
     documents are drawn like any other. Rows that share a source and an id, null included, are
     taken or left together. All columns are kept, but for earlier ``shard`` and ``epoch`` columns,
     which are replaced. An empty table gives an empty mix.
     """
+    (total,) = targets.agg(F.zeroifnull(F.sum("target"))).first()
+    shards = max(min_shards, math.ceil(total / shard_size))
     place = uniform(F.lit(seed), "doc_id")
     streams = materialize(_streams(sizes, targets, place, block_size))
     leaves = materialize(_by_cell(split_quotas(streams, shards, seed), streams, shards))
@@ -135,7 +143,9 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
         F.array_sort(F.collect_list(share)).alias("shares"),
     )
     children = _children(shards, seed)
-    for _ in range((shards - 1).bit_length()):
+    for level in range((shards - 1).bit_length()):
+        if level and level % _LEVELS_PER_STAGE == 0:
+            nodes = nodes.repartition(1 << _LEVELS_PER_STAGE, "low")
         nodes = nodes.select("total", F.inline(children)).filter("low < high")
     return nodes.select(F.col("low").alias("shard"), F.inline("shares")).filter("blocks > 0")
 

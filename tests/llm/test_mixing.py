@@ -48,7 +48,7 @@ def test_the_mix_meets_its_targets_whatever_the_partitioning(spark, session_sett
     rows = [(i, names[i % 8], "word " * (i % 23)) for i in range(2000)]
     rows += [(1, "", "word"), (None, "Z", "no id"), (-1, "void", None), (-2, "Z", "long " * 5000)]
     documents = with_clashing_columns(table(spark, rows, DOCUMENTS)).withColumn("shard", F.lit(-1))
-    result, targets = mixed(documents, shards=6, block_size=100)
+    result, targets = mixed(documents, min_shards=6, block_size=100)
     found = result.collect()
     assert result.columns == [*documents.columns, "epoch"]
     assert not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", physical_plan(result))
@@ -67,15 +67,16 @@ def test_the_mix_meets_its_targets_whatever_the_partitioning(spark, session_sett
         assert sum(a != b for a, b in zip(in_order, in_order[1:])) > len(in_order) / 2
 
     session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    again, _ = mixed(documents.repartition(5), shards=6, block_size=100)
+    sixth = math.ceil(sum(row.target for row in targets.values()) / 6) + 1
+    again, _ = mixed(documents.repartition(5), min_shards=1, shard_size=sixth, block_size=100)
     assert Counter(again.collect()) == Counter(found)
 
 
 def test_an_empty_table_gives_an_empty_mix(spark):
-    assert mixed(table(spark, [], DOCUMENTS), shards=2)[0].collect() == []
+    assert mixed(table(spark, [], DOCUMENTS), min_shards=2)[0].collect() == []
 
 
-@pytest.mark.parametrize("shards", [1, 100])
+@pytest.mark.parametrize("shards", [1, 300])
 def test_the_tree_tiles_every_quota_and_fills_shards_evenly(spark, shards):
     quotas = {"a": 30_000, "b": 69_990, "c": 13}
     rows = table(spark, quotas.items(), "source_key string, quota long")
@@ -86,7 +87,7 @@ def test_the_tree_tiles_every_quota_and_fills_shards_evenly(spark, shards):
     assert per_shard.index.tolist() == list(range(shards)) and np.ptp(per_shard) <= 1
     if shards > 1:  # as uneven as a global shuffle would leave them
         spread = leaves[leaves.source_key == "a"].blocks.std()
-        assert spread == pytest.approx(math.sqrt(1000 * 0.3 * 0.7), rel=0.25)
+        assert spread == pytest.approx(math.sqrt(100_003 / shards * 0.3 * 0.7), rel=0.15)
 
 
 def test_draws_follow_the_hypergeometric_distribution(spark):
