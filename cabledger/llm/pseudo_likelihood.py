@@ -11,7 +11,7 @@ rows, and Spark averages the copies.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -53,7 +53,7 @@ class Predictor:
         entries, contexts = self._windows(words)
         by_word, targets = self.vocabulary.log_shares[entries], self.vocabulary.classes[entries]
         for step in row_blocks(len(entries), _WORDS_PER_STEP):
-            by_word[step] += network.log_probabilities(contexts[step], targets[step])
+            by_word[step] += network.log_probabilities(contexts(step), targets[step])
         places = np.flatnonzero(entries == len(self.vocabulary.words))
         bounds = pa.array(places.searchsorted(words.bounds), pa.int32())
         rare = pa.ListArray.from_arrays(bounds, words.distinct.take(words.codes[places]))
@@ -72,7 +72,7 @@ class Predictor:
                 steps = math.ceil(len(entries) / _WORDS_PER_STEP)
                 for step in range(steps):
                     spread = slice(step, None, steps)  # so that each step sees many documents
-                    descent.take(network.gradient(contexts[spread].copy(), targets[spread]))
+                    descent.take(network.gradient(contexts(spread), targets[spread].copy()))
                 seen += len(entries)
             if seen:
                 numbers = np.arange(len(self.weights), dtype=np.int32)
@@ -86,17 +86,18 @@ class Predictor:
         weights[averaged["number"].to_numpy()] = averaged["weight"].to_numpy()
         return replace(self, weights=weights)
 
-    def _windows(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's vocabulary entry, and the network inputs around it.
+    def _windows(self, words: Words) -> tuple[np.ndarray, Callable[[slice], np.ndarray]]:
+        """Each word's vocabulary entry, and a function that gives the inputs around some words.
 
         Input 0 lies beyond the edges of a text, and the last one stands for all rarer words.
         """
         known, reach = self.vocabulary.words, self.architecture.reach
         entries = pc.index_in(words.distinct, known).fill_null(len(known)).to_numpy()[words.codes]
         places = np.arange(len(entries)) + (words.owners + 1) * reach
-        spaced = np.zeros(len(entries) + len(words.bounds) * reach, np.intp)
+        spaced = np.zeros(len(entries) + len(words.bounds) * reach, np.int32)
         spaced[places] = np.minimum(entries + 1, self.architecture.inputs - 1)
-        return entries, np.stack([spaced[places + o] for o in self.architecture.offsets], axis=1)
+        offsets = np.array(self.architecture.offsets)[:, None]
+        return entries, lambda some: spaced.take(offsets + places[some]).astype(np.intp).T
 
 
 @dataclass(frozen=True)

@@ -15,10 +15,10 @@ class Architecture:
     """``inputs`` is the number of embeddings, and ``reach`` the number of words on each side."""
 
     inputs: int = 4096
-    classes: int = 48
+    classes: int = 32
     reach: int = 2
-    embedding: int = 12
-    hidden: int = 32
+    embedding: int = 8
+    hidden: int = 24
 
     @property
     def offsets(self) -> list[int]:
