@@ -5,6 +5,9 @@ columns, except for the last. Results are stored between stages, so none is comp
 lost executor costs only its own tasks.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,8 @@ from cabledger.llm.language import learn_languages
 from cabledger.llm.near_duplicates import drop_near_duplicates
 from cabledger.llm.personal_data import redact_documents
 from cabledger.llm.vocabulary import tokenizer_file
-from cabledger.sources.scratch import materialize
+from cabledger.session import build_session
+from cabledger.sources.scratch import LoopState
 
 MIN_LANGUAGE_SCORE = 0.9
 
@@ -82,8 +86,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pass the ``documents`` of a folder through all stages."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    """Pass the ``documents`` of a folder through all stages, keeping only the latest result."""
+    docs, stored = spark.read.parquet(f"{sf_dir}/documents.parquet"), LoopState()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs, _ = stored.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write whole training sequences."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    args = parser.parse_args(arguments)
+    packing.assemble(run(build_session(), args.corpus)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
