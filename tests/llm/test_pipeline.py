@@ -1,11 +1,11 @@
 """The documents here, and the address in one of them, are made up."""
 
 from collections import Counter
+from functools import partial
 
 import pytest
 
 import corpus_pipeline
-from cabledger.sources.scratch import materialize
 from tests.llm.support import invented_words, table, with_clashing_columns
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -13,21 +13,21 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 @pytest.fixture
 def stage_results(spark, tmp_path, monkeypatch):
-    """Run the pipeline on some rows, and return what each stage has stored."""
+    """Run the pipeline on some rows, and return what each stage has passed on."""
 
     def run(rows):
-        results = []
+        given, inputs = with_clashing_columns(table(spark, rows, SCHEMA)), []
 
-        def recording(docs):
-            results.append(materialize(docs))
-            return results[-1]
+        def watched(stage, spark, docs, folder):
+            assert docs.dtypes == given.dtypes
+            inputs.append(docs.collect())
+            return stage(spark, docs, folder)
 
-        given = with_clashing_columns(table(spark, rows, SCHEMA))
         given.write.parquet(str(tmp_path / "documents.parquet"))
-        monkeypatch.setattr(corpus_pipeline, "materialize", recording)
-        assert corpus_pipeline.run(spark, str(tmp_path)) is results[-1]
-        assert all(result.dtypes == given.dtypes for result in results[:-1])
-        return [result.collect() for result in results]
+        stages = [(name, partial(watched, stage)) for name, stage in corpus_pipeline.STAGES]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+        return [*inputs[1:], packed]
 
     return run
 
@@ -52,8 +52,12 @@ def test_every_stage_takes_effect(stage_results):
     assert starts == Counter(row.doc_id for row in mixed)
 
 
-def test_an_empty_corpus_passes_every_stage(stage_results):
-    assert stage_results([]) == [[]] * 5
+def test_an_empty_corpus_passes_every_stage(spark, tmp_path, monkeypatch):
+    table(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "sequences")])
+    sequences = spark.read.parquet(str(tmp_path / "sequences"))
+    assert (sequences.columns, sequences.count()) == (["sequence_id", "ids", "offsets"], 0)
 
 
 def test_without_any_language_label_texts_with_letters_stay(spark):
