@@ -68,8 +68,7 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's pseudo-log-likelihood and perplexity under a model of the whole corpus."""
     documents = _table(spark, sf_dir, "documents")
-    scores = train_masked_model(documents).score("text")
-    return documents.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
+    return train_masked_model(documents).score(documents)
 
 
 def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
