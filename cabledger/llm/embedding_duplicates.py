@@ -64,7 +64,7 @@ def embedding_groups(
         dimensions=F.max(F.size("embedding")),
     )
     shards = max(min_shards, math.ceil(measured["rows"] / shard_rows))
-    graphs = materialize(_build_graphs(distinct, shards, measured["dimensions"]))
+    graphs = materialize(_build_graphs(distinct, shards, measured["dimensions"], min_cosine))
     link = partial(_link_shards, measured["dimensions"], min_cosine, min_recall)
     found = materialize(_for_each_pair_of_shards(graphs, shards, link))
 
@@ -92,38 +92,43 @@ def embedding_groups(
 def audited_beam(
     graph: hnsw.Graph, queries: np.ndarray, min_cosine: float, min_recall: float
 ) -> int:
-    """The narrowest beam with which enough of the queries that have a link find one.
+    """The narrowest beam with which some of the queries find enough of their links.
 
-    Brute force says which have one. Real links can be too rare to measure, so the audit also
+    Brute force says what there is to find. Real links can be too rare to measure, so the audit also
     plants queries beside indexed vectors, at the lowest cosine that still counts. Both the real
     and the planted queries must pass.
     """
     samples = [queries[:AUDIT_QUERIES], _planted(graph.vectors[-AUDIT_QUERIES:], min_cosine)]
-    least = min_cosine - _SLACK
-    linked = [sample[_nearest_cosines(sample, graph.vectors) >= least] for sample in samples]
-
-    def passes(sample: np.ndarray, beam: int) -> bool:
-        return len(np.unique(graph.search(sample, beam, least)[0])) >= min_recall * len(sample)
-
-    beam = FIRST_BEAM
-    while beam < len(graph.vectors) and not all(passes(sample, beam) for sample in linked):
-        beam *= 2
+    least, beam = min_cosine - _SLACK, FIRST_BEAM
+    for sample in samples:
+        is_wanted = np.zeros((len(sample), len(graph.vectors)), bool)
+        for block in row_blocks(len(graph.vectors), _COSINES_AT_ONCE // AUDIT_QUERIES):
+            asking, linked = np.nonzero(sample @ graph.vectors[block].T >= least)
+            is_wanted[asking, graph.leaders[block][linked]] = True
+        while beam <= hnsw.WIDEST_BEAM:
+            found = sum(is_wanted[*pairs].sum() for pairs in graph.search(sample, beam, least))
+            if found >= min_recall * is_wanted.sum():
+                break
+            beam *= 2
     return beam
 
 
-def _build_graphs(distinct: DataFrame, shards: int, dimensions: int) -> DataFrame:
-    """Each vector with its ``shard`` and its ``neighbours`` in all of its layers."""
+def _build_graphs(
+    distinct: DataFrame, shards: int, dimensions: int, min_cosine: float
+) -> DataFrame:
+    """Each vector with its ``shard``, its ``leader`` and its ``neighbours`` in all layers."""
 
     def with_graph(shard: pa.Table) -> pa.Table:
         shard = _in_graph_order(shard)
-        layers = hnsw.Graph.build(unit_rows(as_matrix(shard["embedding"], dimensions))).layers
-        lists = [b"".join(own[i : i + 1].tobytes() for own in layers) for i in range(len(shard))]
-        return shard.append_column("neighbours", pa.array(lists))
+        graph = hnsw.Graph.build(unit_rows(as_matrix(shard["embedding"], dimensions)), min_cosine)
+        lists = ([layer[i : i + 1].tobytes() for layer in graph.layers] for i in range(len(shard)))
+        linked = shard.append_column("neighbours", pa.array(map(b"".join, lists)))
+        return linked.append_column("leader", pa.array(graph.leaders))
 
     sharded = distinct.drop("first_id").withColumns(
         {"shard": F.pmod(F.xxhash64("embedding"), F.lit(shards)), "order": F.hash("embedding")}
     )
-    schema = sharded.withColumn("neighbours", F.lit(b"")).schema.toNullable()
+    schema = sharded.schema.toNullable().add("neighbours", "binary").add("leader", "long")
     return one_task_each(sharded, shards, "shard").applyInArrow(with_graph, schema)
 
 
@@ -146,7 +151,7 @@ def _stored_graph(shard: pa.Table, vectors: np.ndarray) -> hnsw.Graph:
     heights = np.array([len(own) for own in stored]) // lists[0].nbytes
     bottoms = heights.cumsum() - heights
     layers = [lists[bottoms[heights > level] + level] for level in range(heights[0])]
-    return hnsw.Graph(vectors, layers)
+    return hnsw.Graph(vectors, layers, shard["leader"].to_numpy())
 
 
 def _link_shards(dimensions: int, min_cosine: float, min_recall: float, rows: pa.Table) -> pa.Table:
@@ -162,9 +167,9 @@ def _link_shards(dimensions: int, min_cosine: float, min_recall: float, rows: pa
     for asking, indexed in sides if is_one_shard or 0 < split < len(rows) else []:
         graph, queries = _stored_graph(rows[indexed], vectors[indexed]), vectors[asking]
         beam = audited_beam(graph, queries, min_cosine, min_recall)
-        for block in row_blocks(len(queries), max(1, _COSINES_AT_ONCE // beam)):
-            found_by, found = graph.search(queries[block], beam, min_cosine - _SLACK)
-            union(families, found_by + block.start + asking.start, found + indexed.start)
+        union(families, np.arange(indexed.start, indexed.stop), graph.leaders + indexed.start)
+        for found_by, found in graph.search(queries, beam, min_cosine - _SLACK):
+            union(families, found_by + asking.start, found + indexed.start)
 
     copies, links, roots = rows["copies"].to_numpy(), np.zeros(len(rows), int), np.arange(len(rows))
     for one, other in _exact_links(vectors, families, None if is_one_shard else split, min_cosine):
@@ -201,8 +206,3 @@ def _planted(originals: np.ndarray, cosine: float) -> np.ndarray:
     aside = noise - originals * (noise * originals).sum(axis=1, keepdims=True)
     aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
     return cosine * originals + math.sqrt(1 - cosine**2) * aside
-
-
-def _nearest_cosines(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    blocks = row_blocks(len(vectors), _COSINES_AT_ONCE // AUDIT_QUERIES)
-    return np.max([(queries @ vectors[block].T).max(axis=1) for block in blocks], axis=0)

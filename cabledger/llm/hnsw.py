@@ -3,14 +3,20 @@
 This follows Malkov and Yashunin, but inserts and searches many vectors in step, which suits numpy.
 Vectors must come in random order: layer ``l`` then simply holds the first ``n / DEGREE**l``.
 A layer is a matrix with the neighbours of each of its nodes, padded with -1.
+
+A large family of near copies would fill every beam that touches it. So a vector that arrives very
+close to an earlier one gets no links. It *follows* that one and is found through it.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from cabledger.llm.vectors import row_blocks
 
 DEGREE = 16
 MAX_DEGREE = 2 * DEGREE
+WIDEST_BEAM = 256
 
 _BUILD_BEAM = 48
 _DESCENT_BEAM = 4
@@ -27,42 +33,52 @@ def layer_sizes(nodes: int) -> list[int]:
 
 
 class Graph:
-    """The vectors and their layers, bottom layer first."""
+    """The vectors, their layers from the bottom up, and the node that each vector is or follows."""
 
-    def __init__(self, vectors: np.ndarray, layers: list[np.ndarray]):
+    def __init__(self, vectors: np.ndarray, layers: list[np.ndarray], leaders: np.ndarray):
         self.vectors = vectors.astype(np.float32)
         self.layers = layers
+        self.leaders = leaders
 
     @classmethod
-    def build(cls, vectors: np.ndarray) -> "Graph":
-        """Insert the vectors in growing batches, each into the graph of those before it."""
-        sizes = layer_sizes(len(vectors))
-        graph = cls(vectors, [np.full((size, MAX_DEGREE), -1, np.int32) for size in sizes])
-        inserted = 1
+    def build(cls, vectors: np.ndarray, follow_from: float) -> "Graph":
+        """Insert the vectors in growing batches. From a cosine of ``follow_from``, they follow."""
+        layers = [np.full((size, MAX_DEGREE), -1, np.int32) for size in layer_sizes(len(vectors))]
+        graph, inserted = cls(vectors, layers, np.arange(len(vectors))), 1
         while inserted < len(vectors):
             batch = np.arange(inserted, min(2 * inserted, inserted + _IN_STEP, len(vectors)))
-            graph._insert(batch)
+            graph._insert(batch, follow_from)
             inserted += len(batch)
         return graph
 
-    def search(self, queries: np.ndarray, beam: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """The (query, node) pairs found with a cosine of at least ``least``.
+    def search(self, queries: np.ndarray, beam: int, least: float) -> Iterator[np.ndarray]:
+        """Portions of (query, node) pairs in which the node or a follower may reach ``least``.
 
-        A beam as wide as the graph starts from every node, and so finds every pair.
+        Beyond the widest beam, walking costs more than comparing with every node, which finds all.
         """
-        pairs = [np.empty((2, 0), np.intp)]
+        bars = self._bars(least)
         for rows in row_blocks(len(queries), _IN_STEP):
             block = queries[rows].astype(np.float32)
-            if beam >= len(self.vectors):
-                asking, found = np.nonzero(block @ self.vectors.T >= least)
+            if beam > WIDEST_BEAM:
+                asking, found = np.nonzero(block @ self.vectors.T >= bars)
             else:
                 nodes, cosines = self._entry(block)
                 for level in reversed(range(len(self.layers))):
                     width = _DESCENT_BEAM if level else beam
                     nodes, cosines = self._walk(block, nodes, cosines, self.layers[level], width)
-                asking, found = np.nonzero(cosines >= least)[0], nodes[cosines >= least]
-            pairs.append(np.stack([asking + rows.start, found]))
-        return tuple(np.hstack(pairs))
+                is_near = cosines >= bars[nodes]
+                asking, found = np.nonzero(is_near)[0], nodes[is_near]
+            yield np.stack([asking + rows.start, found])
+
+    def _bars(self, least: float) -> np.ndarray:
+        """The cosine that each node must reach: ``least``, widened by its farthest follower."""
+        followers = np.flatnonzero(self.leaders != np.arange(len(self.leaders)))
+        cosines = (self.vectors[followers] * self.vectors[self.leaders[followers]]).sum(axis=1)
+        spread = np.zeros(len(self.leaders))
+        np.maximum.at(spread, self.leaders[followers], np.arccos(np.clip(cosines, -1, 1)))
+        bars = np.cos(np.minimum(np.arccos(max(least, -1)) + spread, np.pi))
+        bars[followers] = np.inf
+        return bars
 
     def _entry(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros((len(queries), 1), np.int32), queries @ self.vectors[:1].T
@@ -110,19 +126,29 @@ class Graph:
         seen[rows[:, None], neighbours] = True
         return np.where(is_old, -1, neighbours)
 
-    def _insert(self, batch: np.ndarray) -> None:
-        queries = self.vectors[batch]
+    def _insert(self, batch: np.ndarray, follow_from: float) -> None:
+        queries, nearest = self.vectors[batch], []
         nodes, cosines = self._entry(queries)
         for layer in reversed(self.layers):
-            joining = batch[batch < len(layer)]
-            beam = _BUILD_BEAM if len(joining) else _DESCENT_BEAM
+            beam = _BUILD_BEAM if batch[0] < len(layer) else _DESCENT_BEAM
             nodes, cosines = self._walk(queries, nodes, cosines, layer, beam)
-            if len(joining):
-                # Vectors of one batch cannot find each other in the graph, so they are introduced.
-                own = queries[: len(joining)]
-                peers = joining[np.argsort(-(own @ own.T), axis=1)[:, : DEGREE // 2]]
+            nearest.append(nodes)
+
+        # Vectors of one batch cannot find each other in the graph, so they are compared directly.
+        among = queries @ queries.T
+        leads = cosines[:, 0] < follow_from
+        self.leaders[batch[~leads]] = nodes[~leads, 0]
+        is_later_copy = np.triu(among >= follow_from, 1)
+        for i in np.flatnonzero(is_later_copy.any(axis=1)):
+            following = is_later_copy[i] & leads & leads[i]
+            self.leaders[batch[following]], leads[following] = batch[i], False
+
+        for layer, found in zip(reversed(self.layers), nearest, strict=True):
+            if (rows := np.flatnonzero(leads & (batch < len(layer)))).size:
+                joining = batch[rows]
+                peers = joining[np.argsort(-among[np.ix_(rows, rows)], axis=1)[:, : DEGREE // 2]]
                 peers[peers == joining[:, None]] = -1
-                chosen = self._diverse(joining, np.hstack([nodes[: len(joining)], peers]), DEGREE)
+                chosen = self._diverse(joining, np.hstack([found[rows], peers]), DEGREE)
                 layer[joining, :DEGREE] = chosen
                 self._link_back(layer, chosen[chosen >= 0], joining[np.nonzero(chosen >= 0)[0]])
 

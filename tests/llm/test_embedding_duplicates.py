@@ -47,11 +47,30 @@ def test_the_audit_widens_the_beam_until_a_poor_graph_finds_enough():
     random = np.random.default_rng(2)
     vectors = unit_rows(random.normal(size=(1500, 48)))
     queries = unit_rows(vectors + random.normal(0, 0.03, vectors.shape))
-    graph = hnsw.Graph.build(vectors)
+    graph = hnsw.Graph.build(vectors, follow_from=0.95)
     assert [len(layer) for layer in graph.layers] == [1500, 93, 5]
     assert audited_beam(graph, queries, 0.95, 0.98) == FIRST_BEAM
 
-    graph.layers[0][:, 6:] = -1
-    beam = audited_beam(graph, queries, 0.95, 0.98)
-    assert beam > FIRST_BEAM
-    assert len(graph.search(queries[600:900], beam, 0.95)[0]) >= 0.95 * 300
+    # After the second loss of links, many nodes cannot be reached, and no beam is wide enough.
+    for can_be_walked in (True, False):
+        graph.layers[0][random.random(graph.layers[0].shape) < 0.65] = -1
+        beam = audited_beam(graph, queries, 0.95, 0.98)
+        assert beam > FIRST_BEAM and (beam <= hnsw.WIDEST_BEAM) == can_be_walked
+        assert sum(len(found) for _, found in graph.search(queries[600:900], beam, 0.95)) >= 285
+
+
+def test_a_large_family_does_not_trap_the_search():
+    random = np.random.default_rng(6)
+    vectors = unit_rows(random.normal(size=(3000, 48)))
+    vectors[::3] = unit_rows(vectors[0] + random.normal(0, 0.01, (1000, 48)))
+    graph = hnsw.Graph.build(vectors, follow_from=0.95)
+    assert set(graph.leaders[::3]) == {0}
+    assert audited_beam(graph, vectors, 0.95, 0.99) == FIRST_BEAM
+
+
+def test_a_link_to_a_follower_is_found_through_its_leader():
+    angles = np.array([0.0, 0.3, 0.6])
+    *indexed, query = np.column_stack([np.cos(angles), np.sin(angles)])
+    graph = hnsw.Graph.build(np.array(indexed), follow_from=0.95)
+    assert graph.leaders.tolist() == [0, 0]
+    assert next(graph.search(query[None], FIRST_BEAM, 0.95)).tolist() == [[0], [0]]
