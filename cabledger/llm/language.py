@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 
 from cabledger.llm.lattice import Lattice, PieceTrie
 from cabledger.llm.tables import uniform
-from cabledger.llm.text import Words, chunked_udf, segment_sums, text_chunks, text_or_empty
+from cabledger.llm.text import (
+    CHUNK_BYTES,
+    Words,
+    chunk_slices,
+    chunked_udf,
+    segment_sums,
+    text_chunks,
+    text_or_empty,
+)
 from cabledger.llm.vocabulary import read_pieces
 from cabledger.sources.scratch import materialize
 
@@ -26,6 +34,10 @@ UNDETERMINED = "und"
 # The least share of a language's probability that is spread evenly, for pieces it has not seen.
 _SMOOTHING = 0.05
 
+# Words are pooled over much text, so that few are worked out twice. A lattice takes only as many
+# of them as fit the processor's cache.
+_POOLED_BYTES, _LATTICE_BYTES = 4 << 20, 1 << 17
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -46,7 +58,8 @@ class LanguageModel:
         language was learned. Ties go to the first language in alphabetical order. The result
         depends on the text alone, so repeated rows agree. Needs no shuffle.
         """
-        return chunked_udf(self._identify, "lang string, score double")(text_or_empty(text))
+        identify = chunked_udf(self._identify, "lang string, score double", _POOLED_BYTES)
+        return identify(text_or_empty(text))
 
     def _identify(self, texts: pa.Array) -> pa.Array:
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
@@ -61,11 +74,14 @@ class LanguageModel:
 
     def _log_evidence(self, texts: pa.Array) -> np.ndarray:
         """Prior times likelihood for each language and, last, for the indifferent model."""
-        words = Words.of(pc.utf8_lower(texts))
+        words = Words.of(texts)
+        lowered = pc.utf8_lower(words.distinct).dictionary_encode()
         indifferent = _even(len(self.log_probabilities), 1)
         models = np.hstack([self.log_probabilities, indifferent], dtype=np.float32)
-        by_word = Lattice(words.distinct, self.trie).log_likelihoods(models).astype(np.float64)
-        likelihoods = segment_sums(by_word.take(words.codes, axis=0), words.bounds)
+        portions = (lowered.dictionary[s] for s in chunk_slices(lowered.dictionary, _LATTICE_BYTES))
+        by_word = np.vstack([Lattice(some, self.trie).log_likelihoods(models) for some in portions])
+        codes = lowered.indices.to_numpy().take(words.codes)
+        likelihoods = segment_sums(by_word.take(codes, axis=0), words.bounds)
         return likelihoods + np.append(self.log_priors, self.log_priors.min())
 
 
@@ -87,8 +103,8 @@ def learn_languages(
     if totals:
         number = (F.array_position(F.lit(list(totals)), F.col("lang")) - 1).cast("int")
         rates = F.lit((texts_per_language / sizes).tolist())
-        sample = labelled.filter(uniform("text") < rates[number]).select(number.alias("lang"), "text")
-        words = materialize(_word_counts(sample.distinct()))
+        sample = labelled.filter(uniform("text") < rates[number])
+        words = materialize(_word_counts(sample.withColumn("lang", number).distinct()))
         for _ in range(rounds):
             log_probabilities = _normalized(_expected_counts(words, trie, log_probabilities))
     return LanguageModel(list(totals), np.log(sizes / sizes.sum()), log_probabilities, trie)
@@ -98,7 +114,7 @@ def _word_counts(sample: DataFrame) -> DataFrame:
     """Each lower-case word, as ``text``, with its ``uses`` in each language."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for language, rows in _by_language(batches):
+        for language, rows in _by_language(batches, CHUNK_BYTES):
             words = Words.of(pc.utf8_lower(rows["text"]))
             uses = np.bincount(words.codes)
             numbers = np.full(len(uses), language, np.int32)
@@ -113,7 +129,7 @@ def _expected_counts(words: DataFrame, trie: PieceTrie, current: np.ndarray) ->
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(current.shape)
-        for language, rows in _by_language(batches):
+        for language, rows in _by_language(batches, _LATTICE_BYTES):
             lattice, uses = Lattice(rows["text"], trie), rows["uses"].to_numpy()
             counts[:, language] += lattice.expected_counts(current[:, language].copy(), uses)
         used = counts.nonzero()
@@ -138,7 +154,9 @@ def _even(pieces: int, models: int) -> np.ndarray:
     return np.full((pieces, models), -np.log(pieces))
 
 
-def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    for chunk in text_chunks(batches):
+def _by_language(
+    batches: Iterator[pa.RecordBatch], size: int
+) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for chunk in text_chunks(batches, size):
         for language in pc.unique(chunk["lang"]).to_pylist():
             yield language, chunk.filter(pc.equal(chunk["lang"], language))

@@ -6,6 +6,15 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from cabledger.llm.text import segment_sums
+
+# What follows the last byte of a word. No piece contains it.
+_END = 256
+
+# The algorithms take a step per byte of the longest word, so a longer run is read as several words.
+LONGEST_WORD = 256
 
 
 class PieceTrie:
@@ -14,12 +23,12 @@ class PieceTrie:
     def __init__(self, pieces: Sequence[bytes]):
         self.pieces = sorted({*pieces, *(bytes([byte]) for byte in range(256))} - {b""})
         nodes = {b"": 0}
-        steps = [-1]  # node n is reached by steps[n]: its parent's number times 256, plus a byte
+        steps = [-1]  # node n is reached by steps[n]
         for piece in self.pieces:
             for end in range(1, len(piece) + 1):
                 if piece[:end] not in nodes:
                     nodes[piece[:end]] = len(steps)
-                    steps.append(nodes[piece[: end - 1]] * 256 + piece[end - 1])
+                    steps.append(_step(nodes[piece[: end - 1]], piece[end - 1]))
         self.steps = pd.Index(steps)
         self.piece_at = np.full(len(steps), -1, np.int32)
         self.piece_at[[nodes[piece] for piece in self.pieces]] = np.arange(len(self.pieces))
@@ -31,73 +40,103 @@ class _Arcs(NamedTuple):
     starts: np.ndarray
     ends: np.ndarray
     pieces: np.ndarray
+    length: int
 
 
 class Lattice:
     """The segmentations of some words, each read with a space before it.
 
     A word of n bytes has n + 2 states, from before its space to after its last byte, and an arc
-    for every piece that occurs in it. Probabilities are held as logarithms.
+    for every piece that occurs in it. States are numbered by their depth into the word first, so
+    that each step of the algorithms works on adjacent memory. Probabilities are held as logarithms.
     """
 
     def __init__(self, words: pa.Array, trie: PieceTrie):
-        spelled = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        sizes = np.fromiter(map(len, spelled), np.int32, len(spelled)) + 2
-        self._lasts = np.cumsum(sizes, dtype=np.int32) - 1
-        self._firsts = self._lasts - sizes + 1
-        self._states = int(sizes.sum())
-        self._word_at = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-        next_byte = np.frombuffer(b" " + b"  ".join(spelled) + b" ", np.uint8)
-        self._arcs = self._find_arcs(next_byte, trie)
+        spelled, self._word_bounds = _in_bounded_parts(words)
+        sizes = np.fromiter(map(len, spelled), np.intp, len(spelled)) + 2
+        letters = np.frombuffer(b" " + b"  ".join(spelled) + b" ", np.uint8).astype(np.int16)
+        letters[sizes.cumsum() - 1] = _END
+
+        longest_first = np.argsort(-sizes)
+        words_at = len(sizes) - np.bincount(sizes).cumsum()
+        self._depth_starts = np.append(0, words_at.cumsum())
+        self._firsts = longest_first.argsort()
+        self._lasts = self._depth_starts[sizes - 1] + self._firsts
+        states = np.arange(self._depth_starts[-1])
+        depths = np.repeat(np.arange(len(words_at)), words_at)
+        word_starts = (sizes.cumsum() - sizes)[longest_first]
+        next_letter = letters[word_starts[states - self._depth_starts[depths]] + depths]
+        self._arcs = self._find_arcs(next_letter, states + words_at[depths], trie)
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
         """Per word and model, the log of the summed probability of all its segmentations.
 
         ``log_probabilities`` has a row for each piece and a column for each model.
         """
-        return self._forward(log_probabilities)[self._lasts]
+        return segment_sums(self._forward(log_probabilities)[self._lasts], self._word_bounds)
 
     def expected_counts(self, log_probabilities: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """How often one model expects each piece to be used, if the words occur that often."""
         forward = self._forward(log_probabilities)
         backward = np.full_like(forward, -np.inf)
-        backward[self._lasts] = np.log(weights) - forward[self._lasts]
+        backward[self._lasts] = np.log(weights.repeat(np.diff(self._word_bounds)))
+        backward[self._lasts] -= forward[self._lasts]
         counts = np.zeros(len(log_probabilities))
-        for starts, ends, pieces in reversed(self._arcs):
+        for starts, ends, pieces, _ in reversed(self._arcs):
             onward = log_probabilities[pieces] + backward[ends]
             backward[starts] = _log_sum(backward[starts], onward)
             np.add.at(counts, pieces, np.exp(forward[starts] + onward))
         return counts
 
     def _forward(self, log_probabilities: np.ndarray) -> np.ndarray:
-        shape = (self._states, *log_probabilities.shape[1:])
-        forward = np.full(shape, -np.inf, log_probabilities.dtype)
-        forward[self._firsts] = 0
-        for starts, ends, pieces in self._arcs:
+        models = log_probabilities.shape[1:]
+        forward = np.zeros((self._depth_starts[-1], *models), log_probabilities.dtype)
+        # Seen as one opaque value per state, rows are stored several times as fast.
+        row = np.dtype((np.void, log_probabilities[0].nbytes))
+        for starts, ends, pieces, length in self._arcs:
             arriving = forward.take(starts, axis=0) + log_probabilities.take(pieces, axis=0)
-            forward[ends] = _log_sum(forward.take(ends, axis=0), arriving)
+            if length > 1:  # the single byte that leads to a state comes first
+                arriving = _log_sum(forward.take(ends, axis=0), arriving)
+            forward.view(row).put(ends, arriving.view(row))
         return forward
 
-    def _find_arcs(self, next_byte: np.ndarray, trie: PieceTrie) -> list[_Arcs]:
+    def _find_arcs(
+        self, next_letter: np.ndarray, next_state: np.ndarray, trie: PieceTrie
+    ) -> list[_Arcs]:
         """Walk the trie from all states at once. Arcs come in the order of where they end."""
-        states = np.arange(self._states, dtype=np.int32)
-        depth = states - self._firsts[self._word_at]
-        starts = np.argsort(depth, kind="stable").astype(np.int32)
-        room, depth = (self._lasts[self._word_at] - states)[starts], depth[starts]
-        nodes, length, found = np.zeros(len(starts), np.int64), 0, {}
-        while (walking := np.flatnonzero((nodes >= 0) & (room > length))).size:
-            starts, room, depth = starts[walking], room[walking], depth[walking]
-            nodes = trie.steps.get_indexer(nodes[walking] * 256 + next_byte[starts + length])
+        starts = ends = np.arange(len(next_state))
+        nodes, length, found = np.zeros_like(starts), 0, {}
+        while len(starts):
+            nodes = trie.steps.get_indexer(_step(nodes, next_letter[ends]))
+            alive = np.flatnonzero(nodes >= 0)
+            starts, ends, nodes = starts[alive], next_state[ends[alive]], nodes[alive]
             length += 1
             pieces = trie.piece_at[nodes]
-            hits = np.flatnonzero((nodes >= 0) & (pieces >= 0))
-            for same in np.split(hits, np.flatnonzero(np.diff(depth[hits])) + 1):
-                if same.size:
-                    arcs = _Arcs(starts[same], starts[same] + length, pieces[same])
-                    found[int(depth[same[0]]) + length, length] = arcs
+            hits = np.flatnonzero(pieces >= 0)
+            arcs = starts[hits], ends[hits], pieces[hits]
+            cuts = arcs[0].searchsorted(self._depth_starts)
+            for depth in np.flatnonzero(np.diff(cuts)).tolist():
+                same = slice(cuts[depth], cuts[depth + 1])
+                found[depth + length, length] = _Arcs(*(part[same] for part in arcs), length)
         return [found[key] for key in sorted(found)]
 
 
+def _in_bounded_parts(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The words as byte strings of bounded length, and where the parts of each word begin."""
+    words = words.cast(pa.large_binary())
+    counts = (pc.binary_length(words).to_numpy() - 1) // LONGEST_WORD + 1
+    parts = words.to_numpy(zero_copy_only=False).repeat(counts)
+    bounds = np.append(0, counts.cumsum())
+    for word in np.flatnonzero(counts > 1):
+        for number, place in enumerate(range(bounds[word], bounds[word + 1])):
+            parts[place] = parts[place][number * LONGEST_WORD : (number + 1) * LONGEST_WORD]
+    return parts, bounds
+
+
+def _step(node: np.ndarray | int, letter: np.ndarray | int) -> np.ndarray | int:
+    return node * (_END + 1) + letter
+
+
 def _log_sum(a: np.ndarray, finite: np.ndarray) -> np.ndarray:
     """``np.logaddexp``, from operations that numpy vectorizes."""
     return np.maximum(a, finite) + np.log(1 + np.exp(-np.abs(a - finite)))

@@ -27,24 +27,30 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def chunk_slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive slices of about ``CHUNK_BYTES`` of text. A text is never cut."""
+def chunk_slices(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Consecutive slices of about ``size`` bytes of text. A text is never cut."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(ends // size)) + 1
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
-def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_chunks(
+    batches: Iterator[pa.RecordBatch], size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The batches, cut to bounded amounts of their ``text`` column."""
-    return (batch[rows] for batch in batches for rows in chunk_slices(batch["text"]))
+    return (batch[rows] for batch in batches for rows in chunk_slices(batch["text"], size))
 
 
-def chunked_udf(function: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
+def chunked_udf(
+    function: Callable[..., pa.Array], return_type: str, size: int = CHUNK_BYTES
+) -> Callable[..., Column]:
     """An Arrow UDF that calls ``function`` on bounded chunks. Its first column is the text."""
 
     def by_chunks(*columns: pa.Array) -> pa.Array:
-        chunks = chunk_slices(columns[0])
-        return pa.concat_arrays([function(*(c[rows] for c in columns)) for rows in chunks])
+        chunks = chunk_slices(columns[0], size)
+        results = [function(*(column[rows] for column in columns)) for rows in chunks]
+        pa.default_memory_pool().release_unused()  # workers are reused, and would sit on it
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(by_chunks, return_type)
 

@@ -68,7 +68,7 @@ def test_short_unseen_texts_are_told_apart(spark, model):
 
 def test_odd_texts(spark, model):
     long = text_in("aa", 5000, 1) + " " + text_in("bb", 200_000, 2)
-    texts = [None, "", "12 -- 😀", long, "kalo" * 5000, "это совсем другой язык"]
+    texts = [None, "", "12 -- 😀", long, "kalo" * 250_000, "это совсем другой язык"]
     *letterless, whole, one_word, foreign = identified(spark, model, texts)
     assert Counter(letterless) == {("und", 0.0): 3}
     assert (whole.lang, one_word.lang) == ("bb", "aa")
