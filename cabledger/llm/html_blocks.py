@@ -27,15 +27,17 @@ _UNREAD_TAGS = frozenset(
 # Elements, ARIA roles, and words of classes and ids that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert alertdialog banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog footer header
-    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
-    replies reply search share sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads advert advertisement advertising adverts alert alertdialog aside banner
+    breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
+    cookies copyright dialog disclaimer discussion disqus feedback foot footer gdpr header
+    masthead menu modal nav navbar navigation newsletter notice pagination popup promo
+    related replies reply responses search share sidebar signup social sponsor sponsored
+    subscribe toolbar topbar widget""".split()
 )
 # Words that mark the main region of a page, which holds the article and often more.
 _MAIN_WORDS = frozenset("article content entry main post story".split())
-# Classes such as "has-sidebar" or "tag-social" describe the page, not the element.
-_PAGE_STATE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
+# Classes such as "has-sidebar" or "comments-open" describe the page, not the element.
+_PAGE_STATE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+|\b[a-z]+[-_](?:enabled|open)\b")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # No character has such a number, and Python refuses to read one of thousands of digits.

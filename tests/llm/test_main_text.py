@@ -73,7 +73,8 @@ def test_undecided_blocks_follow_their_neighbours(labels, expected):
     ],
 )
 def test_text_is_decoded_and_markup_may_be_broken(inner, expected):
-    assert extract_page(f"<body class='has-sidebar'><article>{inner}") == expected
+    page = f"<div class='has-sidebar'><article class='comments-open'>{inner}"
+    assert extract_page(page) == expected
 
 
 @settings(deadline=None)
