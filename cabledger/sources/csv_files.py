@@ -88,7 +88,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
     # Unquoted, a lone null would be an empty line, which writers and readers both skip.
-    return rows.write.options(**_DIALECT, **_TIME_FORMATS, quoteAll=len(rows.columns) == 1)
+    blank = '""' if len(rows.columns) == 1 else ""
+    writer = rows.write.options(**_DIALECT, **_TIME_FORMATS)
+    return writer.options(nullValue=blank, emptyValue=blank)
 
 
 def _header(columns: list[str]) -> str:

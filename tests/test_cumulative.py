@@ -10,7 +10,7 @@ from tests.support.trips import values
 pytestmark = pytest.mark.usefixtures("fully_spread")
 
 # Small inputs would otherwise be merged into a single block.
-MANY_BLOCKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+MANY_BLOCKS = {"spark.sql.shuffle.partitions": "8"}
 
 
 def skewed_rows():
