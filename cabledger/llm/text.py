@@ -38,7 +38,9 @@ def text_chunks(
     batches: Iterator[pa.RecordBatch], size: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The batches, cut to bounded amounts of their ``text`` column."""
-    return (batch[rows] for batch in batches for rows in chunk_slices(batch["text"], size))
+    for batch in batches:
+        yield from (batch[rows] for rows in chunk_slices(batch["text"], size))
+    pa.default_memory_pool().release_unused()
 
 
 def chunked_udf(
