@@ -21,6 +21,9 @@ from cabledger.sources.scratch import LoopState
 
 MIN_LANGUAGE_SCORE = 0.9
 
+# An executor holds each batch of texts several times over, outside its heap and in Python.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages that ``lang`` names.
@@ -29,6 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     costs a document nothing. If no row names a language, every text with a letter stays.
     Repeated rows fare alike, other columns pass through, and an empty table stays empty.
     """
+    _send_small_batches(spark)
     model = learn_languages(docs, tokenizer_file(recipe.LANGUAGE_PIECES))
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
@@ -41,6 +45,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Texts without words and rows with a null id are copies of nothing. Other columns pass through,
     and an empty table stays empty.
     """
+    _send_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=5, min_percent=80)
 
 
@@ -73,9 +78,16 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A document that came twice is packed twice, and a null text is the end id alone. Other columns
     are dropped, and an empty table gives no pieces.
     """
+    _send_small_batches(spark)
     return packing.pack(recipe.token_pieces(docs), recipe.SEQUENCE_TOKENS)
 
 
+def _send_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches, unless the user has chosen a size."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 STAGES = [
     ("language", keep_known_languages),
     ("near_duplicates", keep_one_of_each),
