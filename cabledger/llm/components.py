@@ -36,6 +36,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select("node", "root")
 
 
+def linked_groups(links: DataFrame) -> DataFrame:
+    """Each ``node`` that is linked to another, with the root of its component as ``group``."""
+    members = connected_components(links).toDF("node", "group")
+    return members.union(members.select(F.col("group").alias("node"), "group").distinct())
+
+
 def union(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
     """Add links to a forest in which ``roots[i]`` is the smallest index connected with ``i``."""
     while (apart := np.flatnonzero(roots[one] != roots[other])).size:

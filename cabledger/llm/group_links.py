@@ -3,8 +3,9 @@
 Groups are cut into blocks of bounded weight, and a task holds two blocks at a time. First, every
 block meets the group's first block. A large group is usually one family of copies, and this alone
 ties nearly all of it to the family's members in that block. Only the strays that are left then
-meet every other block. So no match between two components is missed, and the work is linear in a
-group's size unless many of its members really are unlike each other.
+meet every other block, so no match between two components is missed. Each block of strays costs
+one more sweep of the group. A group that would take many sweeps is a *crowd*, which callers can
+link by other means.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,16 +23,24 @@ from cabledger.sources.scratch import materialize, materialize_measured
 # Given the index of one member and those of others, which of the others it matches.
 Matches = Callable[[int, np.ndarray], np.ndarray]
 
+# Breaking a group up costs about as much as sweeping it this often.
+MAX_SWEEPS = 8
+
 _LINKS = pa.struct({"group": "int64", "node": "int64", "root": "int64", "stray_weight": "int64"})
 
 
 def link_within_groups(
-    members: DataFrame, matcher: Callable[[list], Matches], block_weight: int
+    members: DataFrame,
+    matcher: Callable[[list], Matches],
+    block_weight: int,
+    link_crowds: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Links (``node``, ``root``) that connect the same nodes as all matching pairs would.
 
-    ``members`` has ``group``, ``node``, ``payload``, ``weight`` and the group's ``total_weight``.
+    ``members`` has ``group``, ``node``, ``payload``, ``weight``, and the group's ``total_weight``
+    and ``hub``: the node likeliest to match the others, or null. It joins the first block.
     ``matcher`` prepares the payloads of a task's members for comparison; matching is symmetric.
+    ``link_crowds`` turns all members of the crowds into links. Without it, crowds are swept too.
     """
 
     def block_among(blocks: Column) -> Column:
@@ -47,27 +56,35 @@ def link_within_groups(
         return rows.select("group", tile, "node", "payload", "weight", anchor.alias("anchor"))
 
     blocks = F.ceil(F.col("total_weight") / block_weight)
-    block = block_among(blocks)
+    block = F.when(F.col("node") == F.col("hub"), 0).otherwise(block_among(blocks))
     later_blocks = F.sequence(F.least(F.lit(1), blocks - 1), blocks - 1)
     first_tiles = F.when(block == 0, later_blocks).otherwise(F.array(block))
     first, measured = materialize_measured(
         linked(tiled(members, first_tiles, F.when(blocks > 2, block == 0))),
         strays=F.count("stray_weight"),
     )
+    links = first.select("node", "root")
     if not measured["strays"]:
-        return first.select("node", "root")
+        return links
 
     strays = first.dropna(subset="stray_weight")
     stray_blocks = F.ceil(F.sum("stray_weight") / block_weight).alias("stray_blocks")
-    unsettled_groups = materialize(strays.groupBy("group").agg(stray_blocks))
+    is_crowd = F.col("stray_blocks") > MAX_SWEEPS
+    unsettled_groups, measured = materialize_measured(
+        strays.groupBy("group").agg(stray_blocks), crowds=F.count_if(is_crowd)
+    )
     unsettled = materialize(members.join(unsettled_groups, "group"))
+    if link_crowds and measured["crowds"]:
+        links = links.union(link_crowds(unsettled.filter(is_crowd)))
+        unsettled = unsettled.filter(~is_crowd)
+
     own_row = F.transform(later_blocks, lambda j: block_among(F.col("stray_blocks")) * blocks + j)
     every_row = F.sequence(F.lit(0), F.col("stray_blocks") - 1)
     own_column = F.transform(every_row, lambda i: i * blocks + block)
     stray_members = unsettled.join(strays, ["group", "node"], "semi")
     later_members = unsettled.filter(block > 0)
     second = linked(tiled(stray_members, own_row).union(tiled(later_members, own_column)))
-    return first.union(second).select("node", "root")
+    return links.union(second.select("node", "root"))
 
 
 def spanning_roots(members: np.ndarray, matches: Matches) -> np.ndarray:

@@ -5,6 +5,10 @@
 3. Within buckets, the collision-corrected estimate ties plausible variants into clusters.
 4. Only the texts of clustered variants are fetched, and links are confirmed on their full sets.
 
+Documents that share a long passage can crowd a bucket or a cluster without being copies. Such a
+bucket goes on to step 4 whole, and such a cluster is first broken up by its rare shingles, so that
+its members are not all compared with each other.
+
 With 42 bands of 6 registers, a pair at a similarity of exactly 0.8 is missed three times in a
 million, and a pair at 0.85 twice in a billion. No bucket or cluster is capped.
 """
@@ -21,8 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.llm import hyperminhash
-from cabledger.llm.components import connected_components
+from cabledger.llm.components import connected_components, linked_groups
 from cabledger.llm.group_links import Matches, link_within_groups
+from cabledger.llm.prefix_filter import split_groups
 from cabledger.llm.tables import lookup_table
 from cabledger.llm.text import Words, hash_strings, text_chunks, text_or_empty
 from cabledger.sources.scratch import materialize
@@ -113,9 +118,9 @@ def _grouped(documents: DataFrame, shingle_words: int, min_percent: int) -> Data
         .agg(first)
         .select(F.monotonically_increasing_id().alias("node"), "set_hash", "first.*")
     )
-    clusters = connected_components(_plausible_links(variants, min_percent / 100))
-    matcher = partial(_exact_matcher, shingle_words, min_percent)
-    roots = connected_components(_confirmed_links(clusters, variants, texts, matcher))
+    clusters = linked_groups(_plausible_links(variants, min_percent / 100))
+    suspects = materialize(_with_texts(clusters.join(variants, "node"), texts))
+    roots = connected_components(_confirmed_links(suspects, shingle_words, min_percent))
 
     components = materialize(
         variants.join(roots, "node", "left").select(
@@ -148,30 +153,52 @@ def _plausible_links(variants: DataFrame, similarity: float) -> DataFrame:
     # The estimate may fall short of the truth by six standard errors before a pair is given up.
     least = similarity - 6 * math.sqrt(similarity * (1 - similarity) / hyperminhash.BUCKETS)
     return link_within_groups(
-        members.withColumn("weight", F.lit(1)), partial(_sketch_matcher, least), SKETCHES_PER_BLOCK
+        members.withColumns({"weight": F.lit(1), "hub": F.lit(None).cast("long")}),
+        partial(_sketch_matcher, least),
+        SKETCHES_PER_BLOCK,
+        link_crowds=_link_all,
     )
 
 
-def _confirmed_links(
-    clusters: DataFrame, variants: DataFrame, texts: DataFrame, matcher: partial
-) -> DataFrame:
-    """Links among the variants of each cluster that hold on their full sets."""
-    heads = clusters.select(F.col("root").alias("node"), "root").distinct()
+def _link_all(members: DataFrame) -> DataFrame:
+    firsts = materialize(members.groupBy("group").agg(F.min("node").alias("root")))
+    return members.join(firsts, "group").select("node", "root")
+
+
+def _with_texts(clustered: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each variant's ``group``, ``node`` and ``weight``, and one of its texts as ``payload``."""
     # A fixed part bounds the number of short texts in a block. No text counts for more than one.
     fixed_part = SHINGLES_PER_BLOCK // SKETCHES_PER_BLOCK
-    weight = F.least(F.col("n_shingles") + fixed_part, F.lit(SHINGLES_PER_BLOCK))
-    suspects = lookup_table(
-        clusters.union(heads)
-        .join(variants, "node")
-        .select(F.col("root").alias("group"), "node", "doc_id", "text_hash", weight.alias("weight"))
-    )
-    fetched = materialize(
-        texts.join(suspects, ["doc_id", "text_hash"])
+    weight = F.least(F.col("n_shingles") + fixed_part, F.lit(SHINGLES_PER_BLOCK)).alias("weight")
+    wanted = lookup_table(clustered.select("group", "node", "doc_id", "text_hash", weight))
+    return (
+        texts.join(wanted, ["doc_id", "text_hash"])
         .select("group", "node", "weight", F.col("text").alias("payload"))
         .dropDuplicates(["node"])
     )
-    totals = materialize(fetched.groupBy("group").agg(F.sum("weight").alias("total_weight")))
-    return link_within_groups(fetched.join(totals, "group"), matcher, SHINGLES_PER_BLOCK)
+
+
+def _confirmed_links(suspects: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """Links among the variants of each cluster that hold on their full sets."""
+    matcher = partial(_exact_matcher, shingle_words, min_percent)
+
+    def link_in_parts(crowds: DataFrame) -> DataFrame:
+        texts = crowds.select("group", "node", F.col("payload").alias("text"))
+        schema = "group long, node long, size long, element long"
+        shingles = texts.mapInArrow(partial(_list_shingles, shingle_words), schema)
+        parts = split_groups(shingles, min_percent)
+        members = materialize(crowds.select("node", "weight", "payload").join(parts, "node"))
+        return link_within_groups(_weighed(members, F.col("ties")), matcher, SHINGLES_PER_BLOCK)
+
+    members = _weighed(suspects, -F.col("weight"))
+    return link_within_groups(members, matcher, SHINGLES_PER_BLOCK, link_crowds=link_in_parts)
+
+
+def _weighed(members: DataFrame, centrality: Column) -> DataFrame:
+    """Add each group's ``total_weight``, and its most central node as ``hub``."""
+    hub = F.max(F.struct(centrality, "node"))["node"].alias("hub")
+    totals = members.groupBy("group").agg(F.sum("weight").alias("total_weight"), hub)
+    return members.join(materialize(totals), "group")
 
 
 def _sketch_texts(
@@ -191,6 +218,17 @@ def _sketch_texts(
         )
 
 
+def _list_shingles(
+    shingle_words: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches):
+        sets = list(shingle_sets(chunk["text"], shingle_words))
+        sizes = [len(hashes) for hashes in sets]
+        owners = chunk.drop_columns("text").append_column("size", pa.array(sizes))
+        repeated = owners.take(np.repeat(np.arange(len(sets)), sizes))
+        yield repeated.append_column("element", pa.array(np.concatenate(sets).view(np.int64)))
+
+
 def _sketch_matcher(least: float, payloads: list[bytes]) -> Matches:
     """A payload is a sketch's registers followed by the size of its set in four bytes."""
     table = np.frombuffer(b"".join(payloads), np.uint8).reshape(len(payloads), -1)

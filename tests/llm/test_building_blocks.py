@@ -80,8 +80,8 @@ def test_no_match_is_lost_in_a_group_of_many_blocks(spark):
 
     members = table(
         spark,
-        [(7, node, place, 1, len(places)) for node, place in enumerate(places)],
-        "group long, node long, payload long, weight long, total_weight long",
+        [(7, node, place, 1, len(places), 75) for node, place in enumerate(places)],
+        "group long, node long, payload long, weight long, total_weight long, hub long",
     )
     links = np.array(link_within_groups(members, matcher, block_weight=10).collect())
     roots = np.arange(len(places))

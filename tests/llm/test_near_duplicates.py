@@ -4,7 +4,7 @@ import re
 import numpy as np
 import pytest
 
-from cabledger.llm import hyperminhash, near_duplicates
+from cabledger.llm import group_links, hyperminhash, near_duplicates
 from cabledger.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from cabledger.llm.text import WORD
 from tests.llm.support import documents, invented_words, smallest_reachable
@@ -27,7 +27,9 @@ def edited(words, changes, seed):
     return " ".join(words)
 
 
-def test_groups_equal_brute_force_even_when_they_span_many_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("sweeps", [0, 1000], ids=["broken up", "swept"])
+def test_groups_equal_brute_force_even_when_they_span_many_blocks(spark, monkeypatch, sweeps):
+    monkeypatch.setattr(group_links, "MAX_SWEEPS", sweeps)
     monkeypatch.setattr(near_duplicates, "SKETCHES_PER_BLOCK", 16)
     monkeypatch.setattr(near_duplicates, "SHINGLES_PER_BLOCK", 4096)
     base, line, long = (invented_words(count, seed=count) for count in (120, 400, 60_000))
