@@ -3,11 +3,10 @@
 The sum of these conditional log-probabilities is the text's pseudo-log-likelihood (Salazar et al.,
 "Masked Language Model Scoring"). Garbled or foreign text scores low per word.
 
-A word's probability is that of its frequency class, which the network predicts, times its share of
-that class in the corpus. The commonest words are classes of their own. Tasks carry the counts of
-common words with them; those of all other words stay in a table, which grows with the corpus and
-is joined in. Training also covers all documents: each task trains a copy of the network on its
-rows, and Spark averages the copies.
+The network predicts each common word by itself, and all rarer ones as one outcome, which they share
+by their counts. Tasks carry the common words with them; the counts of all others stay in a table,
+which grows with the corpus and is joined in. Training also covers all documents: each task trains
+a copy of the network on its rows, and Spark averages the copies.
 """
 
 import math
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cabledger.llm.text import Words, chunked_udf, segment_sums, text_chunks, text_or_empty
 from cabledger.llm.vectors import row_blocks
-from cabledger.llm.window_network import AdaptiveSteps, Architecture, WindowNetwork
+from cabledger.llm.window_network import AdaptiveSteps, Architecture, Codes, WindowNetwork, encode
 from cabledger.sources.scratch import materialize, materialize_measured
 
 _WORDS_PER_STEP = 2048
@@ -30,10 +29,13 @@ _WORDS_PER_STEP = 2048
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The common words by falling count. The entry after the last stands for an unseen word."""
+    """The common words by falling count. The entry after the last stands for an unseen word.
+
+    ``log_shares`` are the entries' parts of the probability of their codes.
+    """
 
     words: pa.Array
-    classes: np.ndarray
+    codes: Codes
     log_shares: np.ndarray
     class_shares: np.ndarray
 
@@ -51,9 +53,9 @@ class Predictor:
         words = Words.of(texts)
         network = WindowNetwork(self.architecture, self.weights)
         entries, contexts = self._windows(words)
-        by_word, targets = self.vocabulary.log_shares[entries], self.vocabulary.classes[entries]
+        by_word, codes = self.vocabulary.log_shares[entries], self.vocabulary.codes
         for step in row_blocks(len(entries), _WORDS_PER_STEP):
-            by_word[step] += network.log_probabilities(contexts(step), targets[step])
+            by_word[step] += network.log_probabilities(contexts(step), codes.take(entries[step]))
         places = np.flatnonzero(entries == len(self.vocabulary.words))
         bounds = pa.array(places.searchsorted(words.bounds), pa.int32())
         rare = pa.ListArray.from_arrays(bounds, words.distinct.take(words.codes[places]))
@@ -68,11 +70,11 @@ class Predictor:
             descent = AdaptiveSteps(network.weights, rate)
             for chunk in text_chunks(batches):
                 entries, contexts = self._windows(Words.of(chunk["text"]))
-                targets = self.vocabulary.classes[entries]
                 steps = math.ceil(len(entries) / _WORDS_PER_STEP)
                 for step in range(steps):
                     spread = slice(step, None, steps)  # so that each step sees many documents
-                    descent.take(network.gradient(contexts(spread), targets[spread].copy()))
+                    targets = self.vocabulary.codes.take(entries[spread])
+                    descent.take(network.gradient(contexts(spread), targets))
                 seen += len(entries)
             if seen:
                 numbers = np.arange(len(self.weights), dtype=np.int32)
@@ -152,7 +154,7 @@ def train_masked_model(
     texts = documents.select(text_or_empty("text").alias("text"))
     counts, totals = materialize_measured(_word_counts(texts), uses=F.zeroifnull(F.sum("uses")))
     common = counts.orderBy(F.desc("uses"), "word").limit(common_words).toArrow()
-    vocabulary = _vocabulary(common, totals["rows"], totals["uses"], architecture.classes)
+    vocabulary = _vocabulary(common, totals["rows"], totals["uses"], architecture)
     weights = WindowNetwork.untrained(architecture, vocabulary.class_shares).weights
     predictor, rounds = Predictor(vocabulary, architecture, weights), epochs * rounds_per_epoch
     turn = F.pmod(F.xxhash64("text"), rounds_per_epoch)
@@ -182,13 +184,16 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return by_chunk.groupBy("word").agg(F.sum("uses").alias("uses"))
 
 
-def _vocabulary(common: pa.Table, all_words: int, all_uses: int, classes: int) -> Vocabulary:
+def _vocabulary(
+    common: pa.Table, all_words: int, all_uses: int, architecture: Architecture
+) -> Vocabulary:
     """The last class holds the rare words. Each counts once more than it was seen, as does one
     unseen word, so that no probability is 0."""
     uses = common["uses"].to_numpy()
     rare_uses = all_uses - uses.sum() + all_words - len(uses) + 1
-    assigned = np.append(frequency_classes(uses, classes - 1), classes - 1)
-    class_uses = np.bincount(assigned, np.append(uses, rare_uses))
-    log_shares = np.log(np.append(uses, 1) / class_uses[assigned])
-    class_shares = np.maximum(class_uses / class_uses.sum(), 1e-12)
-    return Vocabulary(common["word"].combine_chunks(), assigned, log_shares, class_shares)
+    last, outcome_uses = architecture.classes - 1, np.append(uses, rare_uses)
+    assigned = np.append(frequency_classes(uses, last), last)
+    codes, code_uses = encode(assigned, outcome_uses, architecture.turns)
+    log_shares = np.log(np.append(uses, 1) / code_uses)
+    class_shares = np.maximum(np.bincount(assigned, outcome_uses) / outcome_uses.sum(), 1e-12)
+    return Vocabulary(common["word"].combine_chunks(), codes, log_shares, class_shares)

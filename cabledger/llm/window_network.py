@@ -1,14 +1,22 @@
-"""A small network that predicts a word's class from the words on both sides of it.
+"""A small network that predicts a word from the words on both sides of it.
 
-The neighbours' embeddings are concatenated and pass one rectified layer and a softmax. The word in
-the middle is never an input. All weights are views of one flat array, which is what tasks exchange.
+The neighbours' embeddings are concatenated and pass one rectified layer. A softmax then picks the
+word's class, and a few binary turns pick the word within it (Oda et al., "Neural Machine
+Translation via Binary Code Prediction"). So every word has a probability of its own, at a cost
+that grows with the logarithm of the vocabulary. The word in the middle is never an input.
+
+All weights are views of one flat array, which is what tasks exchange.
 """
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
+# Keeps odds within single precision.
+_LARGEST_LOG_FACTOR = 40
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -16,6 +24,7 @@ class Architecture:
 
     inputs: int = 4096
     classes: int = 32
+    turns: int = 16
     reach: int = 2
     embedding: int = 8
     hidden: int = 24
@@ -32,24 +41,52 @@ class Architecture:
             (self.hidden, 1),
             (self.classes, self.hidden),
             (self.classes, 1),
+            (self.hidden, self.turns),
         ]
 
 
+class Codes(NamedTuple):
+    """For each word its class, and for each turn the odds against its side without any context.
+
+    The sign of the odds tells the side. They are 0 where no word lies on the other one.
+    """
+
+    classes: np.ndarray
+    odds: np.ndarray
+
+    def take(self, words: np.ndarray) -> "Codes":
+        return Codes(self.classes.take(words), self.odds.take(words, axis=0))
+
+
+def encode(classes: np.ndarray, uses: np.ndarray, turns: int) -> tuple[Codes, np.ndarray]:
+    """The codes of words that are sorted by class, and the uses of all words with the same code.
+
+    The turns spell a word's rank within its class, lowest bit first.
+    """
+    first = classes.searchsorted(classes)
+    ranks = np.arange(len(classes)) - first
+    branches = (first + ranks % (1 << depth) for depth in range(turns + 1))
+    below = np.column_stack([np.bincount(branch, uses)[branch] for branch in branches])
+    sides = 1 - 2 * (ranks[:, None] >> np.arange(turns) & 1)
+    odds = sides * (below[:, :-1] / below[:, 1:] - 1)
+    return Codes(classes, odds.astype(np.float32)), below[:, -1]
+
+
 class WindowNetwork:
-    """Activations have one column per predicted word."""
+    """Activations have one column per predicted word, and odds one row."""
 
     def __init__(self, architecture: Architecture, weights: np.ndarray):
         self.architecture = architecture
         self.weights = weights.astype(np.float32)
         shapes = architecture.shapes
         parts = np.split(self.weights, np.cumsum([math.prod(shape) for shape in shapes])[:-1])
-        self.embeddings, self.inner, self.inner_bias, self.outer, self.outer_bias = (
+        self.embeddings, self.inner, self.inner_bias, self.outer, self.outer_bias, self.turns = (
             part.reshape(shape) for part, shape in zip(parts, shapes, strict=True)
         )
 
     @classmethod
     def untrained(cls, architecture: Architecture, class_shares: np.ndarray) -> "WindowNetwork":
-        """A network that predicts each class at its overall share, whatever the context."""
+        """A network that predicts each word at its overall share, whatever the context."""
         network = cls(architecture, np.zeros(sum(map(math.prod, architecture.shapes))))
         random = np.random.default_rng(0)
         network.embeddings[:] = random.normal(0, 0.3, network.embeddings.shape)
@@ -57,27 +94,38 @@ class WindowNetwork:
         network.outer_bias[:, 0] = np.log(class_shares)
         return network
 
-    def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The log-probability of each target class, given its row of context inputs."""
-        *_, logits = self._forward(contexts)
-        return logits[targets, np.arange(len(targets))] - np.log(np.exp(logits).sum(axis=0))
+    def log_probabilities(self, contexts: np.ndarray, targets: Codes) -> np.ndarray:
+        """The log-probability of each target, given its row of context inputs."""
+        _, hidden, logits = self._forward(contexts)
+        own = logits[targets.classes, np.arange(len(contexts))]
+        by_turn = np.log(1 + np.abs(self._odds(hidden, targets)))
+        return own - np.log(np.exp(logits).sum(axis=0)) - np.einsum("ij->i", by_turn)
 
-    def gradient(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    def gradient(self, contexts: np.ndarray, targets: Codes) -> np.ndarray:
         """The gradient of the targets' mean negative log-probability, laid out like the weights."""
         window, hidden, logits = self._forward(contexts)
         errors = np.exp(logits, out=logits)
         errors /= errors.sum(axis=0)
-        errors[targets, np.arange(len(targets))] -= 1
-        hidden_errors = self.outer.T @ errors
+        errors[targets.classes, np.arange(len(contexts))] -= 1
+        turn_errors = self._odds(hidden, targets)
+        turn_errors /= 1 + np.abs(turn_errors)
+        hidden_errors = self.outer.T @ errors + self.turns @ turn_errors.T
         hidden_errors *= hidden > 0
         width, used = self.architecture.embedding, contexts.T.ravel()
-        window_errors = (self.inner.T @ hidden_errors).reshape(-1, width, len(targets))
+        window_errors = (self.inner.T @ hidden_errors).reshape(-1, width, len(contexts))
         by_input = np.zeros(self.embeddings.shape[::-1], np.float32)
         for component in range(width):
             np.add.at(by_input[component], used, window_errors[:, component].ravel())
         inner = hidden_errors @ window, hidden_errors.sum(axis=1)
-        parts = by_input.T, *inner, errors @ hidden.T, errors.sum(axis=1)
-        return np.concatenate([part.ravel() for part in parts]) / len(targets)
+        parts = by_input.T, *inner, errors @ hidden.T, errors.sum(axis=1), hidden @ turn_errors
+        return np.concatenate([part.ravel() for part in parts]) / len(contexts)
+
+    def _odds(self, hidden: np.ndarray, targets: Codes) -> np.ndarray:
+        """The targets' signed odds, as their contexts change them."""
+        factors = hidden.T @ self.turns
+        factors.clip(-_LARGEST_LOG_FACTOR, _LARGEST_LOG_FACTOR, out=factors)
+        factors *= np.copysign(np.float32(1), targets.odds)
+        return np.multiply(np.exp(factors, out=factors), targets.odds, out=factors)
 
     def _forward(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         window = self.embeddings.take(contexts, axis=0).reshape(len(contexts), -1)

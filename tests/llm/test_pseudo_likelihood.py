@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from cabledger.llm.pseudo_likelihood import frequency_classes, train_masked_model
-from cabledger.llm.window_network import Architecture, WindowNetwork
+from cabledger.llm.window_network import Architecture, WindowNetwork, encode
 from tests.llm.support import documents
 
 SMALL = Architecture(inputs=32, classes=12)
@@ -35,6 +35,14 @@ def test_unseen_text_outscores_its_own_words_in_any_other_order(spark, model):
     assert proper.perplexity == pytest.approx(math.exp(-proper.log_likelihood / 200))
 
 
+def test_words_of_one_class_are_told_apart_by_their_context(spark):
+    corpus = documents(spark, [sentences(200, seed) for seed in range(600)])
+    one_class = Architecture(inputs=32, classes=2)
+    model = train_masked_model(corpus, architecture=one_class, learning_rate=0.03)
+    proper, mixed_up = scores(spark, model, ["the cat purrs . " * 9, "the cat barks . " * 9])
+    assert proper.perplexity < 1.2 < 5 < mixed_up.perplexity
+
+
 def test_odd_texts_and_neighbouring_rows(spark, model):
     short, long = "the cat purrs .", sentences(200_000, seed=1)
     texts = [None, "", " \n", short, "zebra 😀", short, long, f"{long} zebra"]
@@ -59,13 +67,26 @@ def test_an_empty_table_gives_a_usable_model(spark):
     assert math.isfinite(scores(spark, model, ["any text"])[0].log_likelihood)
 
 
+def random_weights_and_codes(generator, words):
+    weights = generator.normal(0, 0.3, len(WindowNetwork.untrained(SMALL, np.ones(12)).weights))
+    classes, uses = np.sort(np.arange(words) % 12), generator.integers(1, 100, words)
+    return weights, encode(classes, uses, SMALL.turns)[0]
+
+
+def test_the_probabilities_of_all_words_add_up_to_one_in_any_context():
+    generator = np.random.default_rng(2)
+    weights, codes = random_weights_and_codes(generator, words=1000)
+    for context in generator.integers(32, size=(5, 4)):
+        found = WindowNetwork(SMALL, weights).log_probabilities(np.tile(context, (1000, 1)), codes)
+        assert np.exp(found).sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_the_gradient_equals_finite_differences():
     generator = np.random.default_rng(1)
-    size = len(WindowNetwork.untrained(SMALL, np.ones(12)).weights)
-    weights = generator.normal(0, 0.3, size)
-    contexts, targets = generator.integers(32, size=(50, 4)), generator.integers(12, size=50)
+    weights, targets = random_weights_and_codes(generator, words=50)
+    contexts = generator.integers(32, size=(50, 4))
     gradient = WindowNetwork(SMALL, weights).gradient(contexts, targets)
-    for direction in generator.normal(0, 1e-4, (5, size)):
+    for direction in generator.normal(0, 1e-4, (5, len(weights))):
         ahead, behind = (
             -WindowNetwork(SMALL, weights + step).log_probabilities(contexts, targets).mean()
             for step in (direction, -direction)
