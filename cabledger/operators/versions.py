@@ -49,36 +49,35 @@ def differences(loaded: DataFrame, reissued: DataFrame) -> DataFrame:
         .otherwise("recounted")
     )
     return (
-        _copies_per_side(loaded, reissued, TRIP_COLUMNS)
+        _copies_per_side(loaded, reissued)
         .where(F.col("loaded_copies") != F.col("reissued_copies"))
         .withColumn("change", change)
     )
 
 
 def merge_plan(loaded: DataFrame, reissued: DataFrame) -> DataFrame:
-    """The merge key of every reissued trip, and its ``change``: 'matched' or 'inserted'."""
-    change = F.when(F.col("loaded_copies") > 0, "matched").otherwise("inserted")
-    return (
-        _copies_per_side(loaded, reissued, MERGE_KEY)
-        .where(F.col("reissued_copies") > 0)
-        .select(*MERGE_KEY, change.alias("change"))
-    )
+    """The winning version of every reissued trip, and its ``change``: 'matched' or 'inserted'.
 
-
-def winning_versions(reissued: DataFrame) -> DataFrame:
-    """One row per merge key: the highest total, then the highest first differing column."""
-    version = F.struct(F.col("total_amount").alias("rank"), *TRIP_COLUMNS)
+    Of the rows with one merge key the highest total wins, then the highest first differing column.
+    One grouping of both deliveries finds the winner and whether the trip is loaded.
+    """
+    details = [name for name in TRIP_COLUMNS if name not in MERGE_KEY]
+    version = F.struct(F.col("total_amount").alias("rank"), *details).alias("version")
+    change = F.when(F.bool_or(F.isnull("version")), "matched").otherwise("inserted")
     return (
-        reissued.groupBy(*_pickup_first(MERGE_KEY))
-        .agg(F.max(version).alias("winner"))
-        .select(*(f"winner.{name}" for name in TRIP_COLUMNS))
+        reissued.select(*MERGE_KEY, version)
+        .unionByName(loaded.select(*MERGE_KEY), allowMissingColumns=True)
+        .groupBy(*_pickup_first(MERGE_KEY))
+        .agg(F.max("version").alias("winner"), change.alias("change"))
+        .where(F.isnotnull("winner"))
+        .select(*MERGE_KEY, "winner.*", "change")
     )
 
 
-def merged(loaded: DataFrame, reissued: DataFrame, plan: DataFrame) -> DataFrame:
-    """The winning reissued trips, plus the loaded rows that ``plan`` does not mention."""
+def merged(loaded: DataFrame, plan: DataFrame) -> DataFrame:
+    """The trips of a :func:`merge_plan`, plus the loaded rows that it does not mention."""
     kept = loaded.join(_prefixed(plan), _same_trip(), "left_anti")
-    return kept.select(*TRIP_COLUMNS).union(winning_versions(reissued))
+    return kept.select(*TRIP_COLUMNS).union(plan.select(*TRIP_COLUMNS))
 
 
 def with_merge_outcome(raw: DataFrame, plan: DataFrame, month: str) -> DataFrame:
@@ -91,11 +90,11 @@ def with_merge_outcome(raw: DataFrame, plan: DataFrame, month: str) -> DataFrame
     )
 
 
-def _copies_per_side(loaded: DataFrame, reissued: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    sides = loaded.select(*key, F.lit(True).alias("is_loaded")).union(
-        reissued.select(*key, F.lit(False))
+def _copies_per_side(loaded: DataFrame, reissued: DataFrame) -> DataFrame:
+    sides = loaded.select(*TRIP_COLUMNS, F.lit(True).alias("is_loaded")).union(
+        reissued.select(*TRIP_COLUMNS, F.lit(False))
     )
-    return sides.groupBy(*key).agg(
+    return sides.groupBy(*TRIP_COLUMNS).agg(
         F.count_if("is_loaded").alias("loaded_copies"),
         F.count_if(~F.col("is_loaded")).alias("reissued_copies"),
     )

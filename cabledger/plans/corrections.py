@@ -41,8 +41,8 @@ def replace_month(run: Run, file: MonthlyFile, rules: Rules = STANDARD_RULES) ->
 def merge_month(run: Run, file: MonthlyFile, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Upsert a file of corrected trips into a month, keeping the rows it does not mention.
 
-    If there is a clean table, the month is cleaned again. Returns the merge key of each trip
-    in the file, with ``change`` 'matched' or 'inserted'.
+    If there is a clean table, the month is cleaned again. Returns the winning version of each
+    trip in the file, with ``change`` 'matched' or 'inserted'.
     """
     warehouse = run.warehouse
     finish_interrupted(warehouse.raw)
@@ -53,7 +53,7 @@ def merge_month(run: Run, file: MonthlyFile, rules: Rules = STANDARD_RULES) -> D
         matched=F.count_if(F.col("change") == "matched"),
         inserted=F.count_if(F.col("change") == "inserted"),
     )
-    month_rows = versions.merged(loaded, reissued, plan).withColumn(MONTH, F.lit(file.month))
+    month_rows = versions.merged(loaded, plan).withColumn(MONTH, F.lit(file.month))
     rewrite_once(warehouse.raw, month_rows, f"merge-{uuid.uuid4().hex}")
     entries = [AuditEntry(f"{file.month} {name}", counts[name]) for name in ("matched", "inserted")]
     run.audit(MERGE_STAGE, entries)
