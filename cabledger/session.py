@@ -1,16 +1,21 @@
 """A Spark session set up for the jobs of this package."""
 
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# By default a task holds and sorts all its rows by month before it writes one, even if they are
+# all of one month. With a few files open at once, it sorts only if it runs out of them.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "12"}
+
 _SETTINGS = {
     # Adaptive execution sizes shuffles, splits skewed joins and broadcasts by measured size.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # By default a task sorts all its rows by month before it writes one, and spills to do so.
-    # With a few files open at once, it sorts only if it meets more months than that.
-    "spark.sql.maxConcurrentOutputFileWriters": "12",
+    **UNSORTED_WRITES,
     # Only matters for how the times of runs and audit entries are shown.
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column operation costs more than planning does.
@@ -18,6 +23,9 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_changing = threading.Lock()
+_open_blocks: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -31,3 +39,30 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def defaulting_to(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the user has not chosen, for the length of a block.
+
+    Spark reads some of them again while a job runs. So where the blocks of several threads
+    overlap, a setting stays until the last one ends.
+    """
+    held = []
+    try:
+        with _changing:
+            for key, value in settings.items():
+                if not _open_blocks[spark, key]:
+                    if spark.conf.get(key, None) is not None:
+                        continue
+                    spark.conf.set(key, value)
+                _open_blocks[spark, key] += 1
+                held.append(key)
+        yield
+    finally:
+        with _changing:
+            for key in held:
+                _open_blocks[spark, key] -= 1
+                if not _open_blocks[spark, key]:
+                    del _open_blocks[spark, key]
+                    spark.conf.unset(key)

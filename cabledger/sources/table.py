@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cabledger.session import UNSORTED_WRITES, defaulting_to
 from cabledger.sources.filesystem import Files
 
 META_SUFFIX = ".meta"
@@ -20,6 +21,18 @@ _EMPTY_TEXT = "__HIVE_DEFAULT_PARTITION__"
 # a table without a partition column keeps all its files in this one partition.
 _SOLE_COLUMN, _SOLE_VALUE = "table_part", "all"
 
+# Each open file buffers one row group, so this bounds the memory of a task that writes several.
+_ROW_GROUP_BYTES = 32 << 20
+
+
+def write_partitioned(
+    rows: DataFrame, folder: str, mode: str, *columns: str, **options: str
+) -> None:
+    """Write Parquet in one folder per value of ``columns``, passing rows on as they come."""
+    writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).options(**options)
+    with defaulting_to(rows.sparkSession, UNSORTED_WRITES):
+        writer.parquet(folder, mode, list(columns))
+
 
 class MissingTableError(LookupError):
     """A job needs a table that no earlier job has created."""
@@ -148,7 +161,7 @@ class Table:
         self.create_if_absent(rows.schema)
         if not self.partition_by:
             rows = rows.withColumn(_SOLE_COLUMN, F.lit(_SOLE_VALUE))
-        rows.write.options(**options).parquet(folder, mode, self.partition_by or _SOLE_COLUMN)
+        write_partitioned(rows, folder, mode, self.partition_by or _SOLE_COLUMN, **options)
 
     def _read_folders(self, *folders: str) -> DataFrame:
         schema = self.schema()
