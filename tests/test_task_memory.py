@@ -4,7 +4,8 @@ from contextlib import ExitStack
 
 import pytest
 
-from cabledger.plans import upkeep
+from cabledger.plans import transform, upkeep
+from cabledger.plans.runs import recorded_run
 from cabledger.session import defaulting_to
 from tests.support.storage import Stop
 from tests.support.tasks import recorded_tasks
@@ -42,6 +43,14 @@ def test_compacting_holds_no_month_in_memory(plain_session, warehouse, tmp_path)
     assert plain_session.conf.get(OPEN_FILES, None) is None
 
 
+def test_a_refresh_holds_no_trips_in_memory(plain_session, warehouse, tmp_path):
+    with recorded_tasks(plain_session, tmp_path) as tasks, recorded_run(warehouse, "test") as run:
+        warehouse.raw.replace(two_months(plain_session))
+        assert transform.refresh_clean_table(run) == ["2023-01", "2023-02"]
+    assert held_by_trip_writers(tasks) == {0}
+    assert warehouse.clean.read().count() == 200
+
+
 def test_a_default_lasts_until_the_last_block_ends(plain_session):
     first = ExitStack()
     first.enter_context(defaulting_to(plain_session, {OPEN_FILES: "3"}))
