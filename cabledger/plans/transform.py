@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cabledger.functions import clock
 from cabledger.operators.cleaning import rejected, with_derived_columns
 from cabledger.operators.rules import STANDARD_RULES, Rules, leading_passes
+from cabledger.operators.sizing import tasks_sized_for
 from cabledger.operators.versions import distinct_trips
 from cabledger.plans.receipts import CleaningReceipts
 from cabledger.plans.runs import AuditEntry, Run
@@ -152,7 +153,8 @@ def store_distinct_trips(warehouse: Warehouse, raw: DataFrame) -> Table:
     would leave a tiny file in each.
     """
     table = warehouse.table("analytics.distinct_trips")
-    table.replace(distinct_trips(raw))
+    with tasks_sized_for(raw):
+        table.replace(distinct_trips(raw))
     return table
 
 

@@ -1,17 +1,21 @@
 """What one task holds must not grow with the table, whoever has set up the session."""
 
 from contextlib import ExitStack
+from datetime import timedelta
 
 import pytest
 
+from cabledger.operators import sizing
 from cabledger.plans import transform, upkeep
 from cabledger.plans.runs import recorded_run
+from cabledger.schema import RAW_SCHEMA
 from cabledger.session import defaulting_to
 from tests.support.storage import Stop
 from tests.support.tasks import recorded_tasks
-from tests.support.trips import raw_rows, trip
+from tests.support.trips import at, deliver, raw_rows, trip
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+TRIPS_PER_FILE = 100
 
 
 @pytest.fixture
@@ -23,6 +27,28 @@ def plain_session(spark):
     spark.conf.set(OPEN_FILES, earlier)
 
 
+@pytest.fixture
+def stored_trips(spark, tmp_path, monkeypatch, session_settings):
+    """Call it for trips that all differ, in a number of files that each fill one task."""
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", TRIPS_PER_FILE)
+    session_settings(
+        {
+            "spark.sql.files.openCostInBytes": "1",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+        }
+    )
+    monkeypatch.setattr(sizing, "_MERGED_BYTES", 1)
+
+    def store(files):
+        folder = tmp_path / f"trips-{files}"
+        for file in range(files):
+            times = (at("00:00") + timedelta(days=file, minutes=n) for n in range(TRIPS_PER_FILE))
+            deliver(folder, [trip(time) for time in times])
+        return spark.read.schema(RAW_SCHEMA).parquet(str(folder))
+
+    return store
+
+
 def two_months(spark):
     rows = [trip(source_month=month) for month in ("2023-01", "2023-02")]
     return raw_rows(spark, rows * 100).coalesce(1)
@@ -51,6 +77,14 @@ def test_a_refresh_holds_no_trips_in_memory(plain_session, warehouse, tmp_path):
     assert warehouse.clean.read().count() == 200
 
 
+@pytest.mark.parametrize("files", [10, 40])
+def test_more_trips_are_deduplicated_in_more_tasks(spark, warehouse, tmp_path, stored_trips, files):
+    with recorded_tasks(spark, tmp_path) as tasks:
+        table = transform.store_distinct_trips(warehouse, stored_trips(files))
+    assert table.read().count() == files * TRIPS_PER_FILE
+    assert max(task.rows_shuffled for task in tasks) <= 2 * TRIPS_PER_FILE
+
+
 def test_a_default_lasts_until_the_last_block_ends(plain_session):
     first = ExitStack()
     first.enter_context(defaulting_to(plain_session, {OPEN_FILES: "3"}))
