@@ -7,12 +7,13 @@ import pytest
 
 from cabledger.operators import sizing
 from cabledger.plans import transform, upkeep
+from cabledger.plans.daily import Settings, run_stages
 from cabledger.plans.runs import recorded_run
 from cabledger.schema import RAW_SCHEMA
 from cabledger.session import defaulting_to
 from tests.support.storage import Stop
 from tests.support.tasks import recorded_tasks
-from tests.support.trips import at, deliver, raw_rows, trip
+from tests.support.trips import at, deliver, monthly_file, raw_rows, trip
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 TRIPS_PER_FILE = 100
@@ -85,6 +86,15 @@ def test_more_trips_are_deduplicated_in_more_tasks(spark, warehouse, tmp_path, s
     assert max(task.rows_shuffled for task in tasks) <= 2 * TRIPS_PER_FILE
 
 
+def test_repeated_runs_hold_no_trips_in_memory(plain_session, warehouse, tmp_path):
+    warehouse.raw.replace(two_months(plain_session))
+    settings = Settings([monthly_file(tmp_path, "2023-03", [trip()] * 100)])
+    with recorded_tasks(plain_session, tmp_path) as tasks:
+        for _ in range(2):
+            assert run_stages(warehouse, settings).cleaning.clean_rows == 300
+    assert held_by_trip_writers(tasks) == {0}
+
+
 def test_a_default_lasts_until_the_last_block_ends(plain_session):
     first = ExitStack()
     first.enter_context(defaulting_to(plain_session, {OPEN_FILES: "3"}))
