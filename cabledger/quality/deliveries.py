@@ -14,6 +14,7 @@ from cabledger.operators.cleaning import with_derived_columns
 from cabledger.operators.cumulative import with_running_totals
 from cabledger.operators.periods import month_sequence
 from cabledger.operators.rules import STANDARD_RULES, Rules, passes_all
+from cabledger.operators.sizing import tasks_sized_for
 from cabledger.schema import CHARGE_COLUMNS, DESTINATION, DURATION, MONTH, ORIGIN
 from cabledger.sources.scratch import materialize
 
@@ -30,13 +31,15 @@ def column_profile(raw: DataFrame) -> DataFrame:
 
     Ranges are doubles, with times as seconds since 1970; text has none. Columns of one type
     share a scan, so each is read once. Their values are counted, spread over the cluster by
-    value, and the profile sums those counts.
+    value, and the profile sums those counts. Times can be as many as the rows, so it is computed
+    at once, in tasks of a fixed size.
     """
     names_by_type = defaultdict(list)
     for field in raw.drop(MONTH).schema:
         names_by_type[field.dataType].append(field.name)
     profiles = (_profile(raw, names, data_type) for data_type, names in names_by_type.items())
-    return reduce(DataFrame.union, profiles)
+    with tasks_sized_for(raw):
+        return materialize(reduce(DataFrame.union, profiles))
 
 
 def _profile(raw: DataFrame, names: list[str], data_type: DataType) -> DataFrame:
@@ -140,7 +143,8 @@ def month_drift(trips: DataFrame) -> DataFrame:
     counts of distinct values.
     """
     measures = [f"DOUBLE({column})" for column in DRIFT_MEASURES.values()]
-    counts = materialize(_value_counts(trips, measures))
+    with tasks_sized_for(trips):
+        counts = materialize(_value_counts(trips, measures))
     # Each month takes part in two comparisons: its own and that of the month after it.
     comparisons = (
         month_sequence(counts)

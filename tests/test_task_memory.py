@@ -9,7 +9,8 @@ from cabledger.operators import sizing
 from cabledger.plans import transform, upkeep
 from cabledger.plans.daily import Settings, run_stages
 from cabledger.plans.runs import recorded_run
-from cabledger.schema import RAW_SCHEMA
+from cabledger.quality.deliveries import column_profile
+from cabledger.schema import PICKUP, RAW_SCHEMA
 from cabledger.session import defaulting_to
 from tests.support.storage import Stop
 from tests.support.tasks import recorded_tasks
@@ -95,6 +96,15 @@ def test_repeated_runs_hold_no_trips_in_memory(plain_session, warehouse, tmp_pat
     assert held_by_trip_writers(tasks) == {0}
 
 
+@pytest.mark.parametrize("files", [10, 40])
+def test_more_trips_are_profiled_in_more_tasks(spark, tmp_path, stored_trips, files):
+    with recorded_tasks(spark, tmp_path) as tasks:
+        profile = {row.column_name: row for row in column_profile(stored_trips(files)).collect()}
+    assert profile[PICKUP].distinct_count == files * TRIPS_PER_FILE
+    times_per_file = 2 * TRIPS_PER_FILE
+    assert max(task.rows_shuffled for task in tasks) <= 2 * times_per_file
+
+
 def test_a_default_lasts_until_the_last_block_ends(plain_session):
     first = ExitStack()
     first.enter_context(defaulting_to(plain_session, {OPEN_FILES: "3"}))
