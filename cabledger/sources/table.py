@@ -24,13 +24,18 @@ _SOLE_COLUMN, _SOLE_VALUE = "table_part", "all"
 # Each open file buffers one row group, so this bounds the memory of a task that writes several.
 _ROW_GROUP_BYTES = 32 << 20
 
+# A task that runs out of open files sorts the rest of its rows in memory, so it gets only a row
+# group's worth to read. Spark counts 4 MiB extra per file, which makes that eight files at most:
+# a task that reads a table stored by month never runs out.
+_WRITE_SETTINGS = {**UNSORTED_WRITES, "spark.sql.files.maxPartitionBytes": str(_ROW_GROUP_BYTES)}
+
 
 def write_partitioned(
     rows: DataFrame, folder: str, mode: str, *columns: str, **options: str
 ) -> None:
     """Write Parquet in one folder per value of ``columns``, passing rows on as they come."""
     writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).options(**options)
-    with defaulting_to(rows.sparkSession, UNSORTED_WRITES):
+    with defaulting_to(rows.sparkSession, _WRITE_SETTINGS):
         writer.parquet(folder, mode, list(columns))
 
 

@@ -40,4 +40,6 @@ def recorded_tasks(spark, parent):
             written = metrics["Output Metrics"]["Records Written"]
             fetched = metrics["Shuffle Read Metrics"]["Total Records Read"]
             sent = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
-            tasks.append(Task(metrics["Peak Execution Memory"], written, max(fetched, sent)))
+            # The sort of a writer that has run out of open files shows only in the second figure.
+            peak = max(metrics["Peak Execution Memory"], metrics["Peak On Heap Execution Memory"])
+            tasks.append(Task(peak, written, max(fetched, sent)))

@@ -18,6 +18,7 @@ from tests.support.trips import at, deliver, monthly_file, raw_rows, trip
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 TRIPS_PER_FILE = 100
+TWO_YEARS = [f"{year}-{month:02d}" for year in (2021, 2022) for month in range(1, 13)]
 
 
 @pytest.fixture
@@ -29,6 +30,13 @@ def plain_session(spark):
     spark.conf.set(OPEN_FILES, earlier)
 
 
+@pytest.fixture
+def full_tasks(plain_session):
+    """A session that fills each scanning task, as it does once a table outgrows the cores."""
+    with defaulting_to(plain_session, {"spark.sql.files.minPartitionNum": "1"}):
+        yield plain_session
+
+
 @pytest.fixture
 def stored_trips(spark, tmp_path, monkeypatch, session_settings):
     """Call it for trips that all differ, in a number of files that each fill one task."""
@@ -56,6 +64,10 @@ def two_months(spark):
     return raw_rows(spark, rows * 100).coalesce(1)
 
 
+def two_years(spark):
+    return raw_rows(spark, [trip(source_month=month) for month in TWO_YEARS] * 100).coalesce(1)
+
+
 def held_by_trip_writers(tasks):
     """Reports and audit entries are left out by their few rows."""
     return {task.peak_bytes for task in tasks if task.rows_written >= 100}
@@ -79,6 +91,28 @@ def test_a_refresh_holds_no_trips_in_memory(plain_session, warehouse, tmp_path):
     assert warehouse.clean.read().count() == 200
 
 
+def test_a_refresh_of_many_months_holds_no_trips_in_memory(full_tasks, warehouse, tmp_path):
+    warehouse.raw.replace(two_years(full_tasks))
+    with recorded_tasks(full_tasks, tmp_path) as tasks, recorded_run(warehouse, "test") as run:
+        assert transform.refresh_clean_table(run) == TWO_YEARS
+    assert held_by_trip_writers(tasks) == {0}
+    assert warehouse.clean.read().count() == 2400
+
+
+def test_more_trips_of_mixed_months_are_stored_in_more_tasks(full_tasks, warehouse, tmp_path):
+    most_rows = []
+    for files in (10, 30):
+        folder = tmp_path / f"mixed-{files}"
+        for _ in range(files):
+            deliver(folder, [trip(source_month=month) for month in TWO_YEARS])
+        with recorded_tasks(full_tasks, tmp_path) as tasks:
+            warehouse.raw.replace(full_tasks.read.schema(RAW_SCHEMA).parquet(str(folder)))
+        assert warehouse.raw.read().count() == files * len(TWO_YEARS)
+        most_rows.append(max(task.rows_written for task in tasks))
+    assert most_rows[0] == most_rows[1]
+    assert full_tasks.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
 @pytest.mark.parametrize("files", [10, 40])
 def test_more_trips_are_deduplicated_in_more_tasks(spark, warehouse, tmp_path, stored_trips, files):
     with recorded_tasks(spark, tmp_path) as tasks:
