@@ -130,6 +130,15 @@ def test_repeated_runs_hold_no_trips_in_memory(plain_session, warehouse, tmp_pat
     assert held_by_trip_writers(tasks) == {0}
 
 
+def test_repeated_runs_over_many_months_hold_no_trips_in_memory(full_tasks, warehouse, tmp_path):
+    warehouse.raw.replace(two_years(full_tasks))
+    settings = Settings([monthly_file(tmp_path, "2023-01", [trip()] * 100)])
+    with recorded_tasks(full_tasks, tmp_path) as tasks:
+        for _ in range(2):
+            assert run_stages(warehouse, settings).cleaning.clean_rows == 2500
+    assert held_by_trip_writers(tasks) == {0}
+
+
 @pytest.mark.parametrize("files", [10, 40])
 def test_more_trips_are_profiled_in_more_tasks(spark, tmp_path, stored_trips, files):
     with recorded_tasks(spark, tmp_path) as tasks:
