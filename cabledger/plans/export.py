@@ -5,6 +5,7 @@ import posixpath
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -32,14 +33,25 @@ class ReportError(RuntimeError):
         self.report = report
 
 
+@dataclass(frozen=True)
+class StandardReport:
+    """A report that can be made from shared totals as well as from the trips themselves."""
+
+    make: Callable[[DataFrame | standard.SharedTotals], DataFrame]
+
+    def __call__(self, trips: DataFrame | standard.SharedTotals) -> DataFrame:
+        return self.make(trips)
+
+
 def standard_reports(top_locations: int = standard.TOP_LOCATIONS) -> dict[str, Report]:
     """The reports of a regular run by file name, as functions of the clean trips."""
-    return {
+    reports = {
         "daily_summary": standard.daily_summary,
         "hourly_demand": standard.hourly_demand,
         "pickup_location_ranking": partial(standard.pickup_location_ranking, top=top_locations),
         "payment_type_breakdown": standard.payment_type_breakdown,
     }
+    return {name: StandardReport(make) for name, make in reports.items()}
 
 
 def export_reports(
@@ -47,14 +59,17 @@ def export_reports(
 ) -> dict[str, CsvExport]:
     """Write each report on the stored clean table to ``<name>.csv``.
 
-    The first report that fails ends the export with a :class:`ReportError`.
+    The standard reports share one scan of the table. The first report that fails ends the
+    export with a :class:`ReportError`.
     """
     trips = warehouse.clean.read()
     written = {}
-    for name, report in (standard_reports() if reports is None else reports).items():
-        with _blamed_on(name):
-            written[name] = write_csv_file(report(trips), folder or warehouse.report_folder, name)
-        log.info("wrote %s", written[name].path)
+    with standard.shared_totals(trips) as totals:
+        for name, report in (standard_reports() if reports is None else reports).items():
+            with _blamed_on(name):
+                rows = report(totals if isinstance(report, StandardReport) else trips)
+                written[name] = write_csv_file(rows, folder or warehouse.report_folder, name)
+            log.info("wrote %s", written[name].path)
     return written
 
 

@@ -147,10 +147,7 @@ def daily_rerun(spark: SparkSession, folder: str) -> DataFrame:
     sizes = []
     for _ in range(2):
         result = run_stages(warehouse, settings)
-        outputs = {"raw": warehouse.raw, "clean": warehouse.clean, **result.reports}
-        tagged = (outputs[name].read().select(F.lit(name).alias("name")) for name in outputs)
-        counts = dict(reduce(DataFrame.union, tagged).groupBy("name").count().collect())
-        sizes += [(result.run_no, name, counts.get(name, 0)) for name in outputs]
+        sizes += [(result.run_no, name, rows) for name, rows in _stored_rows(result).items()]
     return inline_table(spark, sizes, run_no="int", output="string", row_count="bigint")
 
 
@@ -292,6 +289,19 @@ def _cleaned_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return warehouse
 
 
+def _stored_rows(result: RunResult) -> dict[str, int]:
+    """The rows that a full run leaves in both tables and in each report file.
+
+    The run has read each table in full after its last change: the raw one to clean it, and the
+    clean one for the daily summary, which counts every trip once.
+    """
+    files = _report_overview(result).groupBy("report").agg(F.count("*"), F.sum("trips")).collect()
+    lines = {name: count for name, count, _ in files}
+    trips = {name: total for name, _, total in files}
+    tables = {"raw": result.cleaning.raw_rows, "clean": int(trips.get("daily_summary", 0))}
+    return tables | {name: lines.get(name, 0) for name in result.reports}
+
+
 def _report_overview(result: RunResult) -> DataFrame:
     """The exported reports in one table: each row's key as text, its trips and its mean fare."""
     parts = []

@@ -1,11 +1,18 @@
 """The reports that every run publishes: by day, hour, pickup location and payment method."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.functions.numbers import percent, round_half_away
 from cabledger.schema import CARD, DURATION, ORIGIN, OTHER_PAYMENT_LABEL, PAYMENT_LABELS
+from cabledger.session import defaulting_to
 from cabledger.sources.inline import inline_table
+from cabledger.sources.scratch import cached
 
 TOP_LOCATIONS = 20
 
@@ -16,6 +23,55 @@ DAILY_MEANS = {
     "avg_trip_distance_miles": "trip_distance",
 }
 
+_BY_DAY = ("pickup_date",)
+_BY_HOUR = ("pickup_hour", "pickup_date")
+_BY_LOCATION = (ORIGIN,)
+_BY_PAYMENT = ("payment_type",)
+
+# The keys by which the reports group trips, and the columns that each of them averages.
+_GROUPINGS = {
+    _BY_DAY: tuple(DAILY_MEANS.values()),
+    _BY_HOUR: ("fare_amount",),
+    _BY_LOCATION: ("fare_amount",),
+    _BY_PAYMENT: ("fare_amount", "total_amount"),
+}
+
+# What a key holds in the groupings that do not use it. GROUPING SETS would put null there, which
+# keeps every row out of Spark's fast aggregation map and costs more than separate scans do.
+_UNUSED_KEYS = {"pickup_date": date(1970, 1, 1), "pickup_hour": 0, ORIGIN: 0, "payment_type": 0}
+
+# Without this, a cached result keeps a task per shuffle partition, however few rows it has.
+_CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
+
+@dataclass(frozen=True)
+class SharedTotals:
+    """The groups of all four reports in one table. Each report takes it in place of the trips."""
+
+    rows: DataFrame
+
+
+@contextmanager
+def shared_totals(trips: DataFrame) -> Iterator[SharedTotals]:
+    """Let the reports in a block share one scan of the trips, made when the first one needs it.
+
+    What is kept has a row per day, hour, location and payment code, whatever the traffic.
+    """
+    used = [keys + averaged for keys, averaged in _GROUPINGS.items()]
+
+    def where_used(name: str) -> Column:
+        is_used = F.col("grouping").isin([n for n, names in enumerate(used) if name in names])
+        return F.when(is_used, F.col(name)).otherwise(_UNUSED_KEYS.get(name))
+
+    totals = (
+        trips.withColumn("grouping", F.explode(F.lit(list(range(len(used))))))
+        .withColumns({name: where_used(name) for names in used for name in names})
+        .groupBy("grouping", *_UNUSED_KEYS)
+        .agg(*_measures().values())
+    )
+    with defaulting_to(trips.sparkSession, _CACHE_SETTINGS), cached(totals):
+        yield SharedTotals(totals)
+
 
 def rounded_mean(column: str) -> Column:
     """A mean as reports show it, with two decimals."""
@@ -27,44 +83,40 @@ def busiest_first() -> list[Column]:
     return [F.desc("total_trips"), F.asc_nulls_last("pickup_location_id")]
 
 
-def totals_by_day(trips: DataFrame) -> DataFrame:
+def totals_by_day(trips: DataFrame | SharedTotals) -> DataFrame:
     """The rows of the daily summary in no particular order; also works on a stream."""
-    return trips.groupBy(F.col("pickup_date").alias("date")).agg(
-        F.count("*").alias("total_trips"),
-        *(rounded_mean(column).alias(name) for name, column in DAILY_MEANS.items()),
-    )
+    totals = _totals(trips, _BY_DAY, "total_trips", *DAILY_MEANS)
+    return totals.withColumnRenamed("pickup_date", "date")
 
 
-def totals_by_location(trips: DataFrame) -> DataFrame:
+def totals_by_location(trips: DataFrame | SharedTotals) -> DataFrame:
     """Trips and average fare of every pickup location; also works on a stream."""
-    return trips.groupBy(F.col(ORIGIN).alias("pickup_location_id")).agg(
-        F.count("*").alias("total_trips"), rounded_mean("fare_amount").alias("avg_fare_amount")
-    )
+    totals = _totals(trips, _BY_LOCATION, "total_trips", "avg_fare_amount")
+    return totals.withColumnRenamed(ORIGIN, "pickup_location_id")
 
 
-def daily_summary(trips: DataFrame) -> DataFrame:
+def daily_summary(trips: DataFrame | SharedTotals) -> DataFrame:
     """Trips and average fare, duration and distance for each pickup date."""
     return totals_by_day(trips).orderBy("date")
 
 
-def hourly_demand(trips: DataFrame) -> DataFrame:
+def hourly_demand(trips: DataFrame | SharedTotals) -> DataFrame:
     """What each hour of the day looks like on an average day that has trips in it.
 
     The fare is the mean of daily means, so a busy day weighs no more than a quiet one.
     """
     return (
-        trips.groupBy(F.col("pickup_hour").alias("hour_of_day"), "pickup_date")
-        .agg(F.count("*").alias("trips"), F.avg("fare_amount").alias("fare"))
-        .groupBy("hour_of_day")
+        _totals(trips, _BY_HOUR, "total_trips", "unrounded_fare")
+        .groupBy(F.col("pickup_hour").alias("hour_of_day"))
         .agg(
-            rounded_mean("trips").alias("avg_trip_count_per_day"),
-            rounded_mean("fare").alias("avg_fare_amount"),
+            rounded_mean("total_trips").alias("avg_trip_count_per_day"),
+            rounded_mean("unrounded_fare").alias("avg_fare_amount"),
         )
         .orderBy("hour_of_day")
     )
 
 
-def pickup_location_ranking(trips: DataFrame, top: int = TOP_LOCATIONS) -> DataFrame:
+def pickup_location_ranking(trips: DataFrame | SharedTotals, top: int = TOP_LOCATIONS) -> DataFrame:
     """The ``top`` busiest pickup locations, with their average fare."""
     return totals_by_location(trips).orderBy(*busiest_first()).limit(top)
 
@@ -83,15 +135,11 @@ def pickup_location_tip_pct(trips: DataFrame, top: int = TOP_LOCATIONS) -> DataF
     )
 
 
-def payment_type_breakdown(trips: DataFrame) -> DataFrame:
+def payment_type_breakdown(trips: DataFrame | SharedTotals) -> DataFrame:
     """Trips, average fare and average total per payment code. Unknown codes stay apart."""
+    totals = _totals(trips, _BY_PAYMENT, "total_trips", "avg_fare_amount", "avg_total_amount")
     labels = inline_table(
-        trips.sparkSession, list(PAYMENT_LABELS.items()), payment_type="bigint", label="string"
-    )
-    totals = trips.groupBy("payment_type").agg(
-        F.count("*").alias("total_trips"),
-        rounded_mean("fare_amount").alias("avg_fare_amount"),
-        rounded_mean("total_amount").alias("avg_total_amount"),
+        totals.sparkSession, list(PAYMENT_LABELS.items()), payment_type="bigint", label="string"
     )
     return (
         totals.join(F.broadcast(labels), "payment_type", "left")
@@ -104,3 +152,22 @@ def payment_type_breakdown(trips: DataFrame) -> DataFrame:
         )
         .orderBy(F.desc("total_trips"), F.asc_nulls_last("payment_type_code"))
     )
+
+
+def _totals(trips: DataFrame | SharedTotals, keys: tuple[str, ...], *names: str) -> DataFrame:
+    """The named measures for each value of ``keys``."""
+    if isinstance(trips, SharedTotals):
+        is_wanted = F.col("grouping") == list(_GROUPINGS).index(keys)
+        return trips.rows.where(is_wanted).select(*keys, *names)
+    measures = _measures()
+    return trips.groupBy(*keys).agg(*(measures[name] for name in names))
+
+
+def _measures() -> dict[str, Column]:
+    measures = {
+        "total_trips": F.count("*"),
+        **{name: rounded_mean(column) for name, column in DAILY_MEANS.items()},
+        "avg_total_amount": rounded_mean("total_amount"),
+        "unrounded_fare": F.avg("fare_amount"),
+    }
+    return {name: measure.alias(name) for name, measure in measures.items()}

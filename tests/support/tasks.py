@@ -1,4 +1,4 @@
-"""What the tasks of a job held and wrote, from Spark's event log."""
+"""What the tasks of a job read, held and wrote, from Spark's event log."""
 
 import json
 import tempfile
@@ -13,6 +13,7 @@ class Task(NamedTuple):
     peak_bytes: int
     rows_written: int
     rows_shuffled: int
+    rows_read: int
 
 
 @contextmanager
@@ -37,9 +38,10 @@ def recorded_tasks(spark, parent):
         log.stop()
     for line in (folder / "tasks").read_bytes().splitlines():
         if metrics := json.loads(line).get("Task Metrics"):
+            read = metrics["Input Metrics"]["Records Read"]
             written = metrics["Output Metrics"]["Records Written"]
             fetched = metrics["Shuffle Read Metrics"]["Total Records Read"]
             sent = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             # The sort of a writer that has run out of open files shows only in the second figure.
             peak = max(metrics["Peak Execution Memory"], metrics["Peak On Heap Execution Memory"])
-            tasks.append(Task(peak, written, max(fetched, sent)))
+            tasks.append(Task(peak, written, max(fetched, sent), read))

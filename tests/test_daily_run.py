@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from cabledger.operators.rules import STANDARD_RULES, Limits, Rule
 from cabledger.plain_sql import plain_sql
@@ -8,11 +9,14 @@ from cabledger.plans import export, queries, summary, transform, upkeep
 from cabledger.plans.daily import Settings, run_stages
 from cabledger.plans.runs import StageError, recorded_run, unfinished_runs
 from cabledger.schema import MONTH, RAW_SCHEMA
+from cabledger.sources.dataset import Dataset
 from cabledger.sources.monthly import MonthlyFile
 from cabledger.sources.table import Table
 from cabledger.sources.warehouse import TableNames, Warehouse
 from tests.support.comparison import assert_matches_sql
+from tests.support.folders import write_folder
 from tests.support.storage import Stop, data_files, stop_at_call
+from tests.support.tasks import recorded_tasks
 from tests.support.trips import clean_rows, monthly_file, one_fault_each, raw_rows, trip, values
 
 
@@ -119,6 +123,47 @@ def test_the_first_failing_report_is_named_and_ends_the_export(spark, warehouse)
     assert list(report_texts(warehouse)) == ["first.csv"]
 
 
+def test_the_four_reports_share_one_scan(spark, warehouse, tmp_path):
+    warehouse.clean.replace(clean_rows(spark, [trip()] * 1000))
+    with recorded_tasks(spark, tmp_path) as tasks:
+        export.export_reports(warehouse)
+    assert sum(task.rows_read for task in tasks) // 1000 == 1
+
+
+def test_exported_reports_equal_those_made_one_by_one(spark, warehouse, awkward_folder):
+    zero_keys = trip("1970-01-01 00:00", origin=0, payment_type=0)
+    null_keys = trip(origin=None, payment_type=None)
+    odd = clean_rows(spark, [zero_keys, null_keys] * 50)
+    # Rules other than the standard ones can let trips without a time or a fare through.
+    missing = ("pickup_date", "pickup_hour", "fare_amount")
+    blank = odd.withColumns({name: F.lit(None) for name in missing})
+    warehouse.clean.replace(Dataset(spark, awkward_folder).clean_trips().union(odd).union(blank))
+    written = export.export_reports(warehouse)
+    for name, report in export.standard_reports().items():
+        assert written[name].read().collect() == report(warehouse.clean.read()).collect()
+
+
+def test_an_export_leaves_nothing_cached_even_if_it_fails(spark, warehouse):
+    warehouse.clean.replace(clean_rows(spark, [trip()]))
+    cached_before = set(spark._jsc.getPersistentRDDs())
+    reports = export.standard_reports() | {"broken": lambda trips: trips.select("no_such_column")}
+    with pytest.raises(export.ReportError, match="broken"):
+        export.export_reports(warehouse, reports)
+    assert len(report_texts(warehouse)) == 4
+    assert set(spark._jsc.getPersistentRDDs()) <= cached_before
+
+
+def test_a_rerun_reads_each_table_once_per_run(spark, tmp_path):
+    raw = [trip(source_month="2022-12")] * 1000 + [trip(source_month="2022-12", fare_amount=None)]
+    folder = write_folder(tmp_path / "data", raw)
+    with recorded_tasks(spark, tmp_path) as tasks:
+        sizes = queries.daily_rerun(spark, folder)
+    tables = sizes.where("output IN ('raw', 'clean')")
+    assert values(tables, "output", "row_count") == [("clean", 1000)] * 2 + [("raw", 1001)] * 2
+    # Two more scans come first: one copies the raw table, and one finds its loaded months.
+    assert sum(task.rows_read for task in tasks) // 1000 == 2 + 2 * 2
+
+
 def test_sql_users_find_the_tables_in_the_catalog(spark, tmp_path, files):
     names = TableNames("landed.rides", "curated.rides")
     warehouse = Warehouse(spark, str(tmp_path / "it's here"), names, in_catalog=True)
