embedding_neighbours: do less work per candidate

Symptom: Two thirds of the search's CPU went to Python, most of it in the stage that scans the shards.
Evidence: In a profile of one shard, 1.4 of 1.9 s went to following pairs one by one while most were still alive. Most of the rest went to scoring and sorting candidates, many of which could not reach the top k.
Fix: A block of dimensions is one matrix product while most pairs are alive, and is read only for the survivors after that, with the same test after every block. The best k candidates and the lists to probe are selected before anything is sorted or scored exactly.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 199 -> 189 s, shuffle 0.11 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 4100 -> 1301 s, shuffle 8.61 -> 8.51 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.46 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 0.6 GB of input CPU 190 -> 189 s, shuffle 0.09 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -14,6 +14,9 @@ BLOCK_DIMENSIONS = 16
 # A candidate is abandoned once its partial distance is this many standard errors too large.
 SIGNIFICANCE = 3.5
 
+# The blocks that are copied for this many pairs still fit into a processor's cache.
+_PAIRS_AT_ONCE = 2048
+
 
 def random_rotation(dimensions: int) -> np.ndarray:
     """An orthogonal matrix that is the same in every run."""
@@ -34,22 +37,38 @@ def survivors(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The (query, row, product) triples whose inner product reaches the query's bar.
 
-    The first block is one matrix product. Each later one is read only for the pairs still alive.
+    Every pair is tested after each block, and is out once it fails. While most are alive, a block
+    is one matrix product. Each later one is read only for the pairs still alive.
     """
     dimensions = listed.spans[-1].stop
-    query, row = asking[:, None], np.arange(rows.start, rows.stop)[None, :]
-    products = queries.parts[0][asking] @ listed.parts[0][rows].T
-    for block, span in enumerate(listed.spans):
-        if block:
-            pair = queries.parts[block].take(query, axis=0), listed.parts[block].take(row, axis=0)
-            products += np.einsum("ij,ij->i", *pair)
+
+    def needed(block: int, query: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """The product that a pair must have reached with this block to stay alive."""
         # The test is "partial distance <= share * allowed distance", sorted by whose term is whose.
-        share = _largest_likely_share(span.stop, dimensions)
+        share = _largest_likely_share(listed.spans[block].stop, dimensions)
         of_query = queries.squares[block] - share * queries.squares[-1] + 2 * share * bars
         of_row = listed.squares[block, rows] - share * listed.squares[-1, rows]
-        alive = np.nonzero(of_query[query] + of_row[row - rows.start] <= 2 * products)
-        query, row = query.ravel()[alive[0]], row.ravel()[alive[-1]]
-        products = products[alive]
+        return (of_query / 2)[query] + (of_row / 2)[row - rows.start]
+
+    every_row = np.arange(rows.start, rows.stop)
+    products = queries.parts[0][asking] @ listed.parts[0][rows].T
+    alive = products >= needed(0, asking[:, None], every_row)
+    read = 1
+    while read < len(listed.spans) and 2 * np.count_nonzero(alive) > alive.size:
+        products += queries.parts[read][asking] @ listed.parts[read][rows].T
+        alive &= products >= needed(read, asking[:, None], every_row)
+        read += 1
+
+    pairs = np.flatnonzero(alive)
+    query, row = np.divmod(pairs, len(every_row))
+    query, row, products = asking[query], every_row[row], products.take(pairs)
+    for block in range(read, len(listed.spans)):
+        for some in row_blocks(len(products), _PAIRS_AT_ONCE):
+            left = queries.parts[block].take(query[some], axis=0)
+            right = listed.parts[block].take(row[some], axis=0)
+            products[some] += np.einsum("ij,ij->i", left, right)
+        pairs = np.flatnonzero(products >= needed(block, query, row))
+        query, row, products = query[pairs], row[pairs], products[pairs]
     return query, row, products
 
 

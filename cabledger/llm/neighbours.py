@@ -67,11 +67,11 @@ class _Lists:
 
     def probed(self, queries: np.ndarray, probes: int, k: int) -> np.ndarray:
         """Which lists each query scans: the first ``probes``, and more until ``k`` are in reach."""
-        order = self.by_promise(queries)
+        chosen = _largest(unit_rows(queries) @ self.centres.T, probes)
+        short = np.flatnonzero(chosen @ self.sizes <= k)
+        order = self.by_promise(queries[short])
         rows_before = self.sizes[order].cumsum(axis=1) - self.sizes[order]
-        is_needed = (np.arange(order.shape[1]) < probes) | (rows_before <= k)
-        chosen = np.zeros(order.shape, bool)
-        np.put_along_axis(chosen, order, is_needed, axis=1)
+        chosen[short[:, None], order] = rows_before <= k
         return chosen
 
     def shards_holding(self, probed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -152,10 +152,9 @@ def _true_neighbours(index: DataFrame, sample: pa.Table, lists: _Lists, k: int)
     def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (batch.sort_by("vec_id") for batch in batches):
             ids, vectors = batch["vec_id"].to_numpy(), as_matrix(batch["embedding"], dimensions)
-            products = np.where(query_ids[:, None] == ids, -np.inf, queries @ vectors.T)
-            best = np.argsort(-products, axis=1, kind="stable")[:, :k]
-            query, place = np.nonzero(query_ids[:, None] != ids[best])
-            row = best[query, place]
+            is_other = query_ids[:, None] != ids
+            products = np.where(is_other, queries @ vectors.T, -np.inf)
+            query, row = np.nonzero(_largest(products, k) & is_other)
             scores = _exact(queries, query, vectors, row)
             list_depths = depths[query, batch["list"].to_numpy()[row]]
             columns = [numbers[query], query_ids[query], ids[row], scores, list_depths]
@@ -211,10 +210,13 @@ def _scan_shard(asking: pa.Table, listed: pa.Table, lists: _Lists, probes: int,
         step = _PRODUCTS_AT_ONCE // len(interested) + 1
         for start in range(bounds[number], bounds[number + 1], step):
             rows = slice(start, min(start + step, bounds[number + 1]))
-            bars = best.scores[:, -1] - rounding * np.sqrt(rotated.squares[-1, rows].max())
-            query, row, _ = survivors(rotated_queries, interested, bars, rotated, rows)
+            error = rounding * np.sqrt(rotated.squares[-1, rows].max())
+            bars = best.scores[:, -1] - error
+            query, row, products = survivors(rotated_queries, interested, bars, rotated, rows)
             is_other = query_ids[query] != ids[row]
-            query, row = query[is_other], row[is_other]
+            query, row, products = query[is_other], row[is_other], products[is_other]
+            can_lead = _contenders(query, row - rows.start, products, error, k)
+            query, row = query[can_lead], row[can_lead]
             best.admit(query, ids[row], _exact(queries, query, vectors, row))
 
     query, place = np.nonzero(best.scores > -np.inf)
@@ -224,6 +226,29 @@ def _scan_shard(asking: pa.Table, listed: pa.Table, lists: _Lists, probes: int,
     )
 
 
+def _contenders(
+    query: np.ndarray, place: np.ndarray, products: np.ndarray, error: np.ndarray, k: int
+) -> np.ndarray:
+    """Which pairs may be among their query's best ``k``, if its products are off by ``error``."""
+    is_crowded = np.bincount(query, minlength=len(error)) > k
+    bars = np.full(len(error), -np.inf)
+    if is_crowded.any():
+        pairs, lines = is_crowded[query], is_crowded.cumsum() - 1
+        table = np.full((is_crowded.sum(), place.max() + 1), -np.inf)
+        table[lines[query[pairs]], place[pairs]] = products[pairs]
+        bars[is_crowded] = np.partition(table, -k, axis=1)[:, -k]
+    return products >= (bars - 2 * error)[query]
+
+
+def _largest(values: np.ndarray, k: int) -> np.ndarray:
+    """Mark the ``k`` largest values of each row without sorting it; of equal ones, the first."""
+    k = min(k, values.shape[1])
+    last = np.partition(values, -k, axis=1)[:, [-k]]
+    above, tied = values > last, values == last
+    places_left = k - above.sum(axis=1, keepdims=True)
+    return above | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= places_left))
+
+
 class _Leaders:
     """Each query's best candidates so far, in the order of their ranks."""
 

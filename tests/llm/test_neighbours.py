@@ -1,8 +1,10 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from cabledger.llm import dimension_scan, neighbours
 from cabledger.llm.dimension_scan import ColumnBlocks, random_rotation, survivors
 from cabledger.llm.neighbours import SearchSettings, nearest_neighbours
 from cabledger.llm.vectors import unit_rows
@@ -76,3 +78,71 @@ def test_far_candidates_are_abandoned_before_their_later_dimensions_are_read():
     assert rows.tolist() == list(range(50))
     assert products == pytest.approx(vectors[:50] @ vectors[0])
     assert max(read) < 100
+
+
+def test_no_block_is_copied_pair_by_pair_while_most_pairs_are_alive():
+    listed = ColumnBlocks(made_up_vectors("even")[:100])
+
+    class Uncopied(np.ndarray):
+        def take(self, rows, axis):
+            pytest.fail(f"a block was copied for {len(rows)} pairs")
+
+    listed.parts[1:] = [part.view(Uncopied) for part in listed.parts[1:]]
+    query, _, _ = survivors(listed, np.arange(100), np.full(100, -0.2), listed, slice(0, 100))
+    assert len(query) > 100 * 100 / 2
+
+
+@pytest.mark.parametrize("bar", [-np.inf, -0.2, 0.0, 0.3, 0.9, 2.0])
+def test_a_pair_survives_only_if_it_passes_after_every_block(monkeypatch, bar):
+    # A test this strict also abandons pairs that would have caught up later.
+    monkeypatch.setattr(dimension_scan, "SIGNIFICANCE", 0.5)
+    vectors, asking = made_up_vectors("even")[:300], np.arange(0, 100, 3)
+    blocks = ColumnBlocks(vectors)
+    query, row, products = survivors(blocks, asking, np.full(300, bar), blocks, slice(100, 300))
+
+    distances = ((vectors[asking, None] - vectors[100:]) ** 2).cumsum(axis=2)
+    passed = [
+        distances[:, :, seen - 1] <= dimension_scan._largest_likely_share(seen, 40) * (2 - 2 * bar)
+        for seen in (16, 32, 40)
+    ]
+    expected = [(asking[i], 100 + j) for i, j in np.argwhere(np.all(passed, axis=0))]
+    assert list(zip(query, row)) == expected
+    assert products == pytest.approx((vectors[query] * vectors[row]).sum(axis=1))
+
+
+def test_only_candidates_that_can_lead_are_scored_exactly(monkeypatch):
+    vectors, ids = made_up_vectors("even")[:500], np.arange(500)
+    listed = pa.table({"vec_id": ids, "embedding": vectors.tolist(), "list": ids * 0})
+    asking = pa.table({"query": ids[:10], "query_id": ids[:10], "embedding": vectors[:10].tolist()})
+    lists = neighbours._Lists(vectors[:1], np.array([500]), shard_rows=500)
+    exact, scored = neighbours._exact, []
+
+    def counting(queries, query, vectors, row):
+        scored.extend(row)
+        return exact(queries, query, vectors, row)
+
+    monkeypatch.setattr(neighbours, "_exact", counting)
+    found = neighbours._scan_shard(asking, listed, lists, probes=1, k=5)
+    expected = np.argsort(-vectors[:10] @ vectors.T, axis=1)[:, 1:6]
+    assert found["vec_id"].to_pylist() == expected.ravel().tolist()
+    assert len(scored) == 10 * 5
+
+
+@pytest.mark.parametrize(
+    ("probes", "k", "expected"),
+    [(1, 1, [1]), (1, 2, [1, 2, 3]), (2, 1, [1, 2]), (1, 5, [0, 1, 2, 3]), (4, 1, [0, 1, 2, 3])],
+)
+def test_tied_lists_are_probed_in_order_until_enough_rows_are_in_reach(probes, k, expected):
+    centres = np.array([[0.0, 1.0], [1.0, 0.0], [1.0, 0.0], [1.0, 0.0]])
+    lists = neighbours._Lists(centres, np.array([9, 2, 0, 3]), shard_rows=100)
+    assert np.flatnonzero(lists.probed(np.array([[2.0, 0.0]]), probes, k)).tolist() == expected
+
+
+def test_ties_for_the_last_place_go_to_the_smaller_id_also_among_repeated_rows(spark):
+    # All candidates score 1, but their rotated products differ by rounding.
+    ids = [0, 0, None, 1, *range(60, 0, -1)]
+    vectors = [[1.0, 0.0, 0.0]] * 3 + [[1.0, number / 1e3, 0.7] for number in ids[3:]]
+    rows = embeddings(spark, vectors, ids)
+    found = nearest_neighbours(rows, rows.filter("vec_id = 0"), 3, SearchSettings(max_lists=1))
+    expected = [(0, 1, 1, 1.0), (0, 2, 1, 1.0), (0, 3, 2, 1.0)]
+    assert sorted(found.neighbours.collect()) == sorted(2 * expected)
