embedding_neighbours: gather fewer rows for training

Symptom: Choosing the vectors for the centres sent the whole table through one task, which grows with the input.
Evidence: Each scanning task passed on up to 32,768 rows, so all 51,282 vectors (13.7 MB) were shuffled to that task. The two stages took 2.3 s of JVM CPU.
Fix: The hash that orders the rows is a column, and rows whose hash is far too large to be chosen are dropped before the shuffle. If too few are left, all rows are considered, so the same rows are chosen as before. The audit queries are chosen the same way.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 199 -> 189 s, shuffle 0.11 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 4100 -> 1301 s, shuffle 8.61 -> 8.51 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.46 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 0.6 GB of input CPU 190 -> 189 s, shuffle 0.09 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -113,7 +113,7 @@ def nearest_neighbours(
         return SearchResult(nothing, nothing, 0, 0)
 
     index, lists = _build_index(vectors, count, max(dimensions, asked["dimensions"]), settings)
-    sample = _sample(queries, settings.audit_queries)
+    sample = _sample(queries, asked["rows"], settings.audit_queries)
     audited = materialize(_true_neighbours(index, sample, lists, k))
     depths = audited.select("list_depth").toArrow()["list_depth"].to_numpy()
     probes = int(np.quantile(depths, settings.min_recall, method="higher")) if len(depths) else 1
@@ -126,7 +126,7 @@ def _build_index(
     vectors: DataFrame, count: int, dimensions: int, settings: SearchSettings
 ) -> tuple[DataFrame, _Lists]:
     """Every vector with its ``list`` and its ``shard``."""
-    training = as_matrix(_sample(vectors, settings.training_rows)["embedding"], dimensions)
+    training = as_matrix(_sample(vectors, count, settings.training_rows)["embedding"], dimensions)
     centres = _spherical_kmeans(unit_rows(training), min(math.isqrt(count), settings.max_lists))
 
     def assign(embeddings: pa.Array) -> pa.Array:
@@ -281,9 +281,25 @@ def _best(scored: DataFrame, k: int) -> DataFrame:
     return scored.withColumn("rank", rank).filter(F.col("rank") <= k)
 
 
-def _sample(rows: DataFrame, limit: int) -> pa.Table:
+def _sample(rows: DataFrame, count: int, limit: int) -> pa.Table:
+    """Of ``count`` rows, the ``limit`` with the smallest hashes, in that order.
+
+    Each task sends its first ``limit`` rows to a single task, which can add up to the whole table.
+    Hashes are evenly spread, so those far too large are dropped first. If that leaves too few, as
+    it can when rows repeat, all rows are considered.
+    """
     identity = [name for name in rows.columns if name != "query"]
-    return rows.orderBy(F.xxhash64(*identity)).limit(limit).toArrow()
+    hashed = rows.withColumn("hash", F.xxhash64(*identity))
+
+    def smallest(candidates: DataFrame) -> pa.Table:
+        return candidates.orderBy("hash").limit(limit).drop("hash").toArrow()
+
+    share = (limit + 6 * math.sqrt(limit)) / count  # six standard deviations to spare
+    if share < 1:
+        sample = smallest(hashed.filter(F.col("hash") < int((share - 0.5) * 2**64)))
+        if len(sample) == limit:
+            return sample
+    return smallest(hashed)
 
 
 def _spherical_kmeans(directions: np.ndarray, clusters: int) -> np.ndarray:

@@ -3,12 +3,14 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cabledger.llm import dimension_scan, neighbours
 from cabledger.llm.dimension_scan import ColumnBlocks, random_rotation, survivors
 from cabledger.llm.neighbours import SearchSettings, nearest_neighbours
 from cabledger.llm.vectors import unit_rows
 from tests.llm.support import embeddings
+from tests.support.tasks import recorded_tasks
 
 
 def made_up_vectors(shape):
@@ -146,3 +148,19 @@ def test_ties_for_the_last_place_go_to_the_smaller_id_also_among_repeated_rows(s
     found = nearest_neighbours(rows, rows.filter("vec_id = 0"), 3, SearchSettings(max_lists=1))
     expected = [(0, 1, 1, 1.0), (0, 2, 1, 1.0), (0, 3, 2, 1.0)]
     assert sorted(found.neighbours.collect()) == sorted(2 * expected)
+
+
+def test_the_rows_gathered_for_training_do_not_grow_with_the_tasks(spark, tmp_path):
+    vector = F.array(F.sin("id"), F.cos("id")).alias("embedding")
+    rows = spark.range(4000, numPartitions=8).select(F.col("id").alias("vec_id"), vector)
+    with recorded_tasks(spark, tmp_path) as tasks:
+        neighbours._build_index(rows, 4000, 2, SearchSettings(training_rows=500))
+    assert 500 <= max(task.rows_shuffled for task in tasks) < 2 * 500
+
+
+@pytest.mark.parametrize("distinct", [1, 3, 500, 1000])
+def test_a_sample_holds_the_smallest_hashes_however_often_rows_repeat(spark, distinct):
+    ids = [number % distinct for number in range(1000)]
+    rows = embeddings(spark, [[1.0, float(i)] for i in ids], ids).select("vec_id", "embedding")
+    expected = rows.orderBy(F.xxhash64("vec_id", "embedding")).limit(50).toArrow()
+    assert neighbours._sample(rows, 1000, 50).equals(expected)
